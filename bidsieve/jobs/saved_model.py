@@ -9,7 +9,7 @@ from bidsieve.config import DEFAULTS, Settings
 from bidsieve.functions.amounts import mean
 from bidsieve.model.forest import fit_forest, forest_scorer, ml_risk
 from bidsieve.model.inputs import INPUTS, input_scaling, scaled_inputs, scaling_lookup, with_model_inputs
-from bidsieve.operators.lookup import lookup
+from bidsieve.operators.lookup import stored_lookup
 from bidsieve.operators.sizing import spread
 from bidsieve.plans.market import market_lookup, price_levels
 from bidsieve.schema import AMOUNT, CUSTOMER, METHOD, PROVIDER, ROW_ID
@@ -50,7 +50,7 @@ class SavedModel:
         A party or method that the history lacks has a mean of 0. The risk is held within 0 and 1.
         No row affects another, and a model trained on nothing scores nothing.
         """
-        with_range = lookup(self._read("score_range"), (), "trained_on")
+        with_range = stored_lookup(self._read("score_range"), (), "trained_on")
         rows = with_range(self._with_anomaly_score(self._with_inputs(contracts)))
         risk = ml_risk(F.col("anomaly_score"), F.col("lowest_score"), F.col("highest_score"))
         return rows.where("trained_on > 0").select(
@@ -88,7 +88,7 @@ class SavedModel:
     def _with_inputs(self, contracts: DataFrame) -> DataFrame:
         rows = market_lookup(self._read("price_levels"))(spread(contracts))
         for name, key in _GROUPS.items():
-            rows = lookup(self._read(f"{name}_means"), [key], f"{name}_contracts")(rows)
+            rows = stored_lookup(self._read(f"{name}_means"), [key], f"{name}_contracts")(rows)
         return with_model_inputs(rows)
 
     def _with_anomaly_score(self, inputs: DataFrame) -> DataFrame:

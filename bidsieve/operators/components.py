@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidsieve.operators.lookup import lookup
+from bidsieve.operators.lookup import lookup, stored_lookup
 from bidsieve.sources.scratch import materialize, materialize_and_measure
 
 
@@ -40,7 +40,8 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
-    by_small_end = lookup(nodes, ["node"], "degree")(edges.selectExpr("small AS node", "large"))
+    with_component = stored_lookup(nodes, ["node"], "degree")
+    by_small_end = with_component(edges.selectExpr("small AS node", "large"))
     return by_small_end.selectExpr("large", "component AS small")
 
 

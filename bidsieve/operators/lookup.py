@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bidsieve.operators.sizing import fits_broadcast
 from bidsieve.schema import ROW_ID
 from bidsieve.session import HOT_KEY_ROWS
-from bidsieve.sources.scratch import materialize_and_measure
+from bidsieve.sources.scratch import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,25 +22,29 @@ MAX_HOT_KEYS = 10_000
 
 
 def lookup(table: DataFrame, keys: Sequence[str], load: str) -> Transform:
-    """Prepare ``table`` once and return a transform that adds its columns to any rows.
+    """Compute ``table`` now, and return a transform that adds its columns to any rows.
 
     ``table`` has one row per key, and its column ``load`` says about how many rows carry that key.
-    Rows without a match, null keys included, get nulls. The join is chosen by size:
+    Rows without a match, null keys included, get nulls. The join is chosen by the table's size:
 
-    * without keys, the table's single row becomes constants;
-    * a table within the session's broadcast threshold is broadcast;
-    * a larger one is joined by shuffle, and its hot keys, if any, by a bounded broadcast.
+    * without keys, its single row becomes constants;
+    * if its files are within the session's broadcast threshold, it is broadcast;
+    * otherwise it is joined by shuffle, and its hot keys, if any, by a bounded broadcast.
     """
+    return stored_lookup(materialize(table) if keys else table, keys, load)
+
+
+def stored_lookup(table: DataFrame, keys: Sequence[str], load: str) -> Transform:
+    """Like :func:`lookup`, for a table that is read straight from files."""
     keys = list(keys)
     if not keys:
         return _constants(table)
-    if not fits_broadcast(table):
-        table, heaviest = materialize_and_measure(table, F.max(load))
-        if not fits_broadcast(table):
-            if (heaviest or 0) > HOT_KEY_ROWS.of(table.sparkSession):
-                return _salted_join(table, keys, load)
-            return lambda rows: _shuffle_join(rows, table, keys, F.lit(False))
-    return lambda rows: rows.join(F.broadcast(table), keys, "left")
+    if fits_broadcast(table):
+        return lambda rows: rows.join(F.broadcast(table), keys, "left")
+    hot = table.where(F.col(load) > HOT_KEY_ROWS.of(table.sparkSession))
+    if not hot.count():
+        return lambda rows: _shuffle_join(rows, table, keys, F.lit(False))
+    return _salted_join(table, hot.orderBy(F.desc(load), *keys).limit(MAX_HOT_KEYS), keys)
 
 
 def _constants(table: DataFrame) -> Transform:
@@ -65,14 +69,9 @@ def _shuffle_join(rows: DataFrame, table: DataFrame, keys: list[str], served: Co
     return joined.drop("_salt")
 
 
-def _salted_join(table: DataFrame, keys: list[str], load: str) -> Transform:
+def _salted_join(table: DataFrame, hottest: DataFrame, keys: list[str]) -> Transform:
     values = [name for name in table.columns if name not in keys]
-    hot = (
-        table.where(F.col(load) > HOT_KEY_ROWS.of(table.sparkSession))
-        .orderBy(F.desc(load), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.struct(*values).alias("_hot"))
-    )
+    hot = hottest.select(*keys, F.struct(*values).alias("_hot"))
 
     def attach(rows: DataFrame) -> DataFrame:
         marked = rows.join(F.broadcast(hot), keys, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidsieve.operators.lookup import lookup
+from bidsieve.operators.lookup import stored_lookup
 from bidsieve.session import local_table
 from bidsieve.sources.scratch import materialize
 
@@ -26,7 +26,8 @@ def with_scan_position(rows: DataFrame, split: Sequence[str], name: str) -> Data
     found = sorted(stretches.collect())
     starts = accumulate((stretch["_rows"] for stretch in found), initial=1)
     rebased = [(*stretch[:-1], stretch["_base"] - start) for stretch, start in zip(found, starts)]
-    with_base = lookup(local_table(rows.sparkSession, rebased, stretches.schema), split, "_rows")
+    bases = local_table(rows.sparkSession, rebased, stretches.schema)
+    with_base = stored_lookup(bases, split, "_rows")
     return with_base(stored).select(*rows.columns, (F.col("_id") - F.col("_base")).alias(name))
 
 
@@ -48,7 +49,7 @@ def with_shared_rank(rows: DataFrame, count: str, name: str) -> DataFrame:
     ranks = accumulate((tie["_rows"] for tie in found), initial=1)
     ranked = [(*tie, rank) for tie, rank in zip(found, ranks)]
     schema = StructType([*ties.schema]).add(name, "long")
-    with_rank = lookup(local_table(rows.sparkSession, ranked, schema), [count], "_rows")
+    with_rank = stored_lookup(local_table(rows.sparkSession, ranked, schema), [count], "_rows")
     return with_rank(stored).select(*rows.columns, name)
 
 

@@ -1,15 +1,15 @@
 """Percentiles per group, for groups of any size and number.
 
-Spark's ``percentile`` gathers all values of a group in one task. The exact operator here only ever
-counts. It looks for the two values on either side of each percentile's position:
+Spark's ``percentile`` gathers all values of a group in one task. The exact operator here counts
+instead. It looks for the two ranks on either side of each percentile's position:
 
-1. A histogram with logarithmic buckets gives each bucket's row count, minimum and maximum, and so
-   the bucket in which each wanted rank lies. A rank at either end of its bucket, or in a bucket of
-   equal values, is already settled; in small groups nearly all are.
-2. For the other ranks, only the values in their range are counted again in finer cells, until the
-   range has few enough rows to count by distinct value.
+1. A histogram with logarithmic cells gives each cell's rows, minimum and maximum, and so the cell in
+   which each wanted rank lies. A rank at either end of its cell, or in a cell of equal values, is
+   settled by that; in small groups nearly all are.
+2. Only the values in the other wanted cells are read again. If such a cell has few enough rows,
+   they are ranked directly. Otherwise they are first counted in finer cells.
 
-Two scans are typical up to some fifty million rows per group, and four for a trillion.
+That is two scans up to some fifty million rows per group, and never more than four.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidsieve.operators.lookup import lookup
+from bidsieve.operators.lookup import stored_lookup
 from bidsieve.session import HOT_KEY_ROWS
 from bidsieve.sources.scratch import materialize_and_measure
 
@@ -30,12 +30,8 @@ Percentiles = Callable[[DataFrame, str, Sequence[int], Sequence[str]], DataFrame
 # A sketch's estimate is at most 1/10,000 of the rows away from the true rank.
 SKETCH_ACCURACY = 10_000
 
-_BUCKETS_PER_LOG_UNIT = 256
-_CELLS_PER_RANGE = 4096
-
-# A search is one wanted value: the ``_rank``-th of the ``_size`` rows from ``_low`` to ``_high``.
-_SEARCH = ["_percent", "_is_upper", "value_count"]
-_ANSWER = "CASE WHEN _rank = 0 OR _low = _high THEN _low WHEN _rank = _size - 1 THEN _high END"
+# Cells per unit of the natural logarithm. The finest cell spans at most 2**21 different doubles.
+_RESOLUTIONS = (2**8, 2**20, 2**32)
 
 
 def exact_percentiles(
@@ -66,96 +62,79 @@ def column_percentiles(
     """Exact percentiles of several columns from the same scans: a row per group and column_name."""
     if not all(isinstance(percent, int) and 0 <= percent <= 100 for percent in percents):
         raise ValueError(f"Percents must be whole numbers from 0 to 100: {percents}")
-    percents = sorted(set(percents))
     keys = [*by, "column_name"]
-    value = F.col("_value")
-    bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
-    values = (
-        rows.unpivot(list(by), list(columns), "column_name", "_value")
-        .where(value.isNotNull())
-        .withColumn("_bucket", bucket)
-    )
-    answer = F.expr(_ANSWER)
-    countable = HOT_KEY_ROWS.of(rows.sparkSession)
+    values = rows.unpivot(list(by), list(columns), "column_name", "_value").dropna(subset="_value")
+    is_wanted = _holds_rank(percents, "_before", "_before + _size - 1")
+    wanted_inside = _holds_rank(percents, "_before + 1", "_before + _size - 2")
+    is_open = f"_size > 2 AND _low < _high AND {wanted_inside}"
+    few_rows = HOT_KEY_ROWS.of(rows.sparkSession)
 
     settled = []
-    searches = _first_searches(values, keys, percents)
-    while True:
-        searches, widest = materialize_and_measure(
-            searches, F.max(F.when(answer.isNull(), F.col("_size")))
+    resolutions = iter(_RESOLUTIONS)
+    resolution = next(resolutions)
+    cells = _histogram(_in_cells(values, resolution), keys).withColumn(
+        "value_count", F.sum("_size").over(Window.partitionBy(*keys))
+    )
+    while resolution:
+        cells, widest = materialize_and_measure(
+            cells.where(is_wanted).withColumn("_open", F.expr(is_open)),
+            F.expr("max(IF(_open, _size, 0))"),
         )
-        settled.append(searches.where(answer.isNotNull()))
-        if widest is None:
-            break
-        searches = _narrow(values, searches.where(answer.isNull()), keys, countable)
-        if widest <= countable:
-            settled.append(searches)
+        if not widest:
             break
+        settled.append(cells.where("NOT _open"))
+        inside = _values_inside(cells.where("_open"), _in_cells(values, resolution), keys)
+        if widest <= few_rows:
+            resolution, inside = None, inside.repartition(*keys, "_start")
+        else:
+            resolution = next(resolutions, None)
+        cells = _histogram(_in_cells(inside, resolution), [*keys, "value_count", "_start"])
+        cells = cells.withColumn("_before", F.col("_start") + F.col("_before"))
 
-    answers = reduce(DataFrame.unionByName, settled).withColumn("_answer", answer)
-    return answers.groupBy(*keys, "value_count").agg(*map(_interpolated, percents))
+    shape = [*keys, "value_count", "_before", "_low", "_high"]
+    found = reduce(DataFrame.union, (part.select(*shape) for part in [*settled, cells]))
+    return found.groupBy(*keys, "value_count").agg(*map(F.expr, map(_interpolated, percents)))
 
 
-def _histogram(values: DataFrame, group: list[str], cell: str) -> DataFrame:
-    """Per cell: its rows, their range, the rows ``_before`` it and the rows of the whole group."""
-    cells = values.groupBy(*group, cell).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    ordered = Window.partitionBy(*group).orderBy(cell)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return cells.withColumns(
-        {
-            "_before": F.sum("_size").over(ordered) - F.col("_size"),
-            "_group_size": F.sum("_size").over(whole),
-        }
-    )
+def _holds_rank(percents: Sequence[int], first: str, last: str) -> str:
+    """SQL: one of the ranks from first to last is less than 1 away from a percentile's position.
+
+    Positions are in whole hundredths here: in floating point, 90 * 0.7 falls short of rank 63.
+    """
+    is_near = f"(value_count - 1) * percent BETWEEN ({first}) * 100 - 99 AND ({last}) * 100 + 99"
+    return f"exists(array({', '.join(map(str, percents))}), percent -> {is_near})"
 
 
-def _cells_holding_rank(cells: DataFrame, keys: list[str]) -> DataFrame:
-    return cells.where("_rank BETWEEN _before AND _before + _size - 1").selectExpr(
-        *keys, "_bucket", "_load", *_SEARCH, "_rank - _before AS _rank", "_size", "_low", "_high"
+def _interpolated(percent: int) -> str:
+    """SQL: a percentile, from the settled cells of its group."""
+    position = f"(value_count - 1) * {percent}"
+    lower, upper = (
+        f"max(CASE WHEN _before = {rank} THEN _low WHEN _before < {rank} THEN _high END)"
+        for rank in (f"{position} DIV 100", f"({position} + 99) DIV 100")
     )
+    return f"{lower} + ({upper} - {lower}) * ({position} % 100 / 100) AS p{percent}"
 
 
-def _first_searches(values: DataFrame, keys: list[str], percents: list[int]) -> DataFrame:
-    # Positions are kept in whole hundredths: in floating point, 90 * 0.7 falls short of rank 63.
-    position = "((_group_size - 1) * _percent)"
-    wanted = (
-        _histogram(values, keys, "_bucket")
-        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS _percent")
-        .selectExpr("*", "explode(array(false, true)) AS _is_upper")
-        .selectExpr(
-            "*",
-            "_size AS _load",
-            f"({position} + IF(_is_upper, 99, 0)) DIV 100 AS _rank",
-            "_group_size AS value_count",
-        )
-    )
-    return _cells_holding_rank(wanted, keys)
+def _in_cells(values: DataFrame, resolution: int | None) -> DataFrame:
+    """Give each value its ``_cell``, which grows with it. Without a resolution, it is its own."""
+    # The logarithm of the smallest double is -744.4, so the magnitude is always positive.
+    magnitude = f"(ln(abs(_value)) + 750) * {resolution}"
+    cell = f"IF(_value = 0, 0, rint(signum(_value) * {magnitude}))" if resolution else "_value"
+    return values.withColumn("_cell", F.expr(cell))
 
 
-def _narrow(values: DataFrame, searches: DataFrame, keys: list[str], countable: int) -> DataFrame:
-    """Shrink each search to the cell of its range that holds its rank."""
-    by_bucket = searches.groupBy(*keys, "_bucket", "_load").agg(
-        F.collect_list(F.struct(*_SEARCH, "_rank", "_size", "_low", "_high")).alias("_searches")
-    )
-    with_searches = lookup(by_bucket, [*keys, "_bucket"], "_load")
-    # Equal values are alike in every column, so only their task tells a salted join them apart.
-    candidates = with_searches(values.withColumn("_task", F.spark_partition_id()))
-    in_range = (
-        candidates.select(*keys, "_bucket", "_load", "_value", F.inline("_searches"))
-        .where("_value BETWEEN _low AND _high")
-        .selectExpr(
-            "*",
-            f"""IF(_size <= {countable}, _value,
-                   floor((_value - _low) / (_high - _low) * {_CELLS_PER_RANGE})) AS _cell""",
-        )
+def _histogram(values: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and cell: its rows, their lowest and highest value, and the rows before it."""
+    cells = values.groupBy(*group, "_cell").agg(
+        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    cells = _histogram(in_range, [*keys, "_bucket", "_load", *_SEARCH, "_rank"], "_cell")
-    return _cells_holding_rank(cells, keys)
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_cell"))
+    return cells.withColumn("_before", so_far - F.col("_size"))
 
 
-def _interpolated(percent: int) -> Column:
-    lower, upper = (f"{end}(_answer) FILTER (WHERE _percent = {percent})" for end in ("min", "max"))
-    fraction = f"((value_count - 1) * {percent} % 100 / 100)"
-    return F.expr(f"{lower} + ({upper} - {lower}) * {fraction}").alias(f"p{percent}")
+def _values_inside(cells: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """The values that lie in the given cells, with the rank at which their cell starts."""
+    starts = cells.selectExpr(*keys, "_cell", "value_count", "_size", "_before AS _start")
+    # Equal values are alike in every column, so only their task tells a salted join them apart.
+    candidates = values.withColumn("_task", F.spark_partition_id())
+    return stored_lookup(starts, [*keys, "_cell"], "_size")(candidates).where("_start IS NOT NULL")

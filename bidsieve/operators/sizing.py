@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from bidsieve.schema import ROW_ID
+from bidsieve.session import TINY_TABLE_BYTES
 
 
 def _planned_bytes(frame: DataFrame) -> int:
@@ -16,12 +17,9 @@ def _sql_settings(frame: DataFrame):
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """True if the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is that of the files behind the frame. It takes no credit for filters or aggregates,
-    so it errs on the large side until the frame itself has been written.
-    """
-    return _planned_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    """True if the files behind the frame are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = _sql_settings(frame).autoBroadcastJoinThreshold()
+    return _planned_bytes(frame) <= max(threshold, TINY_TABLE_BYTES.of(frame.sparkSession))
 
 
 def spread(frame: DataFrame, *unique_key: str) -> DataFrame:

@@ -21,6 +21,7 @@ from bidsieve.plans import market
 from bidsieve.plans.outliers import forest_inputs, with_forest_scores
 from bidsieve.plans.scoring import Evidence, verdicts, with_price_anomaly
 from bidsieve.schema import AMOUNT, CUSTOMER, PROVIDER, ROW_ID
+from bidsieve.session import concurrently
 
 
 def _with_verdict(features: DataFrame, own: list[str], verdict: Verdict, name: str) -> DataFrame:
@@ -48,7 +49,7 @@ def extreme_prices(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def price_anomaly(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ``row_id``: the price factor, and the statistical and model scores that it blends."""
-    inputs = forest_inputs(contracts, settings, quartiles=True).withColumns(
+    inputs = forest_inputs(contracts, settings).withColumns(
         {
             "statistical_score": price.verdict(settings.price).score,
             "price_extreme": price.price_extreme(),
@@ -86,11 +87,13 @@ def low_competition(contracts: DataFrame, settings: Settings = DEFAULTS) -> Data
     # Only the few customers that meet their rule are joined; for the others it stays unmet.
     limited = customers.where(competition.limited_providers(settings.competition))
     providers = contracts.groupBy(PROVIDER).agg(F.count("*").alias("provider_contracts"))
-    features = (
-        contracts.transform(market.provider_lookup(providers))
-        .transform(market.customer_lookup(limited))
-        .transform(market.method_lookup(method_profile(contracts)))
+    with_provider, with_customer, with_method = concurrently(
+        contracts.sparkSession,
+        lambda: market.provider_lookup(providers),
+        lambda: market.customer_lookup(limited),
+        lambda: market.method_lookup(method_profile(contracts)),
     )
+    features = with_method(with_customer(with_provider(contracts)))
     verdict = competition.verdict(settings.competition)
     return _with_verdict(features, contracts.columns, verdict, "low_competition")
 

@@ -20,7 +20,6 @@ from bidsieve.operators.percentiles import estimated_percentiles
 from bidsieve.operators.profiles import QUARTILES, with_known_method
 from bidsieve.plans.market import market_totals, method_lookup, with_market_share
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PROVIDER
-from bidsieve.sources.scratch import materialize
 
 # HyperLogLog with 2**14 buckets: a standard error of 0.8%, and near-exact for small sets.
 _HLL_BITS = 14
@@ -39,11 +38,8 @@ def method_price_stats(contracts: DataFrame, settings: Settings = DEFAULTS) -> D
     """Each method's estimated quartiles and fence, and the exact count of contracts above it."""
     known = with_known_method(contracts)
     estimates = estimated_percentiles(known, AMOUNT, QUARTILES, [METHOD])
-    # A sketch can vary with the order of its merges, so all tasks must count against one copy.
-    fences = materialize(
-        estimates.withColumnRenamed("value_count", "method_contracts").withColumn(
-            "upper_fence", price.upper_fence(settings.price)
-        )
+    fences = estimates.withColumnRenamed("value_count", "method_contracts").withColumn(
+        "upper_fence", price.upper_fence(settings.price)
     )
     above = F.count_if(F.col(AMOUNT) > F.col("upper_fence")).alias("above_fence")
     return method_lookup(fences)(known).groupBy(*fences.columns).agg(above)

@@ -1,7 +1,7 @@
 """The statistics of a set of contracts, against which each of them is judged.
 
-Each class computes its tables once and can then add them to any rows, so the rules, the forest's
-training sample and the forest's scoring pass all share one computation.
+Each table is computed once and can then be added to any rows, so the rules, the forest's training
+sample and the forest's scoring pass all share one computation.
 """
 
 from __future__ import annotations
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from bidsieve.config import PriceRules
 from bidsieve.functions.amounts import DECILE_PERCENTS, inner_edges, total
-from bidsieve.operators.lookup import Transform, lookup
+from bidsieve.operators.lookup import Transform, lookup, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.operators.profiles import (
+    QUARTILES,
     customer_totals,
-    method_benchmarks,
     method_profile,
     pair_totals,
     provider_totals,
+    with_known_method,
 )
 from bidsieve.schema import AMOUNT, CUSTOMER, METHOD, PAIR, PROVIDER, Scope
 from bidsieve.session import concurrently
@@ -99,9 +100,13 @@ class Parties:
             F.sum("cp_contracts").alias("market_contracts"),
             total(F.col("cp_total_value")).alias("market_value"),
         )
-        customers = customer_totals(pairs, scope)
-        providers = with_market_share(provider_totals(pairs, scope), market, scope)
-        return cls(pairs, customer_lookup(customers, scope), provider_lookup(providers, scope))
+        customers, providers = customer_totals(pairs, scope), provider_totals(pairs, scope)
+        with_customer, with_provider = concurrently(
+            contracts.sparkSession,
+            lambda: customer_lookup(customers, scope),
+            lambda: provider_lookup(with_market_share(providers, market, scope), scope),
+        )
+        return cls(pairs, with_customer, with_provider)
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add both parties' totals and the shares to rows of the pair table."""
@@ -113,51 +118,59 @@ class Parties:
 
 
 def price_levels(
-    contracts: DataFrame,
-    rules: PriceRules,
-    scope: Scope = (),
-    percentiles: Percentiles = exact_percentiles,
-    deciles: bool = False,
+    contracts: DataFrame, rules: PriceRules, scope: Scope = (), deciles: bool = False
 ) -> DataFrame:
     """Per scope: the ``price_cutoff`` for extreme amounts and, if asked for, the ``price_edges``."""
-    percents = sorted({rules.extreme_percent, *(DECILE_PERCENTS if deciles else ())})
+    found = exact_percentiles(contracts, AMOUNT, _level_percents(rules, deciles), scope)
+    return _as_price_levels(found, rules, scope, deciles)
+
+
+def _level_percents(rules: PriceRules, deciles: bool, *more: int) -> list[int]:
+    return sorted({rules.extreme_percent, *(DECILE_PERCENTS if deciles else ()), *more})
+
+
+def _as_price_levels(found: DataFrame, rules: PriceRules, scope: Scope, deciles: bool) -> DataFrame:
     levels = [F.col(f"p{rules.extreme_percent}").alias("price_cutoff")]
     if deciles:
         edges = inner_edges([F.col(f"p{percent}") for percent in DECILE_PERCENTS])
         levels.append(edges.alias("price_edges"))
-    found = percentiles(contracts, AMOUNT, percents, scope)
     return found.select(*scope, F.col("value_count").alias("market_contracts"), *levels)
 
 
-@dataclass(frozen=True)
-class Benchmarks:
-    """The statistics of each purchasing method, and the price levels of the whole market."""
+def price_lookup(
+    contracts: DataFrame,
+    rules: PriceRules,
+    scope: Scope = (),
+    percentiles: Percentiles = exact_percentiles,
+    deciles: bool = False,
+) -> Transform:
+    """Prepare each method's quartiles and the :func:`price_levels` for adding to contracts.
 
-    with_method: Transform
-    with_price_levels: Transform
+    Every amount counts once for its method and once for the market, so both share their scans.
+    """
+    groups = f"stack(2, true, {METHOD}, false, 0L) AS (of_method, {METHOD})"
+    amounts = with_known_method(contracts.selectExpr(*scope, AMOUNT, groups))
+    percents = _level_percents(rules, deciles, *QUARTILES)
+    found = materialize(percentiles(amounts, AMOUNT, percents, [*scope, "of_method", METHOD]))
 
-    @classmethod
-    def of(
-        cls,
-        contracts: DataFrame,
-        rules: PriceRules,
-        scope: Scope = (),
-        percentiles: Percentiles = exact_percentiles,
-        quartiles: bool = True,
-        deciles: bool = False,
-    ) -> Benchmarks:
-        """Compute both tables. The price rules need ``quartiles``; the forest needs ``deciles``."""
-
-        def by_method() -> Transform:
-            if quartiles:
-                return method_lookup(method_benchmarks(contracts, scope, percentiles), scope)
-            return method_lookup(method_profile(contracts, scope), scope)
-
-        def overall() -> Transform:
-            return market_lookup(price_levels(contracts, rules, scope, percentiles, deciles), scope)
-
-        return cls(*concurrently(contracts.sparkSession, by_method, overall))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add both tables' columns to contracts."""
-        return self.with_price_levels(self.with_method(rows))
+    quartiles = found.where("of_method").select(*scope, METHOD, "value_count", "p25", "p50", "p75")
+    with_quartiles = stored_lookup(quartiles, [*scope, METHOD], "value_count")
+    levels = _as_price_levels(found.where("NOT of_method"), rules, scope, deciles)
+    with_levels = stored_lookup(levels, scope, "market_contracts")
+    return lambda rows: with_levels(with_quartiles(rows).drop("value_count"))
+
+
+def benchmark_lookup(
+    contracts: DataFrame,
+    rules: PriceRules,
+    scope: Scope = (),
+    percentiles: Percentiles = exact_percentiles,
+    deciles: bool = False,
+) -> Transform:
+    """Prepare all that a price is compared with: the method profile and the :func:`price_lookup`."""
+    with_prices, with_method = concurrently(
+        contracts.sparkSession,
+        lambda: price_lookup(contracts, rules, scope, percentiles, deciles),
+        lambda: method_lookup(method_profile(contracts, scope), scope),
+    )
+    return lambda rows: with_prices(with_method(rows))

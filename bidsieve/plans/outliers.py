@@ -18,23 +18,21 @@ from bidsieve.model.inputs import INPUTS, input_scaling, robust_scale, scaled_in
 from bidsieve.operators.lookup import lookup
 from bidsieve.operators.percentiles import exact_percentiles
 from bidsieve.operators.sizing import spread
-from bidsieve.plans.market import Benchmarks, Parties
+from bidsieve.plans.market import Parties, benchmark_lookup
 from bidsieve.plans.scoring import Evidence, model_inputs, rule_results
 from bidsieve.schema import AMOUNT, GREEN, LOT, RED, ROW_ID, YELLOW
 from bidsieve.session import concurrently
 from bidsieve.sources.scratch import materialize
 
 
-def forest_inputs(
-    contracts: DataFrame, settings: Settings = DEFAULTS, quartiles: bool = False
-) -> DataFrame:
-    """The contracts with the six unscaled inputs and, if asked for, their method's quartiles."""
-    parties, benchmarks = concurrently(
+def forest_inputs(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The contracts with the six unscaled inputs, and with the features of the price rules."""
+    parties, with_benchmarks = concurrently(
         contracts.sparkSession,
         lambda: Parties.of(contracts),
-        lambda: Benchmarks.of(contracts, settings.price, quartiles=quartiles, deciles=True),
+        lambda: benchmark_lookup(contracts, settings.price, deciles=True),
     )
-    return model_inputs(spread(contracts), parties, benchmarks)
+    return model_inputs(spread(contracts), parties, with_benchmarks)
 
 
 def _stored_inputs(contracts: DataFrame, settings: Settings, *kept: str) -> DataFrame:

@@ -26,9 +26,10 @@ from bidsieve.model.forest import (
 )
 from bidsieve.model.inputs import INPUTS, with_model_inputs
 from bidsieve.operators.cleaning import clean_contracts
+from bidsieve.operators.lookup import Transform
 from bidsieve.operators.pair_history import with_pair_history
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
-from bidsieve.plans.market import Benchmarks, Parties
+from bidsieve.plans.market import Parties, benchmark_lookup
 from bidsieve.schema import CONTRACT_COLUMNS, SCORE_COLUMNS, Scope, require_columns
 from bidsieve.session import concurrently
 
@@ -78,8 +79,8 @@ def risk_factors(contracts: DataFrame, settings: Settings = DEFAULTS, scope: Sco
         scored = with_anomaly_score_per_scope(rows, settings.forest, scope)
     else:
         scored = rows.withColumn("anomaly_score", evidence.anomaly_score(settings.forest))
-    kept = [*_own_columns(contracts), *rule_results(settings), "anomaly_score"]
-    return with_price_anomaly(with_ml_risk(scored.select(*kept), scope), F.col("ml_risk"), settings)
+    with_risk = with_ml_risk(scored.drop(*INPUTS, "market_contracts"), scope)
+    return with_price_anomaly(with_risk, F.col("ml_risk"), settings)
 
 
 def verdicts(settings: Settings) -> dict[str, Verdict]:
@@ -120,7 +121,7 @@ class Evidence:
 
     contracts: DataFrame
     parties: Parties
-    benchmarks: Benchmarks
+    with_benchmarks: Transform
     rows: DataFrame
 
     @classmethod
@@ -143,12 +144,12 @@ class Evidence:
             )
             return parties, history
 
-        (parties, history), benchmarks = concurrently(
+        (parties, history), with_benchmarks = concurrently(
             valid.sparkSession,
             by_pair,
-            lambda: Benchmarks.of(valid, settings.price, scope, percentiles, deciles=deciles),
+            lambda: benchmark_lookup(valid, settings.price, scope, percentiles, deciles),
         )
-        return cls(valid, parties, benchmarks, benchmarks.attach(history))
+        return cls(valid, parties, with_benchmarks, with_benchmarks(history))
 
     def ready_for_model(self, settings: Settings) -> DataFrame:
         """The contracts with their rule results and model inputs in place of the many features."""
@@ -161,18 +162,18 @@ class Evidence:
 
         The training pool is filtered out at the scan, so fitting does not evaluate ``rows``.
         """
-        inputs = model_inputs(self.contracts, self.parties, self.benchmarks)
+        inputs = model_inputs(self.contracts, self.parties, self.with_benchmarks)
         return forest_scorer(fit_forest(inputs, forest))(*INPUTS)["anomaly_score"]
 
 
-def model_inputs(contracts: DataFrame, parties: Parties, benchmarks: Benchmarks) -> DataFrame:
+def model_inputs(contracts: DataFrame, parties: Parties, with_benchmarks: Transform) -> DataFrame:
     """Valid contracts with the six unscaled model inputs.
 
     The forest draws each threshold uniformly within an input's range, so shifting or stretching an
     input changes no path. Scoring therefore skips the scaling and the scans that it would cost.
     """
     with_parties = parties.with_provider(parties.with_customer(contracts))
-    return with_model_inputs(benchmarks.attach(with_parties))
+    return with_model_inputs(with_benchmarks(with_parties))
 
 
 def _own_columns(contracts: DataFrame) -> list[str]:

@@ -33,6 +33,9 @@ HOT_KEY_ROWS = Limit("spark.bidsieve.hotKeyRows", 50_000)
 # A pair with more contracts than this gets its time bands from daily summaries.
 DENSE_PAIR_ROWS = Limit("spark.bidsieve.densePairRows", 5_000)
 
+# A table with no more bytes than this is broadcast even where automatic broadcasts are off.
+TINY_TABLE_BYTES = Limit("spark.bidsieve.tinyTableBytes", 32_768)
+
 
 def session_builder(app_name: str = "bidsieve") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. The library also runs on any other session.

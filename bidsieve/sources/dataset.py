@@ -23,6 +23,14 @@ CORRECTIONS_SCHEMA = (
     "correction_id bigint, row_id bigint, issued_at timestamp_ntz, withdrawn boolean, "
     f"{_TYPED_FIELDS}"
 )
+WEIGHT_SETTINGS_SCHEMA = (
+    "setting_id bigint, price_weight double, concentration_weight double, "
+    "splitting_weight double, competition_weight double"
+)
+THRESHOLD_SETTINGS_SCHEMA = (
+    "setting_id bigint, concentration_threshold double, splitting_contracts bigint, "
+    "competition_ratio double"
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

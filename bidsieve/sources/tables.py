@@ -24,9 +24,9 @@ class Table(VersionedFolder):
         """Only the rows of the latest write."""
         return self.spark.read.parquet(self.current_paths()[-1])
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make these rows the whole table."""
-        self.publish(rows.write.parquet, FULL, batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> str:
+        """Make these rows the whole table, and return the folder that holds them."""
+        return self.publish(rows.write.parquet, FULL, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add these rows to the table."""
@@ -67,9 +67,9 @@ class KeyedTable(VersionedFolder):
             newest = changes.withColumn("_age", age).where("_age = 1")
         return self._overlay(rows, changes, newest)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make these rows the whole table."""
-        self.publish(rows.write.parquet, FULL, batch_id)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> str:
+        """Make these rows the whole table, and return the folder that holds them."""
+        return self.publish(rows.write.parquet, FULL, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update these rows, of which there is one per key."""

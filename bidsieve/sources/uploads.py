@@ -12,13 +12,14 @@ A bad file never fails the job. Files are checked where they are read, without a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsieve.functions import csv_text
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
 from bidsieve.operators.sizing import spread
 from bidsieve.schema import FIELDS, ROW_ID
+from bidsieve.session import local_table
 from bidsieve.sources.scratch import materialize
 
 UPLOAD_ID = "upload_id"
@@ -27,6 +28,20 @@ RECORD_NO = "record_no"
 EMPTY, MISSING_COLUMNS, MALFORMED, OK = "empty", "missing_columns", "malformed", "ok"
 
 
+def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The UTF-8 files in a folder as uploads. A file's ``upload_id`` is a hash of its address."""
+    files = spark.read.format("binaryFile").load(path)
+    texts = files.selectExpr(
+        "_metadata.file_path AS file_name", "make_valid_utf8(string(content)) AS csv_text"
+    )
+    # Spark lists a file of zero bytes but reads no row from it, and its sender must still be told.
+    addresses = [(address.replace(":///", ":/", 1),) for address in files.inputFiles()]
+    listed = local_table(spark, addresses, texts.select("file_name").schema)
+    unread = listed.join(texts, "file_name", "left_anti")
+    uploads = texts.unionByName(unread, allowMissingColumns=True)
+    return uploads.select(F.xxhash64("file_name").alias(UPLOAD_ID), "*")
+
+
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Per file: its ``status``, its ``missing_columns`` if any, and its ``records`` if it is ok."""
     status = F.col("status")

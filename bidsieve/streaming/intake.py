@@ -75,7 +75,7 @@ class UploadInbox(StreamJob):
 
 
 class ApplyCorrections(StreamJob):
-    """Merge each batch of corrections into ``register``, which must have been created first."""
+    """Merge each batch of corrections into ``register``, which starts as the baseline."""
 
     input_schema = dataset.CORRECTIONS_SCHEMA
 
@@ -84,5 +84,8 @@ class ApplyCorrections(StreamJob):
         """The register with all corrections so far."""
         return StoredRegister(self.spark, f"{self.path}/register")
 
+    def set_baseline(self, contracts: DataFrame) -> None:
+        self.register.create(contracts)
+
     def steps(self) -> list[Step]:
         return [(self.register.table, self.register.merge)]

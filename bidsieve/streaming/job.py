@@ -32,6 +32,10 @@ class StreamJob(ABC):
         self.path = path
         self.settings = settings
 
+    def set_baseline(self, contracts: DataFrame) -> None:
+        """Give the job the typed contracts it starts from. Once it has them, this does nothing."""
+        raise NotImplementedError(f"{type(self).__name__} takes no baseline")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as the streaming query itself."""
         return stream

@@ -155,7 +155,7 @@ class SplittingAlerts(ContractMonitor):
 
 
 class PriceScreen(ContractMonitor):
-    """Screen each arriving contract into ``screened``, against benchmarks frozen beforehand."""
+    """Screen each arriving contract into ``screened``, against the baseline's frozen benchmarks."""
 
     @property
     def methods(self) -> Table:
@@ -172,11 +172,10 @@ class PriceScreen(ContractMonitor):
         """Every valid contract so far, with its price flags and statistical score."""
         return Table(self.spark, f"{self.path}/screened")
 
-    def freeze(self, baseline: DataFrame) -> None:
-        """Store the benchmarks of these contracts. Once they are complete, they are kept."""
+    def set_baseline(self, contracts: DataFrame) -> None:
         if self.price_levels.exists():
             return
-        valid = clean_contracts(baseline)
+        valid = clean_contracts(contracts)
         with scratch_scope(self.spark):
             _, levels = concurrently(
                 self.spark,
@@ -189,16 +188,15 @@ class PriceScreen(ContractMonitor):
         return [(self.screened, self._screen)]
 
     def _screen(self, contracts: DataFrame, batch_id: int) -> None:
-        benchmarks = market.Benchmarks(
-            market.method_lookup(self.methods.read()), market.market_lookup(self.price_levels.read())
-        )
+        with_method = market.method_lookup(self.methods.read())
+        with_cutoff = market.market_lookup(self.price_levels.read())
         verdict = price.verdict(self.settings.price)
         findings = {
             "has_baseline": F.col("method_contracts").isNotNull(),
             **verdict.flags,
             "statistical_score": verdict.score,
         }
-        screened = benchmarks.attach(contracts).withColumns(findings)
+        screened = with_cutoff(with_method(contracts)).withColumns(findings)
         self.screened.append(screened.select(ROW_ID, *findings), batch_id)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bidsieve.schema import FIELD_TYPES
-from bidsieve.session import DENSE_PAIR_ROWS, HOT_KEY_ROWS, local_table
+from bidsieve.session import DENSE_PAIR_ROWS, HOT_KEY_ROWS, TINY_TABLE_BYTES, local_table
 
 START = datetime(2023, 1, 1)
 CONTRACT_SCHEMA = "row_id bigint, " + ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
@@ -23,6 +23,7 @@ CONTRACT_SCHEMA = "row_id bigint, " + ", ".join(f"{name} {kind}" for name, kind
 # Makes small inputs take the plans meant for large, skewed ones.
 LARGE_INPUT_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    TINY_TABLE_BYTES.key: "-1",
     HOT_KEY_ROWS.key: "20",
     DENSE_PAIR_ROWS.key: "10",
 }
