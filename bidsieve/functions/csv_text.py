@@ -32,23 +32,27 @@ def records(text: Column) -> Column:
 
 
 def cells(record: Column) -> Column:
-    """The cells of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The values in a record. Enclosing quotes go, and doubled quotes inside them become one."""
+    quoted = F.transform(_cells_as_written(record), _unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """A cell's value: the enclosing quotes go and doubled quotes inside them become one."""
-    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
-    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
-
-
-def header_names(header: Column) -> Column:
-    """The column names in a header record."""
-    return F.transform(cells(header), unquote)
+def cell_count(record: Column) -> Column:
+    """The number of cells in a record."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_cells_as_written(record))).otherwise(commas + 1)
 
 
 def ends_inside_quotes(record: Column) -> Column:
     """True if the last cell opens a quote and never closes it."""
     return record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def _cells_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+
+
+def _unquote(cell: Column) -> Column:
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(cell, _QUOTED_CELL, 2)
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)

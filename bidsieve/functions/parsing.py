@@ -64,7 +64,7 @@ def parse_whole_number(cell: Column) -> Column:
     """
     text = F.trim(cell)
     digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
+    significant = F.length(F.regexp_extract(digits, r"\A.*[1-9]", 0))
     trailing_zeros = F.length(digits) - significant
     decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
     exponent = F.coalesce(F.regexp_substr(text, F.lit("(?<=[eE]).+")).try_cast("double"), F.lit(0))

@@ -21,9 +21,16 @@ ANALYSIS_TYPES = {**RESULT_TYPES, "year_month": "string"}
 HIGH_RISK_TYPES = {**ANALYSIS_TYPES, "risk_indicators": "string"}
 
 
+def _in_input_order(scores: DataFrame) -> DataFrame:
+    """Sorted for a reader, with plain dates if no contract has a time of day."""
+    has_times = not scores.where(F.expr(f"{DATE} != CAST(date({DATE}) AS timestamp_ntz)")).isEmpty()
+    ordered = scores.orderBy(ROW_ID)
+    return ordered if has_times else ordered.withColumn(DATE, F.col(DATE).cast("date"))
+
+
 def write_scores(scores: DataFrame, path: str) -> str:
     """The 13 result columns as CSV, in input order."""
-    return write_csv(scores.orderBy(ROW_ID).select(*RESULT_TYPES), path)
+    return write_csv(_in_input_order(scores).select(*RESULT_TYPES), path)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -33,7 +40,7 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def export_analysis(scores: DataFrame, path: str) -> str:
     """The result columns and each contract's month as CSV, in input order."""
-    ordered = scores.orderBy(ROW_ID).withColumn("year_month", year_month(F.col(DATE)))
+    ordered = _in_input_order(scores).withColumn("year_month", year_month(F.col(DATE)))
     return write_csv(ordered.select(*ANALYSIS_TYPES), path)
 
 

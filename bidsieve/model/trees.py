@@ -17,6 +17,10 @@ _EULER_GAMMA = 0.5772156649
 # Walks of a row down a tree that are taken together; few enough to stay in the CPU cache.
 _WALKS_AT_ONCE = 12_000
 
+# For each byte: how many of its bits are set, and their positions followed by those of the others.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+_BIT_COUNTS, _SET_BITS = _BITS.sum(axis=1), np.argsort(1 - _BITS, kind="stable")
+
 
 class Forest(NamedTuple):
     """Per tree and node: the input split on (or LEAF), the threshold, and the sample rows in it."""
@@ -50,29 +54,45 @@ def grow(pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Forest:
     drawn = min(rows_per_tree, len(pool))
     forest = empty_forest(trees, drawn)
     width = forest.size.shape[1]
-    draws = [random.choice(len(pool), drawn, replace=False) for _ in range(trees)]
-    points = pool[np.concatenate(draws)]
-    place = np.repeat(np.arange(trees) * width, drawn)
-
-    while len(place):
-        starts = np.flatnonzero(np.diff(place, prepend=-1))
-        nodes, sizes = place[starts], np.diff(starts, append=len(place))
-        low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-        feature = np.argmax((high > low) * (1 + random.random(low.shape)), axis=1)
-        low, high = (ends[np.arange(len(nodes)), feature] for ends in (low, high))
+    if drawn < len(pool):
+        row = np.concatenate([random.choice(len(pool), drawn, replace=False) for _ in range(trees)])
+    else:
+        row = np.tile(np.arange(drawn), trees)
+    columns = np.ascontiguousarray(pool.T)
+    nodes, sizes = np.arange(trees) * width, np.full(trees, drawn)
+    forest.size.put(nodes, sizes)
+
+    # ``row`` lists the drawn rows that still descend: ``sizes`` of them for each of the ``nodes``.
+    for _ in range(node_depth(width - 1)):
+        starts = sizes.cumsum() - sizes
+        feature = _varying_feature(columns.take(row, axis=1), starts, random)
+        values = columns.take((feature * len(pool)).repeat(sizes) + row)
+        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
         cut = np.fmin(low + random.random(len(nodes)) * (high - low), np.nextafter(high, -np.inf))
-        splits = (high > low) & (nodes % width < width // 2)
+        splits = high > low
+        forest.feature.put(nodes[splits], feature[splits])
+        forest.threshold.put(nodes[splits], cut[splits])
+
+        goes_right = values > cut.repeat(sizes)
+        right_sizes, left = np.add.reduceat(goes_right, starts), nodes + nodes % width + 1
+        row = np.concatenate([row.compress(~goes_right), row.compress(goes_right)])
+        nodes, sizes = np.append(left, left + 1), np.append(sizes - right_sizes, right_sizes)
+        exists = np.tile(splits, 2)
+        forest.size.put(nodes[exists], sizes[exists])
+        goes_on = exists & (sizes > 1)
+        row, nodes, sizes = row.compress(goes_on.repeat(sizes)), nodes[goes_on], sizes[goes_on]
+    return forest
 
-        forest.size.flat[nodes] = sizes
-        forest.feature.flat[nodes[splits]] = feature[splits]
-        forest.threshold.flat[nodes[splits]] = cut[splits]
 
-        goes_right = points[np.arange(len(place)), feature.repeat(sizes)] > cut.repeat(sizes)
-        child = place + place % width + 1 + goes_right
-        moving = np.flatnonzero(splits.repeat(sizes))
-        moving = moving[np.argsort(child[moving], kind="stable")]
-        points, place = points[moving], child[moving]
-    return forest
+def _varying_feature(points: np.ndarray, starts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """For each run of points, one of the up to eight inputs that vary in it; 0 if none does."""
+    changes = np.zeros(points.shape[1], np.uint8)
+    for bit, values in enumerate(points):
+        changes[1:] |= (values[1:] != values[:-1]).view(np.uint8) << bit
+    changes[starts] = 0
+    varying = np.bitwise_or.reduceat(changes, starts)
+    choice = (random.random(len(starts)) * _BIT_COUNTS[varying]).astype(np.intp)
+    return _SET_BITS[varying, choice]
 
 
 def mean_paths(forest: Forest, rows: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bidsieve.functions.amounts import is_finite
 from bidsieve.functions.parsing import parse_field
+from bidsieve.operators.projection import with_columns_once
 from bidsieve.schema import (
     AMOUNT,
     CUSTOMER,
@@ -52,15 +53,19 @@ def fill_gaps(typed: DataFrame) -> DataFrame:
     return typed.withColumns(fields)
 
 
-def clean_contracts(typed: DataFrame) -> DataFrame:
-    """The valid rows of a table whose fields already have their types. Cleaning twice is harmless."""
-    return fill_gaps(typed).where(is_valid())
+def clean_contracts(typed: DataFrame, pool_unknown_customers: bool = True) -> DataFrame:
+    """The valid rows of a table whose fields already have their types. Cleaning twice is harmless.
+
+    Contracts without a customer stay, as one pooled customer, unless that is turned off.
+    """
+    valid = fill_gaps(typed).where(is_valid())
+    return valid if pool_unknown_customers else valid.where(F.col(CUSTOMER) != UNKNOWN_ID)
 
 
 def parse_contracts(raw: DataFrame) -> DataFrame:
     """Give the seven text fields their types. No row is dropped; unreadable cells become null."""
     require_columns(raw.columns)
-    return raw.withColumns({name: parse_field(name) for name in FIELDS})
+    return with_columns_once(raw, {name: parse_field(name) for name in FIELDS})
 
 
 def validate_contracts(raw: DataFrame) -> DataFrame:
@@ -73,4 +78,4 @@ def rejected_contracts(raw: DataFrame) -> DataFrame:
     require_columns(raw.columns)
     needs = _requirements(parse_field(PROVIDER), parse_field(AMOUNT), parse_field(DATE))
     faults = {fault: ~F.coalesce(met, F.lit(False)) for fault, met in needs.items()}
-    return raw.withColumns(faults).where(reduce(or_, map(F.col, faults)))
+    return with_columns_once(raw, faults).where(reduce(or_, map(F.col, faults)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsieve.operators.lookup import lookup, stored_lookup
-from bidsieve.sources.scratch import materialize, materialize_and_measure
+from bidsieve.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = ends.selectExpr("greatest(one, other) AS large", "least(one, other) AS small")
     while True:
         edges = materialize(edges.distinct())
+        nodes = materialize(_neighbourhoods(edges))
         # In a finished component, every node but the smallest has that node as its only neighbour.
-        nodes, unfinished = materialize_and_measure(
-            _neighbourhoods(edges), F.expr("count_if(component < node AND degree > 1)")
-        )
-        if not unfinished:
+        if not nodes.where("component < node AND degree > 1").count():
             return nodes.select("node", "component")
         edges = _small_star(materialize(_large_star(edges, nodes)))
 

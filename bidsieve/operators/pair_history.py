@@ -21,6 +21,8 @@ Nothing is subtracted, so a huge amount outside a band cannot blur the figures i
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +32,9 @@ from bidsieve.functions.dates import MICROS_PER_DAY, epoch_day, epoch_micros, fu
 from bidsieve.operators.key_filter import KeyFilter
 from bidsieve.operators.lookup import Transform, lookup
 from bidsieve.operators.numbering import with_position
-from bidsieve.operators.profiles import pair_totals
 from bidsieve.schema import AMOUNT, DATE, PAIR, ROW_ID, Scope
-from bidsieve.session import DENSE_PAIR_ROWS
-from bidsieve.sources.scratch import materialize_and_measure
+from bidsieve.session import DENSE_PAIR_ROWS, concurrently
+from bidsieve.sources.scratch import materialize
 
 
 def with_pair_history(
@@ -47,31 +48,35 @@ def with_pair_history(
 ) -> DataFrame:
     """Add the history columns to every contract and, if ``numbered``, its ``sequence_no`` from 1.
 
-    ``pairs`` is the pair table of these contracts, if it has been computed already. The columns
+    ``pairs`` is the stored pair table of these contracts, if there is one already. The columns
     that ``describe`` gives its rows are added to the contracts too, at no further shuffle of them.
     """
     keys = [*scope, *PAIR]
-    pairs = pair_totals(contracts, scope) if pairs is None else pairs
-    dense = _dense_pairs(pairs, keys)
-
-    history = _history_by_windows(dense.others(contracts) if dense else contracts, keys, rules)
-    if not numbered:
-        history = history.drop("sequence_no")
-    if describe:
-        history = history.join(describe(pairs), keys, "left")
-    if dense:
-        rows = dense.matching(contracts)
-        details = describe(dense.matching(pairs)) if describe else None
-        with_history = _history_by_days(rows, keys, rules, details)
-        history = history.unionByName(with_history(_in_sequence(rows, keys) if numbered else rows))
-    return history.withColumn("days_since_last", full_days(F.col("prev_date"), F.col(DATE)))
-
-
-def _dense_pairs(pairs: DataFrame, keys: list[str]) -> KeyFilter | None:
-    limit = DENSE_PAIR_ROWS.of(pairs.sparkSession)
-    dense = pairs.where(F.col("cp_contracts") > limit).select(*keys)
-    dense, count = materialize_and_measure(dense, F.count("*"))
-    return KeyFilter(dense, keys) if count else None
+    is_dense = F.col("cp_contracts") > DENSE_PAIR_ROWS.of(contracts.sparkSession)
+    if pairs is None:
+        counts = contracts.groupBy(*keys).agg(F.count("*").alias("cp_contracts"))
+        pairs = materialize(counts if describe else counts.where(is_dense))
+
+    def by_windows(rows: DataFrame) -> DataFrame:
+        history = _history_by_windows(rows, keys, rules)
+        if not numbered:
+            history = history.drop("sequence_no")
+        return history.join(describe(pairs), keys, "left") if describe else history
+
+    def by_days(rows: DataFrame, their_pairs: DataFrame) -> DataFrame:
+        steps = [lambda: _history_by_days(rows, keys, rules)]
+        if describe:
+            steps.append(lambda: lookup(describe(their_pairs), keys, "cp_contracts"))
+        additions = concurrently(rows.sparkSession, *steps)
+        return reduce(DataFrame.transform, additions, _in_sequence(rows, keys) if numbered else rows)
+
+    if pairs.where(is_dense).count():
+        dense = KeyFilter(pairs.where(is_dense), keys)
+        crowded = by_days(dense.matching(contracts), dense.matching(pairs))
+        placed = by_windows(dense.others(contracts)).unionByName(crowded)
+    else:
+        placed = by_windows(contracts)
+    return placed.withColumn("days_since_last", full_days(F.col("prev_date"), F.col(DATE)))
 
 
 def _is_round(rules: SplittingRules) -> Column:
@@ -113,15 +118,9 @@ def _in_sequence(contracts: DataFrame, keys: list[str]) -> DataFrame:
     return lookup(starts, keys, "_n")(numbered).select(*contracts.columns, sequence_no)
 
 
-def _history_by_days(
-    contracts: DataFrame, keys: list[str], rules: SplittingRules, details: DataFrame | None
-) -> Transform:
+def _history_by_days(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> Transform:
     """Work out the history per distinct timestamp, and return the transform that hands it out."""
-    days = _whole_days(contracts, keys, rules)
-    carried = []
-    if details is not None:
-        days, carried = days.join(details, keys, "left"), details.drop(*keys).columns
-    instants = _instant_history(contracts, days, keys, rules, carried)
+    instants = _instant_history(contracts, keys, rules)
     with_instant = lookup(instants, [*keys, DATE], "_rows")
     is_first = F.col(ROW_ID) == F.col("_first_row")
     previous = F.when(is_first, F.col("prev_date")).otherwise(F.col(DATE))
@@ -187,9 +186,7 @@ def _whole_days(contracts: DataFrame, keys: list[str], rules: SplittingRules) ->
     return framed.withColumn("_inner", F.aggregate("_inner", nothing, _add_summary))
 
 
-def _instant_history(
-    contracts: DataFrame, days: DataFrame, keys: list[str], rules: SplittingRules, carried: list[str]
-) -> DataFrame:
+def _instant_history(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> DataFrame:
     """The history columns per pair and distinct timestamp, as seen from its first row.
 
     Each timestamp visits three days: its own (``_side`` 0), the day whose bands start on it (-1)
@@ -204,7 +201,7 @@ def _instant_history(
         instants.withColumn("_side", F.explode(F.lit([-1, 0, 1])))
         .withColumn("_day", epoch_day(date) - side * rules.band_days)
         .withColumn("_time", F.pmod(epoch_micros(date), F.lit(MICROS_PER_DAY)))
-        .join(days, [*keys, "_day"])
+        .join(_whole_days(contracts, keys, rules), [*keys, "_day"])
     )
     up_to_time = Window.partitionBy(*keys, "_day").orderBy("_time")
     from_time = up_to_time.orderBy(F.desc("_time"))
@@ -229,7 +226,6 @@ def _instant_history(
     return own_day.select(
         *keys,
         DATE,
-        *carried,
         "_first_row",
         F.col("_summary.rows").alias("_rows"),
         F.coalesce("_before_time", "_before_day").alias("prev_date"),

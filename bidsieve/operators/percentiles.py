@@ -9,7 +9,7 @@ instead. It looks for the two ranks on either side of each percentile's position
 2. Only the values in the other wanted cells are read again. If such a cell has few enough rows,
    they are ranked directly. Otherwise they are first counted in finer cells.
 
-That is two scans up to some fifty million rows per group, and never more than four.
+That is two scans up to some hundred million rows per group, and never more than four.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bidsieve.operators.lookup import stored_lookup
 from bidsieve.session import HOT_KEY_ROWS
-from bidsieve.sources.scratch import materialize_and_measure
+from bidsieve.sources.scratch import materialize
 
 # Takes rows, a value column, whole percents and group columns; gives ``p25`` and so on per group.
 Percentiles = Callable[[DataFrame, str, Sequence[int], Sequence[str]], DataFrame]
@@ -31,7 +31,7 @@ Percentiles = Callable[[DataFrame, str, Sequence[int], Sequence[str]], DataFrame
 SKETCH_ACCURACY = 10_000
 
 # Cells per unit of the natural logarithm. The finest cell spans at most 2**21 different doubles.
-_RESOLUTIONS = (2**8, 2**20, 2**32)
+_RESOLUTIONS = (2**6, 2**19, 2**32)
 
 
 def exact_percentiles(
@@ -67,19 +67,16 @@ def column_percentiles(
     is_wanted = _holds_rank(percents, "_before", "_before + _size - 1")
     wanted_inside = _holds_rank(percents, "_before + 1", "_before + _size - 2")
     is_open = f"_size > 2 AND _low < _high AND {wanted_inside}"
-    few_rows = HOT_KEY_ROWS.of(rows.sparkSession)
+    # Bare numbers are so much narrower than contracts that a task can take many more of them.
+    few_rows = 10 * HOT_KEY_ROWS.of(rows.sparkSession)
 
     settled = []
     resolutions = iter(_RESOLUTIONS)
     resolution = next(resolutions)
-    cells = _histogram(_in_cells(values, resolution), keys).withColumn(
-        "value_count", F.sum("_size").over(Window.partitionBy(*keys))
-    )
+    cells = _histogram(_in_cells(values, resolution), keys).withColumnRenamed("_all", "value_count")
     while resolution:
-        cells, widest = materialize_and_measure(
-            cells.where(is_wanted).withColumn("_open", F.expr(is_open)),
-            F.expr("max(IF(_open, _size, 0))"),
-        )
+        cells = materialize(cells.where(is_wanted).withColumn("_open", F.expr(is_open)))
+        (widest,) = cells.where("_open").agg(F.max("_size")).first()
         if not widest:
             break
         settled.append(cells.where("NOT _open"))
@@ -124,12 +121,14 @@ def _in_cells(values: DataFrame, resolution: int | None) -> DataFrame:
 
 
 def _histogram(values: DataFrame, group: list[str]) -> DataFrame:
-    """Per group and cell: its rows, their lowest and highest value, and the rows before it."""
+    """Per group and cell: its rows, their lowest and highest value, the rows before it and in all."""
     cells = values.groupBy(*group, "_cell").agg(
         F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
-    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_cell"))
-    return cells.withColumn("_before", so_far - F.col("_size"))
+    so_far = Window.partitionBy(*group).orderBy("_cell")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.sum("_size")
+    return cells.withColumns({"_before": rows.over(so_far) - F.col("_size"), "_all": rows.over(whole)})
 
 
 def _values_inside(cells: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,6 +27,13 @@ PAIR_FEATURES = (
     "cp_last_date",
     "cp_duration_days",
 )
+METHOD_FEATURES = (
+    "method_contracts",
+    "method_unique_providers",
+    "method_avg_value",
+    "method_std_value",
+    "method_competition_ratio",
+)
 
 
 def pair_totals(contracts: DataFrame, scope: Scope = ()) -> DataFrame:

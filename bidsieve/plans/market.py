@@ -16,6 +16,7 @@ from bidsieve.functions.amounts import DECILE_PERCENTS, inner_edges, total
 from bidsieve.operators.lookup import Transform, lookup, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.operators.profiles import (
+    METHOD_FEATURES,
     QUARTILES,
     customer_totals,
     method_profile,
@@ -137,40 +138,26 @@ def _as_price_levels(found: DataFrame, rules: PriceRules, scope: Scope, deciles:
     return found.select(*scope, F.col("value_count").alias("market_contracts"), *levels)
 
 
-def price_lookup(
+def benchmark_lookup(
     contracts: DataFrame,
     rules: PriceRules,
     scope: Scope = (),
     percentiles: Percentiles = exact_percentiles,
     deciles: bool = False,
 ) -> Transform:
-    """Prepare each method's quartiles and the :func:`price_levels` for adding to contracts.
+    """Prepare each method's profile and quartiles, and the :func:`price_levels`, for adding to rows.
 
     Every amount counts once for its method and once for the market, so both share their scans.
     """
+    by_method = [*scope, METHOD]
     groups = f"stack(2, true, {METHOD}, false, 0L) AS (of_method, {METHOD})"
     amounts = with_known_method(contracts.selectExpr(*scope, AMOUNT, groups))
     percents = _level_percents(rules, deciles, *QUARTILES)
-    found = materialize(percentiles(amounts, AMOUNT, percents, [*scope, "of_method", METHOD]))
+    prices = percentiles(amounts, AMOUNT, percents, [*by_method, "of_method"])
+    found = materialize(prices.join(method_profile(contracts, scope), by_method, "left"))
 
-    quartiles = found.where("of_method").select(*scope, METHOD, "value_count", "p25", "p50", "p75")
-    with_quartiles = stored_lookup(quartiles, [*scope, METHOD], "value_count")
+    methods = found.where("of_method").select(*by_method, *METHOD_FEATURES, "p25", "p50", "p75")
     levels = _as_price_levels(found.where("NOT of_method"), rules, scope, deciles)
+    with_method = stored_lookup(methods, by_method, "method_contracts")
     with_levels = stored_lookup(levels, scope, "market_contracts")
-    return lambda rows: with_levels(with_quartiles(rows).drop("value_count"))
-
-
-def benchmark_lookup(
-    contracts: DataFrame,
-    rules: PriceRules,
-    scope: Scope = (),
-    percentiles: Percentiles = exact_percentiles,
-    deciles: bool = False,
-) -> Transform:
-    """Prepare all that a price is compared with: the method profile and the :func:`price_lookup`."""
-    with_prices, with_method = concurrently(
-        contracts.sparkSession,
-        lambda: price_lookup(contracts, rules, scope, percentiles, deciles),
-        lambda: method_lookup(method_profile(contracts, scope), scope),
-    )
-    return lambda rows: with_prices(with_method(rows))
+    return lambda rows: with_levels(with_method(rows))

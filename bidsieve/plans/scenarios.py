@@ -162,16 +162,16 @@ def risk_level_bounds(factors: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def repeat_impact(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid contracts whose rule-based level would differ if exact copies counted only once."""
-    with_repeats, without_repeats = concurrently(
+    kept = materialize(distinct_contracts(contracts))
+
+    def levels(rows: DataFrame, case: str) -> DataFrame:
+        scores = scoring.score_by_rules(rows, settings)
+        return scores.selectExpr(ROW_ID, f"risk_score AS score_{case}", f"risk_level AS level_{case}")
+
+    before, after = concurrently(
         contracts.sparkSession,
-        lambda: scoring.score_by_rules(contracts, settings),
-        lambda: scoring.score_by_rules(materialize(distinct_contracts(contracts)), settings),
-    )
-    before = with_repeats.selectExpr(
-        ROW_ID, "risk_score AS score_with_repeats", "risk_level AS level_with_repeats"
-    )
-    after = without_repeats.selectExpr(
-        ROW_ID, "copies", "risk_score AS score_without_repeats", "risk_level AS level_without_repeats"
+        lambda: levels(contracts, "with_repeats"),
+        lambda: levels(kept, "without_repeats"),
     )
-    changed = after.join(before, ROW_ID).where("level_with_repeats != level_without_repeats")
-    return changed.select(ROW_ID, "copies", *before.columns[1:], *after.columns[2:])
+    changed = before.join(after, ROW_ID).where("level_with_repeats != level_without_repeats")
+    return kept.select(ROW_ID, "copies").join(changed, ROW_ID)

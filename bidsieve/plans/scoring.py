@@ -1,7 +1,7 @@
 """Score contracts on the four risk factors and blend these into a risk score and level.
 
 Every function takes any table with ``row_id`` and the seven typed fields, and drops invalid rows
-before computing a statistic. Its other columns pass through. With a ``scope``, each part of the
+before computing a statistic. Other columns are left out. With a ``scope``, each part of the
 table is scored as if it were the whole, all in the same pass.
 
 The statistics come from narrow scans that are aggregated before they are shuffled. The contracts
@@ -29,6 +29,7 @@ from bidsieve.operators.cleaning import clean_contracts
 from bidsieve.operators.lookup import Transform
 from bidsieve.operators.pair_history import with_pair_history
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
+from bidsieve.operators.projection import with_columns_once
 from bidsieve.plans.market import Parties, benchmark_lookup
 from bidsieve.schema import CONTRACT_COLUMNS, SCORE_COLUMNS, Scope, require_columns
 from bidsieve.session import concurrently
@@ -39,7 +40,7 @@ def score_contracts(
 ) -> DataFrame:
     """Every valid contract with its five rounded scores and its level, forest included."""
     factors = risk_factors(contracts, settings, scope)
-    return publish(factors, settings).select(*_own_columns(contracts), *SCORE_COLUMNS)
+    return publish(factors, settings).select(*scope, *CONTRACT_COLUMNS, *SCORE_COLUMNS)
 
 
 def score_by_rules(
@@ -50,7 +51,7 @@ def score_by_rules(
 ) -> DataFrame:
     """Like :func:`score_contracts` with a model risk of 0, so an auditor can recompute it."""
     factors = rule_factors(contracts, settings, scope, percentiles)
-    return publish(factors, settings).select(*_own_columns(contracts), *SCORE_COLUMNS)
+    return publish(factors, settings).select(*scope, *CONTRACT_COLUMNS, *SCORE_COLUMNS)
 
 
 def publish(factors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,7 +113,7 @@ def with_price_anomaly(rows: DataFrame, ml_risk: Column, settings: Settings) ->
 
 def with_rule_factors(features: DataFrame, settings: Settings) -> DataFrame:
     """Add the four unrounded factors to :attr:`Evidence.rows`, for a model risk of 0."""
-    return with_price_anomaly(features.withColumns(rule_results(settings)), F.lit(0.0), settings)
+    return with_price_anomaly(with_columns_once(features, rule_results(settings)), F.lit(0.0), settings)
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,7 @@ class Evidence:
     ) -> Evidence:
         """Compute the statistics now; ``rows`` stays lazy. The forest needs ``deciles``."""
         require_columns(contracts.columns, [*CONTRACT_COLUMNS, *scope])
-        valid = clean_contracts(contracts)
+        valid = clean_contracts(contracts.select(*scope, *CONTRACT_COLUMNS))
 
         def by_pair() -> tuple[Parties, DataFrame]:
             parties = Parties.of(valid, scope)
@@ -155,7 +156,7 @@ class Evidence:
         """The contracts with their rule results and model inputs in place of the many features."""
         results = rule_results(settings)
         rows = with_model_inputs(self.rows.withColumns(results))
-        return rows.select(*_own_columns(self.contracts), *results, *INPUTS, "market_contracts")
+        return rows.select(*self.contracts.columns, *results, *INPUTS, "market_contracts")
 
     def anomaly_score(self, forest: ForestSettings) -> Column:
         """Fit one forest on all contracts and return the expression that scores a row with it.
@@ -174,8 +175,3 @@ def model_inputs(contracts: DataFrame, parties: Parties, with_benchmarks: Transf
     """
     with_parties = parties.with_provider(parties.with_customer(contracts))
     return with_model_inputs(with_benchmarks(with_parties))
-
-
-def _own_columns(contracts: DataFrame) -> list[str]:
-    """The input's columns, less those of an earlier scoring."""
-    return [name for name in contracts.columns if name not in SCORE_COLUMNS]

@@ -103,7 +103,7 @@ def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
         .agg(F.min("place").alias("place"), F.max("runs_on").alias("runs_on"))
     )
     files = groups.groupBy("_file").agg(
-        csv_text.header_names(F.min_by("text", F.struct("_offset", "place"))), F.max("runs_on")
+        csv_text.cells(F.min_by("text", F.struct("_offset", "place"))), F.max("runs_on")
     )
     layouts = defaultdict(list)
     for file, names, multi_line in sorted(files.collect()):

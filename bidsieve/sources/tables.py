@@ -32,6 +32,10 @@ class Table(VersionedFolder):
         """Add these rows to the table."""
         self.publish(rows.write.parquet, DELTA, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite many small appends as one version. The rows and the last batch id stay."""
+        self.replace(self.read(), self.last_batch())
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Make these rows the table at ``path`` and return them as read from there."""

@@ -65,9 +65,9 @@ def read_uploads(uploads: DataFrame) -> DataFrame:
         "_places",
         csv_text.cells(F.col("_record")).alias("_cells"),
     )
-    cells = {name: F.get("_cells", F.col("_places")[index]) for index, name in enumerate(FIELDS)}
-    fields = {name: F.nullif(csv_text.unquote(cell), F.lit("")) for name, cell in cells.items()}
-    return split.withColumns(fields).select(UPLOAD_ID, RECORD_NO, *FIELDS)
+    picked = F.transform("_places", lambda place: F.nullif(F.get("_cells", place), F.lit("")))
+    fields = (F.col("_fields")[index].alias(name) for index, name in enumerate(FIELDS))
+    return split.withColumn("_fields", picked).select(UPLOAD_ID, RECORD_NO, *fields)
 
 
 def load_uploads(uploads: DataFrame) -> DataFrame:
@@ -83,10 +83,10 @@ def _inspect(uploads: DataFrame) -> DataFrame:
     files = (
         spread(uploads.select(UPLOAD_ID, "csv_text"), UPLOAD_ID)
         .select(UPLOAD_ID, csv_text.records(text).alias("_records"))
-        .withColumn("_names", csv_text.header_names(F.get(records, 0)))
+        .withColumn("_names", csv_text.cells(F.get(records, 0)))
         .withColumn("_missing", F.array_join(F.array_except(F.lit(list(FIELDS)), names), ","))
     )
-    too_long = F.exists(records, lambda record: F.size(csv_text.cells(record)) > F.size(names))
+    too_long = F.exists(records, lambda record: csv_text.cell_count(record) > F.size(names))
     unclosed = csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1)))
     status = (
         F.when(names.isNull(), EMPTY)

@@ -76,10 +76,15 @@ class VersionedFolder:
         """True once a write has been completed."""
         return next(self._committed(), None) is not None
 
+    def last_batch(self) -> int | None:
+        """The newest stream batch that has been written, if any."""
+        written = (version.batch_id for version in self._committed())
+        return next((batch_id for batch_id in written if batch_id is not None), None)
+
     def has_batch(self, batch_id: int) -> bool:
         """True if this stream batch has been written already, so that a replay must skip it."""
-        written = (version.batch_id for version in self._committed())
-        return next((found for found in written if found is not None), -1) >= batch_id
+        last = self.last_batch()
+        return last is not None and last >= batch_id
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, for a retention job to expire."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from bidsieve.jobs.corrections import StoredRegister
 from bidsieve.jobs.uploads import score_uploads_by_rules, upload_checks, upload_outcomes
 from bidsieve.operators.cleaning import rejected_contracts, validate_contracts
+from bidsieve.operators.sizing import spread
 from bidsieve.schema import CONTRACT_COLUMNS
 from bidsieve.sources import dataset
 from bidsieve.sources.tables import Table
@@ -33,7 +34,7 @@ class ValidateExport(StreamJob):
         return [(self.clean, self._keep), (self.quarantine, self._reject)]
 
     def _keep(self, raw: DataFrame, batch_id: int) -> None:
-        self.clean.append(validate_contracts(raw.select(*CONTRACT_COLUMNS)), batch_id)
+        self.clean.append(validate_contracts(spread(raw.select(*CONTRACT_COLUMNS))), batch_id)
 
     def _reject(self, raw: DataFrame, batch_id: int) -> None:
         self.quarantine.append(rejected_contracts(raw), batch_id)

@@ -18,7 +18,7 @@ NAN, INF = float("nan"), float("inf")
 _ODD_VALUES = {
     "lot_id": [None, "", "nan", " 7", "7 ", "007", 'a,"b"', "two\nlines", "Лот", "twin", "twin"],
     "provider_bin": [None, 0, -5, 2**63 - 1],
-    "customer_bin": [None, "", "nan", "HOT", "hot ", "1", "a:b", "é", "\U0001f600", "￿"],
+    "customer_bin": [None, "", "nan", "HOT", "hot ", "1", "a:b", "é", "\U0001f600", "\uffff"],
     "contract_sum": [None, NAN, INF, -INF, 0.0, -1.0, 0.01, 1e12],
     "paid_sum": [None, NAN, INF, -5.0],
     # The third lies in an hour that the clocks of the tests' time zone skip.
@@ -74,7 +74,7 @@ def _csv_text(rows: list[dict], draw: random.Random) -> str:
 def _uploads(draw: random.Random) -> list[tuple]:
     header = ",".join(FIELDS)
     good = [_csv_text(_as_cells(odd_contracts(size, size), draw), draw) for size in (15, 40, 150)]
-    single = f"﻿{header}\nL,1,c,5,0,2023-01-01"
+    single = f"\ufeff{header}\nL,1,c,5,0,2023-01-01"
     bad = [None, "", "\n\n", header, "a;b\n1;2", f'{header}\n"open', f"{header}\n1,2,3,4,5,6,7,8"]
     return [(index, "a.csv", day(0), text) for index, text in enumerate([*good, good[0], single, *bad])]
 

@@ -19,7 +19,7 @@ def records(numbers: range) -> str:
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f"﻿{HEADER}\r\n\r\nA,07,007,5,,05.01.2023,x\r\n".encode())
+    (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n\r\nA,07,007,5,,05.01.2023,x\r\n".encode())
     (tmp_path / "b [1].csv").write_text(
         "note,accept_date,LOT_ID,paid_sum,contract_sum,customer_bin,provider_bin,order_method_id,"
         'lot_id,lot_id\n"two\nlines, ""quoted""",2023-02-01,no,1,6," c ",2,3,"B\\",second\n'

@@ -121,7 +121,7 @@ def test_the_high_risk_export_keeps_the_fifty_earliest_of_equal_scores(spark, tm
 
 def test_exported_values_read_back_unchanged_and_in_row_order(spark, tmp_path):
     texts = ["", " ", " 007 ", "nan", "null", '"', '""', '"a"b', "a,b", "a\nb", "a\r\nb", "a\r", "\n"]
-    texts += ["\\", '\\"', "#1", "\t", "\0", "﻿x", "Лот \U0001f600", "x" * 5000]
+    texts += ["\\", '\\"', "#1", "\t", "\0", "\ufeffx", "Лот \U0001f600", "x" * 5000]
     amounts = [0.1 + 0.2, 1e7, 12_345_678.91, 1e-7, 1e22, 9_999_999.999999998, 2.0**53]
     rows = [
         scored(

@@ -34,7 +34,7 @@ def one_row(spark, values: dict):
     return table(spark, [values], ", ".join(f"{name} double" for name in values))
 
 
-def judge(spark, verdict, features: dict) -> tuple[float, list[str]]:
+def apply_rules(spark, verdict, features: dict) -> tuple[float, list[str]]:
     row = one_row(spark, UNREMARKABLE | features).select(verdict.score, *verdict.flags.values()).first()
     assert None not in row
     return row[0], [name for name, fired in zip(verdict.flags, row[1:]) if fired]
@@ -66,7 +66,7 @@ def judge(spark, verdict, features: dict) -> tuple[float, list[str]]:
     ],
 )
 def test_concentration(spark, features, score, fired):
-    assert judge(spark, concentration.verdict(DEFAULTS.concentration), features) == (score, fired)
+    assert apply_rules(spark, concentration.verdict(DEFAULTS.concentration), features) == (score, fired)
 
 
 @pytest.mark.parametrize(
@@ -87,7 +87,7 @@ def test_concentration(spark, features, score, fired):
     ],
 )
 def test_competition(spark, features, score, fired):
-    assert judge(spark, competition.verdict(DEFAULTS.competition), features) == (score, fired)
+    assert apply_rules(spark, competition.verdict(DEFAULTS.competition), features) == (score, fired)
 
 
 def test_statistical_price_scores_per_method(spark):

@@ -32,13 +32,14 @@ def test_the_risk_lies_within_the_bounds_for_any_forest(spark, scores, data_dir)
 
 
 def test_row_order_plans_time_zone_and_invalid_rows_change_nothing(spark, scores, data_dir):
-    shuffled = dataset.register(spark, data_dir).repartition(5, "lot_id").drop("received_at")
+    shuffled = dataset.register(spark, data_dir).repartition(5, "lot_id")
     with spark_settings(spark, LARGE_INPUT_PLANS | {"spark.sql.session.timeZone": "Asia/Almaty"}):
         assert_same_rows(score_contracts(shuffled), scores, tolerance=0)
 
 
-def test_scoring_a_scored_table_replaces_its_scores(scores):
-    assert_same_rows(score_contracts(scores.withColumn("risk_score", F.lit(9.0))), scores)
+def test_other_columns_are_ignored_whatever_their_names(scores):
+    clashing = dict.fromkeys(["risk_score", "provider_contracts", "p50", "lot.title"], F.lit(9.0))
+    assert_same_rows(score_contracts(scores.withColumns(clashing)), scores)
 
 
 def test_no_valid_rows_give_no_rows(spark, scores):

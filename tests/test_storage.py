@@ -39,6 +39,15 @@ def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
+    stored = Table(spark, str(tmp_path))
+    for batch_id in range(3):
+        stored.append(spark.range(batch_id), batch_id)
+    stored.compact()
+    assert [version.batch_id for version in stored.current()] == [2]
+    assert column(stored.read(), "id", "id") == [0, 0, 1]
+
+
 def test_a_keyed_table_follows_a_dictionary_through_merges_and_compaction(spark, tmp_path):
     draw = random.Random(6)
     stored = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=3)

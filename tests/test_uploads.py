@@ -55,7 +55,7 @@ def test_the_first_status_that_applies_is_given(spark):
     quoted_header = ",".join(f'"{name}"' for name in FIELDS)
     outcomes = {
         None: ("empty", None, None),
-        "﻿\r\n\n": ("empty", None, None),
+        "\ufeff\r\n\n": ("empty", None, None),
         " ": ("missing_columns", HEADER, None),
         'customer_bin,Lot_id,paid_sum,accept_date,contract_sum,provider_bin \n"open': (
             "missing_columns",
@@ -64,7 +64,7 @@ def test_the_first_status_that_applies_is_given(spark):
         ),
         f'{HEADER},"open': ("malformed", None, None),
         f"{HEADER}\n,,,,,,,": ("malformed", None, None),
-        f"﻿\n{quoted_header}": ("ok", None, 0),
+        f"\ufeff\n{quoted_header}": ("ok", None, 0),
         f'{HEADER}\n""\n \n\n': ("ok", None, 2),
     }
     checks = sorted(check_uploads(uploads_of(spark, outcomes)).collect())
