@@ -46,6 +46,11 @@ def sample_deviation(amount: Column) -> Column:
     return F.when(varies, F.stddev_samp(amount)).when(F.count(amount) > 1, 0.0)
 
 
+def is_round(unit: int) -> Column:
+    """True if the contract's value is an exact multiple of the unit."""
+    return F.col(AMOUNT) % unit == 0
+
+
 def payment_ratio() -> Column:
     """The paid share of a contract. Refunds make it negative and overpayments take it past 1."""
     return F.col(PAID) / (F.col(AMOUNT) + EPSILON)

@@ -8,30 +8,22 @@ Adds, from the contracts of the same pair:
   either way, the population deviation of their amounts over the mean, and the share of round sums.
 
 Ordinary pairs use window frames and cost one shuffle. A window would put a dense pair into one task
-and re-add its whole band for every row, so dense pairs are cut into days instead. A band is the
-end of its first day, then whole days, then the start of its last day::
-
-    day - 30        day - 29 ... day ... day + 29        day + 30
-    |     [=====|===================x===================|=====]     |
-
-The whole days come from one summary row per day, and the two ends from running totals over that
-day's distinct timestamps. The work is linear and no task sees more than three days of a pair.
-Nothing is subtracted, so a huge amount outside a band cannot blur the figures inside it.
+and add up its whole band again for every row, so those go to :mod:`bidsieve.operators.dense_history`.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, SplittingRules
-from bidsieve.functions.amounts import EPSILON, mean
-from bidsieve.functions.dates import MICROS_PER_DAY, epoch_day, epoch_micros, full_days
+from bidsieve.functions.amounts import EPSILON, is_round
+from bidsieve.functions.dates import MICROS_PER_DAY, epoch_micros, full_days
+from bidsieve.operators.dense_history import history_lookup, with_sequence_no
 from bidsieve.operators.key_filter import KeyFilter
 from bidsieve.operators.lookup import Transform, lookup
-from bidsieve.operators.numbering import with_position
 from bidsieve.schema import AMOUNT, DATE, PAIR, ROW_ID, Scope
 from bidsieve.session import DENSE_PAIR_ROWS, concurrently
 from bidsieve.sources.scratch import materialize
@@ -64,11 +56,11 @@ def with_pair_history(
         return history.join(describe(pairs), keys, "left") if describe else history
 
     def by_days(rows: DataFrame, their_pairs: DataFrame) -> DataFrame:
-        steps = [lambda: _history_by_days(rows, keys, rules)]
+        steps = [lambda: history_lookup(rows, keys, rules)]
         if describe:
             steps.append(lambda: lookup(describe(their_pairs), keys, "cp_contracts"))
         additions = concurrently(rows.sparkSession, *steps)
-        return reduce(DataFrame.transform, additions, _in_sequence(rows, keys) if numbered else rows)
+        return reduce(DataFrame.transform, additions, with_sequence_no(rows, keys) if numbered else rows)
 
     if pairs.where(is_dense).count():
         dense = KeyFilter(pairs.where(is_dense), keys)
@@ -79,10 +71,6 @@ def with_pair_history(
     return placed.withColumn("days_since_last", full_days(F.col("prev_date"), F.col(DATE)))
 
 
-def _is_round(rules: SplittingRules) -> Column:
-    return F.col(AMOUNT) % rules.round_unit == 0
-
-
 def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> DataFrame:
     reach = rules.band_days * MICROS_PER_DAY
     by_time = Window.partitionBy(*keys).orderBy("_micros")
@@ -95,7 +83,7 @@ def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingR
         "onward_count": count.over(whole_pair) - count.over(before_band),
         "band_count": count.over(band),
         "band_cv": F.stddev_pop(AMOUNT).over(band) / (F.avg(AMOUNT).over(band) + EPSILON),
-        "band_round_share": F.avg(_is_round(rules).cast("int")).over(band),
+        "band_round_share": F.avg(is_round(rules.round_unit).cast("int")).over(band),
     }
     in_sequence = by_time.orderBy("_micros", ROW_ID)
     places = {
@@ -108,129 +96,3 @@ def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingR
         .withColumns(measures)
         .drop("_micros")
     )
-
-
-def _in_sequence(contracts: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``sequence_no`` through a range sort, which splits even a single crowded timestamp."""
-    numbered = with_position(contracts, [*keys, DATE, ROW_ID], "_place")
-    starts = numbered.groupBy(*keys).agg(F.min("_place").alias("_start"), F.count("*").alias("_n"))
-    sequence_no = (F.col("_place") - F.col("_start") + 1).alias("sequence_no")
-    return lookup(starts, keys, "_n")(numbered).select(*contracts.columns, sequence_no)
-
-
-def _history_by_days(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> Transform:
-    """Work out the history per distinct timestamp, and return the transform that hands it out."""
-    instants = _instant_history(contracts, keys, rules)
-    with_instant = lookup(instants, [*keys, DATE], "_rows")
-    is_first = F.col(ROW_ID) == F.col("_first_row")
-    previous = F.when(is_first, F.col("prev_date")).otherwise(F.col(DATE))
-
-    def attach(rows: DataFrame) -> DataFrame:
-        return with_instant(rows).withColumn("prev_date", previous).drop("_rows", "_first_row")
-
-    return attach
-
-
-def _summary(rules: SplittingRules) -> Column:
-    """Aggregate: a group's rows, round sums, mean amount and squared distances from that mean."""
-    amount = F.col(AMOUNT)
-    scatter = F.when(F.min(amount) < F.max(amount), F.var_pop(amount) * F.count("*")).otherwise(0.0)
-    return F.struct(
-        F.count("*").alias("rows"),
-        F.count_if(_is_round(rules)).alias("round_rows"),
-        mean(amount).alias("mean"),
-        scatter.alias("scatter"),
-    )
-
-
-def _terms(summary: Column) -> dict[str, Column]:
-    """A summary as terms that can simply be added up: its amounts measured from ``_pivot``.
-
-    The pivot is an amount inside the band, so the variance loses next to no precision, and it is
-    exactly 0 when all amounts are equal.
-    """
-    offset = summary["mean"] - F.col("_pivot")
-    return {
-        "rows": summary["rows"],
-        "round_rows": summary["round_rows"],
-        "offsets": summary["rows"] * offset,
-        "squares": summary["scatter"] + summary["rows"] * offset * offset,
-    }
-
-
-def _add_summary(sums: Column, summary: Column) -> Column:
-    return F.struct(*((sums[name] + term).alias(name) for name, term in _terms(summary).items()))
-
-
-def _whole_days(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> DataFrame:
-    """Per pair and day: what all of that day's contracts share, whatever their time of day."""
-    days = contracts.groupBy(*keys, epoch_day(F.col(DATE)).alias("_day")).agg(
-        _summary(rules).alias("_summary"),
-        F.min(AMOUNT).alias("_pivot"),
-        F.max(DATE).alias("_latest"),
-    )
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    inner = by_day.rangeBetween(1 - rules.band_days, rules.band_days - 1)
-    before_inner = by_day.rangeBetween(Window.unboundedPreceding, -rules.band_days)
-    whole_pair = by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.sum("_summary.rows")
-    nothing = F.expr("named_struct('rows', 0L, 'round_rows', 0L, 'offsets', 0D, 'squares', 0D)")
-    framed = days.select(
-        *keys,
-        "_day",
-        "_pivot",
-        F.collect_list("_summary").over(inner).alias("_inner"),
-        (rows.over(whole_pair) - F.zeroifnull(rows.over(before_inner))).alias("_rows_from_inner"),
-        F.lag("_latest").over(by_day).alias("_before_day"),
-    )
-    return framed.withColumn("_inner", F.aggregate("_inner", nothing, _add_summary))
-
-
-def _instant_history(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> DataFrame:
-    """The history columns per pair and distinct timestamp, as seen from its first row.
-
-    Each timestamp visits three days: its own (``_side`` 0), the day whose bands start on it (-1)
-    and the day whose bands end on it (1). There it counts for the contracts whose time of day is
-    not later, or not earlier, than its own.
-    """
-    instants = contracts.groupBy(*keys, DATE).agg(
-        _summary(rules).alias("_summary"), F.min(ROW_ID).alias("_first_row")
-    )
-    side, date = F.col("_side"), F.col(DATE)
-    visits = (
-        instants.withColumn("_side", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("_day", epoch_day(date) - side * rules.band_days)
-        .withColumn("_time", F.pmod(epoch_micros(date), F.lit(MICROS_PER_DAY)))
-        .join(_whole_days(contracts, keys, rules), [*keys, "_day"])
-    )
-    up_to_time = Window.partitionBy(*keys, "_day").orderBy("_time")
-    from_time = up_to_time.orderBy(F.desc("_time"))
-    earlier = up_to_time.rangeBetween(Window.unboundedPreceding, -1)
-    terms = _terms(F.col("_summary"))
-
-    def running(on_side: int, window: Window) -> Column:
-        sums = {name: F.sum(F.when(side == on_side, term)) for name, term in terms.items()}
-        return F.struct(*(F.zeroifnull(part.over(window)).alias(name) for name, part in sums.items()))
-
-    own_day = visits.withColumns(
-        {
-            "_start": running(-1, from_time),
-            "_end": running(1, up_to_time),
-            "_before_time": F.max(F.when(side == 0, date)).over(earlier),
-        }
-    ).where(side == 0)
-
-    band = {name: F.expr(f"_start.{name} + _inner.{name} + _end.{name}") for name in terms}
-    offset = band["offsets"] / band["rows"]
-    variance = F.greatest(band["squares"] / band["rows"] - offset * offset, F.lit(0.0))
-    return own_day.select(
-        *keys,
-        DATE,
-        "_first_row",
-        F.col("_summary.rows").alias("_rows"),
-        F.coalesce("_before_time", "_before_day").alias("prev_date"),
-        (F.col("_start.rows") + F.col("_rows_from_inner")).alias("onward_count"),
-        band["rows"].alias("band_count"),
-        (F.sqrt(variance) / (F.col("_pivot") + offset + EPSILON)).alias("band_cv"),
-        (band["round_rows"] / band["rows"]).alias("band_round_share"),
-    )

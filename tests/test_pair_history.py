@@ -50,7 +50,7 @@ def brute_force(rows: list[dict], band_days: int) -> list[tuple]:
 
 
 def awkward_pairs(band_days: int) -> list[dict]:
-    """Dates a microsecond around the band's ends, and amounts that punish careless sums."""
+    """Dates a microsecond around the band's ends, crowded days, and amounts that punish careless sums."""
     origin = datetime(1969, 12, 15, 2, 30)
     edges = [
         ("edges", origin + timedelta(days=band_days * step, microseconds=nudge), 1000.0 + step)
@@ -61,9 +61,14 @@ def awkward_pairs(band_days: int) -> list[dict]:
     equal = [("giant", day(band_days + 0.5 + index / 3), 0.1) for index in range(15)]
     close = [("close", day(index / 2), 1e9 + index % 3 / 4) for index in range(30)]
     copies = [("copies", day(70.1), 123.45)] * 50
+    crowded = [
+        ("crowded", day(band_days * (index % 3) + index * 7 % 50 / 50), 500.0 * (1 + index % 11))
+        for index in range(120)
+    ]
+    cases = edges + giant + equal + close + copies + crowded
     return [
         contract(10**6 + index, customer_bin=customer, accept_date=date, contract_sum=amount)
-        for index, (customer, date, amount) in enumerate(edges + giant + equal + close + copies)
+        for index, (customer, date, amount) in enumerate(cases)
     ]
 
 
