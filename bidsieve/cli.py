@@ -38,7 +38,10 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. A faulty input is reported in one line."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "stream" and bool(options.baseline) != STREAMS[options.name].needs_baseline:
+        parser.error(f"{options.name} {'takes no' if options.baseline else 'needs a'} --baseline")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = session_builder(f"bidsieve {options.command}").getOrCreate()
@@ -120,6 +123,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="folder for the tables and the checkpoint")
     stream.add_argument("--every", help='interval such as "5 minutes"; without it, stop when done')
     stream.add_argument("--files", type=int, help="the most files to take in one batch")
-    stream.add_argument("--baseline", help="Parquet contracts to start from; see the README")
+    stream.add_argument("--baseline", help="Parquet contracts that the stream starts from")
     stream.set_defaults(run=_stream)
     return parser

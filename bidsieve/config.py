@@ -59,6 +59,10 @@ class SplittingRules:
     rapid_contracts: int = 5
     rapid_score: float = 0.6
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.band_days, int) or self.band_days < 1:
+            raise ValueError(f"band_days must be a whole number of at least 1: {self.band_days}")
+
 
 @dataclass(frozen=True)
 class CompetitionRules:

@@ -122,7 +122,7 @@ def with_anomaly_score_per_scope(
         scores = trees.anomaly_scores(forest, trees.mean_paths(forest, matrix(own)))
         return own.append_column("anomaly_score", pa.array(scores))
 
-    chunks = F.ceil(F.col("market_contracts") / (4 * HOT_KEY_ROWS.of(inputs.sparkSession)))
+    chunks = F.ceil(F.col("market_contracts") / (2 * HOT_KEY_ROWS.of(inputs.sparkSession)))
     visited = F.when(F.col("_in_pool"), F.sequence(F.lit(0), chunks - 1))
     return (
         inputs.withColumn("_in_pool", _in_training_pool(settings))

@@ -97,6 +97,9 @@ def _varying_feature(points: np.ndarray, starts: np.ndarray, random: np.random.G
 
 def mean_paths(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """Each row's path length, averaged over the trees. Short paths mean unusual rows."""
+    if len(rows) > _WALKS_AT_ONCE:
+        blocks = np.array_split(rows, len(rows) // _WALKS_AT_ONCE + 1)
+        return np.concatenate([mean_paths(forest, block) for block in blocks])
     trees, width = forest.size.shape
     node = np.arange(width)
     is_leaf = forest.feature == LEAF

@@ -13,28 +13,36 @@ from bidsieve.operators.lookup import stored_lookup
 from bidsieve.session import local_table
 from bidsieve.sources.scratch import materialize
 
+READ_ORDER = "_read_order"
 
-def with_scan_position(rows: DataFrame, split: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 in the order they are read in, without a shuffle.
 
-    The ``split`` columns identify and order the stretches of rows that one task reads in one go.
+def with_read_order(rows: DataFrame) -> DataFrame:
+    """Note the order in which each task reads its rows, for :func:`numbered_as_read`."""
+    return rows.withColumn(READ_ORDER, F.monotonically_increasing_id())
+
+
+def numbered_as_read(rows: DataFrame, split: Sequence[str], name: str) -> DataFrame:
+    """Turn the noted read order into a number from 1 without gaps. This needs no shuffle.
+
+    The ``split`` columns identify and order the stretches of rows that one task read in one go.
     Each stretch starts where the earlier ones end, and only one count per stretch is collected.
     The rows are stored first, so that no recomputation can disagree with those counts.
     """
-    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
-    stretches = stored.groupBy(*split).agg(F.count("*").alias("_rows"), F.min("_id").alias("_base"))
+    stored = materialize(rows)
+    stretches = stored.groupBy(*split).agg(F.count("*").alias("_rows"), F.min(READ_ORDER).alias("_base"))
     found = sorted(stretches.collect())
     starts = accumulate((stretch["_rows"] for stretch in found), initial=1)
     rebased = [(*stretch[:-1], stretch["_base"] - start) for stretch, start in zip(found, starts)]
     bases = local_table(rows.sparkSession, rebased, stretches.schema)
     with_base = stored_lookup(bases, split, "_rows")
-    return with_base(stored).select(*rows.columns, (F.col("_id") - F.col("_base")).alias(name))
+    number = (F.col(READ_ORDER) - F.col("_base")).alias(name)
+    return with_base(stored).select(*rows.drop(READ_ORDER, *split).columns, number)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an ``order`` that has no ties."""
     ranged = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
-    return with_scan_position(ranged, ["_range"], name).drop("_range")
+    return numbered_as_read(with_read_order(ranged), ["_range"], name)
 
 
 def with_shared_rank(rows: DataFrame, count: str, name: str) -> DataFrame:

@@ -19,6 +19,23 @@ from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, Scop
 
 QUARTILES = (25, 50, 75)
 
+PROVIDER_FEATURES = (
+    "provider_contracts",
+    "provider_total_value",
+    "provider_avg_value",
+    "provider_std_value",
+    "provider_median_value",
+    "provider_unique_customers",
+    "provider_common_method",
+)
+CUSTOMER_FEATURES = (
+    "customer_contracts",
+    "customer_total_value",
+    "customer_avg_value",
+    "customer_median_value",
+    "customer_unique_providers",
+    "customer_unique_methods",
+)
 PAIR_FEATURES = (
     "cp_contracts",
     "cp_total_value",
@@ -101,16 +118,7 @@ def provider_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
         F.count_distinct(CUSTOMER).alias("provider_unique_customers"),
     )
     profile = sums.join(_median(contracts, keys, "provider_median_value"), keys)
-    return profile.join(_common_method(contracts, keys), keys).select(
-        *keys,
-        "provider_contracts",
-        "provider_total_value",
-        "provider_avg_value",
-        "provider_std_value",
-        "provider_median_value",
-        "provider_unique_customers",
-        "provider_common_method",
-    )
+    return profile.join(_common_method(contracts, keys), keys).select(*keys, *PROVIDER_FEATURES)
 
 
 def customer_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
@@ -127,15 +135,7 @@ def customer_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
         F.count_distinct(METHOD).alias("customer_unique_methods")
     )
     profile = sums.join(_median(contracts, keys, "customer_median_value"), keys)
-    return profile.join(methods, keys).select(
-        *keys,
-        "customer_contracts",
-        "customer_total_value",
-        "customer_avg_value",
-        "customer_median_value",
-        "customer_unique_providers",
-        "customer_unique_methods",
-    )
+    return profile.join(methods, keys).select(*keys, *CUSTOMER_FEATURES)
 
 
 def with_known_method(contracts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from bidsieve.operators.profiles import method_benchmarks, method_profile
 from bidsieve.plans import market
 from bidsieve.plans.outliers import forest_inputs, with_forest_scores
 from bidsieve.plans.scoring import Evidence, verdicts, with_price_anomaly
-from bidsieve.schema import AMOUNT, CUSTOMER, PROVIDER, ROW_ID
+from bidsieve.schema import AMOUNT, CUSTOMER, PAIR, PROVIDER, ROW_ID
 from bidsieve.session import concurrently
 
 
@@ -62,13 +62,10 @@ def price_anomaly(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def supplier_concentration(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the five concentration flags and the factor. They are decided once per pair."""
-    pairs = _with_verdict(
-        market.Parties.of(contracts).relationships(),
-        [CUSTOMER, PROVIDER, "cp_contracts"],
-        concentration.verdict(settings.concentration),
-        "supplier_concentration",
-    )
-    return market.pair_lookup(pairs)(contracts).select(*contracts.columns, *pairs.columns[3:])
+    verdict, factor = concentration.verdict(settings.concentration), "supplier_concentration"
+    features = market.Parties.of(contracts).relationships()
+    with_pair = market.pair_lookup(_with_verdict(features, [*PAIR, "cp_contracts"], verdict, factor))
+    return with_pair(contracts).select(*contracts.columns, *verdict.conditions, factor)
 
 
 def contract_splitting(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -52,12 +52,16 @@ def contract_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     )
     pairs = with_customer(with_provider(profiles.pair_profile(contracts, scope)))
     shares = market.pair_shares()
-    joined = with_method(market.pair_lookup(pairs, scope)(rows))
-
-    added = [name for name in joined.columns if name not in (*rows.columns, "provider_market_share")]
-    groups = ("provider_", "customer_", "cp_", "method_")
-    by_group = [name for group in groups for name in added if name.startswith(group)]
-    return joined.withColumns(shares).select(*rows.columns, *by_group, *shares, "provider_market_share")
+    joined = with_method(market.pair_lookup(pairs, scope)(rows)).withColumns(shares)
+    return joined.select(
+        *rows.columns,
+        *profiles.PROVIDER_FEATURES,
+        *profiles.CUSTOMER_FEATURES,
+        *profiles.PAIR_FEATURES,
+        *profiles.METHOD_FEATURES,
+        *shares,
+        "provider_market_share",
+    )
 
 
 def market_shares(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

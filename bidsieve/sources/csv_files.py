@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from bidsieve.functions import csv_text
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
-from bidsieve.operators.numbering import with_scan_position
-from bidsieve.operators.sizing import spread
+from bidsieve.operators.numbering import READ_ORDER, numbered_as_read, with_read_order
+from bidsieve.operators.sizing import task_count
 from bidsieve.schema import CONTRACT_COLUMNS, FIELDS, ROW_ID, require_columns
 from bidsieve.sources.exports import CSV_OPTIONS
 from bidsieve.sources.scratch import materialize
@@ -41,18 +41,22 @@ def read_contracts(spark: SparkSession, path: str, id_column: str | None = None)
     unique whole numbers to use as ``row_id``; without it, records count from 1 in file-name order.
     """
     cells = _scan(spark, path, id_column)
-    numbered = cells if id_column else with_scan_position(cells, list(_SPLIT), ROW_ID)
+    numbered = cells if id_column else numbered_as_read(cells, list(_SPLIT), ROW_ID)
     return numbered.select(*CONTRACT_COLUMNS)
 
 
 def load_contracts(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
     """The valid, typed rows of :func:`read_contracts`, stored so that the text is parsed once."""
     cells = _scan(spark, path, id_column)
+    if cells.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        # Too few files can be split, so their readers only cut out the cells and all cores parse.
+        cells = cells.repartition(task_count(cells), READ_ORDER)
+    typed = parse_contracts(cells)
     if id_column:
-        typed = materialize(parse_contracts(spread(cells.select(*CONTRACT_COLUMNS))))
+        stored = materialize(typed.select(*CONTRACT_COLUMNS))
     else:
-        typed = with_scan_position(parse_contracts(cells), list(_SPLIT), ROW_ID)
-    return clean_contracts(typed).select(*CONTRACT_COLUMNS)
+        stored = numbered_as_read(typed, list(_SPLIT), ROW_ID)
+    return clean_contracts(stored).select(*CONTRACT_COLUMNS)
 
 
 def _scan(spark: SparkSession, path: str, id_column: str | None) -> DataFrame:
@@ -69,7 +73,7 @@ def _scan(spark: SparkSession, path: str, id_column: str | None) -> DataFrame:
             rows = rows.where(F.col(_SPLIT["_file"]).isin(files))
         row_id = [F.col(f"`{id_column}`").cast("bigint").alias(ROW_ID)] if id_column else []
         parts.append(rows.select(*row_id, *FIELDS, *_split_columns()))
-    return reduce(DataFrame.unionByName, parts)
+    return with_read_order(reduce(DataFrame.unionByName, parts))
 
 
 def _split_columns() -> list[Column]:

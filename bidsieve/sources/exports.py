@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from bidsieve.sources.versions import VersionedFolder
 
-# RFC 4180 quoting. Spark would otherwise escape with backslashes and trim the cells.
+# RFC 4180 quoting. Spark would otherwise treat backslashes and NULs as escapes, and trim the cells.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -14,26 +14,18 @@ from bidsieve.sources.versions import DELTA, FULL, VersionedFolder
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole."""
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
         return self.spark.read.parquet(*self.current_paths())
 
-    def last_written(self) -> DataFrame:
-        """Only the rows of the latest write."""
-        return self.spark.read.parquet(self.current_paths()[-1])
-
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> str:
         """Make these rows the whole table, and return the folder that holds them."""
         return self.publish(rows.write.parquet, FULL, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add these rows to the table."""
-        self.publish(rows.write.parquet, DELTA, batch_id)
-
     def compact(self) -> None:
-        """Rewrite many small appends as one version. The rows and the last batch id stay."""
+        """Rewrite many small changes as one version. The rows and the last batch id stay."""
         self.replace(self.read(), self.last_batch())
 
 
@@ -44,7 +36,19 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-class KeyedTable(VersionedFolder):
+class AppendTable(Table):
+    """A table that grows by whole batches of rows."""
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add these rows to the table."""
+        self.publish(rows.write.parquet, DELTA, batch_id)
+
+    def last_written(self) -> DataFrame:
+        """Only the rows of the latest write."""
+        return self.spark.read.parquet(self.current_paths()[-1])
+
+
+class KeyedTable(Table):
     """A table with one row per key, in which rows can be updated, inserted and deleted.
 
     A merge writes only the changed rows, and readers lay them over the last full version. After
@@ -71,10 +75,6 @@ class KeyedTable(VersionedFolder):
             newest = changes.withColumn("_age", age).where("_age = 1")
         return self._overlay(rows, changes, newest)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> str:
-        """Make these rows the whole table, and return the folder that holds them."""
-        return self.publish(rows.write.parquet, FULL, batch_id)
-
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update these rows, of which there is one per key."""
         if self.exists():

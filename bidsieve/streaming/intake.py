@@ -10,7 +10,7 @@ from bidsieve.operators.cleaning import rejected_contracts, validate_contracts
 from bidsieve.operators.sizing import spread
 from bidsieve.schema import CONTRACT_COLUMNS
 from bidsieve.sources import dataset
-from bidsieve.sources.tables import Table
+from bidsieve.sources.tables import AppendTable
 from bidsieve.sources.uploads import UPLOAD_ID
 from bidsieve.streaming.job import Step, StreamJob
 
@@ -21,14 +21,14 @@ class ValidateExport(StreamJob):
     input_schema = dataset.EXPORT_SCHEMA
 
     @property
-    def clean(self) -> Table:
+    def clean(self) -> AppendTable:
         """The valid rows so far."""
-        return Table(self.spark, f"{self.path}/clean")
+        return AppendTable(self.spark, f"{self.path}/clean")
 
     @property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> AppendTable:
         """The other rows, as written."""
-        return Table(self.spark, f"{self.path}/quarantine")
+        return AppendTable(self.spark, f"{self.path}/quarantine")
 
     def steps(self) -> list[Step]:
         return [(self.clean, self._keep), (self.quarantine, self._reject)]
@@ -46,14 +46,14 @@ class UploadInbox(StreamJob):
     input_schema = dataset.UPLOADS_SCHEMA
 
     @property
-    def scores(self) -> Table:
+    def scores(self) -> AppendTable:
         """The scored contracts of all good files."""
-        return Table(self.spark, f"{self.path}/scores")
+        return AppendTable(self.spark, f"{self.path}/scores")
 
     @property
-    def outcomes(self) -> Table:
+    def outcomes(self) -> AppendTable:
         """One row per file: its status and figures, or its error."""
-        return Table(self.spark, f"{self.path}/outcomes")
+        return AppendTable(self.spark, f"{self.path}/outcomes")
 
     def steps(self) -> list[Step]:
         return [(self.scores, self._score), (self.outcomes, self._log)]
@@ -79,6 +79,7 @@ class ApplyCorrections(StreamJob):
     """Merge each batch of corrections into ``register``, which starts as the baseline."""
 
     input_schema = dataset.CORRECTIONS_SCHEMA
+    needs_baseline = True
 
     @property
     def register(self) -> StoredRegister:

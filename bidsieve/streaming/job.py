@@ -26,6 +26,7 @@ class StreamJob(ABC):
 
     input_schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    needs_baseline: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark

@@ -19,7 +19,7 @@ from bidsieve.schema import AMOUNT, CONTRACT_COLUMNS, CUSTOMER, DATE, METHOD, PA
 from bidsieve.session import concurrently
 from bidsieve.sources import dataset
 from bidsieve.sources.scratch import materialize, scratch_scope
-from bidsieve.sources.tables import KeyedTable, Table
+from bidsieve.sources.tables import AppendTable, KeyedTable, Table
 from bidsieve.streaming.job import Step, StreamJob
 
 
@@ -80,7 +80,7 @@ class MethodMonths(ContractMonitor):
 class PairConcentration(ContractMonitor):
     """Keep a ``watchlist`` of providers that take most of a customer's contracts or money.
 
-    A new contract dilutes all other pairs of its customer, so these are all judged again.
+    A new contract dilutes all other pairs of its customer, so these are all assessed again.
     """
 
     @property
@@ -94,7 +94,7 @@ class PairConcentration(ContractMonitor):
         return KeyedTable(self.spark, f"{self.path}/watchlist", PAIR)
 
     def steps(self) -> list[Step]:
-        return [(self.pairs, self._add_up), (self.watchlist, self._judge)]
+        return [(self.pairs, self._add_up), (self.watchlist, self._reassess)]
 
     def _add_up(self, contracts: DataFrame, batch_id: int) -> None:
         parts = contracts.selectExpr(*PAIR, "1L AS cp_contracts", f"{AMOUNT} AS cp_total_value")
@@ -106,7 +106,7 @@ class PairConcentration(ContractMonitor):
         )
         self.pairs.merge(totals, batch_id)
 
-    def _judge(self, contracts: DataFrame, batch_id: int) -> None:
+    def _reassess(self, contracts: DataFrame, batch_id: int) -> None:
         touched = KeyFilter(contracts, [CUSTOMER])
         pairs = materialize(touched.matching(self.pairs.read()))
         customers = pairs.groupBy(CUSTOMER).agg(
@@ -131,9 +131,9 @@ class SplittingAlerts(ContractMonitor):
     """
 
     @property
-    def history(self) -> Table:
+    def history(self) -> AppendTable:
         """Every valid contract so far, with the fields that the splitting rules read."""
-        return Table(self.spark, f"{self.path}/history")
+        return AppendTable(self.spark, f"{self.path}/history")
 
     @property
     def alerts(self) -> KeyedTable:
@@ -157,6 +157,8 @@ class SplittingAlerts(ContractMonitor):
 class PriceScreen(ContractMonitor):
     """Screen each arriving contract into ``screened``, against the baseline's frozen benchmarks."""
 
+    needs_baseline = True
+
     @property
     def methods(self) -> Table:
         """The baseline's statistics per method."""
@@ -168,9 +170,9 @@ class PriceScreen(ContractMonitor):
         return Table(self.spark, f"{self.path}/price_levels")
 
     @property
-    def screened(self) -> Table:
+    def screened(self) -> AppendTable:
         """Every valid contract so far, with its price flags and statistical score."""
-        return Table(self.spark, f"{self.path}/screened")
+        return AppendTable(self.spark, f"{self.path}/screened")
 
     def set_baseline(self, contracts: DataFrame) -> None:
         if self.price_levels.exists():
@@ -208,9 +210,9 @@ class Rescore(ContractMonitor):
     """
 
     @property
-    def history(self) -> Table:
+    def history(self) -> AppendTable:
         """Every valid contract so far."""
-        return Table(self.spark, f"{self.path}/history")
+        return AppendTable(self.spark, f"{self.path}/history")
 
     @property
     def scores(self) -> Table:

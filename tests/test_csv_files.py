@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import random
 from datetime import datetime
 
 import pytest
@@ -63,6 +65,17 @@ def test_quoted_line_breaks_survive_small_splits(spark, tmp_path):
         assert column(load_contracts(spark, str(path)), "lot_id") == lots
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]], ids=["split", "multi-line"])
+def test_random_cells_read_back_as_they_were_written(spark, tmp_path, line_breaks):
+    draw = random.Random(8)
+    pieces = ['"', ",", " ", "\t", "\\", "#", "a", "я", "\0", "null", *line_breaks]
+    cells = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in FIELDS] for _ in range(2000)]
+    with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([FIELDS, *cells])
+    found = sorted(read_contracts(spark, str(tmp_path)).collect())
+    assert [[cell or "" for cell in row[1:]] for row in found] == cells
+
+
 def test_invalid_records_leave_gaps_in_the_row_ids(spark, tmp_path):
     path = tmp_path / "gaps.csv"
     path.write_text(f"{HEADER}\n{records(range(1))}bad,1,c,0,0,2023-01-01,1\n{records(range(1))}")

@@ -86,7 +86,7 @@ def test_the_command_fails_before_writing_if_columns_are_missing(spark, csv_file
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("arguments", [[], ["analyze"]])
+@pytest.mark.parametrize("arguments", [[], ["analyze"], ["stream", "price-screen", "inbox", "output"]])
 def test_the_command_shows_its_usage_without_input(arguments, capsys):
     with pytest.raises(SystemExit) as stop:
         main(arguments)

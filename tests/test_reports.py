@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from datetime import datetime
 from pathlib import Path
 
@@ -147,6 +148,17 @@ def test_exported_values_read_back_unchanged_and_in_row_order(spark, tmp_path):
     assert [record[3] for record in records[1:3]] == ["10000000.0", "12345678.91"]
 
 
+def test_random_text_and_plain_dates_survive_an_export(spark, tmp_path):
+    draw = random.Random(9)
+    pieces = ['"', ",", " ", "\t", "\\", "#", "a", "\0", "\n", "\r", "\r\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(3000)]
+    rows = [scored(index, 0.1, "GREEN", lot_id=text, customer_bin=text) for index, text in enumerate(texts)]
+    scores = table(spark, rows, SCORED_SCHEMA)
+    folder = exports.write_scores(scores, str(tmp_path))
+    assert_same_rows(exports.read_scores(spark, str(tmp_path)), scores.drop("row_id"))
+    assert csv_files(folder)[0][1][5] == "2023-01-01"
+
+
 @pytest.mark.parametrize(
     ("query", "report"),
     [

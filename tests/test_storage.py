@@ -10,13 +10,13 @@ import pytest
 
 from bidsieve.session import concurrently
 from bidsieve.sources import scratch
-from bidsieve.sources.tables import KeyedTable, PartitionedTable, Table
+from bidsieve.sources.tables import AppendTable, KeyedTable, PartitionedTable
 from tests.support import column, table
 
 
 def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the table")
-    stored = Table(spark, str(tmp_path))
+    stored = AppendTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         stored.read()
     first = stored.replace(spark.range(2))
@@ -40,7 +40,7 @@ def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp
 
 
 def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
-    stored = Table(spark, str(tmp_path))
+    stored = AppendTable(spark, str(tmp_path))
     for batch_id in range(3):
         stored.append(spark.range(batch_id), batch_id)
     stored.compact()

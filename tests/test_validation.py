@@ -78,6 +78,7 @@ def test_gaps_are_filled_and_other_values_kept(spark):
     assert column(cleaned, "customer_bin") == ["nan", "NA", " 07"]
     assert column(cleaned, "paid_sum") == [0, 0, -5]
     assert_same_rows(clean_contracts(cleaned), cleaned)
+    assert column(clean_contracts(cleaned, pool_unknown_customers=False), "row_id") == [2, 3]
 
 
 @pytest.mark.parametrize("step", [clean_contracts, validate_contracts, rejected_contracts])
