@@ -81,8 +81,8 @@ def refresh_pair_profile(profiles: KeyedTable, register: DataFrame, corrections:
     Only the pairs that a corrected row leaves or joins are aggregated and written again. They are
     recomputed rather than adjusted, since a pair's first or last date cannot be taken back.
     """
-    named = register.join(corrections, ROW_ID, "left_semi").select(*CONTRACT_COLUMNS)
-    old_and_new = named.unionByName(corrections.select(*CONTRACT_COLUMNS))
+    named = register.join(corrections.select(ROW_ID).distinct(), ROW_ID, "left_semi")
+    old_and_new = named.select(*CONTRACT_COLUMNS).unionByName(corrections.select(*CONTRACT_COLUMNS))
     affected = KeyFilter(clean_contracts(old_and_new), PAIR)
     rows = affected.matching(clean_contracts(corrected(register, corrections)))
     profiles.restate(pair_profile(rows), affected.matching)

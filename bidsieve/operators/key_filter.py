@@ -14,8 +14,8 @@ SLOTS = 1 << 22
 class KeyFilter:
     """Divides rows into those that may have one of the wanted keys and those that do not.
 
-    Like a Bloom filter it lets a few other keys through, but it never misses a wanted key and
-    always keeps all rows of one key on the same side. Use it where extra keys only cost time.
+    Like a Bloom filter it lets other keys through, the more the more keys are wanted. It never misses
+    a wanted key and keeps all rows of one key on the same side. Use it where extra keys only cost time.
     """
 
     def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:

@@ -1,8 +1,9 @@
 """Read contracts from comma-separated UTF-8 files, each by its own header.
 
-Spark applies one file's header to all files by position, and cannot split a file among tasks once
+Spark applies one file's header to all files by position, and gives a whole file to one task once
 cells may hold line breaks. So a first, cheap pass over the lines finds each file's header and
-whether it has such cells. Files that agree are then read together, and split wherever that is safe.
+whether it has such cells. Files that agree are then read together: by splits if no cell has a line
+break, whole if they are small, and otherwise through :mod:`bidsieve.sources.csv_records`.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +22,17 @@ from bidsieve.functions import csv_text
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
 from bidsieve.operators.numbering import READ_ORDER, numbered_as_read, with_read_order
 from bidsieve.operators.sizing import task_count
-from bidsieve.schema import CONTRACT_COLUMNS, FIELDS, ROW_ID, require_columns
+from bidsieve.schema import CONTRACT_COLUMNS, FIELDS, ROW_ID, MissingColumnsError, require_columns
+from bidsieve.session import WHOLE_FILE_BYTES
+from bidsieve.sources.csv_records import SPLIT, records_from_lines
 from bidsieve.sources.exports import CSV_OPTIONS
 from bidsieve.sources.scratch import materialize
 
-_SPLIT = {"_file": "_metadata.file_path", "_offset": "_metadata.file_block_start"}
-
 
 class _Layout(NamedTuple):
     names: tuple[str, ...]
     multi_line: bool
+    too_large_for_a_task: bool
 
 
 def read_contracts(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
@@ -41,43 +43,65 @@ def read_contracts(spark: SparkSession, path: str, id_column: str | None = None)
     unique whole numbers to use as ``row_id``; without it, records count from 1 in file-name order.
     """
     cells = _scan(spark, path, id_column)
-    numbered = cells if id_column else numbered_as_read(cells, list(_SPLIT), ROW_ID)
+    numbered = cells if id_column else numbered_as_read(cells, SPLIT, ROW_ID)
     return numbered.select(*CONTRACT_COLUMNS)
 
 
 def load_contracts(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
     """The valid, typed rows of :func:`read_contracts`, stored so that the text is parsed once."""
-    cells = _scan(spark, path, id_column)
-    if cells.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # Too few files can be split, so their readers only cut out the cells and all cores parse.
-        cells = cells.repartition(task_count(cells), READ_ORDER)
-    typed = parse_contracts(cells)
+    typed = parse_contracts(_scan(spark, path, id_column))
     if id_column:
         stored = materialize(typed.select(*CONTRACT_COLUMNS))
     else:
-        stored = numbered_as_read(typed, list(_SPLIT), ROW_ID)
+        stored = numbered_as_read(typed, SPLIT, ROW_ID)
     return clean_contracts(stored).select(*CONTRACT_COLUMNS)
 
 
 def _scan(spark: SparkSession, path: str, id_column: str | None) -> DataFrame:
+    """The required cells of all files, with each record's split and its order within that."""
     required = [*FIELDS, id_column] if id_column else FIELDS
     layouts = _layouts(spark, path)
     if not layouts:
-        require_columns([], required, path)
-    parts = []
-    for (names, multi_line), files in layouts.items():
-        require_columns(names, required, files[0])
-        reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
-        rows = reader.schema(_text_schema(names, required)).csv(path)
-        if len(layouts) > 1:
-            rows = rows.where(F.col(_SPLIT["_file"]).isin(files))
-        row_id = [F.col(f"`{id_column}`").cast("bigint").alias(ROW_ID)] if id_column else []
-        parts.append(rows.select(*row_id, *FIELDS, *_split_columns()))
-    return with_read_order(reduce(DataFrame.unionByName, parts))
+        raise MissingColumnsError(required, path)
+    for layout, files in layouts.items():
+        require_columns(layout.names, required, files[0])
 
-
-def _split_columns() -> list[Column]:
-    return [F.col(source).alias(name) for name, source in _SPLIT.items()]
+    row_id = [F.col(f"`{id_column}`").cast("bigint").alias(ROW_ID)] if id_column else []
+    parts = []
+    for layout, files in layouts.items():
+        schema, chosen = _text_schema(layout.names, required), files if len(layouts) > 1 else None
+        if layout.too_large_for_a_task:
+            rows = _read_by_records(spark, path, schema, chosen)
+        else:
+            rows = _read_directly(spark, path, schema, chosen, layout.multi_line)
+        parts.append(rows.select(*row_id, *FIELDS, *SPLIT, READ_ORDER))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_directly(
+    spark: SparkSession, path: str, schema: StructType, files: list[str] | None, multi_line: bool
+) -> DataFrame:
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema)
+    rows = with_read_order(_with_split(reader.csv(path), files))
+    if rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return rows
+    # The few tasks that read only cut out the cells, and all cores go on to parse them.
+    return rows.repartition(task_count(rows), READ_ORDER)
+
+
+def _read_by_records(
+    spark: SparkSession, path: str, schema: StructType, files: list[str] | None
+) -> DataFrame:
+    records = records_from_lines(_with_split(spark.read.text(path, lineSep="\n"), files))
+    cells = F.from_csv("record", schema.toDDL(), CSV_OPTIONS).alias("cells")
+    body = records.where("record_no > 0").select("_file", "record_no", cells)
+    return body.selectExpr("cells.*", "_file", "0L AS _offset", f"record_no AS {READ_ORDER}")
+
+
+def _with_split(scan: DataFrame, files: list[str] | None = None, *more: str) -> DataFrame:
+    """A scan's rows with their SPLIT; if files are named, the others are not opened."""
+    rows = scan.selectExpr("*", "_metadata.file_path _file", "_metadata.file_block_start _offset", *more)
+    return rows.where(F.col("_file").isin(files)) if files else rows
 
 
 def _text_schema(names: Sequence[str], required: Sequence[str]) -> StructType:
@@ -93,23 +117,19 @@ def _text_schema(names: Sequence[str], required: Sequence[str]) -> StructType:
 def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """The files that are not empty, by layout. One short row per file is collected."""
     line = F.col("value")
-    lines = spark.read.text(path).where(line != "")
+    lines = _with_split(spark.read.text(path), None, "_metadata.file_size").where(line != "")
     # Only a line that mentions a field can be a usable header; all others fall into one group.
-    may_be_header = reduce(or_, (line.contains(name) for name in FIELDS))
+    header = F.when(reduce(or_, (line.contains(name) for name in FIELDS)), line).alias("header")
     groups = (
-        lines.select(
-            *_split_columns(),
-            F.when(may_be_header, line).alias("text"),
-            F.monotonically_increasing_id().alias("place"),
-            csv_text.ends_inside_quotes(line).alias("runs_on"),
-        )
-        .groupBy(*_SPLIT, "text")
-        .agg(F.min("place").alias("place"), F.max("runs_on").alias("runs_on"))
+        with_read_order(lines)
+        .groupBy(*SPLIT, "file_size", header)
+        .agg(F.min(READ_ORDER).alias("place"), F.max(csv_text.ends_inside_quotes(line)).alias("runs_on"))
     )
+    worth_splitting = (F.max("file_size") > WHOLE_FILE_BYTES.of(spark)) & (F.max("_offset") > 0)
     files = groups.groupBy("_file").agg(
-        csv_text.cells(F.min_by("text", F.struct("_offset", "place"))), F.max("runs_on")
+        csv_text.cells(F.min_by("header", F.struct("_offset", "place"))), F.max("runs_on"), worth_splitting
     )
     layouts = defaultdict(list)
-    for file, names, multi_line in sorted(files.collect()):
-        layouts[_Layout(tuple(names or ()), multi_line)].append(file)
+    for file, names, multi_line, large in sorted(files.collect()):
+        layouts[_Layout(tuple(names or ()), multi_line, multi_line and large)].append(file)
     return layouts

@@ -10,6 +10,7 @@ from datetime import datetime
 import pytest
 
 from bidsieve.schema import FIELDS, MissingColumnsError
+from bidsieve.session import WHOLE_FILE_BYTES
 from bidsieve.sources.csv_files import load_contracts, read_contracts
 from tests.support import assert_same_rows, column, spark_settings
 
@@ -51,9 +52,9 @@ def test_row_ids_count_records_however_files_are_divided_and_split(spark, tmp_pa
 def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     path = tmp_path / "large.csv"
     path.write_text(f"{HEADER},n\n" + "".join(f"L,1,c,5,0,2023-01-01,1,{n}\n" for n in range(600)))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
         rows = read_contracts(spark, str(path), id_column="n")
-        assert rows.rdd.getNumPartitions() > 3
+        assert rows.rdd.getNumPartitions() > 100
         assert column(rows, "row_id") == list(range(600))
 
 
@@ -65,17 +66,49 @@ def test_quoted_line_breaks_survive_small_splits(spark, tmp_path):
         assert column(load_contracts(spark, str(path)), "lot_id") == lots
 
 
-@pytest.mark.parametrize("line_breaks", [[], ["\n", "\r", "\r\n"]], ids=["split", "multi-line"])
-def test_random_cells_read_back_as_they_were_written(spark, tmp_path, line_breaks):
+@pytest.mark.parametrize(
+    ("line_breaks", "record_end", "whole_file_bytes"),
+    [
+        ([], "\r\n", "0"),
+        (["\n", "\r", "\r\n"], "\n", "1000000"),
+        (["\n", "\r", "\r\n"], "\n\n", "0"),
+        (["\n", "\r", "\r\n"], "\r\n", "0"),
+    ],
+    ids=["by splits", "whole", "by records", "by CRLF records"],
+)
+def test_random_cells_read_back_as_they_were_written(
+    spark, tmp_path, line_breaks, record_end, whole_file_bytes
+):
     draw = random.Random(8)
     pieces = ['"', ",", " ", "\t", "\\", "#", "a", "я", "\0", "null", *line_breaks]
     cells = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in FIELDS] for _ in range(2000)]
-    with open(tmp_path / "random.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([FIELDS, *cells])
-    found = sorted(read_contracts(spark, str(tmp_path)).collect())
+    cells[700][3] = "".join(draw.choices(pieces, k=9000))
+    for name, part in [("a.csv", cells[:1500]), ("b.csv", cells[1500:])]:
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=record_end).writerows([FIELDS, *part])
+    limits = {"spark.sql.files.maxPartitionBytes": "3000", WHOLE_FILE_BYTES.key: whole_file_bytes}
+    with spark_settings(spark, limits):
+        found = sorted(read_contracts(spark, str(tmp_path)).collect())
+    assert [row.row_id for row in found] == list(range(1, 2001))
     assert [[cell or "" for cell in row[1:]] for row in found] == cells
 
 
+def test_stray_quotes_do_not_confuse_the_search_for_records(spark, tmp_path):
+    path = tmp_path / "inches.csv"
+    path.write_text(HEADER + '\n12" pipe,1,c,5,0,2023-01-01,1\n"two\nlines",1,5" c,5,0,2023-01-01,1' * 99)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", WHOLE_FILE_BYTES.key: "0"}):
+        assert column(load_contracts(spark, str(path)), "lot_id") == ['12" pipe', "two\nlines"] * 99
+
+
+def test_a_huge_file_with_lone_carriage_returns_fails_rather_than_lose_records(spark, tmp_path):
+    path = tmp_path / "old.csv"
+    path.write_text(HEADER + '\r"two\nlines",1,c,5,0,2023-01-01,1' * 99, newline="")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", WHOLE_FILE_BYTES.key: "0"}):
+        with pytest.raises(Exception, match="lone CR"):
+            load_contracts(spark, str(path))
+    assert load_contracts(spark, str(path)).count() == 99
+
+
 def test_invalid_records_leave_gaps_in_the_row_ids(spark, tmp_path):
     path = tmp_path / "gaps.csv"
     path.write_text(f"{HEADER}\n{records(range(1))}bad,1,c,0,0,2023-01-01,1\n{records(range(1))}")
