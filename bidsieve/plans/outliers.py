@@ -52,7 +52,12 @@ def forest_nodes(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     inputs = _stored_inputs(contracts, settings)
     nodes = fit_forest(inputs, settings.forest)
     feature, threshold = F.col("feature"), F.col("threshold")
-    scaled = (F.when(feature == name, robust_scale(name, threshold)) for name in INPUTS)
+    # Less than half the step to the next double, so a value on the threshold stays clearly left of it.
+    margin = F.abs(threshold) * 2.0**-54
+    scaled = (
+        F.when(feature == name, robust_scale(name, threshold) + margin / F.col(f"{name}_spread"))
+        for name in INPUTS
+    )
     with_scaling = scaling_lookup(input_scaling(inputs))
     return with_scaling(nodes).withColumn("threshold", F.coalesce(*scaled)).select(*nodes.columns)
 

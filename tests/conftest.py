@@ -17,10 +17,10 @@ from tests.support import LARGE_INPUT_PLANS, spark_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session. Its time zone has daylight saving, which must not affect any result."""
+    """A local session that retries a failed task, in a time zone with daylight saving."""
     session = (
         session_builder("bidsieve tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")

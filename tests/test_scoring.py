@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from bidsieve.plans import scenarios
@@ -37,6 +38,16 @@ def test_row_order_plans_time_zone_and_invalid_rows_change_nothing(spark, scores
         assert_same_rows(score_contracts(shuffled), scores, tolerance=0)
 
 
+def test_tasks_that_fail_and_are_retried_change_nothing(contracts, scores):
+    def fail_after_first_delivery(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost, made up for the test")
+
+    unreliable = contracts.mapInArrow(fail_after_first_delivery, contracts.schema)
+    assert_same_rows(score_contracts(unreliable), scores, tolerance=0)
+
+
 def test_other_columns_are_ignored_whatever_their_names(scores):
     clashing = dict.fromkeys(["risk_score", "provider_contracts", "p50", "lot.title"], F.lit(9.0))
     assert_same_rows(score_contracts(scores.withColumns(clashing)), scores)
