@@ -21,7 +21,6 @@ from pyspark.sql.types import StructType
 from bidsieve.functions import csv_text
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
 from bidsieve.operators.numbering import READ_ORDER, numbered_as_read, with_read_order
-from bidsieve.operators.sizing import task_count
 from bidsieve.schema import CONTRACT_COLUMNS, FIELDS, ROW_ID, MissingColumnsError, require_columns
 from bidsieve.session import WHOLE_FILE_BYTES
 from bidsieve.sources.csv_records import SPLIT, records_from_lines
@@ -83,10 +82,9 @@ def _read_directly(
 ) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema)
     rows = with_read_order(_with_split(reader.csv(path), files))
-    if rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return rows
-    # The few tasks that read only cut out the cells, and all cores go on to parse them.
-    return rows.repartition(task_count(rows), READ_ORDER)
+    cores = spark.sparkContext.defaultParallelism
+    # Where few tasks read, they only cut out the cells, and all cores go on to parse them.
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, READ_ORDER)
 
 
 def _read_by_records(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +16,32 @@ from bidsieve.sources.dataset import valid_contracts
 from tests.odd_data import write_odd_data
 from tests.support import LARGE_INPUT_PLANS, spark_settings
 
+# Tiny jobs are over before large memory pages or the optimising compiler would pay off.
+_FOR_TINY_INPUTS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session that retries a failed task, in a time zone with daylight saving."""
-    session = (
+    builder = (
         session_builder("bidsieve tests")
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Tiny inputs are over before the optimising compiler would pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .getOrCreate()
+        .config(map=_FOR_TINY_INPUTS)
     )
+    # Started elsewhere, so that Python workers cannot import the package, as on a bare cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,6 +53,20 @@ def any_plan(request, spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def side_by_side(subtests) -> Callable[[Callable[..., None], dict[str, tuple]], None]:
+    """Run a check on several named cases at once, each as a subtest. Tiny jobs mostly wait."""
+
+    def run(check: Callable[..., None], cases: dict[str, tuple]) -> None:
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            running = {name: pool.submit(check, *case) for name, case in cases.items()}
+            for name, outcome in running.items():
+                with subtests.test(name):
+                    outcome.result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A small data folder with realistic contracts."""

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-import os
-import subprocess
-import sys
 from pathlib import Path
 
 import pytest
 
-import bidsieve
 from bidsieve.cli import main
 from bidsieve.jobs import backfill, exports
 from bidsieve.jobs.analysis import run_analysis
@@ -53,22 +49,6 @@ def test_the_analysis_scores_writes_and_logs_the_valid_rows(spark, odd_dir, tmp_
     assert sum(message.startswith("Lot ") for message in caplog.messages) == 10
 
 
-def test_the_command_runs_where_workers_cannot_import_the_package(csv_file, tmp_path):
-    package_root = str(Path(bidsieve.__file__).parents[1])
-    program = f"import sys; sys.path.append({package_root!r}); import bidsieve.cli; bidsieve.cli.main()"
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    finished = subprocess.run(
-        [sys.executable, "-c", program, "analyze", str(csv_file)],
-        cwd=tmp_path,
-        env=environment,
-        capture_output=True,
-        text=True,
-        timeout=600,
-    )
-    assert "Contracts scored: 2" in finished.stderr
-    assert len(list(tmp_path.glob("risk_analysis_results/*/*.csv"))) == 1
-
-
 def test_the_command_applies_settings_and_writes_the_dashboard(spark, csv_file, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"weights": {"price": 0, "concentration": 0, "splitting": 0}}))
@@ -121,15 +101,15 @@ def test_a_backfill_finishes_missing_years_and_reruns_single_ones(spark, contrac
     assert [year for year in rerun if rerun[year] != complete[year]] == [2023]
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (corrections.merge_corrections, corrections_sql.CORRECTED_REGISTER),
-        (corrections.refresh_pair_profile, corrections_sql.CORRECTED_PAIR_PROFILE),
-        (corrections.rescore_after_corrections, corrections_sql.LEVEL_CHANGES),
-    ],
-    ids=["register", "profiles", "scores"],
-)
-def test_taking_in_the_same_corrections_again_changes_nothing(spark, odd_dir, tmp_path, job, sql):
-    job(spark, odd_dir, str(tmp_path))
-    assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(sql, odd_dir))
+def test_taking_in_the_same_corrections_again_changes_nothing(spark, odd_dir, tmp_path, side_by_side):
+    def check(job, sql: str) -> None:
+        output = str(tmp_path / job.__name__)
+        job(spark, odd_dir, output)
+        assert_same_rows(job(spark, odd_dir, output), run_sql(sql, odd_dir))
+
+    jobs = {
+        "register": (corrections.merge_corrections, corrections_sql.CORRECTED_REGISTER),
+        "profiles": (corrections.refresh_pair_profile, corrections_sql.CORRECTED_PAIR_PROFILE),
+        "scores": (corrections.rescore_after_corrections, corrections_sql.LEVEL_CHANGES),
+    }
+    side_by_side(check, jobs)

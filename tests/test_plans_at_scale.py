@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from bidsieve.queries import (
@@ -45,8 +44,7 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_results_and_plans_including_intermediate_tables(spark, odd_dir, monkeypatch, query, sql):
+def test_results_and_plans_including_intermediate_tables(spark, odd_dir, monkeypatch, side_by_side):
     plans = []
     write_parquet = DataFrameWriter.parquet
 
@@ -54,11 +52,14 @@ def test_results_and_plans_including_intermediate_tables(spark, odd_dir, monkeyp
         plans.append(plan_of(writer._df))
         write_parquet(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    with spark_settings(spark, LARGE_INPUT_PLANS):
+    def check(query, sql: str) -> None:
         result = query(spark, odd_dir)
         plans.append(plan_of(result))
         assert_same_rows(result, run_sql(sql, odd_dir))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with spark_settings(spark, LARGE_INPUT_PLANS):
+        side_by_side(check, {query.__name__: (query, sql) for query, sql in QUERIES})
     for fault, pattern in DOES_NOT_SCALE.items():
         assert not re.search(pattern, "\n".join(plans)), fault
 

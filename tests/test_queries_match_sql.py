@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
 
 from bidsieve.queries import (
@@ -24,7 +22,6 @@ from bidsieve.queries import (
     watchlists,
     watchlists_sql,
 )
-from bidsieve.session import concurrently
 from tests.odd_data import write_odd_data
 from tests.support import assert_same_rows, run_sql
 
@@ -94,9 +91,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_on_realistic_odd_and_empty_data(spark, data_dir, odd_dir, empty_dir, query, sql):
-    def check(folder: str) -> None:
+@pytest.mark.parametrize("folder_name", ["data_dir", "odd_dir", "empty_dir"])
+def test_queries_give_the_rows_of_their_sql(spark, request, side_by_side, folder_name):
+    folder = request.getfixturevalue(folder_name)
+
+    def check(query, sql: str) -> None:
         assert_same_rows(query(spark, folder), run_sql(sql, folder))
 
-    concurrently(spark, *(partial(check, folder) for folder in (data_dir, odd_dir, empty_dir)))
+    side_by_side(check, {query.__name__: (query, sql) for query, sql in QUERIES})

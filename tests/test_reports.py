@@ -159,18 +159,15 @@ def test_random_text_and_plain_dates_survive_an_export(spark, tmp_path):
     assert csv_files(folder)[0][1][5] == "2023-01-01"
 
 
-@pytest.mark.parametrize(
-    ("query", "report"),
-    [
-        (report_queries.dashboard_panels, reports.dashboard_panels),
-        (report_queries.export_high_risk, reports.high_risk_contracts),
-        (report_queries.export_summary_report, risk_report),
-    ],
-)
-def test_queries_report_the_published_scores(spark, data_dir, scores, query, report):
-    assert_same_rows(query(spark, data_dir), report(scores), tolerance=0)
-
-
-def test_the_full_export_holds_the_published_scores(spark, data_dir, scores):
-    expected = scores.selectExpr(*RESULT_TYPES, "left(string(accept_date), 7) AS year_month")
-    assert_same_rows(report_queries.export_full_analysis(spark, data_dir), expected, tolerance=0)
+def test_queries_report_the_published_scores(spark, data_dir, scores, side_by_side):
+    def check(query, expected) -> None:
+        assert_same_rows(query(spark, data_dir), expected, tolerance=0)
+
+    with_month = scores.selectExpr(*RESULT_TYPES, "left(string(accept_date), 7) AS year_month")
+    cases = {
+        "panels": (report_queries.dashboard_panels, reports.dashboard_panels(scores)),
+        "high risk": (report_queries.export_high_risk, reports.high_risk_contracts(scores)),
+        "report": (report_queries.export_summary_report, risk_report(scores)),
+        "full export": (report_queries.export_full_analysis, with_month),
+    }
+    side_by_side(check, cases)

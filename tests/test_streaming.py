@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from bidsieve.cli import STREAMS
 from bidsieve.queries import corrections_sql, scores, scores_sql, validation_sql
 from bidsieve.sources import dataset
 from bidsieve.streaming import intake, monitors, tables_sql
@@ -41,51 +42,68 @@ def run_with_a_crash(job: StreamJob, rows: DataFrame) -> None:
     drain(job)
 
 
-def test_validation(spark, odd_dir, tmp_path):
-    job = intake.ValidateExport(spark, str(tmp_path))
-    run_with_a_crash(job, dataset.export(spark, odd_dir))
-    rejected = run_sql(validation_sql.REJECTED_ROWS, odd_dir)
-    assert_same_rows(job.clean.read(), run_sql(validation_sql.VALID_EXPORT_ROWS, odd_dir))
+def check_validation(job: intake.ValidateExport, folder: str) -> None:
+    run_with_a_crash(job, dataset.export(job.spark, folder))
+    rejected = run_sql(validation_sql.REJECTED_ROWS, folder)
+    assert_same_rows(job.clean.read(), run_sql(validation_sql.VALID_EXPORT_ROWS, folder))
     assert_same_rows(job.quarantine.read().select(rejected.column_names), rejected)
 
 
-def test_upload_inbox(spark, odd_dir, tmp_path):
-    job = intake.UploadInbox(spark, str(tmp_path))
-    run_with_a_crash(job, dataset.uploads(spark, odd_dir))
-    expected = run_sql(scores_sql.SCORE_UPLOADS_RULES, odd_dir)
+def check_upload_inbox(job: intake.UploadInbox, folder: str) -> None:
+    run_with_a_crash(job, dataset.uploads(job.spark, folder))
+    expected = run_sql(scores_sql.SCORE_UPLOADS_RULES, folder)
     stored = job.scores.read().withColumnRenamed("row_id", "record_no")
     assert_same_rows(stored.select(expected.column_names), expected)
-    assert_same_rows(job.outcomes.read().drop("error"), run_sql(tables_sql.UPLOAD_OUTCOMES, odd_dir))
+    assert_same_rows(job.outcomes.read().drop("error"), run_sql(tables_sql.UPLOAD_OUTCOMES, folder))
 
 
-def test_corrections(spark, odd_dir, tmp_path):
-    job = intake.ApplyCorrections(spark, str(tmp_path))
-    job.set_baseline(dataset.register(spark, odd_dir))
-    run_with_a_crash(job, dataset.corrections(spark, odd_dir))
-    assert_same_rows(job.register.read(), run_sql(corrections_sql.CORRECTED_REGISTER, odd_dir))
+def check_corrections(job: intake.ApplyCorrections, folder: str) -> None:
+    job.set_baseline(dataset.register(job.spark, folder))
+    run_with_a_crash(job, dataset.corrections(job.spark, folder))
+    assert_same_rows(job.register.read(), run_sql(corrections_sql.CORRECTED_REGISTER, folder))
 
 
-@pytest.mark.parametrize(
-    ("monitor", "result", "sql"),
-    [
-        (monitors.MethodMonths, "months", tables_sql.METHOD_MONTHS),
-        (monitors.PairConcentration, "watchlist", tables_sql.CONCENTRATION_WATCHLIST),
-        (monitors.SplittingAlerts, "alerts", tables_sql.SPLITTING_ALERTS),
-    ],
-    ids=["months", "watchlist", "alerts"],
-)
-def test_monitors(spark, odd_dir, tmp_path, monitor, result, sql):
-    job = monitor(spark, str(tmp_path))
-    run_with_a_crash(job, dataset.register(spark, odd_dir))
-    assert_same_rows(getattr(job, result).read(), run_sql(sql, odd_dir))
+def check_months(job: monitors.MethodMonths, folder: str) -> None:
+    run_with_a_crash(job, dataset.register(job.spark, folder))
+    assert_same_rows(job.months.read(), run_sql(tables_sql.METHOD_MONTHS, folder))
 
 
-def test_price_screen_keeps_its_first_baseline(spark, odd_dir, tmp_path):
-    job, register = monitors.PriceScreen(spark, str(tmp_path)), dataset.register(spark, odd_dir)
+def check_watchlist(job: monitors.PairConcentration, folder: str) -> None:
+    run_with_a_crash(job, dataset.register(job.spark, folder))
+    assert_same_rows(job.watchlist.read(), run_sql(tables_sql.CONCENTRATION_WATCHLIST, folder))
+
+
+def check_alerts(job: monitors.SplittingAlerts, folder: str) -> None:
+    run_with_a_crash(job, dataset.register(job.spark, folder))
+    assert_same_rows(job.alerts.read(), run_sql(tables_sql.SPLITTING_ALERTS, folder))
+
+
+def check_screen_keeps_its_first_baseline(job: monitors.PriceScreen, folder: str) -> None:
+    register = dataset.register(job.spark, folder)
     job.set_baseline(register.where(dataset.received_before()))
     job.set_baseline(register)
     run_with_a_crash(job, register.where(~dataset.received_before()))
-    assert_same_rows(job.screened.read(), run_sql(tables_sql.PRICE_SCREEN, odd_dir))
+    assert_same_rows(job.screened.read(), run_sql(tables_sql.PRICE_SCREEN, folder))
+
+
+def check_rescoring(job: monitors.Rescore, folder: str) -> None:
+    run_with_a_crash(job, dataset.register(job.spark, folder))
+    assert_same_rows(job.scores.read(), scores.score_contracts(job.spark, folder), tolerance=0)
+
+
+def test_every_stream_survives_a_crash(spark, odd_dir, tmp_path, side_by_side):
+    checks = {
+        intake.ValidateExport: check_validation,
+        intake.UploadInbox: check_upload_inbox,
+        intake.ApplyCorrections: check_corrections,
+        monitors.MethodMonths: check_months,
+        monitors.PairConcentration: check_watchlist,
+        monitors.SplittingAlerts: check_alerts,
+        monitors.PriceScreen: check_screen_keeps_its_first_baseline,
+        monitors.Rescore: check_rescoring,
+    }
+    jobs = {name: (kind(spark, str(tmp_path / name)),) for name, kind in STREAMS.items()}
+    side_by_side(lambda job: checks[type(job)](job, odd_dir), jobs)
 
 
 def test_price_screen_flags_nothing_against_an_empty_baseline(spark, tmp_path):
@@ -96,12 +114,6 @@ def test_price_screen_flags_nothing_against_an_empty_baseline(spark, tmp_path):
     assert job.screened.read().collect() == [(1, False, False, False, 0.0)]
 
 
-def test_rescoring(spark, odd_dir, tmp_path):
-    job = monitors.Rescore(spark, str(tmp_path))
-    run_with_a_crash(job, dataset.register(spark, odd_dir))
-    assert_same_rows(job.scores.read(), scores.score_contracts(spark, odd_dir), tolerance=0)
-
-
 def test_a_late_contract_withdraws_alerts(spark, tmp_path):
     job = monitors.SplittingAlerts(spark, str(tmp_path))
     deliver(job, table(spark, [contract(week, accept_date=day(7 * week)) for week in range(5)]))

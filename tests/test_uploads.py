@@ -98,19 +98,19 @@ def test_a_file_scores_among_others_as_it_does_alone(spark, odd_dir, largest_alo
     assert_same_rows(together.where(LARGEST_UPLOAD).drop(*PER_UPLOAD), largest_alone, tolerance=0)
 
 
-@pytest.mark.parametrize(
-    ("query", "report"),
-    [
-        (report_queries.upload_dashboard_panels, reports.dashboard_panels),
-        (report_queries.upload_high_risk_contracts, reports.high_risk_contracts),
-        (report_queries.upload_summary_reports, risk_report),
-    ],
-)
-def test_a_file_is_reported_among_others_as_it_is_alone(spark, odd_dir, largest_alone, query, report):
-    together = query(spark, odd_dir).where(LARGEST_UPLOAD).drop("upload_id")
-    alone = report(largest_alone).withColumnRenamed("row_id", "record_no")
-    assert not alone.isEmpty()
-    assert_same_rows(together, alone.select(*together.columns))
+def test_a_file_is_reported_among_others_as_it_is_alone(spark, odd_dir, largest_alone, side_by_side):
+    def check(query, report) -> None:
+        together = query(spark, odd_dir).where(LARGEST_UPLOAD).drop("upload_id")
+        alone = report(largest_alone).withColumnRenamed("row_id", "record_no")
+        assert not alone.isEmpty()
+        assert_same_rows(together, alone.select(*together.columns))
+
+    cases = {
+        "panels": (report_queries.upload_dashboard_panels, reports.dashboard_panels),
+        "high risk": (report_queries.upload_high_risk_contracts, reports.high_risk_contracts),
+        "report": (report_queries.upload_summary_reports, risk_report),
+    }
+    side_by_side(check, cases)
 
 
 def test_the_job_reports_every_file_and_stores_its_scores(spark, odd_dir, tmp_path):
