@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidsieve.operators.lookup import lookup, stored_lookup
-from bidsieve.sources.scratch import materialize
+from bidsieve.sources.scratch import materialize, working_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.toDF("one", "other").where("one != other")
     edges = ends.selectExpr("greatest(one, other) AS large", "least(one, other) AS small")
-    while True:
-        edges = materialize(edges.distinct())
-        nodes = materialize(_neighbourhoods(edges))
-        # In a finished component, every node but the smallest has that node as its only neighbour.
-        if not nodes.where("component < node AND degree > 1").count():
-            return nodes.select("node", "component")
-        edges = _small_star(materialize(_large_star(edges, nodes)))
+    with working_tables(edges.sparkSession) as keep_only:
+        while True:
+            edges = materialize(edges.distinct())
+            keep_only(edges)
+            nodes = materialize(_neighbourhoods(edges))
+            # In a finished component, every node but the smallest has that node as its only neighbour.
+            if not nodes.where("component < node AND degree > 1").count():
+                keep_only(nodes)
+                return nodes.select("node", "component")
+            edges = _small_star(materialize(_large_star(edges, nodes)))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -34,6 +34,26 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path as a URI with its scheme, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that is not taken, making the folders above that."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made for itself, under a name of its own choosing."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder inside ``parent`` and remove that new folder afterwards."""

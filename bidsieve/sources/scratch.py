@@ -2,7 +2,8 @@
 
 A written table outlives the executors that computed it, cuts the lineage of iterative jobs, and
 gives the planner a true size to choose joins by. The tables lie in a folder that this run makes
-for itself and removes when Python exits, or earlier at the end of a :func:`scratch_scope`.
+for itself and removes when Python exits, or earlier at the end of a :func:`scratch_scope`. Long
+jobs let go of the tables that they have finished with through :func:`working_tables`.
 """
 
 from __future__ import annotations
@@ -11,18 +12,19 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsieve.sources.folders import temporary_folder
+from bidsieve.sources.folders import remove_own, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _at_exit = ExitStack()
@@ -41,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
@@ -73,9 +75,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Give a function that removes the tables made in the block, but for those its frames still read."""
+    made: list[str] = []
+
+    def keep_only(*frames: DataFrame) -> None:
+        read = {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
+        for path in [path for path in made if path.split("/")[-1] not in read]:
+            remove_own(spark, path)
+            made.remove(path)
+
+    outer, token = _tables_made.get(), _tables_made.set(made)
+    try:
+        yield keep_only
+    finally:
+        _tables_made.reset(token)
+        if outer is not None:
+            outer.extend(made)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a frame that reads the stored rows."""
     spark = frame.sparkSession
     path = scratch_path(spark)
     frame.write.parquet(path)
+    if (made := _tables_made.get()) is not None:
+        made.append(path)
     return spark.read.schema(frame.schema).parquet(path)

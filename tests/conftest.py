@@ -70,6 +70,8 @@ def side_by_side(subtests) -> Callable[[Callable[..., None], dict[str, tuple]],
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A small data folder with realistic contracts."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
