@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, Settings
 from bidsieve.functions.amounts import mean
 from bidsieve.model.forest import fit_forest, forest_scorer, ml_risk
-from bidsieve.model.inputs import INPUTS, input_scaling, scaled_inputs, scaling_lookup, with_model_inputs
+from bidsieve.model.inputs import INPUTS, input_scaling, with_model_inputs
 from bidsieve.operators.lookup import stored_lookup
+from bidsieve.operators.profiles import method_benchmarks
 from bidsieve.operators.sizing import spread
 from bidsieve.plans.market import market_lookup, price_levels
 from bidsieve.schema import AMOUNT, CUSTOMER, METHOD, PROVIDER, ROW_ID
@@ -17,15 +18,17 @@ from bidsieve.session import concurrently
 from bidsieve.sources.scratch import materialize, scratch_scope
 from bidsieve.sources.versions import VersionedFolder
 
-_GROUPS = {"provider": PROVIDER, "customer": CUSTOMER, "method": METHOD}
+_PARTIES = {"provider": PROVIDER, "customer": CUSTOMER}
 
 
 class SavedModel:
     """A forest with all that it needs to score a new contract on its own.
 
-    It is one folder of Parquet tables: the mean amount per provider, customer and method, the
-    decile edges, the scaling, the nodes, and the range of the training scores. The means grow with
-    the data, so they stay tables and are joined.
+    It is one folder of Parquet tables: the mean amount per provider and customer, each method's
+    benchmarks, the market's price levels, the scaling, the nodes, and the range of the training
+    scores. The means grow with the data, so they stay tables and are joined. The forest is the one
+    that scoring the history would grow. Its thresholds are in the inputs' own units, and the scaling
+    turns them into robust ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -44,17 +47,19 @@ class SavedModel:
         """The model last published at ``path``."""
         return cls(spark, VersionedFolder(spark, path).current_paths()[0])
 
-    def score(self, contracts: DataFrame) -> DataFrame:
+    def score(self, contracts: DataFrame, findings: dict[str, Column] | None = None) -> DataFrame:
         """Add the six unscaled inputs, ``anomaly_score`` and ``ml_risk`` to valid contracts.
 
         A party or method that the history lacks has a mean of 0. The risk is held within 0 and 1.
-        No row affects another, and a model trained on nothing scores nothing.
+        No row affects another, and a model trained on nothing scores nothing. The ``findings`` are
+        added too; they may read the history's price benchmarks.
         """
         with_range = stored_lookup(self._read("score_range"), (), "trained_on")
         rows = with_range(self._with_anomaly_score(self._with_inputs(contracts)))
         risk = ml_risk(F.col("anomaly_score"), F.col("lowest_score"), F.col("highest_score"))
         return rows.where("trained_on > 0").select(
             *contracts.columns,
+            *(finding.alias(name) for name, finding in (findings or {}).items()),
             *INPUTS,
             "anomaly_score",
             F.greatest(F.least(risk, F.lit(1.0)), F.lit(0.0)).alias("ml_risk"),
@@ -62,38 +67,40 @@ class SavedModel:
 
     def _fit(self, history: DataFrame, settings: Settings) -> None:
         def save_means() -> None:
-            for name, key in _GROUPS.items():
+            for name, key in _PARTIES.items():
                 means = history.groupBy(key).agg(
                     F.count("*").alias(f"{name}_contracts"),
                     mean(F.col(AMOUNT)).alias(f"{name}_avg_value"),
                 )
-                self._write(f"{name}_means", means.dropna())
+                self._write(f"{name}_means", means)
+
+        def save_forest() -> None:
+            self._write("nodes", fit_forest(inputs, settings.forest))
+            score_range = self._with_anomaly_score(inputs).agg(
+                F.count("*").alias("trained_on"),
+                F.min("anomaly_score").alias("lowest_score"),
+                F.max("anomaly_score").alias("highest_score"),
+            )
+            self._write("score_range", score_range)
 
         concurrently(
             self._spark,
             save_means,
+            lambda: self._write("method_benchmarks", method_benchmarks(history)),
             lambda: self._write("price_levels", price_levels(history, settings.price, deciles=True)),
         )
         inputs = materialize(self._with_inputs(history).select(ROW_ID, *INPUTS, "market_contracts"))
-        self._write("scaling", input_scaling(inputs))
-        scaled = scaling_lookup(self._read("scaling"))(inputs).withColumns(scaled_inputs())
-        self._write("nodes", fit_forest(scaled, settings.forest))
-        score_range = self._with_anomaly_score(inputs).agg(
-            F.count("*").alias("trained_on"),
-            F.min("anomaly_score").alias("lowest_score"),
-            F.max("anomaly_score").alias("highest_score"),
-        )
-        self._write("score_range", score_range)
+        concurrently(self._spark, save_forest, lambda: self._write("scaling", input_scaling(inputs)))
 
     def _with_inputs(self, contracts: DataFrame) -> DataFrame:
         rows = market_lookup(self._read("price_levels"))(spread(contracts))
-        for name, key in _GROUPS.items():
+        rows = stored_lookup(self._read("method_benchmarks"), [METHOD], "method_contracts")(rows)
+        for name, key in _PARTIES.items():
             rows = stored_lookup(self._read(f"{name}_means"), [key], f"{name}_contracts")(rows)
         return with_model_inputs(rows)
 
     def _with_anomaly_score(self, inputs: DataFrame) -> DataFrame:
-        score = forest_scorer(self._read("nodes"))(*scaled_inputs().values())["anomaly_score"]
-        return scaling_lookup(self._read("scaling"))(inputs).withColumn("anomaly_score", score)
+        return inputs.withColumn("anomaly_score", forest_scorer(self._read("nodes"))(*INPUTS)["anomaly_score"])
 
     def _read(self, part: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{part}")

@@ -1,8 +1,9 @@
 """Fit and apply the isolation forest on Spark.
 
-Training reads a sample of fixed size, however many rows there are, and a forest has at most
-``2 * trees * rows_per_tree`` nodes. Scoring is a scan in Arrow batches. The sample is chosen by a
-hash of the row id, so the same rows give the same forest in any order and after any task retry.
+Every tree draws its own sample from all rows. A hash of the row id puts the rows in a random order,
+and training reads only the start of that order, so the same rows give the same forest in any order
+and after any task retry. A forest has at most ``2 * trees * rows_per_tree`` nodes. Scoring is a scan
+in Arrow batches.
 
 The frames given here carry the six inputs, ``row_id``, and their row count as ``market_contracts``.
 """
@@ -10,6 +11,7 @@ The frames given here carry the six inputs, ``row_id``, and their row count as `
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -41,35 +43,48 @@ NODE_SCHEMA = (
     "left_id int, right_id int, node_size int"
 )
 
+_TREES_PER_TASK = 50
 
-def _in_training_pool(settings: ForestSettings) -> Column:
-    """True for a uniform sample with about as many rows as all trees draw together."""
-    pool = settings.rows_per_tree * max(settings.trees, 100)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), ROW_ID), 11) / 2**53
-    return uniform * F.col("market_contracts") < pool
+
+def _lot(settings: ForestSettings) -> Column:
+    """A row's place in the random order, as a uniform number from 0 to 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), ROW_ID), 11) / 2**53
+
+
+def in_training_pool(settings: ForestSettings, rows: Column) -> Column:
+    """True for enough of the first of all ``rows`` that each draw of each tree could be a different one.
+
+    The margin is ten standard deviations. Should it ever fall short, fitting fails.
+    """
+    draws = settings.trees * settings.rows_per_tree
+    return _lot(settings) * rows < draws + 10 * draws**0.5 + 100
 
 
 def fit_forest(inputs: DataFrame, settings: ForestSettings) -> DataFrame:
     """The forest as a table with one row per node; values at or below a threshold go left."""
-    shape = (settings.trees, settings.rows_per_tree, settings.seed)
-
-    def grow(pool: pd.DataFrame) -> pd.DataFrame:
-        forest = trees.grow(pool.sort_values(ROW_ID)[list(INPUTS)].to_numpy(), *shape)
-        tree, node = np.nonzero(forest.size)
-        splits = pd.DataFrame(
-            {
-                "feature": np.array(INPUTS)[forest.feature[tree, node]],
-                "threshold": forest.threshold[tree, node],
-                "left_id": pd.array(2 * node + 1),
-                "right_id": pd.array(2 * node + 2),
-            }
-        )[forest.feature[tree, node] != trees.LEAF]
-        nodes = pd.DataFrame({"tree_id": tree, "node_id": node, "depth": trees.node_depth(node)})
-        return nodes.join(splits).assign(node_size=forest.size[tree, node])
-
-    pool = inputs.where(_in_training_pool(settings))
-    pool = pool.select(F.lit(settings.seed).alias("seed"), ROW_ID, *INPUTS)
-    return pool.groupBy("seed").applyInPandas(grow, NODE_SCHEMA)
+    shape, rows = (settings.trees, settings.rows_per_tree, settings.seed), F.col("market_contracts")
+
+    def grow(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by([("_lot", "ascending"), (ROW_ID, "ascending")])
+        points = np.column_stack([pool[name].to_numpy() for name in INPUTS])
+        first = pool["_task"][0].as_py() * _TREES_PER_TASK
+        forest = trees.grow(points, *shape, pool["market_contracts"][0].as_py(), slice(first, first + _TREES_PER_TASK))
+        tree, node = np.array(np.nonzero(forest.size), np.int32)
+        feature = forest.feature[tree, node]
+        splits = {
+            "feature": np.array(INPUTS, object)[feature],
+            "threshold": forest.threshold[tree, node],
+            "left_id": 2 * node + 1,
+            "right_id": 2 * node + 2,
+        }
+        splits = {name: pc.if_else(feature == trees.LEAF, None, pa.array(own)) for name, own in splits.items()}
+        place = {"tree_id": first + tree, "node_id": node, "depth": trees.node_depth(node)}
+        return pa.table(place | splits | {"node_size": forest.size[tree, node]})
+
+    tasks = ceil(settings.trees / _TREES_PER_TASK)
+    pool = inputs.where(in_training_pool(settings, rows)).select(ROW_ID, rows, _lot(settings).alias("_lot"), *INPUTS)
+    sent = pool.withColumn("_task", F.explode(F.lit(list(range(tasks))))).repartitionById(tasks, "_task")
+    return sent.groupBy("_task").applyInArrow(grow, NODE_SCHEMA)
 
 
 def forest_scorer(nodes: DataFrame) -> Scorer:
@@ -117,7 +132,8 @@ def with_anomaly_score_per_scope(
         return np.column_stack([table[name].to_numpy() for name in INPUTS])
 
     def grow_and_score(chunk: pa.Table) -> pa.Table:
-        forest = trees.grow(matrix(chunk.filter(chunk["_in_pool"]).sort_by(ROW_ID)), *shape)
+        pool = chunk.filter(chunk["_in_pool"]).sort_by([("_lot", "ascending"), (ROW_ID, "ascending")])
+        forest = trees.grow(matrix(pool), *shape, pool["market_contracts"][0].as_py())
         own = chunk.filter(pc.equal(chunk["_chunk"], chunk["_own_chunk"])).select(columns)
         scores = trees.anomaly_scores(forest, trees.mean_paths(forest, matrix(own)))
         return own.append_column("anomaly_score", pa.array(scores))
@@ -125,7 +141,8 @@ def with_anomaly_score_per_scope(
     chunks = F.ceil(F.col("market_contracts") / (2 * HOT_KEY_ROWS.of(inputs.sparkSession)))
     visited = F.when(F.col("_in_pool"), F.sequence(F.lit(0), chunks - 1))
     return (
-        inputs.withColumn("_in_pool", _in_training_pool(settings))
+        inputs.withColumn("_in_pool", in_training_pool(settings, F.col("market_contracts")))
+        .withColumn("_lot", _lot(settings))
         .withColumn("_own_chunk", F.pmod(F.xxhash64(ROW_ID), chunks))
         .withColumn("_chunk", F.explode(visited.otherwise(F.array("_own_chunk"))))
         .repartition(task_count(inputs), *scope, "_chunk")

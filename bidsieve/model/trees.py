@@ -48,16 +48,32 @@ def expected_path(size: np.ndarray | int) -> np.ndarray:
     return np.where(size > 2, estimate, size == 2)
 
 
-def grow(pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Forest:
-    """Grow each tree on its own draw from the pool, splitting on a random input that varies."""
-    random = np.random.default_rng(seed)
-    drawn = min(rows_per_tree, len(pool))
-    forest = empty_forest(trees, drawn)
+def draw_samples(rows: int, trees: int, rows_per_tree: int, seed: int) -> np.ndarray:
+    """Each tree's own uniform sample from all ``rows``, as places in a random order of them.
+
+    The rows that any tree has drawn are renumbered from 0. In a random order that changes nothing,
+    and only so many of the first rows have to be fetched.
+    """
+    if rows <= rows_per_tree:
+        return np.tile(np.arange(rows), (trees, 1))
+    random = np.random.default_rng([seed, 0])
+    drawn = np.array([random.choice(rows, rows_per_tree, replace=False) for _ in range(trees)])
+    return np.unique(drawn, return_inverse=True)[1].reshape(drawn.shape)
+
+
+def grow(
+    pool: np.ndarray, trees: int, rows_per_tree: int, seed: int, rows: int = 0, only: slice = slice(None)
+) -> Forest:
+    """Grow each tree on its own sample, splitting on a random input that varies.
+
+    The pool is the start of a random order of ``rows`` rows, or else all of them. A tree comes out
+    the same whether it is grown with all others or with ``only`` some.
+    """
+    samples = draw_samples(rows or len(pool), trees, rows_per_tree, seed)[only]
+    forest = empty_forest(*samples.shape)
     width = forest.size.shape[1]
-    if drawn < len(pool):
-        row = np.concatenate([random.choice(len(pool), drawn, replace=False) for _ in range(trees)])
-    else:
-        row = np.tile(np.arange(drawn), trees)
+    feature_luck, cut_luck = np.random.default_rng([seed, 1]).random((2, trees, width))[:, only]
+    (trees, drawn), row = samples.shape, samples.ravel()
     columns = np.ascontiguousarray(pool.T)
     nodes, sizes = np.arange(trees) * width, np.full(trees, drawn)
     forest.size.put(nodes, sizes)
@@ -65,10 +81,10 @@ def grow(pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Forest:
     # ``row`` lists the drawn rows that still descend: ``sizes`` of them for each of the ``nodes``.
     for _ in range(node_depth(width - 1)):
         starts = sizes.cumsum() - sizes
-        feature = _varying_feature(columns.take(row, axis=1), starts, random)
+        feature = _varying_feature(columns.take(row, axis=1), starts, feature_luck.take(nodes))
         values = columns.take((feature * len(pool)).repeat(sizes) + row)
         low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        cut = np.fmin(low + random.random(len(nodes)) * (high - low), np.nextafter(high, -np.inf))
+        cut = np.fmin(low + cut_luck.take(nodes) * (high - low), np.nextafter(high, -np.inf))
         splits = high > low
         forest.feature.put(nodes[splits], feature[splits])
         forest.threshold.put(nodes[splits], cut[splits])
@@ -84,14 +100,14 @@ def grow(pool: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Forest:
     return forest
 
 
-def _varying_feature(points: np.ndarray, starts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _varying_feature(points: np.ndarray, starts: np.ndarray, luck: np.ndarray) -> np.ndarray:
     """For each run of points, one of the up to eight inputs that vary in it; 0 if none does."""
     changes = np.zeros(points.shape[1], np.uint8)
     for bit, values in enumerate(points):
         changes[1:] |= (values[1:] != values[:-1]).view(np.uint8) << bit
     changes[starts] = 0
     varying = np.bitwise_or.reduceat(changes, starts)
-    choice = (random.random(len(starts)) * _BIT_COUNTS[varying]).astype(np.intp)
+    choice = (luck * _BIT_COUNTS[varying]).astype(np.intp)
     return _SET_BITS[varying, choice]
 
 

@@ -124,6 +124,19 @@ def test_growth_separates_neighbouring_doubles_and_stops_at_identical_rows():
     assert (grown.size == [3, 2, 1, 0, 0, 0, 0]).all()
 
 
+@pytest.mark.parametrize(("rows", "distinct"), [(51_200, 32_412), (10**6, 49_918), (10**12, 51_200)])
+def test_the_trees_samples_overlap_only_as_independent_draws_from_all_rows_do(rows, distinct):
+    samples = trees.draw_samples(rows, trees=200, rows_per_tree=256, seed=42)
+    assert {len(set(sample)) for sample in samples} == {256}
+    assert len(np.unique(samples)) == pytest.approx(distinct, rel=0.01)
+
+
+def test_a_tree_is_the_same_in_whichever_task_it_is_grown():
+    pool = np.random.default_rng(0).random((3000, 6))
+    whole, part = (trees.grow(pool, 10, 256, 1, 10**9, only) for only in (slice(None), slice(4, 7)))
+    assert all(np.array_equal(everything[4:7], some) for everything, some in zip(whole, part))
+
+
 def test_a_sampled_pool_covers_the_input_and_ignores_its_order(spark):
     rows = spark.range(50_000).selectExpr(
         "id AS row_id", "50000 AS market_contracts", *(f"double(id) AS {name}" for name in INPUTS)
@@ -188,7 +201,7 @@ def test_five_seeds_enclose_the_published_score(spark, data_dir, scores):
 def test_a_saved_model_scores_its_own_history_as_a_fresh_fit_does(spark, contracts, scored, tmp_path):
     SavedModel.train(contracts, str(tmp_path))
     again = by_row(SavedModel.load(spark, str(tmp_path)).score(contracts))
-    np.testing.assert_allclose(again.ml_risk, scored.ml_risk, atol=0.005)
+    np.testing.assert_allclose(again.ml_risk, scored.ml_risk, atol=1e-12)
 
 
 def test_a_saved_model_judges_new_contracts_by_history_alone(spark, tmp_path):
