@@ -8,6 +8,13 @@ from dataclasses import astuple, dataclass, fields, replace
 from typing import Any
 
 
+@dataclass(frozen=True)
+class InputRules:
+    """Whether contracts without a customer are scored as one pooled customer, or left out."""
+
+    pool_unknown_customers: bool = True
+
+
 @dataclass(frozen=True)
 class PriceRules:
     """When an amount is unusual for its purchasing method or for the whole market."""
@@ -131,6 +138,7 @@ class Settings:
     weights: Weights = Weights()
     levels: Levels = Levels()
     forest: ForestSettings = ForestSettings()
+    input: InputRules = InputRules()
 
     def changed(self, **sections: Mapping[str, Any]) -> Settings:
         """A copy with some values replaced, as in ``changed(splitting={"band_contracts": 3})``."""

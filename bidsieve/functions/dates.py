@@ -33,6 +33,12 @@ def epoch_day(moment: Column) -> Column:
     return F.unix_date(moment.cast("date")).cast("long")
 
 
+def busy_days(moment: Column) -> Column:
+    """Aggregate: about how many days a group is spread over, as 32 for each such period that it touches."""
+    period = F.shiftright(F.unix_date(moment.cast("date")), 5)
+    return 32 * F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), period)))
+
+
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970-01-01 00:00.
 

@@ -29,6 +29,11 @@ class KeyFilter:
         """All rows of the wanted keys, and of the keys that share a slot with one."""
         return rows.join(self._slots, self._slot() == F.col("_slot"), "left_semi")
 
+    def matching_or(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """The :meth:`matching` rows, and the others that meet the condition."""
+        marked = rows.join(self._slots, self._slot() == F.col("_slot"), "left")
+        return marked.where(F.col("_slot").isNotNull() | condition).drop("_slot")
+
     def others(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that :meth:`matching` leaves out."""
         return rows.join(self._slots, self._slot() == F.col("_slot"), "left_anti")

@@ -7,20 +7,23 @@ Adds, from the contracts of the same pair:
 * ``band_count``, ``band_cv`` and ``band_round_share``: how many contracts lie within ``band_days``
   either way, the population deviation of their amounts over the mean, and the share of round sums.
 
-Ordinary pairs use window frames and cost one shuffle. A window would put a dense pair into one task
-and add up its whole band again for every row, so those go to :mod:`bidsieve.operators.dense_history`.
+Ordinary pairs use window frames and cost one shuffle. The counts are differences of running frames,
+but a deviation would lose its precision that way, so for it Spark adds up each row's band anew. A pair
+whose rows times its band size make that costly, or that is too large for one task, is dense and goes
+to :mod:`bidsieve.operators.dense_history`, which takes linear time.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, SplittingRules
 from bidsieve.functions.amounts import EPSILON, is_round
-from bidsieve.functions.dates import MICROS_PER_DAY, epoch_micros, full_days
+from bidsieve.functions.dates import MICROS_PER_DAY, busy_days, epoch_micros, full_days
 from bidsieve.operators.dense_history import history_lookup, with_sequence_no
 from bidsieve.operators.key_filter import KeyFilter
 from bidsieve.operators.lookup import Transform, lookup
@@ -28,26 +31,63 @@ from bidsieve.schema import AMOUNT, DATE, PAIR, ROW_ID, Scope
 from bidsieve.session import DENSE_PAIR_ROWS, concurrently
 from bidsieve.sources.scratch import materialize
 
+# Adding up a band of this many rows costs about as much as taking a row through the daily summaries.
+_BREAK_EVEN_BAND = 200
+
+
+class DenseRows(NamedTuple):
+    """The filter for the dense pairs, and a stored table that holds at least all their contracts."""
+
+    pairs: KeyFilter
+    stored: DataFrame
+
+
+def _is_dense(spark: SparkSession, rules: SplittingRules) -> Column:
+    rows, limit = F.col("cp_contracts"), DENSE_PAIR_ROWS.of(spark)
+    typical_band = rows * F.least(2 * rules.band_days / F.col("cp_busy_days"), F.lit(1.0))
+    return (rows > limit) | (rows * typical_band > limit * _BREAK_EVEN_BAND)
+
+
+def set_aside_dense_rows(
+    contracts: DataFrame, pairs: DataFrame, rules: SplittingRules, scope: Scope, also: Column | None = None
+) -> DenseRows | None:
+    """If the stored pair table has dense pairs, store their contracts, and in the same scan ``also`` others."""
+    dense = pairs.where(_is_dense(contracts.sparkSession, rules))
+    if not dense.count():
+        return None
+    chosen = KeyFilter(dense, [*scope, *PAIR])
+    rows = chosen.matching(contracts) if also is None else chosen.matching_or(contracts, also)
+    return DenseRows(chosen, materialize(rows))
+
 
 def with_pair_history(
+    contracts: DataFrame, rules: SplittingRules = DEFAULTS.splitting, scope: Scope = (), *, numbered: bool = False
+) -> DataFrame:
+    """Add the history columns to every contract and, if ``numbered``, its ``sequence_no`` from 1."""
+    counts = contracts.groupBy(*scope, *PAIR).agg(
+        F.count("*").alias("cp_contracts"), busy_days(F.col(DATE)).alias("cp_busy_days")
+    )
+    pairs = materialize(counts.where(_is_dense(contracts.sparkSession, rules)))
+    dense = set_aside_dense_rows(contracts, pairs, rules, scope)
+    return pair_history(contracts, pairs, dense, rules, scope, numbered=numbered)
+
+
+def pair_history(
     contracts: DataFrame,
-    rules: SplittingRules = DEFAULTS.splitting,
-    scope: Scope = (),
+    pairs: DataFrame,
+    dense: DenseRows | None,
+    rules: SplittingRules,
+    scope: Scope,
     *,
     numbered: bool = False,
-    pairs: DataFrame | None = None,
     describe: Transform | None = None,
 ) -> DataFrame:
-    """Add the history columns to every contract and, if ``numbered``, its ``sequence_no`` from 1.
+    """Like :func:`with_pair_history`, given the stored ``pairs`` and the rows set aside for them.
 
-    ``pairs`` is the stored pair table of these contracts, if there is one already. The columns
-    that ``describe`` gives its rows are added to the contracts too, at no further shuffle of them.
+    The columns that ``describe`` gives the pairs are added to the contracts too, at no further
+    shuffle of them.
     """
     keys = [*scope, *PAIR]
-    is_dense = F.col("cp_contracts") > DENSE_PAIR_ROWS.of(contracts.sparkSession)
-    if pairs is None:
-        counts = contracts.groupBy(*keys).agg(F.count("*").alias("cp_contracts"))
-        pairs = materialize(counts if describe else counts.where(is_dense))
 
     def by_windows(rows: DataFrame) -> DataFrame:
         history = _history_by_windows(rows, keys, rules)
@@ -62,10 +102,9 @@ def with_pair_history(
         additions = concurrently(rows.sparkSession, *steps)
         return reduce(DataFrame.transform, additions, with_sequence_no(rows, keys) if numbered else rows)
 
-    if pairs.where(is_dense).count():
-        dense = KeyFilter(pairs.where(is_dense), keys)
-        crowded = by_days(dense.matching(contracts), dense.matching(pairs))
-        placed = by_windows(dense.others(contracts)).unionByName(crowded)
+    if dense:
+        crowded = by_days(dense.pairs.matching(dense.stored), dense.pairs.matching(pairs))
+        placed = by_windows(dense.pairs.others(contracts)).unionByName(crowded)
     else:
         placed = by_windows(contracts)
     return placed.withColumn("days_since_last", full_days(F.col("prev_date"), F.col(DATE)))
@@ -77,13 +116,17 @@ def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingR
     band = by_time.rangeBetween(-reach, reach)
     before_band = by_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
     whole_pair = by_time.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    count = F.count("*")
+    to_band_end = by_time.rangeBetween(Window.unboundedPreceding, reach)
+    count, round_count = F.count("*"), F.count_if(is_round(rules.round_unit))
+
+    def in_band(total: Column) -> Column:
+        return total.over(to_band_end) - total.over(before_band)
+
     measures = {
-        # A frame that runs to the pair's end would be added up anew for every row.
         "onward_count": count.over(whole_pair) - count.over(before_band),
-        "band_count": count.over(band),
+        "band_count": in_band(count),
         "band_cv": F.stddev_pop(AMOUNT).over(band) / (F.avg(AMOUNT).over(band) + EPSILON),
-        "band_round_share": F.avg(is_round(rules.round_unit).cast("int")).over(band),
+        "band_round_share": in_band(round_count) / in_band(count),
     }
     in_sequence = by_time.orderBy("_micros", ROW_ID)
     places = {

@@ -2,20 +2,23 @@
 
 Everything is aggregated partially before it is shuffled, distinct counts included, so a party with
 a third of all contracts costs no more than its share. The ``*_totals`` functions roll up the pair
-table and hold what scoring needs; the ``*_profile`` functions add the costlier figures.
+table and hold what scoring needs; the ``*_profile`` functions add the costlier figures, most of them
+from the *trades*: one stored row per pair and method.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, PriceRules
 from bidsieve.functions.amounts import mean, sample_deviation, total
-from bidsieve.functions.dates import full_days
+from bidsieve.functions.dates import busy_days, full_days
 from bidsieve.functions.rules.price import upper_fence
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, Scope
+from bidsieve.session import concurrently
+from bidsieve.sources.scratch import materialize
 
 QUARTILES = (25, 50, 75)
 
@@ -54,7 +57,7 @@ METHOD_FEATURES = (
 
 
 def pair_totals(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The pair profile, with the range of amounts that rolling it up into exact means needs."""
+    """The pair profile, with what rolling it up into exact means and finding dense pairs need."""
     amount, first, last = F.col(AMOUNT), F.min(DATE), F.max(DATE)
     return contracts.groupBy(*scope, *PAIR).agg(
         F.count("*").alias("cp_contracts"),
@@ -65,6 +68,7 @@ def pair_totals(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
         full_days(first, last).alias("cp_duration_days"),
         F.min(amount).alias("cp_min_value"),
         F.max(amount).alias("cp_max_value"),
+        busy_days(F.col(DATE)).alias("cp_busy_days"),
     )
 
 
@@ -73,69 +77,98 @@ def pair_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     return pair_totals(contracts, scope).select(*scope, *PAIR, *PAIR_FEATURES)
 
 
-def _party_totals(pairs: DataFrame, keys: list[str], party: str, partners: str) -> DataFrame:
+def _rolled_up(prefix: str) -> list[Column]:
+    """Aggregates: the contracts, value and mean amount of a group of rows of :func:`pair_totals`."""
     contracts, value = F.sum("cp_contracts"), total(F.col("cp_total_value"))
     lowest = F.min("cp_min_value")
     average = F.when(lowest == F.max("cp_max_value"), lowest).otherwise(value / contracts)
-    return pairs.groupBy(*keys).agg(
-        contracts.alias(f"{party}_contracts"),
-        value.alias(f"{party}_total_value"),
-        average.alias(f"{party}_avg_value"),
-        F.count("*").alias(f"{party}_unique_{partners}"),
-    )
+    return [
+        contracts.alias(f"{prefix}_contracts"),
+        value.alias(f"{prefix}_total_value"),
+        average.alias(f"{prefix}_avg_value"),
+    ]
 
 
 def customer_totals(pairs: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each customer's contracts, value, mean amount and providers, from :func:`pair_totals`."""
-    return _party_totals(pairs, [*scope, CUSTOMER], "customer", "providers")
+    providers = F.count("*").alias("customer_unique_providers")
+    return pairs.groupBy(*scope, CUSTOMER).agg(*_rolled_up("customer"), providers)
 
 
 def provider_totals(pairs: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each provider's contracts, value, mean amount and customers, from :func:`pair_totals`."""
-    return _party_totals(pairs, [*scope, PROVIDER], "provider", "customers")
+    customers = F.count("*").alias("provider_unique_customers")
+    return pairs.groupBy(*scope, PROVIDER).agg(*_rolled_up("provider"), customers)
+
+
+def stored_trades(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
+    """The :func:`pair_totals` for each method of a pair, none included."""
+    totals = pair_totals(contracts, [*scope, METHOD])
+    return materialize(totals.drop("cp_avg_value", "cp_duration_days", "cp_busy_days"))
+
+
+def pairs_of_trades(trades: DataFrame, scope: Scope = ()) -> DataFrame:
+    """The :func:`pair_profile`, rolled up from :func:`stored_trades`."""
+    first, last = F.min("cp_first_date"), F.max("cp_last_date")
+    return trades.groupBy(*scope, *PAIR).agg(
+        *_rolled_up("cp"),
+        first.alias("cp_first_date"),
+        last.alias("cp_last_date"),
+        full_days(first, last).alias("cp_duration_days"),
+    )
 
 
-def _median(contracts: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return exact_percentiles(contracts, AMOUNT, [50], keys).withColumnRenamed("p50", name)
+def party_medians(contracts: DataFrame, scope: Scope = ()) -> tuple[DataFrame, DataFrame]:
+    """The median amount ``p50`` of each provider and of each customer, from the same scans."""
+    parties = f"stack(2, true, {PROVIDER}, '', false, 0L, {CUSTOMER}) AS (sells, {PROVIDER}, {CUSTOMER})"
+    amounts = contracts.selectExpr(*scope, AMOUNT, parties)
+    medians = materialize(exact_percentiles(amounts, AMOUNT, [50], [*scope, "sells", *PAIR]))
+    return medians.where("sells").drop(CUSTOMER), medians.where("NOT sells").drop(PROVIDER)
 
 
-def _common_method(contracts: DataFrame, keys: list[str]) -> DataFrame:
-    """The most used method, the smallest on a tie, and 0 where no contract names one."""
-    uses = contracts.groupBy(*keys, METHOD).count()
-    preference = F.when(F.col(METHOD).isNotNull(), F.struct(-F.col("count"), METHOD))
-    common = F.coalesce(F.min(preference)[METHOD], F.lit(0))
-    return uses.groupBy(*keys).agg(common.alias("provider_common_method"))
+def _trades_and_medians(contracts: DataFrame, scope: Scope, party: str) -> list[DataFrame]:
+    return concurrently(
+        contracts.sparkSession,
+        lambda: stored_trades(contracts, scope),
+        lambda: exact_percentiles(contracts, AMOUNT, [50], [*scope, party]),
+    )
 
 
 def provider_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each provider's contracts, value statistics, distinct customers and usual method."""
-    keys, amount = [*scope, PROVIDER], F.col(AMOUNT)
-    sums = contracts.groupBy(*keys).agg(
-        F.count("*").alias("provider_contracts"),
-        total(amount).alias("provider_total_value"),
-        mean(amount).alias("provider_avg_value"),
-        sample_deviation(amount).alias("provider_std_value"),
-        F.count_distinct(CUSTOMER).alias("provider_unique_customers"),
-    )
-    profile = sums.join(_median(contracts, keys, "provider_median_value"), keys)
-    return profile.join(_common_method(contracts, keys), keys).select(*keys, *PROVIDER_FEATURES)
+    return providers_of_trades(contracts, *_trades_and_medians(contracts, scope, PROVIDER), scope)
+
+
+def providers_of_trades(contracts: DataFrame, trades: DataFrame, medians: DataFrame, scope: Scope) -> DataFrame:
+    """The :func:`provider_profile`. Only the deviation needs the contracts, to keep its precision.
+
+    The usual method is the most used, the smallest on a tie, and 0 where no contract names one.
+    """
+    keys = [*scope, PROVIDER]
+    deviations = contracts.groupBy(*keys).agg(sample_deviation(F.col(AMOUNT)).alias("provider_std_value"))
+    customers = F.count_distinct(CUSTOMER).alias("provider_unique_customers")
+    sums = trades.groupBy(*keys).agg(*_rolled_up("provider"), customers)
+    uses = trades.groupBy(*keys, METHOD).agg(F.sum("cp_contracts").alias("uses"))
+    preference = F.when(F.col(METHOD).isNotNull(), F.struct(-F.col("uses"), METHOD))
+    usual = uses.groupBy(*keys).agg(F.zeroifnull(F.min(preference)[METHOD]).alias("provider_common_method"))
+    profile = sums.join(deviations, keys).join(usual, keys).join(medians, keys)
+    return profile.withColumnRenamed("p50", "provider_median_value").select(*keys, *PROVIDER_FEATURES)
 
 
 def customer_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each customer's contracts, spending statistics, distinct providers and distinct methods."""
-    keys, amount = [*scope, CUSTOMER], F.col(AMOUNT)
-    sums = contracts.groupBy(*keys).agg(
-        F.count("*").alias("customer_contracts"),
-        total(amount).alias("customer_total_value"),
-        mean(amount).alias("customer_avg_value"),
-        F.count_distinct(PROVIDER).alias("customer_unique_providers"),
-    )
+    return customers_of_trades(*_trades_and_medians(contracts, scope, CUSTOMER), scope)
+
+
+def customers_of_trades(trades: DataFrame, medians: DataFrame, scope: Scope) -> DataFrame:
+    """The :func:`customer_profile`, from :func:`stored_trades` and the customers' medians."""
+    keys = [*scope, CUSTOMER]
+    providers = F.count_distinct(PROVIDER).alias("customer_unique_providers")
+    sums = trades.groupBy(*keys).agg(*_rolled_up("customer"), providers)
     # Counted apart: two distinct counts in one aggregate would triple the rows before the shuffle.
-    methods = contracts.groupBy(*keys).agg(
-        F.count_distinct(METHOD).alias("customer_unique_methods")
-    )
-    profile = sums.join(_median(contracts, keys, "customer_median_value"), keys)
-    return profile.join(methods, keys).select(*keys, *CUSTOMER_FEATURES)
+    methods = trades.groupBy(*keys).agg(F.count_distinct(METHOD).alias("customer_unique_methods"))
+    profile = sums.join(methods, keys).join(medians, keys)
+    return profile.withColumnRenamed("p50", "customer_median_value").select(*keys, *CUSTOMER_FEATURES)
 
 
 def with_known_method(contracts: DataFrame) -> DataFrame:

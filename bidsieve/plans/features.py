@@ -35,22 +35,26 @@ def with_price_category(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
 def contract_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Add all 36 features: calendar, price, provider, customer, pair, method and shares.
 
-    The party profiles are joined to the pairs, so the contracts go through one large join only.
+    Counts, sums and the usual method are rolled up from one stored aggregate. The party profiles are
+    joined to the pairs, so the contracts go through one large join only.
     """
+    spark = contracts.sparkSession
 
     def providers() -> Transform:
-        profile = profiles.provider_profile(contracts, scope)
-        whole = market.market_totals(contracts, scope)
+        profile = profiles.providers_of_trades(contracts, trades, provider_medians, scope)
+        whole = market.market_of_pairs(trades, scope)
         return market.provider_lookup(market.with_market_share(profile, whole, scope), scope)
 
-    rows, with_provider, with_customer, with_method = concurrently(
-        contracts.sparkSession,
+    rows, trades, (provider_medians, customer_medians), with_method = concurrently(
+        spark,
         lambda: with_price_category(with_row_features(contracts), scope),
-        providers,
-        lambda: market.customer_lookup(profiles.customer_profile(contracts, scope), scope),
+        lambda: profiles.stored_trades(contracts, scope),
+        lambda: profiles.party_medians(contracts, scope),
         lambda: market.method_lookup(profiles.method_profile(contracts, scope), scope),
     )
-    pairs = with_customer(with_provider(profiles.pair_profile(contracts, scope)))
+    customers = profiles.customers_of_trades(trades, customer_medians, scope)
+    with_provider, with_customer = concurrently(spark, providers, lambda: market.customer_lookup(customers, scope))
+    pairs = with_customer(with_provider(profiles.pairs_of_trades(trades, scope)))
     shares = market.pair_shares()
     joined = with_method(market.pair_lookup(pairs, scope)(rows)).withColumns(shares)
     return joined.select(

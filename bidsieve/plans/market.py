@@ -84,6 +84,18 @@ def market_totals(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     )
 
 
+def stored_pairs(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
+    """Compute and store the part of the pair totals that scoring needs."""
+    return materialize(pair_totals(contracts, scope).drop("cp_avg_value", "cp_first_date", "cp_last_date"))
+
+
+def market_of_pairs(pairs: DataFrame, scope: Scope = ()) -> DataFrame:
+    """The :func:`market_totals`, rolled up from a table of pair totals."""
+    return pairs.groupBy(*scope).agg(
+        F.sum("cp_contracts").alias("market_contracts"), total(F.col("cp_total_value")).alias("market_value")
+    )
+
+
 @dataclass(frozen=True)
 class Parties:
     """Totals per pair, per customer and per provider, all from one aggregation of the contracts."""
@@ -95,15 +107,15 @@ class Parties:
     @classmethod
     def of(cls, contracts: DataFrame, scope: Scope = ()) -> Parties:
         """Compute and store the pair table, and prepare the two roll-ups of it."""
-        totals = pair_totals(contracts, scope)
-        pairs = materialize(totals.drop("cp_avg_value", "cp_first_date", "cp_last_date"))
-        market = pairs.groupBy(*scope).agg(
-            F.sum("cp_contracts").alias("market_contracts"),
-            total(F.col("cp_total_value")).alias("market_value"),
-        )
+        return cls.of_pairs(stored_pairs(contracts, scope), scope)
+
+    @classmethod
+    def of_pairs(cls, pairs: DataFrame, scope: Scope = ()) -> Parties:
+        """Prepare the two roll-ups of the :func:`stored_pairs`."""
+        market = market_of_pairs(pairs, scope)
         customers, providers = customer_totals(pairs, scope), provider_totals(pairs, scope)
         with_customer, with_provider = concurrently(
-            contracts.sparkSession,
+            pairs.sparkSession,
             lambda: customer_lookup(customers, scope),
             lambda: provider_lookup(with_market_share(providers, market, scope), scope),
         )

@@ -139,8 +139,8 @@ def seed_stability(contracts: DataFrame, runs: int = 5, settings: Settings = DEF
 
     The rules are evaluated once, and all forests score a row in the same pass.
     """
-    evidence = Evidence.gather(contracts, settings, deciles=True)
     forests = [replace(settings.forest, seed=settings.forest.seed + run) for run in range(runs)]
+    evidence = Evidence.gather(contracts, settings, forests=forests)
     scores = concurrently(
         contracts.sparkSession, *(partial(evidence.anomaly_score, forest) for forest in forests)
     )

@@ -10,7 +10,10 @@ themselves are shuffled once, by pair.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +24,20 @@ from bidsieve.functions.rules import Verdict, competition, concentration, price,
 from bidsieve.model.forest import (
     fit_forest,
     forest_scorer,
+    in_training_pool,
     with_anomaly_score_per_scope,
     with_ml_risk,
 )
 from bidsieve.model.inputs import INPUTS, with_model_inputs
 from bidsieve.operators.cleaning import clean_contracts
 from bidsieve.operators.lookup import Transform
-from bidsieve.operators.pair_history import with_pair_history
+from bidsieve.operators.pair_history import DenseRows, pair_history, set_aside_dense_rows
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.operators.projection import with_columns_once
-from bidsieve.plans.market import Parties, benchmark_lookup
+from bidsieve.plans.market import Parties, benchmark_lookup, market_of_pairs, stored_pairs
 from bidsieve.schema import CONTRACT_COLUMNS, SCORE_COLUMNS, Scope, require_columns
 from bidsieve.session import concurrently
+from bidsieve.sources.scratch import working_tables
 
 
 def score_contracts(
@@ -74,13 +79,15 @@ def risk_factors(contracts: DataFrame, settings: Settings = DEFAULTS, scope: Sco
 
     The result reads a stored table, so using it many times does not score again.
     """
-    evidence = Evidence.gather(contracts, settings, scope, deciles=True)
-    rows = evidence.ready_for_model(settings)
-    if scope:
-        scored = with_anomaly_score_per_scope(rows, settings.forest, scope)
-    else:
-        scored = rows.withColumn("anomaly_score", evidence.anomaly_score(settings.forest))
-    with_risk = with_ml_risk(scored.drop(*INPUTS, "market_contracts"), scope)
+    with working_tables(contracts.sparkSession) as keep_only:
+        evidence = Evidence.gather(contracts, settings, scope, forests=[settings.forest])
+        rows = evidence.ready_for_model(settings)
+        if scope:
+            scored = with_anomaly_score_per_scope(rows, settings.forest, scope)
+        else:
+            scored = rows.withColumn("anomaly_score", evidence.anomaly_score(settings.forest))
+        with_risk = with_ml_risk(scored.drop(*INPUTS, "market_contracts"), scope)
+        keep_only(with_risk)
     return with_price_anomaly(with_risk, F.col("ml_risk"), settings)
 
 
@@ -118,9 +125,12 @@ def with_rule_factors(features: DataFrame, settings: Settings) -> DataFrame:
 
 @dataclass(frozen=True)
 class Evidence:
-    """The valid ``contracts``, their statistics, and as ``rows`` the features that the rules read."""
+    """The statistics of the valid contracts, and as ``rows`` the features that the rules read.
 
-    contracts: DataFrame
+    ``training`` is those contracts, or a stored part of them that has all that the forests may draw.
+    """
+
+    training: DataFrame
     parties: Parties
     with_benchmarks: Transform
     rows: DataFrame
@@ -132,38 +142,42 @@ class Evidence:
         settings: Settings = DEFAULTS,
         scope: Scope = (),
         percentiles: Percentiles = exact_percentiles,
-        deciles: bool = False,
+        forests: Sequence[ForestSettings] = (),
     ) -> Evidence:
-        """Compute the statistics now; ``rows`` stays lazy. The forest needs ``deciles``."""
+        """Compute the statistics now, with those that the ``forests`` to come need; ``rows`` stays lazy."""
         require_columns(contracts.columns, [*CONTRACT_COLUMNS, *scope])
-        valid = clean_contracts(contracts.select(*scope, *CONTRACT_COLUMNS))
-
-        def by_pair() -> tuple[Parties, DataFrame]:
-            parties = Parties.of(valid, scope)
-            history = with_pair_history(
-                valid, settings.splitting, scope, pairs=parties.pairs, describe=parties.describe
-            )
-            return parties, history
-
-        (parties, history), with_benchmarks = concurrently(
-            valid.sparkSession,
-            by_pair,
-            lambda: benchmark_lookup(valid, settings.price, scope, percentiles, deciles),
+        spark, rules = contracts.sparkSession, settings.splitting
+        valid = clean_contracts(contracts.select(*scope, *CONTRACT_COLUMNS), settings.input.pool_unknown_customers)
+
+        def dense_rows(pairs: DataFrame) -> DenseRows | None:
+            # The scan for the dense pairs' contracts also picks up the forests' training pools.
+            count = market_of_pairs(pairs).select("market_contracts").scalar()
+            pools = [in_training_pool(forest, count) for forest in forests if not scope]
+            return set_aside_dense_rows(valid, pairs, rules, scope, reduce(or_, pools) if pools else None)
+
+        def by_pair() -> tuple[DataFrame, Parties, DataFrame]:
+            pairs = stored_pairs(valid, scope)
+            parties, dense = concurrently(spark, lambda: Parties.of_pairs(pairs, scope), lambda: dense_rows(pairs))
+            history = pair_history(valid, pairs, dense, rules, scope, describe=parties.describe)
+            return dense.stored if dense else valid, parties, history
+
+        (training, parties, history), with_benchmarks = concurrently(
+            spark, by_pair, lambda: benchmark_lookup(valid, settings.price, scope, percentiles, bool(forests))
         )
-        return cls(valid, parties, with_benchmarks, with_benchmarks(history))
+        return cls(training, parties, with_benchmarks, with_benchmarks(history))
 
     def ready_for_model(self, settings: Settings) -> DataFrame:
         """The contracts with their rule results and model inputs in place of the many features."""
         results = rule_results(settings)
         rows = with_model_inputs(self.rows.withColumns(results))
-        return rows.select(*self.contracts.columns, *results, *INPUTS, "market_contracts")
+        return rows.select(*self.training.columns, *results, *INPUTS, "market_contracts")
 
     def anomaly_score(self, forest: ForestSettings) -> Column:
-        """Fit one forest on all contracts and return the expression that scores a row with it.
+        """Fit one of the announced forests, and return the expression that scores a row with it.
 
         The training pool is filtered out at the scan, so fitting does not evaluate ``rows``.
         """
-        inputs = model_inputs(self.contracts, self.parties, self.with_benchmarks)
+        inputs = model_inputs(self.training, self.parties, self.with_benchmarks)
         return forest_scorer(fit_forest(inputs, forest))(*INPUTS)["anomaly_score"]
 
 

@@ -8,8 +8,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from bidsieve.config import SplittingRules
-from bidsieve.operators.pair_history import with_pair_history
+from bidsieve.operators.pair_history import set_aside_dense_rows, with_pair_history
 from bidsieve.plans.detectors import contract_splitting
+from bidsieve.plans.market import stored_pairs
 from bidsieve.plans.watchlists import splitting_episodes
 from bidsieve.session import DENSE_PAIR_ROWS
 from tests.support import assert_same_rows, column, contract, day, random_contracts, spark_settings, table
@@ -81,6 +82,18 @@ def test_history_matches_brute_force(spark, any_plan, band_days):
     assert set(column(found.where("contract_sum IN (0.1D, 123.45D)"), "band_cv")) == {0.0}
 
 
+def test_a_pair_is_dense_by_its_rows_times_its_band_size(spark):
+    shapes = {"crowded": (4900, 60), "spread out": (4000, 1500), "small": (900, 1), "large": (5100, 1500)}
+    rows = [
+        contract(10**4 * number + index, customer_bin=name, accept_date=day(days * index / count))
+        for number, (name, (count, days)) in enumerate(shapes.items())
+        for index in range(count)
+    ]
+    contracts = table(spark, [*rows, contract(-1, customer_bin="crowded", accept_date=datetime(1970, 1, 1))])
+    dense = set_aside_dense_rows(contracts, stored_pairs(contracts), SplittingRules(), ())
+    assert set(column(dense.stored, "customer_bin")) == {"crowded", "large"}
+
+
 WEEKLY = [0, 7, 14, 21, 28]
 SPLITTING_CASES = {
     "day 30 is inside": ([0, 7, 14, 21, 30], [101] * 5, [0.625] * 5),

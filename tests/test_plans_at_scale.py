@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from bidsieve import contract_features, score_contracts
 from bidsieve.queries import (
     detectors,
     detectors_sql,
@@ -18,6 +20,7 @@ from bidsieve.queries import (
     watchlists,
     watchlists_sql,
 )
+from bidsieve.session import DENSE_PAIR_ROWS
 from tests.support import LARGE_INPUT_PLANS, assert_same_rows, run_sql, spark_settings
 
 QUERIES = [
@@ -77,3 +80,17 @@ def test_validation_and_column_choice_reach_the_scan(spark, data_dir):
         plan = plan_of(profiles.pair_profile(spark, data_dir))
     assert "GreaterThan(contract_sum,0.0)" in plan and "IsNotNull(accept_date)" in plan
     assert "lot_id" not in plan and "paid_sum" not in plan
+
+
+@pytest.mark.parametrize(("analysis", "most"), [(contract_features, 8), (score_contracts, 6)])
+def test_the_register_is_scanned_few_times_even_with_a_dense_pair(spark, contracts, analysis, most):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with spark_settings(spark, {DENSE_PAIR_ROWS.key: "20"}):
+        scored = analysis(contracts.mapInArrow(count_rows, contracts.schema)).collect()
+    assert rows_read.value <= most * len(scored)
