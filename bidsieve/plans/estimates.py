@@ -1,14 +1,13 @@
 """Sketch-based versions of the costliest statistics, for inputs where one scan must do.
 
-Counts, sums and deviations stay exact. Only percentiles, distinct counts and the list of the
-largest providers are estimated, each from a summary of bounded size.
+Counts, sums and deviations stay exact. Only percentiles and distinct counts are estimated, each
+from a summary of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from bidsieve.functions.dates import month_number, year_month
 from bidsieve.functions.rules import competition, concentration, price
 from bidsieve.operators.percentiles import estimated_percentiles
 from bidsieve.operators.profiles import QUARTILES, with_known_method
-from bidsieve.plans.market import market_totals, method_lookup, with_market_share
+from bidsieve.plans.market import method_lookup
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PROVIDER
 
 # HyperLogLog with 2**14 buckets: a standard error of 0.8%, and near-exact for small sets.
@@ -98,37 +97,17 @@ def partner_counts(contracts: DataFrame) -> DataFrame:
     return side("customer", CUSTOMER, PROVIDER).unionByName(side("provider", PROVIDER, CUSTOMER))
 
 
-def dominant_providers(
-    contracts: DataFrame, share: float = 0.01, counters: int = 1000, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Every provider with at least ``share`` of all value, without grouping all providers.
+def dominant_providers(contracts: DataFrame, share: float = 0.01, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every provider with at least ``share`` of all value, from one scan.
 
-    Each task keeps a Misra-Gries summary of ``counters`` providers. In any row order a share comes
-    out at most 1 / (counters + 1) too low and never too high, so a few near misses may appear.
+    Partial sums are cheaper here than any sketch, so the shares are exact. The market's value is
+    added up from the same shuffle as the providers' values.
     """
-    error = 1 / (counters + 1)
-    if error >= share:
-        raise ValueError(f"{counters} counters are too few to find a share of {share}")
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
-        for batch in batches:
-            kept = pd.concat([kept, batch]).groupby(PROVIDER, as_index=False).sum()
-            if len(kept) > counters:
-                kept[AMOUNT] -= kept[AMOUNT].nlargest(counters + 1).iloc[-1]
-                kept = kept[kept[AMOUNT] > 0]
-        if kept is not None:
-            yield kept
-
-    amounts = contracts.select(PROVIDER, AMOUNT)
-    candidates = (
-        amounts.mapInPandas(summarise, amounts.schema)
-        .groupBy(PROVIDER)
-        .agg(total(F.col(AMOUNT)).alias("provider_total_value"))
-    )
+    providers = contracts.groupBy(PROVIDER).agg(total(F.col(AMOUNT)).alias("value"))
+    market_share = F.least(F.col("value") / providers.agg(total(F.col("value"))).scalar(), F.lit(1.0))
     dominance = concentration.market_dominance(settings.concentration)
     return (
-        with_market_share(candidates, market_totals(contracts))
-        .where(F.col("provider_market_share") >= share - error)
-        .select(PROVIDER, "provider_market_share", dominance.alias("market_dominance"))
+        providers.select(PROVIDER, market_share.alias("provider_market_share"))
+        .where(F.col("provider_market_share") >= share)
+        .withColumn("market_dominance", dominance)
     )
