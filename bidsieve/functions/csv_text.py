@@ -7,17 +7,28 @@ Other quotes and backslashes are ordinary characters.
 ``from_csv`` needs one record per value and one layout for all rows, so it cannot read whole files
 that each have their own header. All quantifiers here are possessive: matching takes linear time and
 no stack, however long a cell or a file is.
+
+A file's status is the first of these that applies:
+
+* ``empty``: no text, or no record;
+* ``missing_columns``: the header lacks a required column; names must match exactly;
+* ``malformed``: a quote is never closed, or a record has more cells than the header;
+* ``ok``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+EMPTY, MISSING_COLUMNS, MALFORMED, OK = "empty", "missing_columns", "malformed", "ok"
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+OPEN_RECORD = rf'(?:{_CELL},)*+"{_INSIDE_QUOTES}'
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 
 
@@ -28,7 +39,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def records(text: Column) -> Column:
     """All records of a file in order, the header included."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def cells(record: Column) -> Column:
@@ -45,7 +56,27 @@ def cell_count(record: Column) -> Column:
 
 def ends_inside_quotes(record: Column) -> Column:
     """True if the last cell opens a quote and never closes it."""
-    return record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
+    return record.contains('"') & record.rlike(rf"\A{OPEN_RECORD}\z")
+
+
+def with_file_check(
+    files: DataFrame, header: Column, is_malformed: Column, records: Column, required: Sequence[str]
+) -> DataFrame:
+    """Add ``status``, ``missing_columns`` if any, the columns' ``places``, and ``records`` if it is ok."""
+    missing = F.array_except(F.lit(list(required)), header)
+    lacks_columns = F.size(missing) > 0
+    status = F.when(header.isNull(), EMPTY).when(lacks_columns, MISSING_COLUMNS).when(is_malformed, MALFORMED)
+    found = {
+        "status": status.otherwise(OK),
+        "missing_columns": F.when(lacks_columns, F.array_join(missing, ",")),
+        "places": F.array(*((F.array_position(header, name) - 1).cast("int") for name in required)),
+    }
+    return files.withColumns(found).withColumn("records", F.when(F.col("status") == OK, records).cast("long"))
+
+
+def named_cells(values: Column, places: Column, names: Sequence[str]) -> list[Column]:
+    """The cells at the places, under the names. Empty cells and those a short record lacks are null."""
+    return [F.nullif(F.get(values, places[index]), F.lit("")).alias(name) for index, name in enumerate(names)]
 
 
 def _cells_as_written(record: Column) -> Column:

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bidsieve.config import DEFAULTS, Settings
 from bidsieve.functions.labels import LEVEL_TITLES
 from bidsieve.jobs import exports
+from bidsieve.operators.cleaning import clean_contracts
 from bidsieve.plans.reports import dashboard_panels, risk_summary, top_risks
 from bidsieve.plans.scoring import score_contracts
 from bidsieve.session import concurrently
 from bidsieve.sources.csv_files import load_contracts
 from bidsieve.sources.exports import write_csv
+from bidsieve.sources.scratch import working_tables
 
 DEFAULT_OUTPUT = "risk_analysis_results"
 
@@ -27,18 +29,22 @@ def run_analysis(
     output_path: str = DEFAULT_OUTPUT,
     settings: Settings = DEFAULTS,
     id_column: str | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Validate and score the CSV input, publish the results as CSV, and return them.
 
-    Missing columns fail the job before any scoring. Invalid rows are dropped, and an input without
-    valid rows gives an empty result. For ``id_column`` see
-    :func:`~bidsieve.sources.csv_files.read_contracts`.
+    Missing columns and malformed files fail the job before any scoring. Invalid rows are dropped, and
+    an input without valid rows gives an empty result. Only the table behind the result is left in the
+    scratch folder. For ``id_column`` see :func:`~bidsieve.sources.csv_files.read_contracts`.
     """
-    contracts = load_contracts(spark, input_path, id_column)
-    log.info("%s holds %s valid contracts", input_path, f"{contracts.count():,}")
-    scores = score_contracts(contracts, settings)
+    with working_tables(spark) as keep_only:
+        loaded = load_contracts(spark, input_path, id_column)
+        contracts = clean_contracts(loaded, settings.input.pool_unknown_customers)
+        log.info("%s holds %s valid contracts", input_path, f"{contracts.count():,}")
+        scores = score_contracts(contracts, settings)
+        keep_only(scores)
     folder, summary = concurrently(
-        spark, lambda: exports.write_scores(scores, output_path), lambda: summary_lines(scores)
+        spark, lambda: exports.write_scores(scores, output_path, date_format), lambda: summary_lines(scores)
     )
     log.info("Wrote the scores to %s", folder)
     for line in summary:

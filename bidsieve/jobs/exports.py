@@ -6,6 +6,7 @@ all exports show the same run and none repeats it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,38 +22,43 @@ ANALYSIS_TYPES = {**RESULT_TYPES, "year_month": "string"}
 HIGH_RISK_TYPES = {**ANALYSIS_TYPES, "risk_indicators": "string"}
 
 
-def _in_input_order(scores: DataFrame) -> DataFrame:
-    """Sorted for a reader, with plain dates if no contract has a time of day."""
-    has_times = not scores.where(F.expr(f"{DATE} != CAST(date({DATE}) AS timestamp_ntz)")).isEmpty()
-    ordered = scores.orderBy(ROW_ID)
-    return ordered if has_times else ordered.withColumn(DATE, F.col(DATE).cast("date"))
+def _write_in_input_order(scores: DataFrame, columns: Iterable[str], path: str, date_format: str | None) -> str:
+    """Without a ``date_format``, dates are ISO, and have no time of day if no contract has one."""
+    has_time = F.expr(f"{DATE} != CAST(date({DATE}) AS timestamp_ntz)")
+    if not date_format and scores.where(has_time).isEmpty():
+        date_format = "yyyy-MM-dd"
+    return write_csv(scores.orderBy(ROW_ID).select(*columns), path, date_format)
 
 
-def write_scores(scores: DataFrame, path: str) -> str:
-    """The 13 result columns as CSV, in input order."""
-    return write_csv(_in_input_order(scores).select(*RESULT_TYPES), path)
+def write_scores(scores: DataFrame, path: str, date_format: str | None = None) -> str:
+    """The 13 result columns as CSV, in input order, with dates in a Spark pattern if one is given."""
+    return _write_in_input_order(scores, RESULT_TYPES, path, date_format)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`write_scores` last wrote, with its types."""
+    """What :func:`write_scores` last wrote with ISO dates, with its types."""
     return read_csv(spark, path, RESULT_TYPES)
 
 
-def export_analysis(scores: DataFrame, path: str) -> str:
-    """The result columns and each contract's month as CSV, in input order."""
-    ordered = _in_input_order(scores).withColumn("year_month", year_month(F.col(DATE)))
-    return write_csv(ordered.select(*ANALYSIS_TYPES), path)
+def export_analysis(scores: DataFrame, path: str, date_format: str | None = None) -> str:
+    """Like :func:`write_scores`, with each contract's month as a last column."""
+    with_month = scores.withColumn("year_month", year_month(F.col(DATE)))
+    return _write_in_input_order(with_month, ANALYSIS_TYPES, path, date_format)
 
 
 def read_analysis(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`export_analysis` last wrote, with its types."""
+    """What :func:`export_analysis` last wrote with ISO dates, with its types."""
     return read_csv(spark, path, ANALYSIS_TYPES)
 
 
 def export_high_risk(scores: DataFrame, path: str, count: int = HIGH_RISK_EXPORT_ROWS) -> str:
     """The riskiest RED contracts and the factors that flagged them, as one CSV file in rank order."""
-    ranked = high_risk_contracts(scores, count).sortWithinPartitions("risk_rank")
-    return write_csv(ranked.select(*HIGH_RISK_TYPES), path)
+    return write_ranked(high_risk_contracts(scores, count), path)
+
+
+def write_ranked(ranked: DataFrame, path: str) -> str:
+    """The file of :func:`export_high_risk`, for contracts that have been chosen and ranked already."""
+    return write_csv(ranked.coalesce(1).sortWithinPartitions("risk_rank").select(*HIGH_RISK_TYPES), path)
 
 
 def export_report(scores: DataFrame, path: str, generated_at: datetime | None = None) -> str:

@@ -6,19 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, Settings
+from bidsieve.functions.csv_text import EMPTY, MALFORMED, MISSING_COLUMNS
 from bidsieve.plans.reports import overview
 from bidsieve.plans.scoring import score_by_rules, score_contracts
 from bidsieve.schema import FIELDS
 from bidsieve.session import concurrently
-from bidsieve.sources.tables import Table, store
-from bidsieve.sources.uploads import (
-    EMPTY,
-    MALFORMED,
-    MISSING_COLUMNS,
-    UPLOAD_ID,
-    check_uploads,
-    load_uploads,
-)
+from bidsieve.sources.published import read_stored, store
+from bidsieve.sources.scratch import scratch_scope
+from bidsieve.sources.uploads import UPLOAD_ID, load_uploads, open_uploads
 
 PER_UPLOAD = (UPLOAD_ID,)
 
@@ -36,8 +31,8 @@ def score_uploads_by_rules(uploads: DataFrame, settings: Settings = DEFAULTS) ->
     return score_by_rules(load_uploads(uploads), settings, PER_UPLOAD)
 
 
-def upload_checks(uploads: DataFrame) -> DataFrame:
-    """Each file's status and, for a bad file, an ``error`` that tells its sender what to fix."""
+def with_error(checks: DataFrame) -> DataFrame:
+    """Add to each checked file that is bad an ``error`` that tells its sender what to fix."""
     status = F.col("status")
     problem = (
         F.when(status == EMPTY, "The file is empty")
@@ -45,7 +40,7 @@ def upload_checks(uploads: DataFrame) -> DataFrame:
         .when(status == MALFORMED, "A quote is not closed, or a record is longer than the header")
     )
     advice = f". Expected comma-separated text with the columns {', '.join(FIELDS)}."
-    return check_uploads(uploads).withColumn("error", F.concat(problem, F.lit(advice)))
+    return checks.withColumn("error", F.concat(problem, F.lit(advice)))
 
 
 def upload_outcomes(checks: DataFrame, scores: DataFrame) -> DataFrame:
@@ -58,15 +53,20 @@ def upload_outcomes(checks: DataFrame, scores: DataFrame) -> DataFrame:
 
 def analyze_uploads(uploads: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the tables ``checks`` and ``scores`` under ``path``; return one outcome per file."""
-    checks, scores = concurrently(
-        uploads.sparkSession,
-        lambda: store(upload_checks(uploads), f"{path}/checks"),
-        # Sorted, so that reading one upload skips most of the table by its Parquet statistics.
-        lambda: store(score_uploads(uploads, settings).sortWithinPartitions(UPLOAD_ID), f"{path}/scores"),
-    )
+    with scratch_scope(uploads.sparkSession):
+        opened = open_uploads(uploads)
+
+        def store_scores() -> DataFrame:
+            # Sorted, so that reading one upload skips most of the table by its Parquet statistics.
+            scored = score_contracts(opened.contracts, settings, PER_UPLOAD)
+            return store(scored.sortWithinPartitions(UPLOAD_ID), f"{path}/scores")
+
+        checks, scores = concurrently(
+            uploads.sparkSession, lambda: store(with_error(opened.checks), f"{path}/checks"), store_scores
+        )
     return upload_outcomes(checks, scores)
 
 
 def scores_of_upload(spark: SparkSession, path: str, upload_id: int) -> DataFrame:
     """One file's scored contracts, as :func:`analyze_uploads` published them under ``path``."""
-    return Table(spark, f"{path}/scores").read().where(F.col(UPLOAD_ID) == upload_id)
+    return read_stored(spark, f"{path}/scores").where(F.col(UPLOAD_ID) == upload_id)

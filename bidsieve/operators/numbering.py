@@ -13,36 +13,39 @@ from bidsieve.operators.lookup import stored_lookup
 from bidsieve.session import local_table
 from bidsieve.sources.scratch import materialize
 
-READ_ORDER = "_read_order"
+_READ_ORDER = "_read_order"
 
 
-def with_read_order(rows: DataFrame) -> DataFrame:
-    """Note the order in which each task reads its rows, for :func:`numbered_as_read`."""
-    return rows.withColumn(READ_ORDER, F.monotonically_increasing_id())
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
+    """The rows sorted into ranges, each with the weight ``_before`` it and its ``_first`` read order.
 
-
-def numbered_as_read(rows: DataFrame, split: Sequence[str], name: str) -> DataFrame:
-    """Turn the noted read order into a number from 1 without gaps. This needs no shuffle.
-
-    The ``split`` columns identify and order the stretches of rows that one task read in one go.
-    Each stretch starts where the earlier ones end, and only one count per stretch is collected.
-    The rows are stored first, so that no recomputation can disagree with those counts.
+    Only one row per shuffle partition is collected. The rows are stored first, so that no
+    recomputation can disagree with those totals.
     """
-    stored = materialize(rows)
-    stretches = stored.groupBy(*split).agg(F.count("*").alias("_rows"), F.min(READ_ORDER).alias("_base"))
-    found = sorted(stretches.collect())
-    starts = accumulate((stretch["_rows"] for stretch in found), initial=1)
-    rebased = [(*stretch[:-1], stretch["_base"] - start) for stretch, start in zip(found, starts)]
-    bases = local_table(rows.sparkSession, rebased, stretches.schema)
-    with_base = stored_lookup(bases, split, "_rows")
-    number = (F.col(READ_ORDER) - F.col("_base")).alias(name)
-    return with_base(stored).select(*rows.drop(READ_ORDER, *split).columns, number)
+    ranged = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranged.withColumn(_READ_ORDER, F.monotonically_increasing_id()))
+    ranges = stored.groupBy("_range").agg(
+        F.count("*").alias("_rows"),
+        F.min(_READ_ORDER).alias("_first"),
+        F.zeroifnull(F.sum(weight)).alias("_before"),
+    )
+    found = sorted(ranges.collect())
+    totals = accumulate((one[-1] for one in found), initial=0)
+    starts = local_table(rows.sparkSession, [(*one[:-1], n) for one, n in zip(found, totals)], ranges.schema)
+    return stored_lookup(starts, ["_range"], "_rows")(stored)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in an ``order`` that has no ties."""
-    ranged = rows.orderBy(*order).withColumn("_range", F.spark_partition_id())
-    return numbered_as_read(with_read_order(ranged), ["_range"], name)
+    position = F.col("_before") + F.col(_READ_ORDER) - F.col("_first") + 1
+    return _in_ranges(rows, order, F.lit(1)).select(*rows.columns, position.alias(name))
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], count: str, name: str) -> DataFrame:
+    """Add the sum of a column of counts over all earlier rows, in an ``order`` that has no ties."""
+    earlier = Window.partitionBy("_range").orderBy(_READ_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_before") + F.zeroifnull(F.sum(count).over(earlier))
+    return _in_ranges(rows, order, F.col(count)).select(*rows.columns, total.alias(name))
 
 
 def with_shared_rank(rows: DataFrame, count: str, name: str) -> DataFrame:

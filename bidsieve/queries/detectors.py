@@ -8,8 +8,8 @@ from bidsieve.operators.pair_history import with_pair_history
 from bidsieve.plans import detectors
 from bidsieve.schema import AMOUNT, FIELDS, PROVIDER, ROW_ID
 from bidsieve.sources.dataset import valid_contracts
+from bidsieve.sources.published import store
 from bidsieve.sources.scratch import scratch_path
-from bidsieve.sources.tables import store
 
 
 def price_statistical_score(spark: SparkSession, data_dir: str) -> DataFrame:

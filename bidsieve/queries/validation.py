@@ -8,8 +8,8 @@ from bidsieve.operators.cleaning import rejected_contracts
 from bidsieve.plans import quality
 from bidsieve.schema import AMOUNT, DATE, PROVIDER, ROW_ID
 from bidsieve.sources import dataset, uploads
+from bidsieve.sources.published import store
 from bidsieve.sources.scratch import scratch_path
-from bidsieve.sources.tables import store
 
 
 def clean_register(spark: SparkSession, data_dir: str) -> DataFrame:

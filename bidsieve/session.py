@@ -30,15 +30,12 @@ class Limit:
 # A key with more rows than this is never left to a single task.
 HOT_KEY_ROWS = Limit("spark.bidsieve.hotKeyRows", 50_000)
 
-# A pair with more contracts than this gets its time bands from daily summaries.
+# A pair with more contracts than this, or fewer in crowded bands, gets its bands from daily summaries.
 DENSE_PAIR_ROWS = Limit("spark.bidsieve.densePairRows", 5_000)
 
 # A table with no more bytes than this is broadcast even where automatic broadcasts are off.
 TINY_TABLE_BYTES = Limit("spark.bidsieve.tinyTableBytes", 32_768)
 
-# A CSV file with line breaks inside quotes is read by a single task only up to this size.
-WHOLE_FILE_BYTES = Limit("spark.bidsieve.wholeFileBytes", 1 << 30)
-
 
 def session_builder(app_name: str = "bidsieve") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. The library also runs on any other session.

@@ -1,133 +1,124 @@
 """Read contracts from comma-separated UTF-8 files, each by its own header.
 
-Spark applies one file's header to all files by position, and gives a whole file to one task once
-cells may hold line breaks. So a first, cheap pass over the lines finds each file's header and
-whether it has such cells. Files that agree are then read together: by splits if no cell has a line
-break, whole if they are small, and otherwise through :mod:`bidsieve.sources.csv_records`.
+Spark's CSV reader applies one file's header to all files, keeps to one kind of record ending, and
+gives a whole file to one task once cells may hold line breaks. Files are therefore read through
+:mod:`bidsieve.sources.csv_records`, by the same rules and with the same statuses as uploads.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bidsieve.functions import csv_text
+from bidsieve.functions.csv_text import EMPTY, MALFORMED, MISSING_COLUMNS, OK
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
-from bidsieve.operators.numbering import READ_ORDER, numbered_as_read, with_read_order
+from bidsieve.operators.lookup import stored_lookup
+from bidsieve.operators.numbering import with_total_before
 from bidsieve.schema import CONTRACT_COLUMNS, FIELDS, ROW_ID, MissingColumnsError, require_columns
-from bidsieve.session import WHOLE_FILE_BYTES
-from bidsieve.sources.csv_records import SPLIT, records_from_lines
-from bidsieve.sources.exports import CSV_OPTIONS
-from bidsieve.sources.scratch import materialize
+from bidsieve.sources.csv_records import FILE_ID, RECORD_NO, read_records
+from bidsieve.sources.scratch import materialize, working_tables
 
 
-class _Layout(NamedTuple):
-    names: tuple[str, ...]
-    multi_line: bool
-    too_large_for_a_task: bool
+class MalformedCsvError(ValueError):
+    """A file cannot be read without guessing where its cells or records end."""
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Files that have been read and checked.
+
+    ``checks`` is a stored table with one row per file that has any line: ``file_id``, ``file_name``,
+    ``digest``, ``unclosed`` and the columns of :func:`~bidsieve.functions.csv_text.with_file_check`.
+    """
+
+    checks: DataFrame
+    records: DataFrame
+    columns: Sequence[str]
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, path: str, columns: Sequence[str] = FIELDS, fail_early: bool = False
+    ) -> CsvFiles:
+        """Read a file, folder or pattern. To ``fail_early``, one header is checked before the rest is read."""
+        first = _first_line(spark, path)
+        if fail_early and first and first.is_header:
+            require_columns(first.names, columns, first.file_path)
+        files, records = read_records(spark, path, _line_end(spark, path) if first and first.is_split else "\n")
+        contents = records.groupBy(FILE_ID).agg(
+            F.max("width").alias("widest"), F.max(RECORD_NO).alias("last_record")
+        )
+        headers = records.where("header IS NOT NULL").select(FILE_ID, "header")
+        header = F.col("header")
+        is_malformed = F.col("unclosed") | (F.col("widest") > F.size(header))
+        described = files.join(contents, FILE_ID, "left").join(headers, FILE_ID, "left")
+        checks = csv_text.with_file_check(described, header, is_malformed, F.col("last_record"), columns)
+        return cls(materialize(checks.drop("header", "widest", "last_record")), records, columns)
+
+    def require_all_good(self, source: str) -> None:
+        """Raise for the first file that lacks columns or is malformed, or if all files are empty."""
+        status = F.col("status")
+        worst = self.checks.where(status != EMPTY).orderBy(status == OK, "file_name").first()
+        if not worst:
+            raise MissingColumnsError(self.columns, source)
+        if worst.status == MISSING_COLUMNS:
+            raise MissingColumnsError(worst.missing_columns.split(","), worst.file_name)
+        if worst.status == MALFORMED:
+            fault = "a quote that is never closed" if worst.unclosed else "a record longer than its header"
+            raise MalformedCsvError(f"{worst.file_name} has {fault}")
+
+    def cells(self, chosen: DataFrame, *carried: str) -> DataFrame:
+        """``record_no`` and the columns as written, for some stored rows of ``checks`` that are ok."""
+        files = chosen.select(FILE_ID, "records", "places", *carried)
+        rows = stored_lookup(files, [FILE_ID], "records")(self.records.select(FILE_ID, RECORD_NO, "cells"))
+        picked = csv_text.named_cells(F.col("cells"), F.col("places"), self.columns)
+        body = rows.where(F.col("records").isNotNull() & (F.col(RECORD_NO) > 0))
+        return body.select(*carried, RECORD_NO, *picked)
 
 
 def read_contracts(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
     """``row_id`` and the seven fields as written, from a CSV file, a folder of them or a pattern.
 
-    Columns may come in any order, and others are ignored. If a file lacks required columns,
-    :class:`~bidsieve.schema.MissingColumnsError` names them all. ``id_column`` names a column of
-    unique whole numbers to use as ``row_id``; without it, records count from 1 in file-name order.
+    Columns may come in any order, and others are ignored, as are empty files. No record is ever left
+    out: if a file lacks required columns, :class:`~bidsieve.schema.MissingColumnsError` names them
+    all, and an unclosed quote or an over-long record raises :class:`MalformedCsvError`.
+
+    ``id_column`` names a column of unique whole numbers to use as ``row_id``; without it, records
+    count from 1 in file-name order.
     """
-    cells = _scan(spark, path, id_column)
-    numbered = cells if id_column else numbered_as_read(cells, SPLIT, ROW_ID)
-    return numbered.select(*CONTRACT_COLUMNS)
+    files = CsvFiles.read(spark, path, [*FIELDS, id_column] if id_column else FIELDS, fail_early=True)
+    files.require_all_good(path)
+    if id_column:
+        rows = files.cells(files.checks).toDF(RECORD_NO, *FIELDS, ROW_ID)
+        return rows.select(F.col(ROW_ID).cast("bigint"), *FIELDS)
+    starts = materialize(with_total_before(files.checks, ["file_name"], "records", "earlier"))
+    return files.cells(starts, "earlier").select((F.col("earlier") + F.col(RECORD_NO)).alias(ROW_ID), *FIELDS)
 
 
 def load_contracts(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
     """The valid, typed rows of :func:`read_contracts`, stored so that the text is parsed once."""
-    typed = parse_contracts(_scan(spark, path, id_column))
-    if id_column:
-        stored = materialize(typed.select(*CONTRACT_COLUMNS))
-    else:
-        stored = numbered_as_read(typed, SPLIT, ROW_ID)
-    return clean_contracts(stored).select(*CONTRACT_COLUMNS)
-
-
-def _scan(spark: SparkSession, path: str, id_column: str | None) -> DataFrame:
-    """The required cells of all files, with each record's split and its order within that."""
-    required = [*FIELDS, id_column] if id_column else FIELDS
-    layouts = _layouts(spark, path)
-    if not layouts:
-        raise MissingColumnsError(required, path)
-    for layout, files in layouts.items():
-        require_columns(layout.names, required, files[0])
-
-    row_id = [F.col(f"`{id_column}`").cast("bigint").alias(ROW_ID)] if id_column else []
-    parts = []
-    for layout, files in layouts.items():
-        schema, chosen = _text_schema(layout.names, required), files if len(layouts) > 1 else None
-        if layout.too_large_for_a_task:
-            rows = _read_by_records(spark, path, schema, chosen)
-        else:
-            rows = _read_directly(spark, path, schema, chosen, layout.multi_line)
-        parts.append(rows.select(*row_id, *FIELDS, *SPLIT, READ_ORDER))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _read_directly(
-    spark: SparkSession, path: str, schema: StructType, files: list[str] | None, multi_line: bool
-) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).schema(schema)
-    rows = with_read_order(_with_split(reader.csv(path), files))
-    cores = spark.sparkContext.defaultParallelism
-    # Where few tasks read, they only cut out the cells, and all cores go on to parse them.
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, READ_ORDER)
-
-
-def _read_by_records(
-    spark: SparkSession, path: str, schema: StructType, files: list[str] | None
-) -> DataFrame:
-    records = records_from_lines(_with_split(spark.read.text(path, lineSep="\n"), files))
-    cells = F.from_csv("record", schema.toDDL(), CSV_OPTIONS).alias("cells")
-    body = records.where("record_no > 0").select("_file", "record_no", cells)
-    return body.selectExpr("cells.*", "_file", "0L AS _offset", f"record_no AS {READ_ORDER}")
-
-
-def _with_split(scan: DataFrame, files: list[str] | None = None, *more: str) -> DataFrame:
-    """A scan's rows with their SPLIT; if files are named, the others are not opened."""
-    rows = scan.selectExpr("*", "_metadata.file_path _file", "_metadata.file_block_start _offset", *more)
-    return rows.where(F.col("_file").isin(files)) if files else rows
-
-
-def _text_schema(names: Sequence[str], required: Sequence[str]) -> StructType:
-    """The header as text columns. The first of a name counts; others get stand-in names."""
-    spellings = Counter(name.lower() for name in names)
-    schema = StructType()
-    for place, name in enumerate(names):
-        counts = name in required and names.index(name) == place
-        schema.add(name if counts or spellings[name.lower()] == 1 else f"_unused_{place}", "string")
-    return schema
-
-
-def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """The files that are not empty, by layout. One short row per file is collected."""
-    line = F.col("value")
-    lines = _with_split(spark.read.text(path), None, "_metadata.file_size").where(line != "")
-    # Only a line that mentions a field can be a usable header; all others fall into one group.
-    header = F.when(reduce(or_, (line.contains(name) for name in FIELDS)), line).alias("header")
-    groups = (
-        with_read_order(lines)
-        .groupBy(*SPLIT, "file_size", header)
-        .agg(F.min(READ_ORDER).alias("place"), F.max(csv_text.ends_inside_quotes(line)).alias("runs_on"))
-    )
-    worth_splitting = (F.max("file_size") > WHOLE_FILE_BYTES.of(spark)) & (F.max("_offset") > 0)
-    files = groups.groupBy("_file").agg(
-        csv_text.cells(F.min_by("header", F.struct("_offset", "place"))), F.max("runs_on"), worth_splitting
-    )
-    layouts = defaultdict(list)
-    for file, names, multi_line, large in sorted(files.collect()):
-        layouts[_Layout(tuple(names or ()), multi_line, multi_line and large)].append(file)
-    return layouts
+    with working_tables(spark) as keep_only:
+        typed = materialize(parse_contracts(read_contracts(spark, path, id_column)))
+        keep_only(typed)
+    return clean_contracts(typed).select(*CONTRACT_COLUMNS)
+
+
+def _first_line(spark: SparkSession, path: str) -> Row | None:
+    """What the first line that Spark comes to tells about its file, which is one of the largest."""
+    line, file = F.col("value"), F.col("_metadata")
+    lines = spark.read.text(path).where(line != "")
+    return lines.select(
+        file["file_path"].alias("file_path"),
+        csv_text.cells(line).alias("names"),
+        ((file["file_block_start"] == 0) & ~csv_text.ends_inside_quotes(line)).alias("is_header"),
+        (file["file_block_length"] < file["file_size"]).alias("is_split"),
+    ).first()
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """The character to split files at: LF, unless the first cells are mostly followed by lone CRs."""
+    start = "".join(row.value for row in spark.read.text(path, lineSep=",").take(1000))
+    return "\r" if start.count("\r") > 2 * start.count("\n") else "\n"

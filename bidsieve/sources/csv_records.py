@@ -1,86 +1,101 @@
-"""Find the records of a CSV file that has line breaks inside quotes, without one task reading it all.
+"""Find the records of CSV files of any size, reading the text once and in all splits at once.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. So each split of
-the file is worked out for both cases. One row per split then tells which case holds, and where the
-split's records start, and the lines of each record are put together again.
+The grammar is that of :mod:`bidsieve.functions.csv_text`. Each split is cut into records for both
+cases of :mod:`bidsieve.sources.csv_splits`. One summary row per split then tells which case holds
+and how many records come before it. Only the records at the edges of blocks are shuffled, to be put
+together from their fragments.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from bidsieve.functions.csv_text import ends_inside_quotes, records
+from bidsieve.functions import csv_text
 from bidsieve.operators.lookup import stored_lookup
-from bidsieve.operators.numbering import READ_ORDER, with_read_order
-from bidsieve.session import WHOLE_FILE_BYTES, local_table
+from bidsieve.sources import csv_splits
 from bidsieve.sources.scratch import materialize
 
-# The file that a row was read from, and the byte at which its task's part of that file starts.
-SPLIT = ("_file", "_offset")
+# The code for the splits travels with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(csv_splits)
 
-# Whether a split starts outside (0) or inside (1) quotes.
-_CASES = (0, 1)
+FILE_ID = "file_id"
+RECORD_NO = "record_no"
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """``_file``, ``record_no`` from 0 and ``record``, from the SPLIT and ``value`` of LF-ended lines."""
-    stored = materialize(_under_both_cases(with_read_order(lines)))
-    splits = stored.groupBy(*SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.max_by("left_open", READ_ORDER).alias("left_open"),
-        F.array(*(F.sum(F.col("completes")[case]) for case in _CASES)).alias("records"),
+class CsvRecords(NamedTuple):
+    """What was found in the files that have any line.
+
+    ``files`` has ``file_id``, ``file_name``, a ``digest`` that is equal for equal bytes within one
+    read, and ``unclosed``, which is true if the file ends inside quotes. ``records`` has ``file_id``,
+    ``record_no`` from 0, ``cells``, their number as ``width``, and for record 0 the cells as ``header``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
+
+def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> CsvRecords:
+    """Read a file, folder or pattern. Files are split at ``line_end``, LF or CR; no result depends on it."""
+    lines = spark.read.text(path, lineSep=line_end).selectExpr(
+        f"xxhash64(_metadata.file_path) AS {FILE_ID}",
+        "_metadata.file_block_start AS offset",
+        "_metadata.file_path AS file_name",
+        "_metadata.file_size",
+        "binary(value) AS line",
     )
-    schema = StructType(splits.schema.fields[:3]).add("case", "integer").add("first_record", "long")
-    starts = local_table(lines.sparkSession, list(_starts(splits.collect())), schema)
-    record_no = F.col("first_record") + F.col("completed_before")[F.col("case")]
-    in_order = F.sort_array(F.collect_list(F.struct("_offset", READ_ORDER, "value")))["value"]
-    return (
-        stored_lookup(starts, SPLIT, "lines")(stored)
-        .groupBy("_file", record_no.alias("record_no"))
-        .agg(F.btrim(F.array_join(in_order, "\n"), F.lit("\r\n")).alias("record"))
-        .withColumn("record", _single(F.col("record")))
-        .where("record != ''")
+    cut = lines.mapInArrow(
+        partial(csv_splits.cut_into_pieces, line_end=line_end), from_arrow_schema(csv_splits.PIECES)
     )
+    in_cells = cut.withColumn("cells", csv_text.cells(F.col("record"))).drop("record")
+    pieces = materialize(in_cells.withColumn("width", F.array_size("cells")))
+    splits = materialize(_resolved(pieces.where("summary IS NOT NULL").select(FILE_ID, "offset", "summary.*")))
 
-
-def _single(record: Column) -> Column:
-    """The record, or an error if lone carriage returns have packed several into it."""
-    several = record.contains("\r") & (F.size(records(record)) > 1)
-    problem = f"Records that end in a lone CR cannot be split; raise {WHOLE_FILE_BYTES.key}"
-    return F.when(several, F.raise_error(problem)).otherwise(record)
-
-
-def _under_both_cases(lines: DataFrame) -> DataFrame:
-    """Per line and case: if it leaves a quote open, if it completes a record, and the records before."""
-    line = F.col("value")
-    so_far = Window.partitionBy(*SPLIT).orderBy(READ_ORDER)
-    # A line keeps the state it finds, flips it, or ends in the same state whichever it finds.
-    tracked = (
-        lines.withColumn("from_outside", ends_inside_quotes(line))
-        .withColumn("from_inside", ends_inside_quotes(F.concat(F.lit('"'), line)))
-        .withColumn("flips", F.expr("count_if(from_outside AND NOT from_inside)").over(so_far))
-        .withColumn("known", F.expr("IF(from_outside = from_inside, int(from_inside) + flips, NULL)"))
-        .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
+    starts = splits.select(FILE_ID, "offset", "starts_inside", "before", "own", "unclosed_record")
+    numbered = (
+        stored_lookup(starts, [FILE_ID, "offset"], "own")(pieces.drop("summary"))
+        .withColumn(RECORD_NO, F.expr("before + IF(starts_inside, if_inside, if_outside) - 1"))
+        .where(F.col(RECORD_NO).isNotNull())
     )
-    left_open = [(F.coalesce("known", F.lit(case)) + F.col("flips")) % 2 for case in _CASES]
-    completes = [((state == 0) & ~line.isin("", "\r")).cast("long") for state in left_open]
-    return tracked.select(
-        *lines.columns,
-        F.array(*left_open).alias("left_open"),
-        F.array(*completes).alias("completes"),
-        F.array(*(F.sum(one).over(so_far) - one for one in completes)).alias("completed_before"),
+    whole = numbered.where("width IS NOT NULL").select(FILE_ID, RECORD_NO, "cells", "width")
+    files = splits.groupBy(FILE_ID).agg(
+        F.max("file_name").alias("file_name"),
+        F.expr("array(bit_xor(digest[0]), bit_xor(digest[1])) AS digest"),
+        F.max("unclosed_record").isNotNull().alias("unclosed"),
     )
+    return CsvRecords(files, _joined_fragments(numbered).unionByName(whole, allowMissingColumns=True))
 
 
-def _starts(splits: Iterable[Row]) -> Iterator[tuple]:
-    """Each split with the case that holds for it and the number of its first record."""
-    for _, of_file in groupby(sorted(splits), key=lambda split: split["_file"]):
-        case = first_record = 0
-        for split in of_file:
-            yield (*split[:3], case, first_record)
-            case, first_record = split.left_open[case], first_record + split.records[case]
+def _resolved(splits: DataFrame) -> DataFrame:
+    """Per split: if it ``starts_inside`` quotes, its ``own`` records and those ``before`` it."""
+    so_far = Window.partitionBy(FILE_ID).orderBy("offset")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A split keeps the state it finds, flips it, or ends in the same state whichever it finds.
+    settled = F.expr("IF(left_open[0] = left_open[1], int(left_open[0]) + flips, NULL)")
+    ends_inside = (F.last(settled, ignorenulls=True).over(so_far) + F.col("flips")) % 2 == 1
+    unclosed_record = F.when(F.last("ends_inside").over(whole_file), F.sum("own").over(whole_file) - 1)
+    return (
+        splits.withColumn("flips", F.expr("count_if(left_open[0] AND NOT left_open[1])").over(so_far))
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(so_far))
+        .withColumn("own", F.expr("started[int(starts_inside)]"))
+        .withColumns({"before": F.sum("own").over(so_far) - F.col("own"), "unclosed_record": unclosed_record})
+    )
+
+
+def _joined_fragments(pieces: DataFrame) -> DataFrame:
+    """The records at the edges of blocks. An unclosed one would be the rest of its file, so it is cut short."""
+    runs_to_end = F.col("continues") & F.col(RECORD_NO).eqNullSafe(F.col("unclosed_record"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "block", "fragment")))["fragment"]
+    return (
+        pieces.where(F.col("fragment").isNotNull() & ~runs_to_end)
+        .groupBy(FILE_ID, RECORD_NO)
+        .agg(F.array_join(in_order, "").alias("record"))
+        .select(FILE_ID, RECORD_NO, csv_text.cells(F.col("record")).alias("cells"))
+        .selectExpr("*", "size(cells) AS width", f"IF({RECORD_NO} = 0, cells, NULL) AS header")
+    )

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsieve.operators.cleaning import clean_contracts
-from bidsieve.schema import CONTRACT_COLUMNS, FIELD_TYPES, FIELDS, require_columns
-
-RECEIVED_AT = "received_at"
+from bidsieve.schema import CONTRACT_COLUMNS, FIELD_TYPES, FIELDS, RECEIVED_AT, require_columns
 
 # By default, contracts received before this date are the history that later ones are judged by.
 HISTORY_END = "2024-01-01"

@@ -1,7 +1,7 @@
 """CSV and text files for people and for other tools.
 
-Each export is published as a new version under its path, which replaces the one before it; see
-:mod:`bidsieve.sources.versions`. The writers return the folder that holds the new files.
+Each export replaces the one before it in the folder ``current`` under its path; see
+:mod:`bidsieve.sources.published`. The writers return that folder.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsieve.sources.versions import VersionedFolder
+from bidsieve.sources.published import current_folder, publish
 
 # RFC 4180 quoting. Spark would otherwise treat backslashes and NULs as escapes, and trim the cells.
 CSV_OPTIONS = {
@@ -23,10 +23,17 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> str:
-    """Write the rows as UTF-8 CSV, one file with a header per partition, in the frame's order."""
-    cells = rows.select(*(_as_text(name, kind).alias(name) for name, kind in rows.dtypes))
-    return VersionedFolder(rows.sparkSession, path).publish(cells.write.options(**CSV_OPTIONS).csv)
+def write_csv(rows: DataFrame, path: str, date_format: str | None = None) -> str:
+    """Write the rows as UTF-8 CSV, one file with a header per partition, in the frame's order.
+
+    ``date_format`` is a Spark pattern such as ``dd.MM.yyyy HH:mm:ss``. Without it, times are ISO.
+    """
+    options = CSV_OPTIONS | ({"timestampNTZFormat": date_format} if date_format else {})
+    cells = (
+        F.col(name) if date_format and kind == "timestamp_ntz" else _as_text(name, kind).alias(name)
+        for name, kind in rows.dtypes
+    )
+    return publish(rows.sparkSession, path, rows.select(*cells).write.options(**options).csv)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
@@ -34,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     cells = (
         spark.read.options(**CSV_OPTIONS, multiLine="true", lineSep="\n")
         .schema(", ".join(f"{name} string" for name in types))
-        .csv(VersionedFolder(spark, path).current_paths())
+        .csv(current_folder(path))
     )
     typed = cells.select(*(F.col(name).cast(kind) for name, kind in types.items()))
     return typed.fillna("")
@@ -43,7 +50,20 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
 def write_text(lines: DataFrame, path: str) -> str:
     """Write a short report, given as ``line_no`` and ``line``, as one UTF-8 file."""
     ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
-    return VersionedFolder(lines.sparkSession, path).publish(ordered.write.text)
+    return publish(lines.sparkSession, path, ordered.write.text)
+
+
+def csv_line(types: Mapping[str, str]) -> Column:
+    """The columns of these types as one line of CSV, with its line break, as :func:`write_csv` has it."""
+
+    def cell(name: str, kind: str) -> Column:
+        text = _as_text(name, kind)
+        if kind == "string":
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat(F.concat_ws(",", *(cell(name, kind) for name, kind in types.items())), F.lit("\n"))
 
 
 def _as_text(name: str, kind: str) -> Column:

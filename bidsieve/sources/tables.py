@@ -4,71 +4,117 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidsieve.sources import folders
-from bidsieve.sources.versions import DELTA, FULL, VersionedFolder
+from bidsieve.sources.versions import DELTA, FULL, Version, VersionedFolder
+
+BUCKETS = 16
+
+# An appended table merges its newest versions whenever this many have about the same size.
+MERGED_AT_ONCE = 8
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole.
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        return self.spark.read.parquet(*self.current_paths())
+    If it is ``bucketed_by`` some columns, each version has a folder for each hash bucket of them, and
+    a read for some rows opens only their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucketed_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path)
+        self.bucketed_by = list(bucketed_by)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or at least those ``near`` some others. Later writes do not change them."""
+        return self._scan(self.current_paths(), self._folders(near))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> str:
         """Make these rows the whole table, and return the folder that holds them."""
-        return self.publish(rows.write.parquet, FULL, batch_id)
+        return self.publish(partial(self._write, rows), FULL, batch_id)
 
     def compact(self) -> None:
         """Rewrite many small changes as one version. The rows and the last batch id stay."""
         self.replace(self.read(), self.last_batch())
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucketed_by), F.lit(BUCKETS))
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Make these rows the table at ``path`` and return them as read from there."""
-    table = Table(rows.sparkSession, path)
-    table.replace(rows)
-    return table.read()
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if not self.bucketed_by:
+            rows.write.parquet(path)
+            return
+        # A file without rows gives the columns even to a read that finds no bucket.
+        rows.limit(0).write.parquet(f"{path}/columns")
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        dealt.write.partitionBy("bucket").parquet(f"{path}/rows")
+
+    def _folders(self, near: DataFrame | None) -> str:
+        """The pattern for the folders of a version that hold rows with the same bucket as these."""
+        if near is None or not self.bucketed_by:
+            return ""
+        buckets = near.select(self._bucket()).distinct().collect()
+        return "/{" + ",".join(["columns", *(f"rows/bucket={bucket}" for (bucket,) in buckets)]) + "}"
+
+    def _scan(self, versions: Sequence[str], pattern: str = "") -> DataFrame:
+        return self.spark.read.parquet(*(version + pattern for version in versions), recursiveFileLookup=True)
 
 
 class AppendTable(Table):
-    """A table that grows by whole batches of rows."""
+    """A table that grows by whole batches of rows.
+
+    Versions of about the same size are merged as they pile up. So their number, and how often a row is
+    written again, grow only with the logarithm of the number of batches.
+    """
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add these rows to the table."""
-        self.publish(rows.write.parquet, DELTA, batch_id)
+        while alike := self._due_for_merging():
+            merged = partial(self._write, self._scan([version.path for version in alike]))
+            self.publish(merged, DELTA, self.last_batch(), alike[0].first)
+        self.publish(partial(self._write, rows), DELTA, batch_id)
 
     def last_written(self) -> DataFrame:
         """Only the rows of the latest write."""
-        return self.spark.read.parquet(self.current_paths()[-1])
+        return self._scan(self.current_paths()[-1:])
+
+    def _due_for_merging(self) -> list[Version]:
+        newest = [version for version in self.current() if version.kind == DELTA][-MERGED_AT_ONCE:]
+        writes = [version.number - version.first + 1 for version in newest]
+        return newest if len(newest) == MERGED_AT_ONCE and writes[0] < 4 * writes[-1] else []
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which rows can be updated, inserted and deleted.
 
     A merge writes only the changed rows, and readers lay them over the last full version. After
-    ``max_deltas`` merges the table is written in full again, which keeps reads cheap.
+    ``max_deltas`` merges the table is written in full again, which keeps reads cheap. It may be
+    bucketed by columns of its key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_deltas: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_deltas: int = 16,
+        bucketed_by: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, bucketed_by)
         self.key = list(key)
         self.max_deltas = max_deltas
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned frame."""
-        full, *deltas = self.current_paths()
-        rows = self.spark.read.parquet(full)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of now, or at least those ``near`` some others. Later writes do not change them."""
+        (full, *deltas), pattern = self.current_paths(), self._folders(near)
+        rows = self._scan([full], pattern)
         if not deltas:
             return rows
-        changes = self.spark.read.parquet(*deltas)
+        changes = self._scan(deltas, pattern)
         newest = changes
         if len(deltas) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_merge")))
@@ -83,17 +129,22 @@ class KeyedTable(Table):
             self.replace(rows, batch_id)
 
     def restate(
-        self, rows: DataFrame, part: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        part: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        near: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the new content of the ``part`` of the table that they were recomputed for.
 
         That part's other rows are deleted. Rows that come out as they were are not written again.
+        With ``near``, the part is taken only from what :meth:`read` gives for those rows.
         """
         if not self.exists():
             self.replace(rows, batch_id)
             return
         content = F.struct(*rows.drop(*self.key).columns)
-        before = part(self.read()).select(*self.key, content.alias("_before"))
+        before = part(self.read(near)).select(*self.key, content.alias("_before"))
         compared = rows.withColumn("_kept", F.lit(True)).join(before, self.key, "full")
         changes = compared.where(F.col("_kept").isNull() | ~content.eqNullSafe(F.col("_before")))
         self._commit(changes.drop("_before"), batch_id)
@@ -104,7 +155,7 @@ class KeyedTable(Table):
         if merges > self.max_deltas:
             self.replace(self._overlay(self.read(), changes, changes), batch_id)
         else:
-            self.publish(changes.withColumn("_merge", F.lit(merges)).write.parquet, DELTA, batch_id)
+            self.publish(partial(self._write, changes.withColumn("_merge", F.lit(merges))), DELTA, batch_id)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame, newest: DataFrame) -> DataFrame:
         unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")

@@ -1,98 +1,110 @@
 """Read a table of whole CSV files (``upload_id``, ``csv_text``), each by its own header.
 
-A file's status is the first of these that applies:
-
-* ``empty``: no text, or no record;
-* ``missing_columns``: the header lacks one of the seven fields; names must match exactly;
-* ``malformed``: a quote is never closed, or a record has more cells than the header;
-* ``ok``.
-
-A bad file never fails the job. Files are checked where they are read, without a shuffle.
+A bad file never fails the job; it gets one of the statuses of :mod:`bidsieve.functions.csv_text`.
+Files are checked and cut into records where they are read. The records are then dealt over all tasks,
+so that a large file's cells are parsed in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidsieve.functions import csv_text
 from bidsieve.operators.cleaning import clean_contracts, parse_contracts
-from bidsieve.operators.sizing import spread
+from bidsieve.operators.sizing import spread, task_count
 from bidsieve.schema import FIELDS, ROW_ID
 from bidsieve.session import local_table
+from bidsieve.sources.csv_records import RECORD_NO
 from bidsieve.sources.scratch import materialize
 
 UPLOAD_ID = "upload_id"
-RECORD_NO = "record_no"
 
-EMPTY, MISSING_COLUMNS, MALFORMED, OK = "empty", "missing_columns", "malformed", "ok"
+_CHECK_COLUMNS = ("status", "missing_columns", "records")
+
+
+class OpenedUploads(NamedTuple):
+    """The rows of :func:`check_uploads` and of :func:`load_uploads`, read from one stored table."""
+
+    checks: DataFrame
+    contracts: DataFrame
+
+
+def listed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file at a path. Spark lists one of zero bytes but reads no row from it."""
+    addresses = spark.read.format("binaryFile").load(path).inputFiles()
+    names = [(address.replace(":///", ":/", 1),) for address in addresses]
+    return local_table(spark, names, StructType().add("file_name", "string"))
+
+
+def whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and UTF-8 ``text`` of every file at a path that has any bytes."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("_metadata.file_path AS file_name", "make_valid_utf8(string(content)) AS text")
 
 
 def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The UTF-8 files in a folder as uploads. A file's ``upload_id`` is a hash of its address."""
-    files = spark.read.format("binaryFile").load(path)
-    texts = files.selectExpr(
-        "_metadata.file_path AS file_name", "make_valid_utf8(string(content)) AS csv_text"
-    )
-    # Spark lists a file of zero bytes but reads no row from it, and its sender must still be told.
-    addresses = [(address.replace(":///", ":/", 1),) for address in files.inputFiles()]
-    listed = local_table(spark, addresses, texts.select("file_name").schema)
-    unread = listed.join(texts, "file_name", "left_anti")
+    texts = whole_files(spark, path).withColumnRenamed("text", "csv_text")
+    unread = listed_files(spark, path).join(texts, "file_name", "left_anti")
     uploads = texts.unionByName(unread, allowMissingColumns=True)
     return uploads.select(F.xxhash64("file_name").alias(UPLOAD_ID), "*")
 
 
+def upload_id_in_name() -> Column:
+    """The whole number that a ``file_name`` such as ``inbox/42.csv`` stands for, or else null."""
+    return F.regexp_extract("file_name", r"/(-?[0-9]+)(\.[^/]*)?\z", 1).try_cast("bigint").alias(UPLOAD_ID)
+
+
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """Per file: its ``status``, its ``missing_columns`` if any, and its ``records`` if it is ok."""
-    status = F.col("status")
-    return _inspect(uploads).select(
-        UPLOAD_ID,
-        status,
-        F.when(status == MISSING_COLUMNS, F.col("_missing")).alias("missing_columns"),
-        F.when(status == OK, F.size("_records") - 1).cast("long").alias("records"),
-    )
+    return _inspect(uploads).select(UPLOAD_ID, *_CHECK_COLUMNS)
 
 
 def read_uploads(uploads: DataFrame) -> DataFrame:
     """The seven fields of every record in the good files, as written. Empty cells are null."""
-    body = F.when(F.col("status") == OK, F.slice("_records", 2, F.size("_records")))
-    records = _inspect(uploads).select(
-        UPLOAD_ID, "_places", F.posexplode(body).alias("_index", "_record")
-    )
-    split = spread(records, UPLOAD_ID, "_index").select(
-        UPLOAD_ID,
-        (F.col("_index") + 1).cast("long").alias(RECORD_NO),
-        "_places",
-        csv_text.cells(F.col("_record")).alias("_cells"),
-    )
-    picked = F.transform("_places", lambda place: F.nullif(F.get("_cells", place), F.lit("")))
-    fields = (F.col("_fields")[index].alias(name) for index, name in enumerate(FIELDS))
-    return split.withColumn("_fields", picked).select(UPLOAD_ID, RECORD_NO, *fields)
+    return _records(uploads).where(F.col(RECORD_NO) > 0).drop("_check")
+
+
+def open_uploads(uploads: DataFrame) -> OpenedUploads:
+    """Check the files and parse their records, going through each text once."""
+    stored = materialize(parse_contracts(_records(uploads).withColumnRenamed(RECORD_NO, ROW_ID)))
+    checks = stored.where(F.col(ROW_ID) == 0).select(UPLOAD_ID, "_check.*")
+    return OpenedUploads(checks, clean_contracts(stored.where(F.col(ROW_ID) > 0).drop("_check")))
 
 
 def load_uploads(uploads: DataFrame) -> DataFrame:
     """The valid, typed records with their number as ``row_id``, stored so they are parsed once."""
-    records = read_uploads(uploads).withColumnRenamed(RECORD_NO, ROW_ID)
-    return clean_contracts(materialize(parse_contracts(records)))
+    return open_uploads(uploads).contracts
 
 
 def _inspect(uploads: DataFrame) -> DataFrame:
-    """Per file: its status, its records, and the place of each field in a record."""
+    """Per file: its ``_records`` and the columns of :func:`~bidsieve.functions.csv_text.with_file_check`."""
     text = csv_text.without_byte_order_mark(F.col("csv_text"))
-    records, names = F.col("_records"), F.col("_names")
+    records, header = F.col("_records"), F.col("_header")
     files = (
         spread(uploads.select(UPLOAD_ID, "csv_text"), UPLOAD_ID)
         .select(UPLOAD_ID, csv_text.records(text).alias("_records"))
-        .withColumn("_names", csv_text.cells(F.get(records, 0)))
-        .withColumn("_missing", F.array_join(F.array_except(F.lit(list(FIELDS)), names), ","))
+        .withColumn("_header", csv_text.cells(F.get(records, 0)))
     )
-    too_long = F.exists(records, lambda record: csv_text.cell_count(record) > F.size(names))
+    too_long = F.exists(records, lambda record: csv_text.cell_count(record) > F.size(header))
     unclosed = csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1)))
-    status = (
-        F.when(names.isNull(), EMPTY)
-        .when(F.col("_missing") != "", MISSING_COLUMNS)
-        .when(unclosed | too_long, MALFORMED)
-        .otherwise(OK)
+    return csv_text.with_file_check(files, header, unclosed | too_long, F.size(records) - 1, FIELDS)
+
+
+def _records(uploads: DataFrame) -> DataFrame:
+    """The good files' records as written, and for every file a record 0 that carries its ``_check``."""
+    usable = F.when(F.col("status") == csv_text.OK, F.col("_records")).otherwise(F.array(F.lit("")))
+    records = _inspect(uploads).select(
+        UPLOAD_ID, "places", *_CHECK_COLUMNS, F.posexplode(usable).alias("_index", "_record")
+    )
+    check = F.when(F.col("_index") == 0, F.struct(*_CHECK_COLUMNS))
+    return (
+        records.withColumns({RECORD_NO: F.col("_index").cast("long"), "_check": check})
+        .repartition(task_count(uploads), UPLOAD_ID, RECORD_NO)
+        .withColumn("_cells", csv_text.cells(F.col("_record")))
+        .select(UPLOAD_ID, RECORD_NO, "_check", *csv_text.named_cells(F.col("_cells"), F.col("places"), FIELDS))
     )
-    places = F.array(*((F.array_position(names, name) - 1).cast("int") for name in FIELDS))
-    return files.withColumns({"status": status, "_places": places})

@@ -1,4 +1,4 @@
-"""Outputs that change all at once or not at all, on any file system.
+"""Tables that jobs and streams keep for themselves, and that change all at once or not at all.
 
 Every write goes to a new numbered folder under the output path and counts once an empty marker file
 has been added to it. Readers take the newest marked folders, so a rerun replaces earlier output in
@@ -13,6 +13,7 @@ One job at a time may write to an output. Any number may read it.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,18 +22,20 @@ from pyspark.sql import SparkSession
 
 from bidsieve.sources import folders
 
-# A FULL version stands alone. A DELTA builds on the versions before it.
+# A FULL version stands alone. A DELTA builds on the versions before it, and may stand in for the
+# last few of them, from a given number on.
 FULL, DELTA = "full", "delta"
 
 _MARKER = "_COMMITTED"
-_NAME = re.compile(rf"v(\d+)-({FULL}|{DELTA})(?:-batch(\d+))?")
+_NAME = re.compile(rf"v(\d+)-({FULL}|{DELTA})(?:-from(\d+))?(?:-batch(\d+))?")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: its place in the sequence, its kind, the stream batch it came from, its folder."""
+    """One write: its place in the sequence, the first that it stands for, its kind, batch and folder."""
 
     number: int
+    first: int
     kind: str
     batch_id: int | None
     path: str
@@ -46,11 +49,11 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def publish(
-        self, write: Callable[[str], None], kind: str = FULL, batch_id: int | None = None
+        self, write: Callable[[str], None], kind: str = FULL, batch_id: int | None = None, first: int = 0
     ) -> str:
         """Let ``write`` fill a new folder, make that visible to readers, and return its path."""
         number = max((version.number for version in self._started()), default=0) + 1
-        suffix = "" if batch_id is None else f"-batch{batch_id}"
+        suffix = (f"-from{first}" if first else "") + ("" if batch_id is None else f"-batch{batch_id}")
         path = f"{self.path}/v{number:06d}-{kind}{suffix}"
         write(path)
         folders.create_marker(self.spark, f"{path}/{_MARKER}")
@@ -88,20 +91,23 @@ class VersionedFolder:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open, for a retention job to expire."""
-        oldest = next((version.number for version in self.current()), 0)
-        return [version.path for version in self._started() if version.number < oldest]
+        current = {version.number for version in self.current()}
+        older = (version for version in self._started() if version.number < max(current, default=0))
+        return [version.path for version in older if version.number not in current]
 
     def _started(self) -> list[Version]:
         matches = map(_NAME.fullmatch, folders.child_names(self.spark, self.path))
         versions = [
-            Version(int(name[1]), name[2], name[3] and int(name[3]), f"{self.path}/{name[0]}")
-            for name in matches
-            if name
+            Version(int(number), int(first or number), kind, batch and int(batch), f"{self.path}/{name[0]}")
+            for name in filter(None, matches)
+            for number, kind, first, batch in [name.groups()]
         ]
         return sorted(versions, key=lambda version: version.number)
 
     def _committed(self) -> Iterator[Version]:
-        """The completed writes, newest first."""
+        """The completed writes, newest first, without those that a later one stands in for."""
+        before = math.inf
         for version in reversed(self._started()):
-            if folders.exists(self.spark, f"{version.path}/{_MARKER}"):
+            if version.number < before and folders.exists(self.spark, f"{version.path}/{_MARKER}"):
+                before = version.first
                 yield version

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from bidsieve.jobs.corrections import StoredRegister
-from bidsieve.jobs.uploads import score_uploads_by_rules, upload_checks, upload_outcomes
+from bidsieve.jobs.uploads import PER_UPLOAD, upload_outcomes, with_error
 from bidsieve.operators.cleaning import rejected_contracts, validate_contracts
 from bidsieve.operators.sizing import spread
+from bidsieve.plans.scoring import score_by_rules
 from bidsieve.schema import CONTRACT_COLUMNS
 from bidsieve.sources import dataset
 from bidsieve.sources.tables import AppendTable
-from bidsieve.sources.uploads import UPLOAD_ID
+from bidsieve.sources.uploads import UPLOAD_ID, open_uploads
 from bidsieve.streaming.job import Step, StreamJob
 
 
@@ -56,13 +59,18 @@ class UploadInbox(StreamJob):
         return AppendTable(self.spark, f"{self.path}/outcomes")
 
     def steps(self) -> list[Step]:
-        return [(self.scores, self._score), (self.outcomes, self._log)]
-
-    def _score(self, uploads: DataFrame, batch_id: int) -> None:
-        self.scores.append(score_uploads_by_rules(uploads, self.settings), batch_id)
-
-    def _log(self, uploads: DataFrame, batch_id: int) -> None:
-        outcomes = upload_outcomes(upload_checks(uploads), self.scores.last_written()).select(
+        # Both steps of a batch work from one reading of its files.
+        opened = cache(open_uploads)
+        return [
+            (self.scores, lambda uploads, batch_id: self._score(opened(uploads).contracts, batch_id)),
+            (self.outcomes, lambda uploads, batch_id: self._log(opened(uploads).checks, batch_id)),
+        ]
+
+    def _score(self, contracts: DataFrame, batch_id: int) -> None:
+        self.scores.append(score_by_rules(contracts, self.settings, PER_UPLOAD), batch_id)
+
+    def _log(self, checks: DataFrame, batch_id: int) -> None:
+        outcomes = upload_outcomes(with_error(checks), self.scores.last_written()).select(
             UPLOAD_ID,
             "status",
             "valid_contracts",

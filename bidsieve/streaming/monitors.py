@@ -1,4 +1,7 @@
-"""Streams that keep figures, alerts and scores current as typed contracts arrive."""
+"""Streams that keep figures, alerts and scores current as typed contracts arrive.
+
+Their tables are bucketed by month, customer or pair, and a batch reads only the buckets it touches.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,17 @@ from bidsieve.operators.profiles import method_benchmarks, with_known_method
 from bidsieve.plans import market
 from bidsieve.plans.detectors import contract_splitting
 from bidsieve.plans.scoring import score_contracts
-from bidsieve.schema import AMOUNT, CONTRACT_COLUMNS, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, ROW_ID
+from bidsieve.schema import (
+    AMOUNT,
+    CONTRACT_COLUMNS,
+    CUSTOMER,
+    DATE,
+    METHOD,
+    PAIR,
+    PROVIDER,
+    RECEIVED_AT,
+    ROW_ID,
+)
 from bidsieve.session import concurrently
 from bidsieve.sources import dataset
 from bidsieve.sources.scratch import materialize, scratch_scope
@@ -49,12 +62,13 @@ class MethodMonths(ContractMonitor):
     @property
     def providers(self) -> KeyedTable:
         """One row per month, method and provider."""
-        return KeyedTable(self.spark, f"{self.path}/providers", [*self.months.key, PROVIDER])
+        key = [*self.months.key, PROVIDER]
+        return KeyedTable(self.spark, f"{self.path}/providers", key, bucketed_by=["year_month"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         key, date = self.months.key, F.col(DATE)
         rows = with_known_method(clean_contracts(stream)).withColumn("year_month", year_month(date))
-        is_late = month_number(F.col(dataset.RECEIVED_AT)) > month_number(date)
+        is_late = month_number(F.col(RECEIVED_AT)) > month_number(date)
         return rows.groupBy(*key, PROVIDER).agg(
             F.count("*").alias("contracts"),
             total(F.col(AMOUNT)).alias("total_value"),
@@ -66,7 +80,7 @@ class MethodMonths(ContractMonitor):
 
     def _roll_up(self, changed: DataFrame, batch_id: int) -> None:
         key = self.months.key
-        providers = KeyFilter(changed, key).matching(self.providers.read())
+        providers = KeyFilter(changed, key).matching(self.providers.read(near=changed))
         months = providers.groupBy(*key).agg(
             F.sum("contracts").alias("contracts"),
             total(F.col("total_value")).alias("total_value"),
@@ -86,12 +100,12 @@ class PairConcentration(ContractMonitor):
     @property
     def pairs(self) -> KeyedTable:
         """Every pair's contracts and value so far."""
-        return KeyedTable(self.spark, f"{self.path}/pairs", PAIR)
+        return KeyedTable(self.spark, f"{self.path}/pairs", PAIR, bucketed_by=[CUSTOMER])
 
     @property
     def watchlist(self) -> KeyedTable:
         """The pairs that are concentrated now."""
-        return KeyedTable(self.spark, f"{self.path}/watchlist", PAIR)
+        return KeyedTable(self.spark, f"{self.path}/watchlist", PAIR, bucketed_by=[CUSTOMER])
 
     def steps(self) -> list[Step]:
         return [(self.pairs, self._add_up), (self.watchlist, self._reassess)]
@@ -99,7 +113,7 @@ class PairConcentration(ContractMonitor):
     def _add_up(self, contracts: DataFrame, batch_id: int) -> None:
         parts = contracts.selectExpr(*PAIR, "1L AS cp_contracts", f"{AMOUNT} AS cp_total_value")
         if self.pairs.exists():
-            parts = parts.unionByName(KeyFilter(contracts, PAIR).matching(self.pairs.read()))
+            parts = parts.unionByName(KeyFilter(contracts, PAIR).matching(self.pairs.read(near=contracts)))
         totals = parts.groupBy(*PAIR).agg(
             F.sum("cp_contracts").alias("cp_contracts"),
             total(F.col("cp_total_value")).alias("cp_total_value"),
@@ -108,7 +122,7 @@ class PairConcentration(ContractMonitor):
 
     def _reassess(self, contracts: DataFrame, batch_id: int) -> None:
         touched = KeyFilter(contracts, [CUSTOMER])
-        pairs = materialize(touched.matching(self.pairs.read()))
+        pairs = materialize(touched.matching(self.pairs.read(near=contracts)))
         customers = pairs.groupBy(CUSTOMER).agg(
             F.sum("cp_contracts").alias("customer_contracts"),
             total(F.col("cp_total_value")).alias("customer_total_value"),
@@ -120,7 +134,7 @@ class PairConcentration(ContractMonitor):
             .withColumns(shares)
             .where(concentration.count_concentration(rules) | concentration.spend_concentration(rules))
         )
-        self.watchlist.restate(watched.select(*pairs.columns, *shares), touched.matching, batch_id)
+        self.watchlist.restate(watched.select(*pairs.columns, *shares), touched.matching, batch_id, near=contracts)
 
 
 class SplittingAlerts(ContractMonitor):
@@ -133,12 +147,12 @@ class SplittingAlerts(ContractMonitor):
     @property
     def history(self) -> AppendTable:
         """Every valid contract so far, with the fields that the splitting rules read."""
-        return AppendTable(self.spark, f"{self.path}/history")
+        return AppendTable(self.spark, f"{self.path}/history", bucketed_by=PAIR)
 
     @property
     def alerts(self) -> KeyedTable:
         """The contracts whose splitting factor is high now."""
-        return KeyedTable(self.spark, f"{self.path}/alerts", [ROW_ID])
+        return KeyedTable(self.spark, f"{self.path}/alerts", [*PAIR, ROW_ID], bucketed_by=PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream).select(ROW_ID, *PAIR, DATE, AMOUNT)
@@ -148,14 +162,18 @@ class SplittingAlerts(ContractMonitor):
 
     def _revise(self, contracts: DataFrame, batch_id: int) -> None:
         touched = KeyFilter(contracts, PAIR)
-        scored = contract_splitting(touched.matching(self.history.read()), self.settings)
+        scored = contract_splitting(touched.matching(self.history.read(near=contracts)), self.settings)
         high = scored.where(F.col("contract_splitting") > HIGH_FACTOR)
         alerts = high.select(ROW_ID, *PAIR, DATE, "contract_splitting")
-        self.alerts.restate(alerts, touched.matching, batch_id)
+        self.alerts.restate(alerts, touched.matching, batch_id, near=contracts)
 
 
 class PriceScreen(ContractMonitor):
-    """Screen each arriving contract into ``screened``, against the baseline's frozen benchmarks."""
+    """Screen each arriving contract into ``screened``, against the baseline's frozen benchmarks.
+
+    If the baseline has ``received_at``, the last such time is stored with the benchmarks. Contracts
+    received up to then are passed over, so the stream may be given the whole register.
+    """
 
     needs_baseline = True
 
@@ -166,7 +184,7 @@ class PriceScreen(ContractMonitor):
 
     @property
     def price_levels(self) -> Table:
-        """The baseline's cutoff for extreme amounts."""
+        """The baseline's cutoff for extreme amounts, and its ``baseline_end``."""
         return Table(self.spark, f"{self.path}/price_levels")
 
     @property
@@ -184,7 +202,15 @@ class PriceScreen(ContractMonitor):
                 lambda: self.methods.replace(method_benchmarks(valid)),
                 lambda: market.price_levels(valid, self.settings.price),
             )
-            self.price_levels.replace(levels)
+            received = F.col(RECEIVED_AT) if RECEIVED_AT in valid.columns else F.lit(None)
+            end = valid.agg(F.max(received.cast("timestamp_ntz"))).scalar()
+            self.price_levels.replace(levels.withColumn("baseline_end", end))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        dated = market.market_lookup(self.price_levels.read())(stream)
+        if RECEIVED_AT in stream.columns:
+            dated = dated.where(f"({RECEIVED_AT} <= baseline_end) IS NOT TRUE")
+        return super().prepare(dated)
 
     def steps(self) -> list[Step]:
         return [(self.screened, self._screen)]

@@ -10,13 +10,22 @@ from datetime import datetime
 import pytest
 
 from bidsieve.schema import FIELDS, MissingColumnsError
-from bidsieve.session import WHOLE_FILE_BYTES
-from bidsieve.sources.csv_files import load_contracts, read_contracts
-from tests.support import assert_same_rows, column, spark_settings
+from bidsieve.sources import csv_files
+from bidsieve.sources.csv_files import CsvFiles, MalformedCsvError, load_contracts, read_contracts
+from bidsieve.sources.uploads import check_uploads, read_uploads, upload_id_in_name
+from tests.support import assert_same_rows, column, spark_settings, table
 
 HEADER = ",".join(FIELDS)
 
 
+@pytest.fixture(params=["whole files", "small splits"])
+def any_split(request, spark):
+    """Run a test twice, the second time with files cut as huge ones are."""
+    small = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with spark_settings(spark, small if request.param == "small splits" else {}):
+        yield
+
+
 def records(numbers: range) -> str:
     return "".join(f"L{number},1,c,{number}.5,0,2023-01-01,1\n" for number in numbers)
 
@@ -49,10 +58,12 @@ def test_row_ids_count_records_however_files_are_divided_and_split(spark, tmp_pa
     assert_same_rows(from_parts, from_whole)
 
 
-def test_a_large_file_is_split_among_tasks(spark, tmp_path):
+@pytest.mark.parametrize("end", ["\n", "\r"])
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, end):
     path = tmp_path / "large.csv"
-    path.write_text(f"{HEADER},n\n" + "".join(f"L,1,c,5,0,2023-01-01,1,{n}\n" for n in range(600)))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+    lines = [f"{HEADER},n", *(f"{'L' * 1400},1,c,5,0,2023-01-01,1,{n}" for n in range(600))]
+    path.write_text(end.join(lines), newline="")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
         rows = read_contracts(spark, str(path), id_column="n")
         assert rows.rdd.getNumPartitions() > 100
         assert column(rows, "row_id") == list(range(600))
@@ -67,18 +78,10 @@ def test_quoted_line_breaks_survive_small_splits(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("line_breaks", "record_end", "whole_file_bytes"),
-    [
-        ([], "\r\n", "0"),
-        (["\n", "\r", "\r\n"], "\n", "1000000"),
-        (["\n", "\r", "\r\n"], "\n\n", "0"),
-        (["\n", "\r", "\r\n"], "\r\n", "0"),
-    ],
-    ids=["by splits", "whole", "by records", "by CRLF records"],
+    ("line_breaks", "record_end"),
+    [([], "\r\n"), *((["\n", "\r", "\r\n"], end) for end in ("\n", "\n\n", "\r\n", "\r"))],
 )
-def test_random_cells_read_back_as_they_were_written(
-    spark, tmp_path, line_breaks, record_end, whole_file_bytes
-):
+def test_random_cells_read_back_as_they_were_written(spark, tmp_path, line_breaks, record_end):
     draw = random.Random(8)
     pieces = ['"', ",", " ", "\t", "\\", "#", "a", "я", "\0", "null", *line_breaks]
     cells = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in FIELDS] for _ in range(2000)]
@@ -86,8 +89,7 @@ def test_random_cells_read_back_as_they_were_written(
     for name, part in [("a.csv", cells[:1500]), ("b.csv", cells[1500:])]:
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=record_end).writerows([FIELDS, *part])
-    limits = {"spark.sql.files.maxPartitionBytes": "3000", WHOLE_FILE_BYTES.key: whole_file_bytes}
-    with spark_settings(spark, limits):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         found = sorted(read_contracts(spark, str(tmp_path)).collect())
     assert [row.row_id for row in found] == list(range(1, 2001))
     assert [[cell or "" for cell in row[1:]] for row in found] == cells
@@ -96,17 +98,52 @@ def test_random_cells_read_back_as_they_were_written(
 def test_stray_quotes_do_not_confuse_the_search_for_records(spark, tmp_path):
     path = tmp_path / "inches.csv"
     path.write_text(HEADER + '\n12" pipe,1,c,5,0,2023-01-01,1\n"two\nlines",1,5" c,5,0,2023-01-01,1' * 99)
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", WHOLE_FILE_BYTES.key: "0"}):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert column(load_contracts(spark, str(path)), "lot_id") == ['12" pipe', "two\nlines"] * 99
 
 
-def test_a_huge_file_with_lone_carriage_returns_fails_rather_than_lose_records(spark, tmp_path):
-    path = tmp_path / "old.csv"
-    path.write_text(HEADER + '\r"two\nlines",1,c,5,0,2023-01-01,1' * 99, newline="")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", WHOLE_FILE_BYTES.key: "0"}):
-        with pytest.raises(Exception, match="lone CR"):
-            load_contracts(spark, str(path))
-    assert load_contracts(spark, str(path)).count() == 99
+def test_mixed_record_endings_lose_nothing(spark, tmp_path, any_split):
+    lots = [f"L\r\n\r{number}\n" if number % 100 == 7 else f"L{number}" for number in range(900)]
+    endings = ["\r\n"] * 300 + ["\n"] * 200 + ["\r"] * 100 + ["\n", "\r", "\r\n"] * 100
+    cells = (f'"{lot}"' if "\n" in lot else lot for lot in lots)
+    body = "".join(f"{cell},1,c,5,0,2023-01-01,1{end}" for cell, end in zip(cells, endings))
+    (tmp_path / "joined.csv").write_text(f"{HEADER}\r\n{body}", newline="")
+    assert column(load_contracts(spark, str(tmp_path)), "lot_id") == lots
+
+
+@pytest.mark.parametrize(
+    ("line", "fault"), [('"open,1,c,5,0,2023-01-01,1', "quote"), ("L,1,c,1,250,000,0,2023-01-01,1", "record longer")]
+)
+def test_a_malformed_file_fails_the_read_by_name(spark, tmp_path, any_split, line, fault):
+    (tmp_path / "good.csv").write_text(f"{HEADER}\n{records(range(3))}")
+    (tmp_path / "poor.csv").write_text(f"{HEADER}\n{records(range(10))}{line}\n{records(range(500))}")
+    with pytest.raises(MalformedCsvError, match=f"poor.csv has a {fault}"):
+        load_contracts(spark, str(tmp_path))
+
+
+def test_files_and_uploads_read_random_text_alike(spark, tmp_path, any_split):
+    draw = random.Random(3)
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "a", "я", " ", "\\", '"Alpha" LLP', "x" * 40]
+    headers = [HEADER] * 5 + [f"\ufeff\n\n{HEADER},\"two\nlines\"", f'{HEADER},"open', "lot_id", ""]
+    texts = [
+        f"{draw.choice(headers)}\n" + "".join(draw.choices(pieces, k=draw.choice([0, 9, 60, 1500]))) for _ in range(60)
+    ]
+    for upload_id, text in enumerate(texts):
+        (tmp_path / f"{upload_id}.csv").write_bytes(text.encode())
+    uploads = table(spark, enumerate(texts), "upload_id bigint, csv_text string")
+
+    files = CsvFiles.read(spark, str(tmp_path))
+    checks, expected = files.checks.select("*", upload_id_in_name()), check_uploads(uploads)
+    assert_same_rows(checks.select(*expected.columns), expected)
+    assert_same_rows(files.cells(checks, "upload_id"), read_uploads(uploads))
+    assert set(column(checks, "status", "upload_id")) == {"ok", "empty", "malformed", "missing_columns"}
+
+
+def test_a_missing_column_is_reported_before_the_files_are_read(spark, tmp_path, monkeypatch):
+    (tmp_path / "poor.csv").write_text(f"lot_id\n{records(range(3))}")
+    monkeypatch.delattr(csv_files, "read_records")
+    with pytest.raises(MissingColumnsError, match="poor.csv"):
+        read_contracts(spark, str(tmp_path))
 
 
 def test_invalid_records_leave_gaps_in_the_row_ids(spark, tmp_path):

@@ -12,7 +12,7 @@ from bidsieve.queries import scores as score_queries
 from bidsieve.queries import scores_sql
 from bidsieve.schema import MissingColumnsError
 from bidsieve.sources import dataset
-from bidsieve.sources.tables import Table
+from bidsieve.sources.published import read_stored
 from tests.support import LARGE_INPUT_PLANS, assert_same_rows, contract, run_sql, spark_settings, table
 
 FOREST_DEPENDENT = ["price_anomaly", "risk_score", "risk_level"]
@@ -66,7 +66,7 @@ def test_a_row_id_is_required(contracts):
 def test_reweighting_reuses_one_forest_and_skips_unusable_settings(spark, odd_dir, tmp_path):
     summary = sorted(score_queries.reweight_risk(spark, odd_dir, str(tmp_path)).collect())
     default, without_price, *unusable = summary
-    stored = Table(spark, str(tmp_path)).read()
+    stored = read_stored(spark, str(tmp_path))
     scores = score_queries.score_contracts(spark, odd_dir)
 
     assert stored.count() == 2 * scores.count() == 2 * default.total_contracts

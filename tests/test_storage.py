@@ -8,8 +8,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from bidsieve.operators.components import connected_components
 from bidsieve.session import concurrently
-from bidsieve.sources import scratch
+from bidsieve.sources import folders, scratch
+from bidsieve.sources.exports import write_csv
+from bidsieve.sources.published import publish
 from bidsieve.sources.tables import AppendTable, KeyedTable, PartitionedTable
 from tests.support import column, table
 
@@ -39,6 +42,58 @@ def test_a_stopped_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_plain_reader_sees_one_result_after_reruns_and_stops(spark, tmp_path, monkeypatch):
+    def stop_while_writing(path: str) -> None:
+        spark.range(100).write.csv(path, header=True)
+        raise InterruptedError
+
+    def stop_between_renames(session, path: str, new_path: str) -> None:
+        if "_drafts" in path:
+            raise InterruptedError
+        rename(session, path, new_path)
+
+    def assert_published(ids: list[str]) -> None:
+        for pattern in ("current", "current/*.csv", "*"):
+            assert column(spark.read.csv(f"{tmp_path}/{pattern}", header=True), "id", "id") == ids
+
+    (tmp_path / "_notes.txt").write_text("not part of the result")
+    write_csv(spark.range(3), str(tmp_path))
+    assert write_csv(spark.range(5, 7), str(tmp_path)) == f"{tmp_path}/current"
+    with pytest.raises(InterruptedError):
+        publish(spark, str(tmp_path), stop_while_writing)
+    rename = folders.rename
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(folders, "rename", stop_between_renames)
+        write_csv(spark.range(100), str(tmp_path))
+    assert_published(["5", "6"])
+    write_csv(spark.range(1), str(tmp_path))
+    assert_published(["0"])
+    assert (tmp_path / "_notes.txt").exists() and len(list((tmp_path / "_archive").iterdir())) == 2
+
+
+def test_a_folder_of_the_callers_is_never_taken_for_an_earlier_result(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(3), str(tmp_path))
+
+
+def test_fifty_appends_leave_few_versions(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path))
+    for batch_id in range(50):
+        stored.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+        assert len(stored.current()) <= 13 and stored.last_batch() == batch_id
+    assert len(stored.current()) == 8
+    assert column(stored.read(), "id", "id") == list(range(50))
+    assert column(stored.last_written(), "id", "id") == [49]
+
+
+def test_finding_components_keeps_only_its_result(spark):
+    with scratch.scratch_scope(spark):
+        components = connected_components(spark.range(8).selectExpr("id", "id + 1"))
+        assert len(list(Path(scratch.scratch_path(spark).removeprefix("file:")).parent.iterdir())) == 1
+        assert column(components, "component", "node") == [0] * 9
+
+
 def test_compaction_keeps_the_rows_and_the_last_batch(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path))
     for batch_id in range(3):

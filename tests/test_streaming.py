@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -9,9 +11,10 @@ from pyspark.sql import DataFrame
 from bidsieve.cli import STREAMS
 from bidsieve.queries import corrections_sql, scores, scores_sql, validation_sql
 from bidsieve.sources import dataset
+from bidsieve.sources.tables import Table
 from bidsieve.streaming import intake, monitors, tables_sql
 from bidsieve.streaming.job import StreamJob
-from tests.support import assert_same_rows, column, contract, day, run_sql, table
+from tests.support import assert_same_rows, column, contract, day, random_contracts, run_sql, table
 
 
 def deliver(job: StreamJob, rows: DataFrame, files: int = 1) -> None:
@@ -82,7 +85,7 @@ def check_screen_keeps_its_first_baseline(job: monitors.PriceScreen, folder: str
     register = dataset.register(job.spark, folder)
     job.set_baseline(register.where(dataset.received_before()))
     job.set_baseline(register)
-    run_with_a_crash(job, register.where(~dataset.received_before()))
+    run_with_a_crash(job, register)
     assert_same_rows(job.screened.read(), run_sql(tables_sql.PRICE_SCREEN, folder))
 
 
@@ -130,3 +133,20 @@ def test_a_diluted_pair_leaves_the_watchlist(spark, tmp_path):
         deliver(job, table(spark, [contract(provider, provider_bin=provider)]))
         drain(job)
         assert job.watchlist.read().count() == watched
+
+
+@pytest.mark.parametrize("kind", [monitors.SplittingAlerts, monitors.PairConcentration, monitors.MethodMonths])
+def test_a_batch_of_one_contract_reads_only_its_bucket(spark, tmp_path, monkeypatch, kind):
+    def note_files(stored: Table, *arguments) -> DataFrame:
+        rows = scan(stored, *arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    job, opened, scan = kind(spark, str(tmp_path)), [], Table._scan
+    deliver(job, table(spark, random_contracts(300)))
+    drain(job)
+    monkeypatch.setattr(Table, "_scan", note_files)
+    deliver(job, table(spark, [contract(10**6, customer_bin="hot")]))
+    drain(job)
+    assert len({folder.name for folder in tmp_path.rglob("bucket=*")}) > 5
+    assert len(set(re.findall(r"bucket=\d+", " ".join(opened)))) == 1
