@@ -1,4 +1,4 @@
-"""The command line: score CSV files, analyse uploads, run a query or start a stream."""
+"""The command line: score or audit CSV files, analyse uploads, run a query or start a stream."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -14,11 +15,14 @@ from pyspark.sql import SparkSession
 
 from bidsieve.config import DEFAULTS, Settings
 from bidsieve.jobs.analysis import DEFAULT_OUTPUT, run_analysis, write_dashboard
+from bidsieve.jobs.audit import audit_folder
+from bidsieve.jobs.downloads import write_downloads
 from bidsieve.jobs.uploads import analyze_uploads
 from bidsieve.queries import catalogue
 from bidsieve.schema import MissingColumnsError
 from bidsieve.session import session_builder
-from bidsieve.sources.tables import Table
+from bidsieve.sources.csv_files import MalformedCsvError
+from bidsieve.sources.published import current_folder, publish, read_stored
 from bidsieve.sources.uploads import files_as_uploads
 from bidsieve.streaming import intake, monitors
 
@@ -42,29 +46,41 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.command == "stream" and bool(options.baseline) != STREAMS[options.name].needs_baseline:
         parser.error(f"{options.name} {'takes no' if options.baseline else 'needs a'} --baseline")
+    if getattr(options, "drop_unknown_customers", False):
+        options.settings = options.settings.changed(input={"pool_unknown_customers": False})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = session_builder(f"bidsieve {options.command}").getOrCreate()
     try:
         options.run(spark, options)
-    except (MissingColumnsError, FileNotFoundError, AnalysisException) as error:
+    except (MissingColumnsError, MalformedCsvError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> None:
-    scores = run_analysis(spark, options.input, options.output, options.settings, options.id_column)
+    scores = run_analysis(
+        spark, options.input, options.output, options.settings, options.id_column, options.date_format
+    )
     if options.dashboard:
         for folder in write_dashboard(scores, options.dashboard):
             log.info("Wrote %s", folder)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    audit_folder(spark, options.input, options.output, options.settings, options.date_format)
+    log.info("Wrote %s", current_folder(options.output))
+
+
 def _uploads(spark: SparkSession, options: argparse.Namespace) -> None:
     files = files_as_uploads(spark, options.input)
     outcomes = analyze_uploads(files, options.output, options.settings)
     named = files.select("upload_id", "file_name").join(outcomes, "upload_id")
-    log.info("Wrote %s", Table(spark, f"{options.output}/outcomes").replace(named))
+    log.info("Wrote %s", publish(spark, f"{options.output}/outcomes", named.write.parquet))
+    if options.downloads:
+        checks, scores = (read_stored(spark, f"{options.output}/{name}") for name in ("checks", "scores"))
+        log.info("Wrote %s", write_downloads(checks, scores, f"{options.output}/downloads", datetime.now()))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +88,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     writes = options.output and "output" in inspect.signature(query).parameters
     result = query(spark, options.data_dir, *([f"{options.output}/stored"] if writes else []))
     if options.output:
-        log.info("Wrote %s", Table(spark, f"{options.output}/result").replace(result))
+        log.info("Wrote %s", publish(spark, f"{options.output}/result", result.write.parquet))
     else:
         result.show(truncate=60)
 
@@ -98,17 +114,27 @@ def _parser() -> argparse.ArgumentParser:
     tunable.add_argument(
         "--settings", type=_settings, default=DEFAULTS, help="JSON file of weights and thresholds"
     )
+    scoring = argparse.ArgumentParser(add_help=False, parents=[tunable])
+    scoring.add_argument("--drop-unknown-customers", action="store_true", help="instead of pooling them")
+    exporting = argparse.ArgumentParser(add_help=False, parents=[scoring])
+    exporting.add_argument("--date-format", help='pattern for written dates, such as "dd.MM.yyyy HH:mm:ss"')
 
-    analyze = commands.add_parser("analyze", parents=[tunable], help="score CSV files together")
+    analyze = commands.add_parser("analyze", parents=[exporting], help="score CSV files together")
     analyze.add_argument("input", help="a CSV file, a folder of them or a pattern")
     analyze.add_argument("output", nargs="?", default=DEFAULT_OUTPUT, help="folder for the scores")
     analyze.add_argument("--id-column", help="column of unique whole numbers that orders the rows")
     analyze.add_argument("--dashboard", help="folder for the chart figures, exports and report")
     analyze.set_defaults(run=_analyze)
 
-    uploads = commands.add_parser("uploads", parents=[tunable], help="score CSV files one by one")
+    audit = commands.add_parser("audit", parents=[exporting], help="like analyze, setting bad files aside")
+    audit.add_argument("input", help="a folder of CSV files named like 42.csv, or a pattern")
+    audit.add_argument("output", help="folder for the scores and the list of files set aside")
+    audit.set_defaults(run=_audit)
+
+    uploads = commands.add_parser("uploads", parents=[scoring], help="score CSV files one by one")
     uploads.add_argument("input", help="a folder of CSV files, or a pattern")
     uploads.add_argument("output", help="folder for the checks, scores and outcomes")
+    uploads.add_argument("--downloads", action="store_true", help="also write each file's three downloads")
     uploads.set_defaults(run=_uploads)
 
     query = commands.add_parser("query", help="run a ready-made query on a data folder")

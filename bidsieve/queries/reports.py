@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsieve.jobs import exports
+from bidsieve.jobs import downloads, exports
 from bidsieve.jobs.uploads import PER_UPLOAD, score_uploads
 from bidsieve.plans import reports
 from bidsieve.plans.text_report import risk_report
@@ -82,9 +82,9 @@ def export_full_analysis(spark: SparkSession, data_dir: str, output: str | None
 
 def export_high_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the 50 riskiest RED contracts as one CSV file, and return them with their ranks."""
-    scores = score_contracts(spark, data_dir)
-    exports.export_high_risk(scores, output or scratch_path(spark))
-    return reports.high_risk_contracts(scores)
+    ranked = materialize(reports.high_risk_contracts(score_contracts(spark, data_dir)))
+    exports.write_ranked(ranked, output or scratch_path(spark))
+    return ranked
 
 
 def export_summary_report(
@@ -112,3 +112,10 @@ def upload_high_risk_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_summary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the summary report for each uploaded file."""
     return risk_report(score_uploads(dataset.uploads(spark, data_dir)), scope=PER_UPLOAD)
+
+
+def export_upload_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each uploaded file's full analysis, high-risk list and report, and return them as read back."""
+    path = output or scratch_path(spark)
+    downloads.export_downloads(dataset.uploads(spark, data_dir), path)
+    return downloads.read_downloads(spark, path)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsieve.jobs import backfill, uploads
-from bidsieve.plans import scenarios, scoring
+from bidsieve.jobs import backfill, screening, uploads
+from bidsieve.jobs.saved_model import SavedModel
+from bidsieve.operators.cleaning import clean_contracts
+from bidsieve.plans import as_of, scenarios, scoring
 from bidsieve.schema import AMOUNT, LOT, ROW_ID, SCORE_COLUMNS, SCORES
 from bidsieve.sources import dataset
 from bidsieve.sources.dataset import valid_contracts
+from bidsieve.sources.published import store
 from bidsieve.sources.scratch import scratch_path
-from bidsieve.sources.tables import store
 from bidsieve.sources.uploads import RECORD_NO, UPLOAD_ID
 
 
@@ -29,6 +31,23 @@ def score_years_rules(spark: SparkSession, data_dir: str, output: str | None = N
     return backfill.score_years(valid_contracts(spark, data_dir), output or scratch_path(spark))
 
 
+def risk_level_history_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return the audit trail: the rule level that each contract held from quarter to quarter."""
+    contracts = clean_contracts(dataset.register(spark, data_dir))
+    return store(as_of.level_history(contracts), output or scratch_path(spark))
+
+
+def screen_new_contracts(
+    spark: SparkSession, data_dir: str, output: str | None = None, history_end: str = dataset.HISTORY_END
+) -> DataFrame:
+    """Save a model of the contracts received before a date, and score each later one as of its arrival."""
+    path, is_history = output or scratch_path(spark), dataset.received_before(history_end)
+    contracts = clean_contracts(dataset.register(spark, data_dir))
+    history, new = contracts.where(is_history), contracts.where(~is_history)
+    SavedModel.train(history, f"{path}/model")
+    return screening.screen_arrivals(history, new, SavedModel.load(spark, f"{path}/model"), f"{path}/scores")
+
+
 def score_uploads_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule scores for the records of all uploaded files, each against its own file's statistics."""
     scores = uploads.score_uploads_by_rules(dataset.uploads(spark, data_dir))

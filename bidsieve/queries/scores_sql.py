@@ -10,12 +10,39 @@ SCORE_YEARS_RULES = f"""
 SELECT row_id, market::INT AS year, {SCORES}
 FROM ({common.rule_scores(VALID, "year(accept_date)")})"""
 
+_KNOWN_AT_EACH_CUTOFF = f"""
+FROM ({VALID})
+JOIN (SELECT DISTINCT (date_trunc('quarter', received_at) + INTERVAL 3 MONTH)::TIMESTAMP AS cutoff
+    FROM ({VALID})) ON received_at < cutoff"""
+
+RISK_LEVEL_HISTORY = f"""
+SELECT row_id, market AS valid_from, lead(market) OVER (PARTITION BY row_id ORDER BY market) AS valid_to,
+    risk_level, risk_score
+FROM (FROM ({common.rule_scores(_KNOWN_AT_EACH_CUTOFF, "cutoff")})
+    QUALIFY risk_level IS DISTINCT FROM lag(risk_level) OVER (PARTITION BY row_id ORDER BY market))"""
+
+_KNOWN_AT_EACH_ARRIVAL = f"""
+SELECT known.*, new.row_id AS newest FROM ({VALID}) AS known
+JOIN ({VALID}) AS new ON (known.received_at, known.row_id) <= (new.received_at, new.row_id)
+WHERE new.received_at >= '2024-01-01'"""
+
+FACTORS_ON_ARRIVAL = f"""
+SELECT row_id, supplier_concentration, contract_splitting, low_competition
+FROM ({common.rules(common.features(_KNOWN_AT_EACH_ARRIVAL, "newest"))}) WHERE row_id = newest"""
+
 _UPLOADED = common.valid(parsed(f"SELECT *, record_no AS row_id FROM ({READ_UPLOAD_RECORDS})"))
 
 SCORE_UPLOADS_RULES = f"""
 SELECT upload_id, record_no, lot_id, contract_sum, {SCORES}
 FROM ({common.rule_scores(_UPLOADED, "upload_id")})"""
 
+_AUDITED = f"""
+SELECT * REPLACE (row_number() OVER (ORDER BY upload_id, record_no) AS row_id) FROM ({_UPLOADED})
+WHERE customer_bin != 'nan' AND upload_id IN (SELECT min(upload_id) FROM contract_uploads GROUP BY csv_text)"""
+
+# What an audit of the uploads as files gives without unknown customers, but for the forest.
+AUDIT_RULE_SCORES = f"SELECT upload_id, record_no, {FIELDS}, {SCORES} FROM ({common.rule_scores(_AUDITED)})"
+
 _HIGHEST_RISK = risk("greatest(0.5 * statistical_score + 0.5, IF(price_extreme, 0.8, 0))")
 
 RISK_LEVEL_BOUNDS = f"""

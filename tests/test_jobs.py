@@ -15,8 +15,9 @@ from bidsieve.queries import corrections, corrections_sql, scores_sql, validatio
 from bidsieve.schema import FIELDS
 from bidsieve.sources import dataset
 from bidsieve.sources.exports import CSV_OPTIONS
+from bidsieve.sources.published import read_stored
+from bidsieve.sources.scratch import scratch_path, scratch_scope
 from bidsieve.sources.tables import Table
-from bidsieve.sources.versions import VersionedFolder
 from tests.support import assert_same_rows, column, run_sql
 
 # Made-up contracts; the last is invalid.
@@ -56,7 +57,25 @@ def test_the_command_applies_settings_and_writes_the_dashboard(spark, csv_file,
     assert main(["analyze", str(csv_file), out, f"--settings={settings}", f"--dashboard={board}"]) == 0
     assert column(exports.read_scores(spark, out), "risk_score", "lot_id") == [0.6, 0.6]
     for name in ("panels", "full_analysis", "high_risk", "report"):
-        assert VersionedFolder(spark, str(board / name)).exists()
+        assert any((board / name / "current").glob("part-*"))
+
+
+@pytest.mark.parametrize("command", ["analyze", "audit"])
+def test_the_commands_take_a_date_format_and_can_drop_unknown_customers(spark, csv_file, tmp_path, command):
+    # The added time lies in an hour that the clocks of the tests' time zone skip.
+    csv_file.write_text(f"{CSV_TEXT}D,1,,5,0,2023-01-04,1\nE,1,e,5,0,2023-03-12 02:30:00,1")
+    options = ["--date-format=dd.MM.yyyy HH:mm", "--drop-unknown-customers"]
+    assert main([command, str(csv_file), str(tmp_path / "out"), *options]) == 0
+    written = spark.read.csv(f"{tmp_path}/out/current", header=True)
+    assert column(written, "accept_date", "lot_id") == ["01.01.2023 00:00", "02.01.2023 00:00", "12.03.2023 02:30"]
+
+
+def test_the_analysis_leaves_only_its_result_in_the_scratch_folder(spark, csv_file, tmp_path):
+    with scratch_scope(spark):
+        scores = run_analysis(spark, str(csv_file), str(tmp_path / "out"))
+        folder = Path(scratch_path(spark).removeprefix("file:")).parent
+        assert len(list(folder.iterdir())) == 1
+        assert column(scores, "lot_id") == ["A", "B"]
 
 
 def test_the_command_fails_before_writing_if_columns_are_missing(spark, csv_file, tmp_path, caplog):
@@ -75,16 +94,17 @@ def test_the_command_shows_its_usage_without_input(arguments, capsys):
 
 
 def test_the_other_commands_publish_their_tables(spark, csv_file, data_dir, tmp_path):
-    assert main(["uploads", str(csv_file.parent), f"{tmp_path}/uploads"]) == 0
-    assert Table(spark, f"{tmp_path}/uploads/outcomes").read().first().valid_contracts == 2
+    assert main(["uploads", str(csv_file.parent), f"{tmp_path}/uploads", "--downloads"]) == 0
+    assert len(list(tmp_path.glob("uploads/downloads/current/summary_report/*.txt"))) == 1
+    assert read_stored(spark, f"{tmp_path}/uploads/outcomes").first().valid_contracts == 2
 
     assert main(["query", "rejected_rows", data_dir, f"{tmp_path}/query"]) == 0
-    assert "lot_title" in Table(spark, f"{tmp_path}/query/stored").read().columns
+    assert "lot_title" in read_stored(spark, f"{tmp_path}/query/stored").columns
 
     dataset.export(spark, data_dir).write.parquet(f"{tmp_path}/inbox")
     assert main(["stream", "validate-export", f"{tmp_path}/inbox", f"{tmp_path}/stream"]) == 0
     quarantine = Table(spark, f"{tmp_path}/stream/quarantine").read()
-    assert_same_rows(quarantine, Table(spark, f"{tmp_path}/query/stored").read())
+    assert_same_rows(quarantine, read_stored(spark, f"{tmp_path}/query/stored"))
 
 
 def test_a_backfill_finishes_missing_years_and_reruns_single_ones(spark, contracts, data_dir, tmp_path):

@@ -56,6 +56,7 @@ QUERIES = [
     (forest.model_inputs_scaled, forest_sql.MODEL_INPUTS_SCALED),
     (scores.score_contracts_rules, scores_sql.SCORE_CONTRACTS_RULES),
     (scores.score_years_rules, scores_sql.SCORE_YEARS_RULES),
+    (scores.risk_level_history_rules, scores_sql.RISK_LEVEL_HISTORY),
     (scores.score_uploads_rules, scores_sql.SCORE_UPLOADS_RULES),
     (scores.risk_level_bounds, scores_sql.RISK_LEVEL_BOUNDS),
     (scores.weight_scenarios_rules, scores_sql.WEIGHT_SCENARIOS_RULES),
