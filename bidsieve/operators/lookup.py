@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -49,6 +50,8 @@ def stored_lookup(table: DataFrame, keys: Sequence[str], load: str) -> Transform
 
 def _constants(table: DataFrame) -> Transform:
     values = table.first() or [None] * len(table.columns)
+    # A time goes as text, because a literal would move it from Python's time zone to the session's.
+    values = [value.isoformat() if isinstance(value, datetime) else value for value in values]
     constants = {
         field.name: F.lit(value).cast(field.dataType) for field, value in zip(table.schema, values)
     }
