@@ -93,7 +93,8 @@ def outlier_reasons(contracts: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Each input in turn is set to its median over all contracts and the outlier is scored again.
     ``score_drop`` is how far the anomaly score falls, and ``blame_share`` that input's part of all
-    the falls. Rank 1 is the input whose ordinary value would do most to make the contract ordinary.
+    the falls; if no input alone lowers the score, all have an equal part. Rank 1 is the input whose
+    ordinary value would do most to make the contract ordinary.
     """
     inputs = _stored_inputs(contracts, settings, LOT, AMOUNT)
     scorer = forest_scorer(fit_forest(inputs, settings.forest))
@@ -129,7 +130,7 @@ def outlier_reasons(contracts: DataFrame, settings: Settings = DEFAULTS) -> Data
                     WHEN trial.input_value < trial.typical_value THEN 'low'
                     ELSE 'typical' END AS direction""",
             "trial.score_drop",
-            "zeroifnull(try_divide(greatest(trial.score_drop, 0), falls)) AS blame_share",
+            f"coalesce(try_divide(greatest(trial.score_drop, 0), falls), 1 / {len(INPUTS)}) AS blame_share",
         )
     )
 
