@@ -28,6 +28,14 @@ from bidsieve.streaming import intake, monitors
 
 log = logging.getLogger("bidsieve")
 
+_INPUT_ERRORS = (
+    MissingColumnsError,
+    MalformedCsvError,
+    FileNotFoundError,
+    FileExistsError,
+    AnalysisException,
+)
+
 STREAMS = {
     "validate-export": intake.ValidateExport,
     "upload-inbox": intake.UploadInbox,
@@ -53,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder(f"bidsieve {options.command}").getOrCreate()
     try:
         options.run(spark, options)
-    except (MissingColumnsError, MalformedCsvError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     return 0

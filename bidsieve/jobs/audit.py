@@ -57,9 +57,10 @@ def audit_folder(
         scores = with_upload_id(score_contracts(contracts, settings).withColumns(origin))
 
         columns = [UPLOAD_ID, RECORD_NO, *RESULT_TYPES]
+        set_aside = _set_aside(listed_files(spark, input_path), checks)
         concurrently(
             spark,
-            lambda: write_csv(_set_aside(listed_files(spark, input_path), checks), f"{output_path}/set_aside"),
+            lambda: write_csv(set_aside, f"{output_path}/set_aside"),
             lambda: write_csv(scores.orderBy(ROW_ID).select(*columns), output_path, date_format),
         )
         keep_only(scores)
@@ -67,7 +68,7 @@ def audit_folder(
 
 
 def _with_resent(checks: DataFrame) -> DataFrame:
-    """Give a good file that repeats an earlier one the status ``resent``, and say what it is a ``copy_of``."""
+    """Mark a good file that repeats an earlier one as ``resent``, and say what it is a ``copy_of``."""
     first = F.min(F.struct(F.isnull(UPLOAD_ID), UPLOAD_ID, "file_name"))["file_name"]
     originals = checks.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies"))
     is_copy = (F.col("status") == OK) & (F.col("original") != F.col("file_name"))

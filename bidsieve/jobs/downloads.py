@@ -58,7 +58,9 @@ def export_downloads(
         return write_downloads(with_error(checks), scores, path, generated_at)
 
 
-def write_downloads(checks: DataFrame, scores: DataFrame, path: str, generated_at: datetime | None = None) -> str:
+def write_downloads(
+    checks: DataFrame, scores: DataFrame, path: str, generated_at: datetime | None = None
+) -> str:
     """Publish the downloads for uploads whose checks, with their ``error``, and scores are stored."""
     spark, scored = scores.sparkSession, scores.select(UPLOAD_ID).distinct()
 
@@ -67,7 +69,8 @@ def write_downloads(checks: DataFrame, scores: DataFrame, path: str, generated_a
         return rows.select(name.alias("name"), place.cast("long").alias("place"), text.alias("text"))
 
     with_month = scores.withColumn("year_month", year_month(F.col(DATE)))
-    ranked, report = high_risk_contracts(scores, scope=PER_UPLOAD), risk_report(scores, generated_at, PER_UPLOAD)
+    ranked = high_risk_contracts(scores, scope=PER_UPLOAD)
+    report = risk_report(scores, generated_at, PER_UPLOAD)
     parts = [
         lines(scored, FULL_ANALYSIS, F.lit(0), F.lit(",".join(ANALYSIS_TYPES) + "\n")),
         lines(with_month, FULL_ANALYSIS, F.col(ROW_ID), csv_line(ANALYSIS_TYPES)),
@@ -113,7 +116,9 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
         )
 
     same_row = [UPLOAD_ID, "values", "copy"]
-    ranks = records(HIGH_RISK).selectExpr(*same_row, "place AS risk_rank", "element_at(cells, -1) AS risk_indicators")
+    ranks = records(HIGH_RISK).selectExpr(
+        *same_row, "place AS risk_rank", "element_at(cells, -1) AS risk_indicators"
+    )
     reports = texts(SUMMARY_REPORT).selectExpr(UPLOAD_ID, "1 AS place", "text AS report")
     typed = (
         F.nullif(F.col("values")[index], F.lit("")).cast(kind).alias(name)
@@ -123,5 +128,6 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
         records(FULL_ANALYSIS)
         .join(ranks, same_row, "left")
         .join(reports, [UPLOAD_ID, "place"], "left")
-        .select(UPLOAD_ID, F.expr("bigint(place) AS position"), *typed, "risk_rank", "risk_indicators", "report")
+        .withColumn("position", F.col("place").cast("long"))
+        .select(UPLOAD_ID, "position", *typed, "risk_rank", "risk_indicators", "report")
     )

@@ -22,7 +22,9 @@ ANALYSIS_TYPES = {**RESULT_TYPES, "year_month": "string"}
 HIGH_RISK_TYPES = {**ANALYSIS_TYPES, "risk_indicators": "string"}
 
 
-def _write_in_input_order(scores: DataFrame, columns: Iterable[str], path: str, date_format: str | None) -> str:
+def _write_in_input_order(
+    scores: DataFrame, columns: Iterable[str], path: str, date_format: str | None
+) -> str:
     """Without a ``date_format``, dates are ISO, and have no time of day if no contract has one."""
     has_time = F.expr(f"{DATE} != CAST(date({DATE}) AS timestamp_ntz)")
     if not date_format and scores.where(has_time).isEmpty():

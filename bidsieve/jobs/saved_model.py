@@ -100,7 +100,8 @@ class SavedModel:
         return with_model_inputs(rows)
 
     def _with_anomaly_score(self, inputs: DataFrame) -> DataFrame:
-        return inputs.withColumn("anomaly_score", forest_scorer(self._read("nodes"))(*INPUTS)["anomaly_score"])
+        score = forest_scorer(self._read("nodes"))(*INPUTS)["anomaly_score"]
+        return inputs.withColumn("anomaly_score", score)
 
     def _read(self, part: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{part}")

@@ -68,7 +68,8 @@ def fit_forest(inputs: DataFrame, settings: ForestSettings) -> DataFrame:
         pool = pool.sort_by([("_lot", "ascending"), (ROW_ID, "ascending")])
         points = np.column_stack([pool[name].to_numpy() for name in INPUTS])
         first = pool["_task"][0].as_py() * _TREES_PER_TASK
-        forest = trees.grow(points, *shape, pool["market_contracts"][0].as_py(), slice(first, first + _TREES_PER_TASK))
+        own_trees = slice(first, first + _TREES_PER_TASK)
+        forest = trees.grow(points, *shape, pool["market_contracts"][0].as_py(), own_trees)
         tree, node = np.array(np.nonzero(forest.size), np.int32)
         feature = forest.feature[tree, node]
         splits = {
@@ -77,12 +78,14 @@ def fit_forest(inputs: DataFrame, settings: ForestSettings) -> DataFrame:
             "left_id": 2 * node + 1,
             "right_id": 2 * node + 2,
         }
-        splits = {name: pc.if_else(feature == trees.LEAF, None, pa.array(own)) for name, own in splits.items()}
+        is_leaf = feature == trees.LEAF
+        splits = {name: pc.if_else(is_leaf, None, pa.array(own)) for name, own in splits.items()}
         place = {"tree_id": first + tree, "node_id": node, "depth": trees.node_depth(node)}
         return pa.table(place | splits | {"node_size": forest.size[tree, node]})
 
     tasks = ceil(settings.trees / _TREES_PER_TASK)
-    pool = inputs.where(in_training_pool(settings, rows)).select(ROW_ID, rows, _lot(settings).alias("_lot"), *INPUTS)
+    pool = inputs.where(in_training_pool(settings, rows))
+    pool = pool.select(ROW_ID, rows, _lot(settings).alias("_lot"), *INPUTS)
     sent = pool.withColumn("_task", F.explode(F.lit(list(range(tasks))))).repartitionById(tasks, "_task")
     return sent.groupBy("_task").applyInArrow(grow, NODE_SCHEMA)
 

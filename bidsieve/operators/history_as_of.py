@@ -48,7 +48,8 @@ def pair_history_as_of(history: DataFrame, arrivals: DataFrame, rules: Splitting
 
     def add_up(group: pa.Table) -> pa.Table:
         # A contract asks before it counts, so that it is not taken for its own predecessor.
-        group = group.sort_by([(name, "ascending") for name in (*_CELL, "_tile", "_micros", ROW_ID, "_counts")])
+        order = (*_CELL, "_tile", "_micros", ROW_ID, "_counts")
+        group = group.sort_by([(name, "ascending") for name in order])
         starts_tile = np.any([pc.not_equal(group[key][1:], group[key][:-1]) for key in (*_CELL, "_tile")], 0)
         tile = np.append(0, np.cumsum(starts_tile))
         time, arrival, amount = (group[name].to_numpy() for name in ("_micros", ARRIVAL, AMOUNT))
@@ -79,7 +80,9 @@ def pair_history_as_of(history: DataFrame, arrivals: DataFrame, rules: Splitting
     schema = ", ".join([f"{ROW_ID} long", *(f"{name} double" for name in _SUMS)])
     nearby = _tiles(known, cells).groupBy("_group").applyInArrow(add_up, schema)
     with_later = stored_lookup(cells, _CELL, "_visitors")(known.where(F.col(ARRIVAL) > 0))
-    distant = with_later.selectExpr(ROW_ID, AMOUNT, f"size(filter(_later, place -> place < {ARRIVAL})) AS onward")
+    distant = with_later.selectExpr(
+        ROW_ID, AMOUNT, f"size(filter(_later, place -> place < {ARRIVAL})) AS onward"
+    )
 
     rows, round_rows, offsets, squares, recent, onward = map(F.sum, _SUMS)
     offset = offsets / rows
@@ -117,7 +120,8 @@ def _tiles(known: DataFrame, cells: DataFrame) -> DataFrame:
     (sent,) = cells.agg(F.sum(F.col("_visitors") * side)).first()
     groups = max(task_count(known), ceil((sent or 0) / tile_rows))
 
-    visits = known.withColumn("_step", F.explode(F.lit([-1, 0, 1]))).withColumn("_period", F.expr("_period + _step"))
+    visits = known.withColumn("_step", F.explode(F.lit([-1, 0, 1])))
+    visits = visits.withColumn("_period", F.expr("_period + _step"))
     in_cells = stored_lookup(cells.drop("_later"), _CELL, "_visitors")(visits).where("_visitors IS NOT NULL")
     # A contract counts along one row of the cell's square of tiles, and an arrival asks down one column.
     share, copy = F.pmod(F.xxhash64(ROW_ID), side), F.col("_copy")
@@ -127,7 +131,8 @@ def _tiles(known: DataFrame, cells: DataFrame) -> DataFrame:
         "_counts": copy < side,
         "_asks": copy >= side,
     }
-    copies = in_cells.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(asks, 2).otherwise(1) * side - 1)))
+    last_copy = F.when(asks, 2 * side).otherwise(side) - 1
+    copies = in_cells.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
     tiled = copies.withColumns(roles).drop("_step", "_visitors", "_copy")
     grouped = tiled.withColumn("_group", F.pmod(F.hash(*_CELL, "_tile"), F.lit(groups)))
     return grouped.repartitionById(task_count(known), "_group")

@@ -51,7 +51,7 @@ def _is_dense(spark: SparkSession, rules: SplittingRules) -> Column:
 def set_aside_dense_rows(
     contracts: DataFrame, pairs: DataFrame, rules: SplittingRules, scope: Scope, also: Column | None = None
 ) -> DenseRows | None:
-    """If the stored pair table has dense pairs, store their contracts, and in the same scan ``also`` others."""
+    """If any of the stored pairs is dense, store their contracts, and in the same scan ``also`` others."""
     dense = pairs.where(_is_dense(contracts.sparkSession, rules))
     if not dense.count():
         return None
@@ -61,7 +61,11 @@ def set_aside_dense_rows(
 
 
 def with_pair_history(
-    contracts: DataFrame, rules: SplittingRules = DEFAULTS.splitting, scope: Scope = (), *, numbered: bool = False
+    contracts: DataFrame,
+    rules: SplittingRules = DEFAULTS.splitting,
+    scope: Scope = (),
+    *,
+    numbered: bool = False,
 ) -> DataFrame:
     """Add the history columns to every contract and, if ``numbered``, its ``sequence_no`` from 1."""
     counts = contracts.groupBy(*scope, *PAIR).agg(

@@ -139,7 +139,9 @@ def provider_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     return providers_of_trades(contracts, *_trades_and_medians(contracts, scope, PROVIDER), scope)
 
 
-def providers_of_trades(contracts: DataFrame, trades: DataFrame, medians: DataFrame, scope: Scope) -> DataFrame:
+def providers_of_trades(
+    contracts: DataFrame, trades: DataFrame, medians: DataFrame, scope: Scope
+) -> DataFrame:
     """The :func:`provider_profile`. Only the deviation needs the contracts, to keep its precision.
 
     The usual method is the most used, the smallest on a tie, and 0 where no contract names one.

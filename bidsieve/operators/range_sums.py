@@ -11,7 +11,12 @@ import numpy as np
 
 
 def sums_as_of(
-    arrival: np.ndarray, amount: np.ndarray, marked: np.ndarray, asker: np.ndarray, limit: np.ndarray, bounds: np.ndarray
+    arrival: np.ndarray,
+    amount: np.ndarray,
+    marked: np.ndarray,
+    asker: np.ndarray,
+    limit: np.ndarray,
+    bounds: np.ndarray,
 ) -> np.ndarray:
     """Four sums over rows ``bounds[0]`` to ``bounds[1] - 1`` with an arrival up to ``limit``, per question.
 
@@ -32,10 +37,12 @@ def sums_as_of(
         running = np.cumsum([marked[nodes], offsets, offsets**2], axis=2)
         for edge, node in ((low, low), (high, high - 1)):
             asked = np.flatnonzero(unfinished & (edge % 2 == 1))
-            seen = np.searchsorted(keys, node[asked] * (never + 1) + limit[asked], "right") - node[asked] * width
+            last_key = node[asked] * (never + 1) + limit[asked]
+            seen = np.searchsorted(keys, last_key, "right") - node[asked] * width
             asked, seen = asked[seen > 0], seen[seen > 0]
             marks, offset, square = running[:, node[asked], seen - 1]
             shift = amount[nodes[node[asked], 0]] - amount[asker[asked]]
-            sums[:, asked] += [seen, marks, offset + seen * shift, square + shift * (2 * offset + seen * shift)]
+            moved = offset + seen * shift
+            sums[:, asked] += [seen, marks, moved, square + shift * (offset + moved)]
         low, high, width = (low + 1) // 2, high // 2, 2 * width
     return sums

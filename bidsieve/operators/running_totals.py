@@ -37,7 +37,8 @@ def running_totals(
     own = {name: measure.step for name, measure in measures.items()}
     own["_block"] = F.floor(F.col(ARRIVAL) / HOT_KEY_ROWS.of(arrivals.sparkSession))
     columns = [*keys, "_block", *measures]
-    parts = arrivals.withColumns(own).select(*columns).union(opening.withColumn("_block", F.lit(-1)).select(*columns))
+    before = opening.withColumn("_block", F.lit(-1)).select(*columns)
+    parts = arrivals.withColumns(own).select(*columns).union(before)
 
     def of_block(name: str) -> Column:
         is_money = measures[name].combine is F.sum and dict(parts.dtypes)[name] == "double"

@@ -65,13 +65,22 @@ def _market_on_arrival(history: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     # A distinct count grows by the rows that are the first of their kind.
     new_pair, new_use = (Running((F.col(name) == 1).cast("int")) for name in ("cp_contracts", "uses"))
-    of_customer = {"customer_contracts": row, "customer_total_value": money, "customer_unique_providers": new_pair}
-    of_provider = {"provider_contracts": row, "provider_total_value": money, "provider_unique_customers": new_pair}
+    of_customer = {
+        "customer_contracts": row,
+        "customer_total_value": money,
+        "customer_unique_providers": new_pair,
+    }
+    of_provider = {
+        "provider_contracts": row,
+        "provider_total_value": money,
+        "provider_unique_customers": new_pair,
+    }
+    of_method = {"method_contracts": row, "method_unique_providers": new_use}
     methods = uses.selectExpr(METHOD, "uses AS method_contracts", "1 AS method_unique_providers")
     totals = [
         running_totals(counted, customer_totals(pairs), [CUSTOMER], of_customer),
         running_totals(counted, provider_totals(pairs), [PROVIDER], of_provider),
-        running_totals(counted, methods, [METHOD], {"method_contracts": row, "method_unique_providers": new_use}),
+        running_totals(counted, methods, [METHOD], of_method),
         running_totals(counted, market_of_pairs(pairs), [], {"market_value": money}),
     ]
     method_contracts = F.when(F.col(METHOD).isNotNull(), F.col("method_contracts"))

@@ -53,7 +53,9 @@ def contract_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
         lambda: market.method_lookup(profiles.method_profile(contracts, scope), scope),
     )
     customers = profiles.customers_of_trades(trades, customer_medians, scope)
-    with_provider, with_customer = concurrently(spark, providers, lambda: market.customer_lookup(customers, scope))
+    with_provider, with_customer = concurrently(
+        spark, providers, lambda: market.customer_lookup(customers, scope)
+    )
     pairs = with_customer(with_provider(profiles.pairs_of_trades(trades, scope)))
     shares = market.pair_shares()
     joined = with_method(market.pair_lookup(pairs, scope)(rows)).withColumns(shares)

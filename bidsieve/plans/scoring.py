@@ -147,7 +147,9 @@ class Evidence:
         """Compute the statistics now, with those that the ``forests`` to come need; ``rows`` stays lazy."""
         require_columns(contracts.columns, [*CONTRACT_COLUMNS, *scope])
         spark, rules = contracts.sparkSession, settings.splitting
-        valid = clean_contracts(contracts.select(*scope, *CONTRACT_COLUMNS), settings.input.pool_unknown_customers)
+        valid = clean_contracts(
+            contracts.select(*scope, *CONTRACT_COLUMNS), settings.input.pool_unknown_customers
+        )
 
         def dense_rows(pairs: DataFrame) -> DenseRows | None:
             # The scan for the dense pairs' contracts also picks up the forests' training pools.
@@ -157,7 +159,9 @@ class Evidence:
 
         def by_pair() -> tuple[DataFrame, Parties, DataFrame]:
             pairs = stored_pairs(valid, scope)
-            parties, dense = concurrently(spark, lambda: Parties.of_pairs(pairs, scope), lambda: dense_rows(pairs))
+            parties, dense = concurrently(
+                spark, lambda: Parties.of_pairs(pairs, scope), lambda: dense_rows(pairs)
+            )
             history = pair_history(valid, pairs, dense, rules, scope, describe=parties.describe)
             return dense.stored if dense else valid, parties, history
 

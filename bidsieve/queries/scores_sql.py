@@ -38,7 +38,8 @@ FROM ({common.rule_scores(_UPLOADED, "upload_id")})"""
 
 _AUDITED = f"""
 SELECT * REPLACE (row_number() OVER (ORDER BY upload_id, record_no) AS row_id) FROM ({_UPLOADED})
-WHERE customer_bin != 'nan' AND upload_id IN (SELECT min(upload_id) FROM contract_uploads GROUP BY csv_text)"""
+WHERE customer_bin != 'nan'
+  AND upload_id IN (SELECT min(upload_id) FROM contract_uploads GROUP BY csv_text)"""
 
 # What an audit of the uploads as files gives without unknown customers, but for the forest.
 AUDIT_RULE_SCORES = f"SELECT upload_id, record_no, {FIELDS}, {SCORES} FROM ({common.rule_scores(_AUDITED)})"

@@ -43,11 +43,12 @@ class CsvFiles:
     def read(
         cls, spark: SparkSession, path: str, columns: Sequence[str] = FIELDS, fail_early: bool = False
     ) -> CsvFiles:
-        """Read a file, folder or pattern. To ``fail_early``, one header is checked before the rest is read."""
+        """Read a file, folder or pattern. To ``fail_early``, one header is checked before all else."""
         first = _first_line(spark, path)
         if fail_early and first and first.is_header:
             require_columns(first.names, columns, first.file_path)
-        files, records = read_records(spark, path, _line_end(spark, path) if first and first.is_split else "\n")
+        line_end = _line_end(spark, path) if first and first.is_split else "\n"
+        files, records = read_records(spark, path, line_end)
         contents = records.groupBy(FILE_ID).agg(
             F.max("width").alias("widest"), F.max(RECORD_NO).alias("last_record")
         )

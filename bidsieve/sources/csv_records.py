@@ -54,7 +54,8 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> CsvRec
     )
     in_cells = cut.withColumn("cells", csv_text.cells(F.col("record"))).drop("record")
     pieces = materialize(in_cells.withColumn("width", F.array_size("cells")))
-    splits = materialize(_resolved(pieces.where("summary IS NOT NULL").select(FILE_ID, "offset", "summary.*")))
+    summaries = pieces.where("summary IS NOT NULL").select(FILE_ID, "offset", "summary.*")
+    splits = materialize(_resolved(summaries))
 
     starts = splits.select(FILE_ID, "offset", "starts_inside", "before", "own", "unclosed_record")
     numbered = (
@@ -89,7 +90,7 @@ def _resolved(splits: DataFrame) -> DataFrame:
 
 
 def _joined_fragments(pieces: DataFrame) -> DataFrame:
-    """The records at the edges of blocks. An unclosed one would be the rest of its file, so it is cut short."""
+    """The records at the edges of blocks. An unclosed one, which has no end, keeps only its start."""
     runs_to_end = F.col("continues") & F.col(RECORD_NO).eqNullSafe(F.col("unclosed_record"))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "block", "fragment")))["fragment"]
     return (

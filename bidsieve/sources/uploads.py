@@ -102,9 +102,10 @@ def _records(uploads: DataFrame) -> DataFrame:
         UPLOAD_ID, "places", *_CHECK_COLUMNS, F.posexplode(usable).alias("_index", "_record")
     )
     check = F.when(F.col("_index") == 0, F.struct(*_CHECK_COLUMNS))
+    fields = csv_text.named_cells(F.col("_cells"), F.col("places"), FIELDS)
     return (
         records.withColumns({RECORD_NO: F.col("_index").cast("long"), "_check": check})
         .repartition(task_count(uploads), UPLOAD_ID, RECORD_NO)
         .withColumn("_cells", csv_text.cells(F.col("_record")))
-        .select(UPLOAD_ID, RECORD_NO, "_check", *csv_text.named_cells(F.col("_cells"), F.col("places"), FIELDS))
+        .select(UPLOAD_ID, RECORD_NO, "_check", *fields)
     )

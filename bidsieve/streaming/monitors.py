@@ -134,7 +134,9 @@ class PairConcentration(ContractMonitor):
             .withColumns(shares)
             .where(concentration.count_concentration(rules) | concentration.spend_concentration(rules))
         )
-        self.watchlist.restate(watched.select(*pairs.columns, *shares), touched.matching, batch_id, near=contracts)
+        self.watchlist.restate(
+            watched.select(*pairs.columns, *shares), touched.matching, batch_id, near=contracts
+        )
 
 
 class SplittingAlerts(ContractMonitor):

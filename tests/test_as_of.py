@@ -28,8 +28,13 @@ def test_factors_are_those_in_the_register_up_to_each_arrival(spark, odd_dir, an
 def test_bands_count_only_earlier_arrivals_and_keep_their_precision(spark, any_plan):
     rows = [row for row in awkward_pairs(30) if row["customer_bin"] != "crowded" or row["row_id"] % 4 == 0]
     random.Random(0).shuffle(rows)
-    arrivals = table(spark, [row | {"arrival": n} for n, row in enumerate(rows[9:], 1)], f"{CONTRACT_SCHEMA}, arrival long")
-    found = {row.row_id: row for row in pair_history_as_of(table(spark, rows[:9]), arrivals, SplittingRules()).collect()}
+    arrivals = table(
+        spark, [row | {"arrival": n} for n, row in enumerate(rows[9:], 1)], f"{CONTRACT_SCHEMA}, arrival long"
+    )
+    found = {
+        row.row_id: row
+        for row in pair_history_as_of(table(spark, rows[:9]), arrivals, SplittingRules()).collect()
+    }
     assert len(found) == len(rows) - 9
     for count, row in enumerate(rows[9:], 10):
         pair = [other for other in rows[:count] if other["customer_bin"] == row["customer_bin"]]

@@ -30,7 +30,7 @@ def csv_rows(*paths: Path) -> list[dict]:
 
 
 def test_the_audit_sets_bad_files_aside_and_scores_the_rest_as_one_market(spark, tmp_path):
-    sent_twice = f"{HEADER}\nB,1,c,101,0,2023-01-01,1\nunknown,1,NA,9,0,2023-01-01,1\nC,2,c,101,0,01.01.2023,1"
+    sent_twice = f"{HEADER}\nB,1,c,101,0,2023-01-01,1\nX,1,NA,9,0,2023-01-01,1\nC,2,c,101,0,01.01.2023,1"
     files = {
         "9.csv": f"note,{HEADER}\r\nx,A,1,c,101,0,2023-01-01,1\r\n",
         "10.csv": sent_twice,
@@ -44,7 +44,9 @@ def test_the_audit_sets_bad_files_aside_and_scores_the_rest_as_one_market(spark,
     inbox.mkdir()
     for name, text in files.items():
         (inbox / name).write_bytes(text.encode())
-    found = audit_folder(spark, str(inbox), str(output), DEFAULTS.changed(input={"pool_unknown_customers": False}))
+    found = audit_folder(
+        spark, str(inbox), str(output), DEFAULTS.changed(input={"pool_unknown_customers": False})
+    )
 
     kept = [contract(place, lot_id=lot, provider_bin=1 + (lot == "C")) for place, lot in enumerate("ABCBC")]
     assert_same_rows(found.select(*RESULT_TYPES), score_contracts(table(spark, kept)).drop("row_id"))
@@ -75,18 +77,32 @@ def test_the_downloads_show_each_uploads_own_scoring(spark, odd_dir, tmp_path):
     position = F.row_number().over(Window.partitionBy("upload_id").orderBy("row_id")).cast("long")
     scores = score_uploads(dataset.uploads(spark, odd_dir)).withColumn("position", position)
 
-    values, ranks = ["upload_id", "position", *RESULT_TYPES], ["upload_id", "position", "risk_rank", "risk_indicators"]
+    values, ranks = ["upload_id", "position", *RESULT_TYPES], [
+        "upload_id",
+        "position",
+        "risk_rank",
+        "risk_indicators",
+    ]
     assert_same_rows(found.select(*values), scores.select(*values), tolerance=0)
-    assert_same_rows(found.select(*ranks).dropna(), high_risk_contracts(scores, scope=PER_UPLOAD).select(*ranks))
+    assert_same_rows(
+        found.select(*ranks).dropna(), high_risk_contracts(scores, scope=PER_UPLOAD).select(*ranks)
+    )
     report = column(risk_report(scores.where("upload_id = 2")), "line", "line_no")
     reported = found.where("upload_id = 2").select("position", "report").dropna()
     assert reported.collect() == [(1, "".join(f"{line}\n" for line in report))]
 
     (single,) = csv_rows(Path(downloads.download_path(str(output), 4, downloads.FULL_ANALYSIS)))
-    assert (list(single), single["lot_id"], single["order_method_id"]) == (list(exports.ANALYSIS_TYPES), "L", "")
+    assert (
+        list(single),
+        single["lot_id"],
+        single["order_method_id"],
+    ) == (list(exports.ANALYSIS_TYPES), "L", "")
     without_red = Path(downloads.download_path(str(output), 4, downloads.HIGH_RISK))
     assert without_red.read_text() == ",".join(exports.HIGH_RISK_TYPES) + "\n"
-    reasons = {int(row["upload_id"]): row["reason"] for row in csv_rows(*output.glob("current/without_downloads/*.csv"))}
+    reasons = {
+        int(row["upload_id"]): row["reason"]
+        for row in csv_rows(*output.glob("current/without_downloads/*.csv"))
+    }
     assert sorted(reasons) == list(range(5, 12)) and "no valid contract" in reasons[8]
 
     (output / "notes.txt").write_text("not a download")

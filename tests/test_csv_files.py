@@ -112,7 +112,8 @@ def test_mixed_record_endings_lose_nothing(spark, tmp_path, any_split):
 
 
 @pytest.mark.parametrize(
-    ("line", "fault"), [('"open,1,c,5,0,2023-01-01,1', "quote"), ("L,1,c,1,250,000,0,2023-01-01,1", "record longer")]
+    ("line", "fault"),
+    [('"open,1,c,5,0,2023-01-01,1', "quote"), ("L,1,c,1,250,000,0,2023-01-01,1", "record longer")],
 )
 def test_a_malformed_file_fails_the_read_by_name(spark, tmp_path, any_split, line, fault):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n{records(range(3))}")
@@ -126,7 +127,8 @@ def test_files_and_uploads_read_random_text_alike(spark, tmp_path, any_split):
     pieces = ['"', '""', ",", "\n", "\r", "\r\n", "a", "я", " ", "\\", '"Alpha" LLP', "x" * 40]
     headers = [HEADER] * 5 + [f"\ufeff\n\n{HEADER},\"two\nlines\"", f'{HEADER},"open', "lot_id", ""]
     texts = [
-        f"{draw.choice(headers)}\n" + "".join(draw.choices(pieces, k=draw.choice([0, 9, 60, 1500]))) for _ in range(60)
+        f"{draw.choice(headers)}\n" + "".join(draw.choices(pieces, k=draw.choice([0, 9, 60, 1500])))
+        for _ in range(60)
     ]
     for upload_id, text in enumerate(texts):
         (tmp_path / f"{upload_id}.csv").write_bytes(text.encode())

@@ -67,7 +67,11 @@ def test_the_commands_take_a_date_format_and_can_drop_unknown_customers(spark, c
     options = ["--date-format=dd.MM.yyyy HH:mm", "--drop-unknown-customers"]
     assert main([command, str(csv_file), str(tmp_path / "out"), *options]) == 0
     written = spark.read.csv(f"{tmp_path}/out/current", header=True)
-    assert column(written, "accept_date", "lot_id") == ["01.01.2023 00:00", "02.01.2023 00:00", "12.03.2023 02:30"]
+    assert column(written, "accept_date", "lot_id") == [
+        "01.01.2023 00:00",
+        "02.01.2023 00:00",
+        "12.03.2023 02:30",
+    ]
 
 
 def test_the_analysis_leaves_only_its_result_in_the_scratch_folder(spark, csv_file, tmp_path):

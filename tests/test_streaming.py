@@ -135,7 +135,9 @@ def test_a_diluted_pair_leaves_the_watchlist(spark, tmp_path):
         assert job.watchlist.read().count() == watched
 
 
-@pytest.mark.parametrize("kind", [monitors.SplittingAlerts, monitors.PairConcentration, monitors.MethodMonths])
+@pytest.mark.parametrize(
+    "kind", [monitors.SplittingAlerts, monitors.PairConcentration, monitors.MethodMonths]
+)
 def test_a_batch_of_one_contract_reads_only_its_bucket(spark, tmp_path, monkeypatch, kind):
     def note_files(stored: Table, *arguments) -> DataFrame:
         rows = scan(stored, *arguments)

@@ -57,7 +57,10 @@ EXPECTED = {
         (4, 2024, 10, 4, 1, -2, log(1001)),
         (5, 2024, 10, 4, 1, 1, log(401)),
     ],
-    profiles.provider_profile: [(1, 4, 1600, 400, sqrt(180_000), 250, 2, 2), (2, 1, 400, 400, None, 400, 1, 0)],
+    profiles.provider_profile: [
+        (1, 4, 1600, 400, sqrt(180_000), 250, 2, 2),
+        (2, 1, 400, 400, None, 400, 1, 0),
+    ],
     profiles.customer_profile: [("a", 4, 1000, 250, 250, 2, 2), ("b", 1, 1000, 1000, 1000, 1, 1)],
     profiles.pair_profile: [
         ("a", 1, 3, 600, 200, MONDAY, SUNDAY, 5),
@@ -130,7 +133,10 @@ def test_all_features_of_one_contract(spark, folder):
     parties = (4, 1600, 400, sqrt(180_000), 250, 2, 2, 4, 1000, 250, 250, 2, 2)
     pair_and_method = (3, 600, 200, MONDAY, SUNDAY, 5, 2, 1, 700, sqrt(180_000), 0.5)
     shares = (0.75, 0.6, 0.75, 0.75, 0.8)
-    assert_rows(profiles.contract_features(spark, folder).where("row_id = 3"), [own + parties + pair_and_method + shares])
+    assert_rows(
+        profiles.contract_features(spark, folder).where("row_id = 3"),
+        [own + parties + pair_and_method + shares],
+    )
 
 
 def test_rule_coverage(spark, folder):
