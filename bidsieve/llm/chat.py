@@ -137,6 +137,7 @@ def _blocks(turns: DataFrame, template: ChatTemplate, budget: WindowBudget) -> D
     position = F.col("position")
     is_system = (position == 0) & (F.col("role") == "system")
     reach = F.least(F.when(~is_system, position + budget.history_turns), "last_position")
+    visited = F.sequence(F.floor(position / budget.block_turns), F.floor(reach / budget.block_turns))
     header = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     sent = turns.select(
         "conv_id",
@@ -145,7 +146,7 @@ def _blocks(turns: DataFrame, template: ChatTemplate, budget: WindowBudget) -> D
         is_system.alias("is_system"),
         F.concat(header, template.escape(F.col("text")), F.lit(template.turn_end)).alias("written"),
         F.when(F.col("role") == "assistant", F.length(header)).alias("target_start"),
-        F.explode(F.sequence(*(F.floor(end / budget.block_turns) for end in (position, reach)))).alias("block"),
+        F.explode(visited).alias("block"),
     )
     in_block = Window.partitionBy("conv_id", "block").orderBy("position")
     chars = F.length("written")

@@ -104,7 +104,9 @@ def search_top_k(index: ImpactIndex, queries: DataFrame, k: int, block_queries:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     blocks = ceil(queries.count() / block_queries) or 1
-    asked = queries.select("vec_id", "vector", _dealt(blocks).alias("block"), each_of(index.count).alias("shard"))
+    asked = queries.select(
+        "vec_id", "vector", _dealt(blocks).alias("block"), each_of(index.count).alias("shard")
+    )
     offered = index.shards.withColumn("block", each_of(blocks))
     hits = by_task(offered).cogroup(by_task(asked)).applyInArrow(search, _HIT_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -163,8 +165,8 @@ class _Shard:
         """Three rows with the query id, vector id and exact score of each query's k best here."""
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
-        hits = []
-        for query_id, query, possible in zip(query_ids, queries, self.possible_members(query_ids, queries, k)):
+        hits, unproven = [], self.possible_members(query_ids, queries, k)
+        for query_id, query, possible in zip(query_ids, queries, unproven):
             members = np.flatnonzero(possible)
             scores = self.vectors[members] @ query
             best = np.argsort(-scores, kind="stable")[:k]
@@ -196,5 +198,6 @@ class _Shard:
             if not unproven.any():
                 break
             running = running[unproven]
-            accumulators, weights = accumulators.compress(unproven, axis=1), weights.compress(unproven, axis=1)
+            accumulators = accumulators.compress(unproven, axis=1)
+            weights = weights.compress(unproven, axis=1)
         return possible

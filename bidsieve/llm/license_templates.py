@@ -117,7 +117,9 @@ _GNU_LICENSES = {
 
 TEMPLATES = (
     *(
-        LicenseTemplate(identifier, category, f"{opening} {name}", name.removeprefix("the ").removeprefix("a "))
+        LicenseTemplate(
+            identifier, category, f"{opening} {name}", name.removeprefix("the ").removeprefix("a ")
+        )
         for (identifier, category), names in _NAMES.items()
         for name in names
         for opening in _NOTICE_OPENINGS

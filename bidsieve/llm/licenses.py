@@ -88,15 +88,18 @@ class LicenseMatcher:
             return []
         known = [(place, bigram) for place, bigram in enumerate(pairwise(words)) if bigram in self._known]
         found = [match for pattern in possible for match in self._passages(pattern, known, words)]
+        found.sort(key=lambda match: (-match.dice, -match.words, match.first_word, match.license))
         taken, best = set(), []
-        for match in sorted(found, key=lambda match: (-match.dice, -match.words, match.first_word, match.license)):
+        for match in found:
             places = range(match.first_word, match.first_word + match.words)
             if taken.isdisjoint(places):
                 taken.update(places)
                 best.append(match)
         return best
 
-    def _passages(self, pattern: _Pattern, known: list[tuple[int, Bigram]], words: list[str]) -> Iterator[Match]:
+    def _passages(
+        self, pattern: _Pattern, known: list[tuple[int, Bigram]], words: list[str]
+    ) -> Iterator[Match]:
         """Compare the passages of a fitting size that begin and end with a run of the template's bigrams."""
         hits = [place for place, bigram in known if bigram in pattern.bigrams]
         is_hit = set(hits)
@@ -110,7 +113,9 @@ class LicenseMatcher:
                 passage = words[start : end + 1]
                 dice = 2 * (Counter(pairwise(passage)) & pattern.bigrams).total() / sizes
                 if dice >= self._threshold and pattern.name_words.issubset(passage):
-                    yield Match(pattern.template.license, pattern.template.category, dice, start, len(passage))
+                    yield Match(
+                        pattern.template.license, pattern.template.category, dice, start, len(passage)
+                    )
 
 
 def scan_licenses(

@@ -106,7 +106,7 @@ def _lay_out(doc_tokens: np.ndarray, settings: PackingSettings) -> tuple[np.ndar
     for share in _FILLER_SHARES:
         least = np.where(rank_by_length < share * len(doc_tokens), settings.smallest_filler, capacity)
         cut = zip(doc_tokens.tolist(), least.tolist())
-        lengths = np.array([length for tokens, smallest in cut for length in _cut(tokens, capacity, smallest)])
+        lengths = np.array([size for tokens, smallest in cut for size in _cut(tokens, capacity, smallest)])
         windows = fit_windows(lengths, capacity)
         if windows.max() < enough:
             break

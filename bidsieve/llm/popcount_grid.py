@@ -94,7 +94,9 @@ def _entries(fingerprints: DataFrame, grids: int, tile_points: int) -> DataFrame
     tiling = (
         _visits(crowded)
         .groupBy("cell")
-        .agg(F.sum("count").alias("points"), F.sum(F.when(F.col("at_home"), F.col("count"))).alias("residents"))
+        .agg(
+            F.sum("count").alias("points"), F.sum(F.when(F.col("at_home"), F.col("count"))).alias("residents")
+        )
     )
     entries = lookup(tiling, ["cell"], "points")(_visits(homes).select("cell", "at_home", "fingerprint"))
 

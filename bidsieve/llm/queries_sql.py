@@ -5,7 +5,8 @@ WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scored AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_inner_product(query.vector, other.vector)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id % 50 = 0 AND query.vec_id != other.vec_id)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
@@ -15,8 +16,10 @@ FROM scored QUALIFY rank <= 5"""
 def _shingles(table: str, key: str) -> str:
     """Each row's distinct runs of five words. For Latin script, this folds case as the search does."""
     return rf"""
-    SELECT DISTINCT {key}, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-    FROM (SELECT {key}, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+') AS words FROM {table})"""
+    SELECT DISTINCT {key},
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
+    FROM (SELECT {key}, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+') AS words
+        FROM {table})"""
 
 
 BENCHMARK_CONTAMINATION = f"""

@@ -161,8 +161,10 @@ def _constant_array(values: Sequence[int], kind: str) -> Column:
 
 def _count_at_most(bounds: Sequence[int], key: Column) -> Column:
     """How many of the sorted bounds are at most the key, by binary search."""
-    table = _constant_array(bounds, _KEY)
-    steps = _constant_array([1 << power for power in reversed(range(len(bounds).bit_length()))], "int")
-    return F.aggregate(
-        steps, F.lit(0), lambda seen, step: F.when(F.get(table, seen + step - 1) <= key, seen + step).otherwise(seen)
-    )
+
+    def advance(seen: Column, step: Column) -> Column:
+        probe = F.get(_constant_array(bounds, _KEY), seen + step - 1)
+        return F.when(probe <= key, seen + step).otherwise(seen)
+
+    steps = [1 << power for power in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(_constant_array(steps, "int"), F.lit(0), advance)

@@ -81,7 +81,8 @@ def _restarts_at_word_ends(config: dict) -> bool:
         and all(among(step, (_PLAIN_BYTES,)) for step in later)
         and all(among(step, _LOCAL_NORMALIZERS) for step in steps("normalizer", "normalizers"))
         and not config["model"].get("dropout")
-        and not any(token["rstrip"] or set(token["content"]) & set(" \n.,") for token in config["added_tokens"])
+        and not any(token["rstrip"] for token in config["added_tokens"])
+        and not any(set(token["content"]) & set(" \n.,") for token in config["added_tokens"])
     )
 
 

@@ -40,7 +40,10 @@ def random_turns() -> list[tuple]:
     for conv_id, count in enumerate([300, *(draw.randint(1, 30) for _ in range(40))], 10):
         first = draw.choice(["system", "user"])
         roles = [first, *(["user", "assistant"][place % 2] for place in range(count - 1))]
-        turns += [(conv_id, 100 * n, role, prose(draw.randint(0, 12), draw.random())) for n, role in enumerate(roles)]
+        turns += [
+            (conv_id, 100 * n, role, prose(draw.randint(0, 12), draw.random()))
+            for n, role in enumerate(roles)
+        ]
     return draw.sample(turns, len(turns))
 
 
@@ -74,7 +77,9 @@ def test_windows_match_those_built_turn_by_turn(spark, budget):
     rows = [*ODD_TURNS, *random_turns()]
     turns = with_clashing_columns(table(spark, rows, SCHEMA))
     windows = format_conversations(turns, budget=budget, turn_tokens=F.length("text"))
-    found = windows.withColumns({"turns": ChatTemplate().parse(F.col("text")), "loss": loss_texts()}).collect()
+    found = windows.withColumns(
+        {"turns": ChatTemplate().parse(F.col("text")), "loss": loss_texts()}
+    ).collect()
     expected = windows_one_by_one(rows, budget)
     assert len(found) == len(expected)
     for window in found:

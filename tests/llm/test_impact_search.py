@@ -15,7 +15,9 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def score_everything(vectors: dict[int, list[int]], queries: list[int], k: int) -> list[tuple]:
     def best(query: int) -> list[tuple]:
-        scores = {i: sum(a * b for a, b in zip(vectors[query], own)) for i, own in vectors.items() if i != query}
+        scores = {
+            i: sum(a * b for a, b in zip(vectors[query], own)) for i, own in vectors.items() if i != query
+        }
         return sorted(scores.items(), key=lambda hit: (-hit[1], hit[0]))[:k]
 
     return [(query, rank, *hit) for query in sorted(queries) for rank, hit in enumerate(best(query), 1)]
@@ -70,7 +72,15 @@ def test_shards_and_blocks_merge_to_the_exact_top(spark):
 
 def test_odd_vectors(spark):
     unusable = [(None, [1.0]), (10, None), (11, [None, 1.0]), (12, [float("nan")]), (13, [float("-inf")])]
-    rows = [*unusable, (-1, [-0.001, 1.0]), (1, []), (2, [0.5]), (2, [0.5]), (3, [0.0, 9.0]), (3, [1.0, 1.0, 1.0])]
+    rows = [
+        *unusable,
+        (-1, [-0.001, 1.0]),
+        (1, []),
+        (2, [0.5]),
+        (2, [0.5]),
+        (3, [0.0, 9.0]),
+        (3, [1.0, 1.0, 1.0]),
+    ]
     vectors = integer_vectors(with_clashing_columns(table(spark, rows, SCHEMA)))
     integers = {-1: [-1, 256], 1: [], 2: [128], 3: [256, 256, 256]}
     found = search_top_k(build_impact_index(vectors, shard_vectors=1), vectors, 5)

@@ -24,7 +24,10 @@ MATCHER = LicenseMatcher(TEMPLATES, 0.8)
         ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
         ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
-        ("All rights reserved. Licensed under the Apache License, Version 2.0.", ["Apache-2.0", "All-Rights-Reserved"]),
+        (
+            "All rights reserved. Licensed under the Apache License, Version 2.0.",
+            ["Apache-2.0", "All-Rights-Reserved"],
+        ),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("The rights are all reserved under the table at MIT.", []),
     ],
@@ -35,7 +38,9 @@ def test_notices_are_found_inside_prose(notice, licenses):
 
 def test_every_template_is_its_own_best_match():
     for template in TEMPLATES:
-        assert [match[:3] for match in MATCHER.scan(template.text)] == [(template.license, template.category, 1)]
+        assert [
+            match[:3] for match in MATCHER.scan(template.text)
+        ] == [(template.license, template.category, 1)]
 
 
 def test_an_edited_licence_has_the_dice_coefficient_of_its_bigrams():
@@ -53,10 +58,12 @@ def test_pruning_never_loses_the_best_passage(threshold):
         words = ["a", "b", *(word for edit in edits for word in edit), "c"]
         wanted = Counter(pairwise(template))
         best = max(
-            2 * (Counter(pairwise(words[first : last + 1])) & wanted).total() / (last - first + wanted.total())
+            2 * (Counter(pairwise(words[first : last + 1])) & wanted).total()
+            / (last - first + wanted.total())
             for first, last in combinations(range(len(words)), 2)
         )
-        found = LicenseMatcher([LicenseTemplate("L", "any", " ".join(template))], threshold).scan(" ".join(words))
+        matcher = LicenseMatcher([LicenseTemplate("L", "any", " ".join(template))], threshold)
+        found = matcher.scan(" ".join(words))
         assert [match.dice for match in found[:1]] == ([best] if best >= threshold else [])
 
 

@@ -9,7 +9,14 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bidsieve.llm.packing import PackingSettings, _lay_out, assemble_sequences, balance, fit_windows, pack_documents
+from bidsieve.llm.packing import (
+    PackingSettings,
+    _lay_out,
+    assemble_sequences,
+    balance,
+    fit_windows,
+    pack_documents,
+)
 from bidsieve.llm.tokenizer import tokenizer_file
 from tests.llm.support import ODD_DOCUMENTS, WORD_BPE, bag, documents, library_ids, prose
 
@@ -73,7 +80,10 @@ def test_pieces_rebuild_the_documents_and_fill_the_sequences(spark):
 
 
 def test_the_layout_does_not_depend_on_row_order(spark):
-    one, other = (pack_documents(documents(spark, rows), tokenizer_file(WORD_BPE), 1, SMALL) for rows in (ROWS, ROWS[::-1]))
+    one, other = (
+        pack_documents(documents(spark, rows), tokenizer_file(WORD_BPE), 1, SMALL)
+        for rows in (ROWS, ROWS[::-1])
+    )
     assert bag(one) == bag(other)
 
 

@@ -46,7 +46,9 @@ def test_token_ids_and_counts_are_the_librarys(spark, corpus_dir, texts):
 
 
 def test_neighbours_and_contamination_match_their_sql(spark, corpus_dir):
-    assert_same_rows(queries.nearest_embeddings(spark, corpus_dir), run_sql(queries_sql.NEAREST_EMBEDDINGS, corpus_dir))
+    assert_same_rows(
+        queries.nearest_embeddings(spark, corpus_dir), run_sql(queries_sql.NEAREST_EMBEDDINGS, corpus_dir)
+    )
     leaks = run_sql(queries_sql.BENCHMARK_CONTAMINATION, corpus_dir)
     assert len(leaks) > 10
     assert_same_rows(queries.benchmark_contamination(spark, corpus_dir), leaks)
@@ -66,7 +68,9 @@ def test_exactly_the_documents_with_a_notice_get_its_licence(spark, corpus_dir,
     expected = set()
     for doc_id, text in texts.items():
         for line in text.lower().splitlines():
-            expected |= {(doc_id, name) for word, name in telltales.items() if word in line and "license" in line}
+            expected |= {
+                (doc_id, name) for word, name in telltales.items() if word in line and "license" in line
+            }
             expected |= {(doc_id, "All-Rights-Reserved")} if "reserved" in line else set()
     found = queries.document_licenses(spark, corpus_dir).selectExpr("doc_id", "explode(matches.license)")
     assert set(bag(found)) == expected
@@ -107,9 +111,13 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, corp
         kept.append({row.doc_id for row in docs.collect()})
     good, distinct, clean = kept
 
-    assert good == {row.doc_id for row in queries.quality_scores(spark, corpus_dir).collect() if row.predicted}
+    assert good == {
+        row.doc_id for row in queries.quality_scores(spark, corpus_dir).collect() if row.predicted
+    }
     assert distinct == {group[2] for group in groups_from_all_pairs([(i, texts[i]) for i in good])}
-    assert clean == distinct - set(run_sql(queries_sql.BENCHMARK_CONTAMINATION, corpus_dir)["doc_id"].to_pylist())
+    assert clean == distinct - set(
+        run_sql(queries_sql.BENCHMARK_CONTAMINATION, corpus_dir)["doc_id"].to_pylist()
+    )
     assert {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()} == clean
 
 

@@ -35,7 +35,9 @@ def test_small_chunks_and_overlaps_change_no_count(spark, name):
         ids = library_ids(name, texts)
     counts = count_tokens(documents(spark, ROWS), tokenizer_file(name), chunk_chars=500, overlap_chars=50)
     assert counts.columns == ["doc_id", "n_bytes", "n_tokens"]
-    assert bag(counts) == Counter((row[0], len(text.encode()), len(own)) for row, text, own in zip(ROWS, texts, ids))
+    assert bag(counts) == Counter(
+        (row[0], len(text.encode()), len(own)) for row, text, own in zip(ROWS, texts, ids)
+    )
 
 
 @cache

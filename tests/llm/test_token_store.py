@@ -47,7 +47,9 @@ def test_files_are_ordered_encoded_and_indexed(store, expected):
     assert all(column.has_column_index and column.has_offset_index for column in (doc_id, token_ids))
 
 
-@pytest.mark.parametrize(("start", "end"), [(0, 3), (40_000, 200_000), (500_000, 10**9), (9, 9), (10**9, 10**10)])
+@pytest.mark.parametrize(
+    ("start", "end"), [(0, 3), (40_000, 200_000), (500_000, 10**9), (9, 9), (10**9, 10**10)]
+)
 def test_a_token_range_is_a_slice_of_the_corpus(store, expected, start, end):
     pieces = sorted(store.token_range(start, end).collect(), key=lambda row: row.start)
     corpus = list(chain.from_iterable(row[3] for row in expected))
