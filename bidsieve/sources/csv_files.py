@@ -49,14 +49,9 @@ class CsvFiles:
             require_columns(first.names, columns, first.file_path)
         line_end = _line_end(spark, path) if first and first.is_split else "\n"
         files, records = read_records(spark, path, line_end)
-        contents = records.groupBy(FILE_ID).agg(
-            F.max("width").alias("widest"), F.max(RECORD_NO).alias("last_record")
-        )
-        headers = records.where("header IS NOT NULL").select(FILE_ID, "header")
         header = F.col("header")
         is_malformed = F.col("unclosed") | (F.col("widest") > F.size(header))
-        described = files.join(contents, FILE_ID, "left").join(headers, FILE_ID, "left")
-        checks = csv_text.with_file_check(described, header, is_malformed, F.col("last_record"), columns)
+        checks = csv_text.with_file_check(files, header, is_malformed, F.col("last_record"), columns)
         return cls(materialize(checks.drop("header", "widest", "last_record")), records, columns)
 
     def require_all_good(self, source: str) -> None:
@@ -74,7 +69,7 @@ class CsvFiles:
     def cells(self, chosen: DataFrame, *carried: str) -> DataFrame:
         """``record_no`` and the columns as written, for some stored rows of ``checks`` that are ok."""
         files = chosen.select(FILE_ID, "records", "places", *carried)
-        rows = stored_lookup(files, [FILE_ID], "records")(self.records.select(FILE_ID, RECORD_NO, "cells"))
+        rows = stored_lookup(files, [FILE_ID], "records")(self.records)
         picked = csv_text.named_cells(F.col("cells"), F.col("places"), self.columns)
         body = rows.where(F.col("records").isNotNull() & (F.col(RECORD_NO) > 0))
         return body.select(*carried, RECORD_NO, *picked)

@@ -31,9 +31,9 @@ RECORD_NO = "record_no"
 class CsvRecords(NamedTuple):
     """What was found in the files that have any line.
 
-    ``files`` has ``file_id``, ``file_name``, a ``digest`` that is equal for equal bytes within one
-    read, and ``unclosed``, which is true if the file ends inside quotes. ``records`` has ``file_id``,
-    ``record_no`` from 0, ``cells``, their number as ``width``, and for record 0 the cells as ``header``.
+    ``records`` has ``file_id``, ``record_no`` from 0 and ``cells``. ``files`` has ``file_id``,
+    ``file_name``, a ``digest`` that is equal for equal bytes within one read, the ``header``, the cells
+    in the ``widest`` record, the ``last_record``, and whether the file ends in an ``unclosed`` quote.
     """
 
     files: DataFrame
@@ -64,12 +64,21 @@ def read_records(spark: SparkSession, path: str, line_end: str = "\n") -> CsvRec
         .where(F.col(RECORD_NO).isNotNull())
     )
     whole = numbered.where("width IS NOT NULL").select(FILE_ID, RECORD_NO, "cells", "width")
-    files = splits.groupBy(FILE_ID).agg(
-        F.max("file_name").alias("file_name"),
-        F.expr("array(bit_xor(digest[0]), bit_xor(digest[1])) AS digest"),
-        F.max("unclosed_record").isNotNull().alias("unclosed"),
+    records = _joined_fragments(numbered).unionByName(whole, allowMissingColumns=True)
+    described = splits.select(FILE_ID, "offset", "file_name", "digest", "unclosed_record")
+    files = (
+        described.unionByName(records.drop("cells"), allowMissingColumns=True)
+        .groupBy(FILE_ID)
+        .agg(
+            F.get(F.collect_list(F.when(F.col("offset") == 0, F.col("file_name"))), 0).alias("file_name"),
+            F.get(F.collect_list("header"), 0).alias("header"),
+            F.expr("array(bit_xor(digest[0]), bit_xor(digest[1])) AS digest"),
+            F.max("unclosed_record").isNotNull().alias("unclosed"),
+            F.max("width").alias("widest"),
+            F.max(RECORD_NO).alias("last_record"),
+        )
     )
-    return CsvRecords(files, _joined_fragments(numbered).unionByName(whole, allowMissingColumns=True))
+    return CsvRecords(files, records.select(FILE_ID, RECORD_NO, "cells"))
 
 
 def _resolved(splits: DataFrame) -> DataFrame:
