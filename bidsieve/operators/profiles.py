@@ -8,6 +8,8 @@ from the *trades*: one stored row per pair and method.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from bidsieve.config import DEFAULTS, PriceRules
 from bidsieve.functions.amounts import mean, sample_deviation, total
 from bidsieve.functions.dates import busy_days, full_days
 from bidsieve.functions.rules.price import upper_fence
+from bidsieve.operators.lookup import Transform, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, Scope
 from bidsieve.session import concurrently
@@ -118,31 +121,43 @@ def pairs_of_trades(trades: DataFrame, scope: Scope = ()) -> DataFrame:
     )
 
 
-def party_medians(contracts: DataFrame, scope: Scope = ()) -> tuple[DataFrame, DataFrame]:
-    """The median amount ``p50`` of each provider and of each customer, from the same scans."""
+def party_medians(contracts: DataFrame, scope: Scope = ()) -> Transform:
+    """Prepare each provider's and each customer's median amount, from the same scans, for adding to pairs."""
     parties = f"stack(2, true, {PROVIDER}, '', false, 0L, {CUSTOMER}) AS (sells, {PROVIDER}, {CUSTOMER})"
     amounts = contracts.selectExpr(*scope, AMOUNT, parties)
     medians = materialize(exact_percentiles(amounts, AMOUNT, [50], [*scope, "sells", *PAIR]))
-    return medians.where("sells").drop(CUSTOMER), medians.where("NOT sells").drop(PROVIDER)
+
+    def of(party: str, key: str, rows: DataFrame) -> Transform:
+        table = rows.select(*scope, key, "value_count", F.col("p50").alias(f"{party}_median_value"))
+        with_median = stored_lookup(table, [*scope, key], "value_count")
+        return lambda pairs: with_median(pairs).drop("value_count")
+
+    of_provider = of("provider", PROVIDER, medians.where("sells"))
+    of_customer = of("customer", CUSTOMER, medians.where("NOT sells"))
+    return lambda pairs: of_customer(of_provider(pairs))
 
 
-def _trades_and_medians(contracts: DataFrame, scope: Scope, party: str) -> list[DataFrame]:
-    return concurrently(
-        contracts.sparkSession,
-        lambda: stored_trades(contracts, scope),
-        lambda: exact_percentiles(contracts, AMOUNT, [50], [*scope, party]),
+def _with_median(
+    contracts: DataFrame, keys: list[str], name: str, profile: Callable[[], DataFrame]
+) -> DataFrame:
+    rest, medians = concurrently(
+        contracts.sparkSession, profile, lambda: exact_percentiles(contracts, AMOUNT, [50], keys)
     )
+    return rest.join(medians, keys).withColumnRenamed("p50", name)
 
 
 def provider_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each provider's contracts, value statistics, distinct customers and usual method."""
-    return providers_of_trades(contracts, *_trades_and_medians(contracts, scope, PROVIDER), scope)
+    return _with_median(
+        contracts,
+        [*scope, PROVIDER],
+        "provider_median_value",
+        lambda: providers_of_trades(contracts, stored_trades(contracts, scope), scope),
+    ).select(*scope, PROVIDER, *PROVIDER_FEATURES)
 
 
-def providers_of_trades(
-    contracts: DataFrame, trades: DataFrame, medians: DataFrame, scope: Scope
-) -> DataFrame:
-    """The :func:`provider_profile`. Only the deviation needs the contracts, to keep its precision.
+def providers_of_trades(contracts: DataFrame, trades: DataFrame, scope: Scope) -> DataFrame:
+    """The :func:`provider_profile` but for the median. The deviation reads the contracts, for precision.
 
     The usual method is the most used, the smallest on a tie, and 0 where no contract names one.
     """
@@ -153,24 +168,27 @@ def providers_of_trades(
     uses = trades.groupBy(*keys, METHOD).agg(F.sum("cp_contracts").alias("uses"))
     preference = F.when(F.col(METHOD).isNotNull(), F.struct(-F.col("uses"), METHOD))
     usual = uses.groupBy(*keys).agg(F.zeroifnull(F.min(preference)[METHOD]).alias("provider_common_method"))
-    profile = sums.join(deviations, keys).join(usual, keys).join(medians, keys)
-    return profile.withColumnRenamed("p50", "provider_median_value").select(*keys, *PROVIDER_FEATURES)
+    return sums.join(deviations, keys).join(usual, keys)
 
 
 def customer_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each customer's contracts, spending statistics, distinct providers and distinct methods."""
-    return customers_of_trades(*_trades_and_medians(contracts, scope, CUSTOMER), scope)
+    return _with_median(
+        contracts,
+        [*scope, CUSTOMER],
+        "customer_median_value",
+        lambda: customers_of_trades(stored_trades(contracts, scope), scope),
+    ).select(*scope, CUSTOMER, *CUSTOMER_FEATURES)
 
 
-def customers_of_trades(trades: DataFrame, medians: DataFrame, scope: Scope) -> DataFrame:
-    """The :func:`customer_profile`, from :func:`stored_trades` and the customers' medians."""
+def customers_of_trades(trades: DataFrame, scope: Scope) -> DataFrame:
+    """The :func:`customer_profile` but for the median, from :func:`stored_trades`."""
     keys = [*scope, CUSTOMER]
     providers = F.count_distinct(PROVIDER).alias("customer_unique_providers")
     sums = trades.groupBy(*keys).agg(*_rolled_up("customer"), providers)
     # Counted apart: two distinct counts in one aggregate would triple the rows before the shuffle.
     methods = trades.groupBy(*keys).agg(F.count_distinct(METHOD).alias("customer_unique_methods"))
-    profile = sums.join(methods, keys).join(medians, keys)
-    return profile.withColumnRenamed("p50", "customer_median_value").select(*keys, *CUSTOMER_FEATURES)
+    return sums.join(methods, keys)
 
 
 def with_known_method(contracts: DataFrame) -> DataFrame:

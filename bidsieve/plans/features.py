@@ -40,25 +40,26 @@ def contract_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """
     spark = contracts.sparkSession
 
-    def providers() -> Transform:
-        profile = profiles.providers_of_trades(contracts, trades, provider_medians, scope)
+    def described_pairs() -> DataFrame:
+        trades = profiles.stored_trades(contracts, scope)
+        providers = profiles.providers_of_trades(contracts, trades, scope)
         whole = market.market_of_pairs(trades, scope)
-        return market.provider_lookup(market.with_market_share(profile, whole, scope), scope)
-
-    rows, trades, (provider_medians, customer_medians), with_method = concurrently(
+        with_provider, with_customer = concurrently(
+            spark,
+            lambda: market.provider_lookup(market.with_market_share(providers, whole, scope), scope),
+            lambda: market.customer_lookup(profiles.customers_of_trades(trades, scope), scope),
+        )
+        return with_customer(with_provider(profiles.pairs_of_trades(trades, scope)))
+
+    with_medians, pairs, rows, with_method = concurrently(
         spark,
-        lambda: with_price_category(with_row_features(contracts), scope),
-        lambda: profiles.stored_trades(contracts, scope),
         lambda: profiles.party_medians(contracts, scope),
+        described_pairs,
+        lambda: with_price_category(with_row_features(contracts), scope),
         lambda: market.method_lookup(profiles.method_profile(contracts, scope), scope),
     )
-    customers = profiles.customers_of_trades(trades, customer_medians, scope)
-    with_provider, with_customer = concurrently(
-        spark, providers, lambda: market.customer_lookup(customers, scope)
-    )
-    pairs = with_customer(with_provider(profiles.pairs_of_trades(trades, scope)))
     shares = market.pair_shares()
-    joined = with_method(market.pair_lookup(pairs, scope)(rows)).withColumns(shares)
+    joined = with_method(market.pair_lookup(with_medians(pairs), scope)(rows)).withColumns(shares)
     return joined.select(
         *rows.columns,
         *profiles.PROVIDER_FEATURES,

@@ -16,7 +16,6 @@ from bidsieve.functions.amounts import DECILE_PERCENTS, inner_edges, total
 from bidsieve.operators.lookup import Transform, lookup, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.operators.profiles import (
-    METHOD_FEATURES,
     QUARTILES,
     customer_totals,
     method_profile,
@@ -165,11 +164,13 @@ def benchmark_lookup(
     groups = f"stack(2, true, {METHOD}, false, 0L) AS (of_method, {METHOD})"
     amounts = with_known_method(contracts.selectExpr(*scope, AMOUNT, groups))
     percents = _level_percents(rules, deciles, *QUARTILES)
-    prices = percentiles(amounts, AMOUNT, percents, [*by_method, "of_method"])
-    found = materialize(prices.join(method_profile(contracts, scope), by_method, "left"))
-
-    methods = found.where("of_method").select(*by_method, *METHOD_FEATURES, "p25", "p50", "p75")
-    levels = _as_price_levels(found.where("NOT of_method"), rules, scope, deciles)
-    with_method = stored_lookup(methods, by_method, "method_contracts")
+    prices, with_profile = concurrently(
+        contracts.sparkSession,
+        lambda: materialize(percentiles(amounts, AMOUNT, percents, [*by_method, "of_method"])),
+        lambda: method_lookup(method_profile(contracts, scope), scope),
+    )
+    quartiles = prices.where("of_method").select(*by_method, "value_count", "p25", "p50", "p75")
+    levels = _as_price_levels(prices.where("NOT of_method"), rules, scope, deciles)
+    with_quartiles = stored_lookup(quartiles, by_method, "value_count")
     with_levels = stored_lookup(levels, scope, "market_contracts")
-    return lambda rows: with_levels(with_method(rows))
+    return lambda rows: with_levels(with_quartiles(with_profile(rows)).drop("value_count"))

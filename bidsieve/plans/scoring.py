@@ -81,11 +81,15 @@ def risk_factors(contracts: DataFrame, settings: Settings = DEFAULTS, scope: Sco
     """
     with working_tables(contracts.sparkSession) as keep_only:
         evidence = Evidence.gather(contracts, settings, scope, forests=[settings.forest])
-        rows = evidence.ready_for_model(settings)
         if scope:
-            scored = with_anomaly_score_per_scope(rows, settings.forest, scope)
+            scored = with_anomaly_score_per_scope(evidence.ready_for_model(settings), settings.forest, scope)
         else:
-            scored = rows.withColumn("anomaly_score", evidence.anomaly_score(settings.forest))
+            score, rows = concurrently(
+                contracts.sparkSession,
+                lambda: evidence.anomaly_score(settings.forest),
+                lambda: evidence.ready_for_model(settings),
+            )
+            scored = rows.withColumn("anomaly_score", score)
         with_risk = with_ml_risk(scored.drop(*INPUTS, "market_contracts"), scope)
         keep_only(with_risk)
     return with_price_anomaly(with_risk, F.col("ml_risk"), settings)
