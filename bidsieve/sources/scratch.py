@@ -43,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
@@ -99,7 +99,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a frame that reads the stored rows."""
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     if (made := _tables_made.get()) is not None:
         made.append(path)
     return spark.read.schema(frame.schema).parquet(path)
