@@ -15,11 +15,12 @@ FROM scored QUALIFY rank <= 5"""
 
 def _shingles(table: str, key: str) -> str:
     """Each row's distinct runs of five words. For Latin script, this folds case as the search does."""
-    return rf"""
-    SELECT DISTINCT {key},
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
-    FROM (SELECT {key}, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+') AS words
-        FROM {table})"""
+    words = r"regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+')"
+    return f"""
+    SELECT DISTINCT {key}, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later
+        || ' ' || lead(word, 3) OVER later || ' ' || lead(word, 4) OVER later AS shingle
+    FROM (SELECT {key}, unnest({words}) AS word, generate_subscripts({words}, 1) AS place FROM {table})
+    WINDOW later AS (PARTITION BY {key} ORDER BY place) QUALIFY shingle IS NOT NULL"""
 
 
 BENCHMARK_CONTAMINATION = f"""
