@@ -17,10 +17,10 @@ def _shingles(table: str, key: str) -> str:
     """Each row's distinct runs of five words. For Latin script, this folds case as the search does."""
     words = r"regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\pL\pN]+')"
     return f"""
-    SELECT DISTINCT {key}, word || ' ' || lead(word, 1) OVER later || ' ' || lead(word, 2) OVER later
-        || ' ' || lead(word, 3) OVER later || ' ' || lead(word, 4) OVER later AS shingle
-    FROM (SELECT {key}, unnest({words}) AS word, generate_subscripts({words}, 1) AS place FROM {table})
-    WINDOW later AS (PARTITION BY {key} ORDER BY place) QUALIFY shingle IS NOT NULL"""
+    SELECT DISTINCT {key}, unnest(shingles) AS shingle FROM (
+        SELECT {key}, [concat_ws(' ', run[1], run[2], run[3], run[4], run[5])
+            FOR run IN list_zip(words, words[2:], words[3:], words[4:], words[5:], true)] AS shingles
+        FROM (SELECT {key}, {words} AS words FROM {table}))"""
 
 
 BENCHMARK_CONTAMINATION = f"""
