@@ -9,7 +9,8 @@ instead. It looks for the two ranks on either side of each percentile's position
 2. Only the values in the other wanted cells are read again. If such a cell has few enough rows,
    they are ranked directly. Otherwise they are first counted in finer cells.
 
-That is two scans up to some hundred million rows per group, and never more than four.
+That is two scans up to some hundred million rows per group, and never more than four. A table small
+enough to broadcast, with no more values than a single cell may have, is ranked directly as a whole.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.operators.lookup import stored_lookup
+from bidsieve.operators.sizing import fits_broadcast
 from bidsieve.session import HOT_KEY_ROWS
 from bidsieve.sources.scratch import materialize
 
@@ -69,6 +71,8 @@ def column_percentiles(
     is_open = f"_size > 2 AND _low < _high AND {wanted_inside}"
     # Bare numbers are so much narrower than contracts that a task can take many more of them.
     few_rows = 10 * HOT_KEY_ROWS.of(rows.sparkSession)
+    if fits_broadcast(rows) and rows.count() <= few_rows:
+        return _from_sorted_lists(values, keys, percents)
 
     settled = []
     resolutions = iter(_RESOLUTIONS)
@@ -90,7 +94,17 @@ def column_percentiles(
 
     shape = [*keys, "value_count", "_before", "_low", "_high"]
     found = reduce(DataFrame.union, (part.select(*shape) for part in [*settled, cells]))
-    return found.groupBy(*keys, "value_count").agg(*map(F.expr, map(_interpolated, percents)))
+    at_rank = "max(CASE WHEN _before = {rank} THEN _low WHEN _before < {rank} THEN _high END)"
+    return found.groupBy(*keys, "value_count").agg(*(_interpolated(percent, at_rank) for percent in percents))
+
+
+def _from_sorted_lists(values: DataFrame, keys: list[str], percents: Sequence[int]) -> DataFrame:
+    lists = values.groupBy(*keys).agg(
+        F.count("*").alias("value_count"), F.sort_array(F.collect_list("_value")).alias("_sorted")
+    )
+    return lists.select(
+        *keys, "value_count", *(_interpolated(percent, "_sorted[{rank}]") for percent in percents)
+    )
 
 
 def _holds_rank(percents: Sequence[int], first: str, last: str) -> str:
@@ -102,14 +116,11 @@ def _holds_rank(percents: Sequence[int], first: str, last: str) -> str:
     return f"exists(array({', '.join(map(str, percents))}), percent -> {is_near})"
 
 
-def _interpolated(percent: int) -> str:
-    """SQL: a percentile, from the settled cells of its group."""
+def _interpolated(percent: int, at_rank: str) -> Column:
+    """A percentile, given the SQL for its group's value at a ``{rank}``."""
     position = f"(value_count - 1) * {percent}"
-    lower, upper = (
-        f"max(CASE WHEN _before = {rank} THEN _low WHEN _before < {rank} THEN _high END)"
-        for rank in (f"{position} DIV 100", f"({position} + 99) DIV 100")
-    )
-    return f"{lower} + ({upper} - {lower}) * ({position} % 100 / 100) AS p{percent}"
+    lower, upper = (at_rank.format(rank=f"({position} + {up}) DIV 100") for up in (0, 99))
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 100 / 100) AS p{percent}")
 
 
 def _in_cells(values: DataFrame, resolution: int | None) -> DataFrame:

@@ -11,9 +11,11 @@ from hypothesis import strategies as st
 
 from bidsieve.operators.percentiles import column_percentiles, exact_percentiles
 from bidsieve.plans.features import with_price_category
-from tests.support import column, contract, table
+from bidsieve.session import TINY_TABLE_BYTES
+from tests.support import column, contract, spark_settings, table
 
 PERCENTS = (0, 1, 10, 25, 30, 50, 70, 75, 99, 100)
+TOO_LARGE_TO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", TINY_TABLE_BYTES.key: "-1"}
 
 
 def by_sorting(values: list[float], percent: int) -> float:
@@ -25,12 +27,15 @@ def by_sorting(values: list[float], percent: int) -> float:
 
 def assert_exact(spark, groups: list[list[float]]) -> None:
     rows = [(key, value) for key, values in enumerate(groups) for value in [*values, None]]
-    found = exact_percentiles(table(spark, rows, "key int, value double"), "value", PERCENTS, ["key"])
-    assert sorted(map(tuple, found.collect())) == [
+    expected = [
         (key, len(values), *(by_sorting(values, percent) for percent in PERCENTS))
         for key, values in enumerate(groups)
         if values
     ]
+    for limits in ({}, TOO_LARGE_TO_BROADCAST):
+        with spark_settings(spark, limits):
+            found = exact_percentiles(table(spark, rows, "key int, value double"), "value", PERCENTS, ["key"])
+            assert sorted(map(tuple, found.collect())) == expected
 
 
 def test_awkward_distributions(spark, any_plan):

@@ -83,7 +83,7 @@ def test_validation_and_column_choice_reach_the_scan(spark, data_dir):
 
 
 @pytest.mark.parametrize(("analysis", "most"), [(contract_features, 8), (score_contracts, 6)])
-def test_the_register_is_scanned_few_times_even_with_a_dense_pair(spark, contracts, analysis, most):
+def test_the_register_is_scanned_few_times_even_with_a_dense_pair(spark, contracts, any_plan, analysis, most):
     rows_read = spark.sparkContext.accumulator(0)
 
     def count_rows(batches):
