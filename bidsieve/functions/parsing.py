@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -94,6 +96,7 @@ _PARSERS = {
 }
 
 
+@cache
 def parse_field(name: str) -> Column:
     """One of the seven contract fields, parsed from the text column of that name."""
     return _PARSERS[FIELD_TYPES[name]](F.col(name))

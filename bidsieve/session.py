@@ -48,10 +48,6 @@ def session_builder(app_name: str = "bidsieve") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A scoring is many short stages. These cut what each pays for class loading, plan text and pages.
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.buffer.pageSize", "2m")
     )
 
 
