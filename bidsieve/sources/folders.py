@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -48,19 +48,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has made for itself, under a name of its own choosing."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+def fresh_path(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """A unique path inside ``parent`` for a new folder, and the function that removes that folder again."""
+    path = f"{parent.rstrip('/')}/bidsieve-{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+    return path, remove
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder inside ``parent`` and remove that new folder afterwards."""
-    path = f"{parent.rstrip('/')}/bidsieve-{uuid.uuid4().hex}"
+    path, remove = fresh_path(spark, parent)
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove()

@@ -11,7 +11,6 @@ from __future__ import annotations
 import atexit
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
@@ -19,12 +18,12 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsieve.sources.folders import remove_own, temporary_folder
+from bidsieve.sources.folders import fresh_path, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
-_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
+_tables_made: ContextVar[dict[str, Callable[[], None]] | None] = ContextVar("tables_made", default=None)
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _at_exit = ExitStack()
@@ -56,9 +55,13 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[root]
 
 
+def _fresh_scratch_path(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    return fresh_path(spark, _scope_folder.get() or _run_folder(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A path in the current scratch folder that nothing has used yet."""
-    return f"{_scope_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+    return _fresh_scratch_path(spark)[0]
 
 
 @contextmanager
@@ -78,13 +81,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[..., None]]:
     """Give a function that removes the tables made in the block, but for those its frames still read."""
-    made: list[str] = []
+    made: dict[str, Callable[[], None]] = {}
 
     def keep_only(*frames: DataFrame) -> None:
         read = {file.split("/")[-2] for frame in frames for file in frame.inputFiles()}
         for path in [path for path in made if path.split("/")[-1] not in read]:
-            remove_own(spark, path)
-            made.remove(path)
+            remove = made.pop(path)
+            remove()
 
     outer, token = _tables_made.get(), _tables_made.set(made)
     try:
@@ -92,14 +95,14 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[..., None]]:
     finally:
         _tables_made.reset(token)
         if outer is not None:
-            outer.extend(made)
+            outer.update(made)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a frame that reads the stored rows."""
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path, remove = _fresh_scratch_path(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     if (made := _tables_made.get()) is not None:
-        made.append(path)
+        made[path] = remove
     return spark.read.schema(frame.schema).parquet(path)
