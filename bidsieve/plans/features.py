@@ -11,7 +11,6 @@ from bidsieve.functions.dates import calendar_features
 from bidsieve.functions.rules.competition import high_win_rate, provider_win_rate
 from bidsieve.functions.rules.concentration import market_dominance
 from bidsieve.operators import profiles
-from bidsieve.operators.lookup import Transform
 from bidsieve.plans import market
 from bidsieve.schema import AMOUNT, DATE, METHOD, PROVIDER, Scope
 from bidsieve.session import concurrently
