@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from bidsieve.operators.sizing import spread
 
+# The type that a key has when it is read from a stored table. Joining another would shuffle twice.
+KEY_TYPE = "struct<doc_id long, text_hash long>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
@@ -23,22 +26,24 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`text_or_empty` as valid UTF-8, which Python tasks need."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null and always valid UTF-8."""
-    return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    """Only ``doc_id`` and the :func:`valid_text`."""
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
 def document_key() -> Column:
     """What tells documents apart. It is never null, and equal only for repeats of one document."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")
-    )
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Each row's :func:`document_key` as ``key`` and its ``text``, dealt over all cores."""
-    text = F.make_valid_utf8(text_or_empty())
-    return spread(docs, "doc_id").select(document_key().alias("key"), text.alias("text"))
+    return spread(docs, "doc_id").select(document_key().alias("key"), valid_text().alias("text"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -1,8 +1,8 @@
 """Near-duplicate groups by SimHash.
 
-See Charikar, "Similarity Estimation Techniques from Rounding Algorithms", STOC 2002. The texts are
-read once and never shuffled. Equal fingerprints are merged before the search, so a group of exact
-copies of any size is a single point in it.
+See Charikar, "Similarity Estimation Techniques from Rounding Algorithms", STOC 2002. Finding the
+groups reads the texts once and never shuffles them. Equal fingerprints are merged before the search,
+so a group of exact copies of any size is a single point in it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from bidsieve.llm.corpus import keyed_texts, one_row_each
+from bidsieve.llm.corpus import KEY_TYPE, keyed_texts, one_row_each
 from bidsieve.llm.popcount_grid import spanning_links
 from bidsieve.llm.words import shingles
 from bidsieve.llm.workers import text_slices
@@ -77,15 +77,22 @@ def _with_leader(docs: DataFrame, shingle_words: int, max_distance: int) -> Data
             prints = [fingerprint(text, shingle_words) for text in texts]
             yield pa.record_batch({"key": rows["key"], "fingerprint": pa.array(prints, pa.int64())})
 
-    schema = "key struct<doc_id long, text_hash long>, fingerprint long"
-    signed = materialize(keyed_texts(docs).mapInArrow(sign, schema))
+    signed = materialize(keyed_texts(docs).mapInArrow(sign, f"key {KEY_TYPE}, fingerprint long"))
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first")
     distinct = materialize(signed.groupBy("fingerprint").agg(first, F.count("*").alias("documents")))
+    led = lookup(_shared_leaders(distinct, max_distance), ["fingerprint"], "documents")(signed)
+    return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
+
 
+def _shared_leaders(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """The ``leader`` for each fingerprint that has several documents or is linked to another."""
     components = connected_components(spanning_links(distinct, max_distance)).toDF("fingerprint", "component")
-    members = materialize(distinct.join(components, "fingerprint", "left").where("documents > 1 OR component IS NOT NULL"))
-    leaders = members.where("component IS NOT NULL").groupBy("component")
-    with_leader = lookup(leaders.agg(F.min("first").alias("best"), F.count("*").alias("size")), ["component"], "size")
-    shared = with_leader(members).select("fingerprint", "documents", F.coalesce("best", "first")["key"].alias("leader"))
-    led = lookup(shared, ["fingerprint"], "documents")(signed)
-    return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
+    linked = distinct.join(components, "fingerprint", "left")
+    members = materialize(linked.where("documents > 1 OR component IS NOT NULL"))
+    leaders = (
+        members.where("component IS NOT NULL")
+        .groupBy("component")
+        .agg(F.min("first").alias("best"), F.count("*").alias("size"))
+    )
+    leader = F.coalesce("best", "first")["key"].alias("leader")
+    return lookup(leaders, ["component"], "size")(members).select("fingerprint", "documents", leader)

@@ -13,8 +13,8 @@ from xxhash import xxh64_intdigest
 from bidsieve.llm import popcount_grid, simhash
 from bidsieve.llm.popcount_grid import spanning_links
 from bidsieve.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
-from tests.support import table
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, physical_plan, prose
+from tests.support import LARGE_INPUT_PLANS, spark_settings, table
 
 
 def fingerprint_bit_by_bit(text: str | None) -> int:
@@ -109,3 +109,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_dropping_duplicates_shuffles_the_texts_once(spark):
+    with spark_settings(spark, LARGE_INPUT_PLANS):
+        plan = physical_plan(drop_near_duplicates(documents(spark, ODD_DOCUMENTS)))
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1
