@@ -2,7 +2,7 @@
 
 See Friedman, "Regularized Discriminant Analysis", JASA 1989. Each class is a Gaussian whose covariance
 is shrunk towards the pooled one and towards its diagonal. Fitting needs only each class's count, sums
-and sums of products, which tasks add up over all labelled rows. The texts are read once.
+and sums of products, which tasks add up. The labels travel to the texts, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,17 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsieve.llm.corpus import keyed_texts, without_documents
+from bidsieve.llm.corpus import id_and_text, valid_text
 from bidsieve.llm.text_statistics import STATISTICS, text_statistics
 from bidsieve.llm.workers import text_slices
-from bidsieve.sources.scratch import materialize
+from bidsieve.operators.sizing import spread
 
 ACCEPTED_SCORE = 0.3
 
-_KEY_SCHEMA = "key struct<doc_id long, text_hash long>"
+# Of more labels than this, a uniform sample of about this size is learnt from. It bounds their broadcast.
+MAX_LABELS = 50_000
 
 
 @dataclass(frozen=True)
@@ -60,38 +61,32 @@ class QualityModel(NamedTuple):
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """Each row's document ``key`` and the ``statistics`` of its whole text."""
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage(), max_labels: int = MAX_LABELS
+) -> QualityModel:
+    """Fit on the documents that ``labels`` (``doc_id``, ``quality``) mark 0 or 1, up to ``max_labels``.
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            statistics = map(text_statistics, rows["text"].cast(pa.large_binary()).to_pylist())
-            yield pa.record_batch({"key": rows["key"], "statistics": list(statistics)})
-
-    return keyed_texts(docs).mapInArrow(measure, f"{_KEY_SCHEMA}, statistics array<double>")
-
-
-def fit_quality_model(statistics: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> QualityModel:
-    """Fit on all rows of :func:`document_statistics` that ``labels`` give a ``quality`` of 0 or 1.
-
-    Repeated labels count once. Without examples of both classes there is nothing to tell them
-    apart by, and every text scores the smoothed share of good labels.
+    Repeated labels count once. Null labels, and labels of unknown or null ids, are not learnt from.
+    Without examples of both classes there is nothing to tell them apart by, and every text scores
+    the smoothed share of good ones, which is 0.5 without any.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = np.zeros(shape)
-        for rows in batches:
-            padded = np.column_stack([np.ones(len(rows)), _matrix(rows["statistics"])])
-            for quality, sums in enumerate(moments):
+        sums = np.zeros(shape)
+        for rows in text_slices(batches):
+            padded = np.column_stack([np.ones(len(rows)), _statistics(rows["text"])])
+            for quality in (0, 1):
                 members = padded[rows["quality"].to_numpy() == quality]
-                sums += members.T @ members
-        yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
+                sums[quality] += members.T @ members
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
     shape = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)").distinct()
-    examples = statistics.select("key.doc_id", "statistics").join(known, "doc_id")
+    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(known.count() or 1)) < max_labels)
+    examples = id_and_text(spread(docs, "doc_id")).join(F.broadcast(sample), "doc_id")
+    totals = examples.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
     moments = np.zeros(shape)
-    for cell, total in examples.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").collect():
+    for cell, total in totals.collect():
         moments.flat[cell] = total
     return model_from_moments(moments, shrinkage)
 
@@ -114,36 +109,28 @@ def model_from_moments(moments: np.ndarray, shrinkage: Shrinkage) -> QualityMode
     return QualityModel(*classes)
 
 
-def apply_quality_model(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """The ``key`` and ``score`` of each row of :func:`document_statistics`."""
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and a ``score`` from 0 to 1 for every row; the higher, the likelier good quality.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield pa.record_batch({"key": rows["key"], "score": model.scores(_matrix(rows["statistics"]))})
-
-    return statistics.mapInArrow(score, f"{_KEY_SCHEMA}, score double")
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage = Shrinkage()) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row, learnt from ``labels`` (``doc_id``, ``quality``).
-
-    A score depends on the text alone, and null is scored as the empty text. Null labels and labels
-    of unknown or null ids are not learnt from. Repeated rows are each scored. An empty table gives
-    an empty result, and without any labels every score is 0.5. Other columns are ignored.
+    A score depends on the whole text alone, and null is scored as the empty text. Rows with null or
+    repeated ids are each scored. An empty table gives an empty result. Other columns are ignored.
     """
-    return _scores(docs, labels, shrinkage).select("key.doc_id", "score")
+    return spread(docs, "doc_id").select("doc_id", _score(model).alias("score"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, accepted: float = ACCEPTED_SCORE) -> DataFrame:
+def keep_good_documents(docs: DataFrame, model: QualityModel, accepted: float = ACCEPTED_SCORE) -> DataFrame:
     """The documents, with all their columns, to which :func:`score_quality` gives at least ``accepted``."""
-    rejected = _scores(docs, labels, Shrinkage()).where(F.col("score") < accepted)
-    return without_documents(docs, materialize(rejected.select("key")))
+    return docs.where(_score(model) >= accepted)
+
 
+def _score(model: QualityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(_statistics(texts)))
 
-def _scores(docs: DataFrame, labels: DataFrame, shrinkage: Shrinkage) -> DataFrame:
-    statistics = materialize(document_statistics(docs))
-    return apply_quality_model(statistics, fit_quality_model(statistics, labels, shrinkage))
+    return score(valid_text())
 
 
-def _matrix(statistics: pa.ListArray) -> np.ndarray:
-    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+def _statistics(texts: pa.Array) -> np.ndarray:
+    measured = [text_statistics(text.as_py()) for text in texts.cast(pa.large_binary())]
+    return np.reshape(measured, (-1, len(STATISTICS)))

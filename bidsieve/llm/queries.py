@@ -18,7 +18,7 @@ from bidsieve.llm.decontamination import find_contamination
 from bidsieve.llm.impact_search import build_impact_index, integer_vectors, search_top_k
 from bidsieve.llm.licenses import scan_licenses
 from bidsieve.llm.packing import pack_documents
-from bidsieve.llm.quality import ACCEPTED_SCORE, score_quality
+from bidsieve.llm.quality import ACCEPTED_SCORE, fit_quality_model, score_quality
 from bidsieve.llm.sharding import shard_documents
 from bidsieve.llm.simhash import near_duplicate_groups
 from bidsieve.llm.token_counts import count_tokens
@@ -51,8 +51,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
             sums = [zlib.crc32(ids.values.to_numpy().astype(TOKEN_ID)) for ids in rows["token_ids"]]
             yield rows.drop_columns("token_ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    docs = read_table(spark, data_dir, "documents")
-    store = write_token_store(docs, output or scratch_path(spark), tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
+    docs, path = read_table(spark, data_dir, "documents"), output or scratch_path(spark)
+    store = write_token_store(docs, path, tokenizer_file(BYTE_TOKENIZER), BYTE_END_ID)
     return store.documents().mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
@@ -78,7 +78,8 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with each benchmark item of whose five-word shingles it has at least 80%."""
-    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of training."""
-    scores = score_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -101,7 +103,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), WORD_END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), WORD_END_ID)
     checksum = F.crc32("token_bytes").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
-from bidsieve.llm.quality import Shrinkage, keep_good_documents, score_quality
+from bidsieve.llm.quality import Shrinkage, fit_quality_model, keep_good_documents, score_quality
 from bidsieve.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 from tests.support import table
@@ -25,6 +26,10 @@ ROWS = [(doc_id, made_up_text(doc_id)) for doc_id in range(100, 700)]
 LABELS = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(100, 400)]
 
 
+def fit_and_score(docs: DataFrame, *training) -> DataFrame:
+    return score_quality(docs, fit_quality_model(docs, *training))
+
+
 def test_statistics_of_a_small_text():
     found = dict(zip(STATISTICS, text_statistics(b"AB 1!\nAB 1!")))
     shares = {name: round(np.sin(found[name]) ** 2, 6) for name in STATISTICS[:10]}
@@ -58,20 +63,27 @@ def test_scores_are_the_posteriors_of_two_shrunk_gaussians(spark):
         distances = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(covariance), offsets)
         weights.append((len(own) + 1) * np.exp(-distances / 2) / np.sqrt(np.linalg.det(covariance)))
 
-    noisy_labels = table(spark, [*labels, *labels[:50], (None, 1), (100, None), (101, 7), (9999, 0)], LABEL_SCHEMA)
-    scores = sorted(score_quality(documents(spark, ROWS), noisy_labels, shrinkage).collect())
+    noisy_labels = table(
+        spark, [*labels, *labels[:50], (None, 1), (100, None), (101, 7), (9999, 0)], LABEL_SCHEMA
+    )
+    scores = sorted(fit_and_score(documents(spark, ROWS), noisy_labels, shrinkage).collect())
     assert [row.score for row in scores] == pytest.approx(weights[1] / sum(weights), abs=1e-6)
 
 
-def test_unlabelled_junk_goes_and_unlabelled_prose_of_any_length_stays(spark):
+@pytest.mark.parametrize("max_labels", [1000, 150])
+def test_unlabelled_junk_goes_and_unlabelled_prose_of_any_length_stays(spark, max_labels):
     docs = documents(spark, [*ROWS, (701, prose(30_000, 1))])
-    kept = keep_good_documents(docs, table(spark, LABELS, LABEL_SCHEMA))
+    kept = keep_good_documents(
+        docs, fit_quality_model(docs, table(spark, LABELS, LABEL_SCHEMA), max_labels=max_labels)
+    )
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [i for i in range(100, 702) if i % 4]
 
 
 def test_odd_rows_are_scored_by_their_text_alone(spark):
-    scores = score_quality(documents(spark, [*ROWS, *ODD_DOCUMENTS]), table(spark, LABELS, LABEL_SCHEMA)).collect()
+    scores = fit_and_score(
+        documents(spark, [*ROWS, *ODD_DOCUMENTS]), table(spark, LABELS, LABEL_SCHEMA)
+    ).collect()
     assert len(scores) == len(ROWS) + len(ODD_DOCUMENTS)
     assert all(0 <= row.score <= 1 for row in scores)
     by_id = dict(scores)
@@ -80,9 +92,9 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(4, 1), (5, 1)], 0.75)])
 def test_without_both_classes_every_text_scores_the_prior(spark, labels, score):
-    scores = score_quality(documents(spark, ODD_DOCUMENTS), table(spark, labels, LABEL_SCHEMA))
+    scores = fit_and_score(documents(spark, ODD_DOCUMENTS), table(spark, labels, LABEL_SCHEMA))
     assert [value for (value,) in bag(scores, "score")] == pytest.approx([score])
 
 
 def test_an_empty_table_has_no_scores(spark):
-    assert score_quality(documents(spark, []), table(spark, LABELS, LABEL_SCHEMA)).count() == 0
+    assert fit_and_score(documents(spark, []), table(spark, LABELS, LABEL_SCHEMA)).count() == 0
