@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidsieve.llm.corpus import read_table
 from bidsieve.llm.decontamination import decontaminate
 from bidsieve.llm.packing import pack_documents
-from bidsieve.llm.quality import keep_good_documents
+from bidsieve.llm.quality import fit_quality_model, keep_good_documents
 from bidsieve.llm.queries import WORD_END_ID, WORD_TOKENIZER, training_labels
 from bidsieve.llm.simhash import drop_near_duplicates
 from bidsieve.llm.tokenizer import tokenizer_file
@@ -21,7 +21,7 @@ from bidsieve.sources.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Equal texts share one fate; without labels, all stay."""
-    return keep_good_documents(docs, training_labels(spark, sf_dir))
+    return keep_good_documents(docs, fit_quality_model(docs, training_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
