@@ -54,12 +54,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose key is not a ``key`` of ``unwanted``."""
-    key = unused_name(docs, "key")
-    return docs.join(unwanted.select(F.col("key").alias(key)), document_key() == F.col(key), "left_anti")
-
-
 def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``key`` of ``wanted``.
 

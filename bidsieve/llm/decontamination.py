@@ -25,22 +25,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from bidsieve.llm.corpus import keyed_texts, text_or_empty, without_documents
+from bidsieve.llm.corpus import id_and_text, valid_text
 from bidsieve.llm.words import normal_words, shingles
 from bidsieve.llm.workers import PerWorker, text_slices
+from bidsieve.operators.sizing import spread
 from bidsieve.sources.scratch import materialize
 
 # How many hashes of its sketch a contained item must at least share with the document.
 SURE_HITS = 3
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_MATCH_SCHEMA = (
-    "key struct<doc_id long, text_hash long>, item_id long, shared_shingles long, item_shingles long"
-)
+_MATCH_COLUMNS = ("doc_id", "item_id", "shared_shingles", "item_shingles")
 
 
 @dataclass(frozen=True)
@@ -115,7 +114,9 @@ class ContainmentIndex:
     def search(self, text: str) -> Iterator[tuple[int, int, int]]:
         """Each item that the text contains, with its shared shingles and all its shingles."""
         words, width = normal_words(text), self._settings.shingle_words
-        wanted = {item: set(shingles(normal_words(self._texts[item]), width)) for item in self.candidates(words)}
+        wanted = {
+            item: set(shingles(normal_words(self._texts[item]), width)) for item in self.candidates(words)
+        }
         present = set().union(*wanted.values()).intersection(shingles(words, width)) if wanted else set()
         for item, own in wanted.items():
             if len(own - present) <= self._settings.may_lack(len(own)):
@@ -136,45 +137,58 @@ def find_contamination(
     rows, while repeats of an item count once. If either table is empty, so is the result. Other
     columns are ignored.
     """
-    return _matches(docs, benchmark, settings).selectExpr(
-        "key.doc_id", "item_id", "shared_shingles", "item_shingles", "shared_shingles / item_shingles AS containment"
-    )
+    texts, passes = id_and_text(spread(docs, "doc_id")), []
+    for index in _indexes(benchmark, settings):
+        passes.append(materialize(_matches(texts, index)))
+        index.release()
+    return reduce(DataFrame.union, passes).selectExpr("*", "shared_shingles / item_shingles AS containment")
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings = ContainmentSettings()
 ) -> DataFrame:
     """The documents, with all their columns, for which :func:`find_contamination` finds nothing."""
-    return without_documents(docs, _matches(docs, benchmark, settings))
+    kept, previous = docs, None
+    for index in _indexes(benchmark, settings):
+        if previous:
+            kept = materialize(kept)
+            previous.release()
+        kept, previous = kept.where(_is_clean(index)), index
+    return kept
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, settings: ContainmentSettings) -> DataFrame:
-    text = F.make_valid_utf8(text_or_empty())
-    items = benchmark.select(F.col("item_id").cast("long"), text.alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    parts = ceil(total_bytes / settings.index_bytes)
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    passes = (_search(keyed_texts(docs), items.where(part_of_item == part), settings) for part in range(parts))
-    return reduce(DataFrame.union, passes)
-
-
-def _search(texts: DataFrame, items: DataFrame, settings: ContainmentSettings) -> DataFrame:
-    """Index a part of the benchmark, whose size is checked, and store the documents' matches."""
+def _indexes(benchmark: DataFrame, settings: ContainmentSettings) -> Iterator[PerWorker]:
+    """For each part of the benchmark, of a checked size: its index and its items' ids."""
 
     def build(table: pa.Table) -> tuple[ContainmentIndex, pa.Array]:
         return ContainmentIndex(table["text"].to_pylist(), settings), table["item_id"].combine_chunks()
 
-    shared = PerWorker(texts.sparkSession, build, items.toArrow())
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
+    total_bytes = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    parts = ceil(total_bytes / settings.index_bytes)
+    for part in range(parts):
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        yield PerWorker(benchmark.sparkSession, build, chosen.toArrow())
+
 
+def _matches(texts: DataFrame, shared: PerWorker) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             index, item_ids = shared.get()
             documents = enumerate(rows["text"].to_pylist())
             if found := [(row, *match) for row, text in documents for match in index.search(text)]:
                 row, item, common, size = map(pa.array, zip(*found))
-                columns = [rows["key"].take(row), item_ids.take(item), common, size]
-                yield pa.record_batch(columns, ["key", "item_id", "shared_shingles", "item_shingles"])
+                yield pa.record_batch(
+                    [rows["doc_id"].take(row), item_ids.take(item), common, size], _MATCH_COLUMNS
+                )
+
+    return texts.mapInArrow(search, ", ".join(f"{name} long" for name in _MATCH_COLUMNS))
+
+
+def _is_clean(shared: PerWorker) -> Column:
+    @F.arrow_udf("boolean")
+    def contains_no_item(texts: pa.Array) -> pa.Array:
+        index, _ = shared.get()
+        return pa.array([not any(index.search(text.as_py())) for text in texts], pa.bool_())
 
-    matches = materialize(texts.mapInArrow(search, _MATCH_SCHEMA))
-    shared.release()
-    return matches
+    return contains_no_item(valid_text())

@@ -7,7 +7,12 @@ from collections import Counter
 
 import pytest
 
-from bidsieve.llm.decontamination import ContainmentIndex, ContainmentSettings, decontaminate, find_contamination
+from bidsieve.llm.decontamination import (
+    ContainmentIndex,
+    ContainmentSettings,
+    decontaminate,
+    find_contamination,
+)
 from bidsieve.llm.words import normal_words
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 from tests.support import table
@@ -63,7 +68,9 @@ def test_exactly_the_contained_items_are_found(spark, index_bytes):
     settings = ContainmentSettings(index_bytes=index_bytes)
     expected = compare_all(rows, ITEMS)
     assert 150 < len(expected) < 300
-    assert bag(find_contamination(documents(spark, rows), table(spark, ITEMS, ITEM_SCHEMA), settings)) == expected
+    assert bag(
+        find_contamination(documents(spark, rows), table(spark, ITEMS, ITEM_SCHEMA), settings)
+    ) == expected
 
 
 def test_a_shared_phrase_does_not_make_a_candidate():
@@ -72,10 +79,13 @@ def test_a_shared_phrase_does_not_make_a_candidate():
     assert len(index.candidates(normal_words(f"{prose(5000, 999)} {opening} it"))) == 0
 
 
-def test_clean_documents_stay_with_all_their_columns(spark):
+@pytest.mark.parametrize("index_bytes", [1 << 20, 8000])
+def test_clean_documents_stay_with_all_their_columns(spark, index_bytes):
     leaked = [(30, ITEMS[20][1]), (None, ITEMS[21][1]), (7, ITEMS[22][1])]
     docs = documents(spark, [*ODD_DOCUMENTS, *leaked])
-    kept = decontaminate(docs, table(spark, ITEMS[:40], ITEM_SCHEMA))
+    kept = decontaminate(
+        docs, table(spark, ITEMS[:40], ITEM_SCHEMA), ContainmentSettings(index_bytes=index_bytes)
+    )
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter(ODD_DOCUMENTS)
 
