@@ -2,7 +2,8 @@
 
 See Karmarkar and Karp, "The Differencing Method of Set Partitioning", 1982. Documents are dealt by
 hash into pools of a few megabytes, and each pool is encoded, cut and packed by one task. So there is
-one shuffle, of the texts, and the result does not depend on how the input was partitioned.
+one shuffle of the texts, and the result does not depend on how the input was partitioned. Repeats of
+a row go to one pool after another, so they crowd none.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidsieve.llm.corpus import id_and_text
+from bidsieve.llm.corpus import valid_text
+from bidsieve.llm.repeats import numbered_texts
 from bidsieve.llm.tokenizer import shared_tokenizer
 from bidsieve.llm.workers import cut_bytes
 from bidsieve.operators.sizing import task_count
@@ -75,12 +77,12 @@ def pack_documents(
         }
         return pa.table(pieces).take(np.argsort(windows, kind="stable"))
 
-    texts = id_and_text(docs)
     # Each row also counts for some bytes of its own, so that a pool of empty texts is bounded too.
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ceil(total_bytes / settings.pool_bytes))).cast("int")
-    pooled = texts.withColumn("pool", pool).repartitionById(task_count(docs), "pool")
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECE_SCHEMA)
+    total_bytes = docs.agg(F.sum(F.octet_length(valid_text()) + 64)).first()[0] or 1
+    pools = F.lit(ceil(total_bytes / settings.pool_bytes))
+    pool = (F.pmod(F.xxhash64("doc_id", "text"), pools) + F.col("repeat")) % pools
+    pooled = numbered_texts(docs).select("doc_id", "text", pool.cast("int").alias("pool"))
+    return pooled.repartitionById(task_count(docs), "pool").groupBy("pool").applyInArrow(pack, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -87,5 +87,15 @@ def test_the_layout_does_not_depend_on_row_order(spark):
     assert bag(one) == bag(other)
 
 
+def test_repeats_of_one_row_crowd_no_pool(spark):
+    rows = [(1, prose(100, 1))] * 1000 + [(doc_id, prose(100, doc_id)) for doc_id in range(2, 500)]
+    pieces = pack_documents(documents(spark, rows), tokenizer_file(WORD_BPE), 1, SMALL)
+    firsts = pieces.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    pools = Counter(piece.sequence_id >> 32 for piece in firsts)
+    assert len(pools) > 8
+    assert max(pools.values()) < 1.5 * len(rows) / len(pools)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(WORD_BPE), 1).count() == 0
