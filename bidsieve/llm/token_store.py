@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidsieve.llm.corpus import id_and_text
+from bidsieve.llm.repeats import numbered_texts
 from bidsieve.llm.tokenizer import shared_tokenizer
 from bidsieve.llm.workers import text_slices
 from bidsieve.operators.lookup import stored_lookup
@@ -117,7 +117,8 @@ def write_token_store(
     per shuffle partition. A path that already holds a store is refused.
 
     A null or empty text is stored as the end id alone. Null ids come first; rows that share an id
-    are all stored, ordered by text. An empty table gives an empty store. Other columns are ignored.
+    are all stored, ordered by their text's CRC-32, and run over several files if they are many. An
+    empty table gives an empty store. Other columns are ignored.
     """
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -136,8 +137,10 @@ def write_token_store(
             )
             written += len(ids)
 
-    ranged = id_and_text(docs).repartitionByRange(task_count(docs), "doc_id")
-    encoded = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(encode, _TOKENS_SCHEMA)
+    order = ("doc_id", "checksum", "repeat")
+    texts = numbered_texts(docs).withColumn("checksum", F.crc32(F.col("text").cast("binary")))
+    ranged = texts.repartitionByRange(task_count(docs), *order).sortWithinPartitions(*order, "text")
+    encoded = ranged.mapInArrow(encode, _TOKENS_SCHEMA)
     encoded.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
     store = TokenStore(docs.sparkSession, path)
     _part_offsets(store._tokens()).write.parquet(f"{path}/parts")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import accumulate, chain
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +26,7 @@ def store(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def expected() -> list[tuple]:
-    rows = sorted(ROWS, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows = sorted(ROWS, key=lambda row: (row[0] is not None, row[0], crc32((row[1] or "").encode())))
     ids = [[*own, 0] for own in library_ids(BYTE_BPE, (text for _, text in rows))]
     starts = accumulate(map(len, ids), initial=0)
     return [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]
@@ -61,6 +62,16 @@ def test_selective_reads_reach_the_scan(store):
     assert "EqualTo(doc_id,700)" in physical_plan(store.documents().where("doc_id = 700"))
 
 
+@pytest.mark.parametrize("different_texts", [1, 2000])
+def test_rows_with_one_id_spread_over_the_files(spark, tmp_path, different_texts):
+    docs = documents(spark, [(7, f"Text {index % different_texts}.") for index in range(2000)])
+    places = sorted(write_token_store(docs, str(tmp_path), tokenizer_file(BYTE_BPE), 0).metadata().collect())
+    assert [row.start for row in places] == [0, *accumulate(row.n_tokens for row in places[:-1])]
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("tokens/*.parquet")]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 500
+
+
 def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path):
     arguments = (documents(spark, []), str(tmp_path), tokenizer_file(BYTE_BPE), 0)
     assert write_token_store(*arguments).documents().count() == 0
