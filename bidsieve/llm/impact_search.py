@@ -69,7 +69,7 @@ def build_impact_index(vectors: DataFrame, shard_vectors: int = 4096) -> ImpactI
     that share an id, the one with the lexically greatest vector counts. Other columns are ignored.
     """
     count = ceil(vectors.count() / shard_vectors) or 1
-    dealt = vectors.select(_dealt(count).alias("shard"), "vec_id", "vector")
+    dealt = _one_per_id(vectors).select(_dealt(count).alias("shard"), "vec_id", "vector")
     by_shard = dealt.repartitionById(min(count, task_count(vectors)), "shard").groupBy("shard")
     return ImpactIndex(materialize(by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA)), count)
 
@@ -88,7 +88,7 @@ def search_top_k(index: ImpactIndex, queries: DataFrame, k: int, block_queries:
     def search(shards: pa.Table, block: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
         if len(shards) and len(block):
-            shard, (ids, matrix) = _Shard(shards), _distinct_rows(block)
+            shard, (ids, matrix) = _Shard(shards), _by_id(block)
             for start in range(0, len(ids), _QUERIES_AT_ONCE):
                 some = slice(start, start + _QUERIES_AT_ONCE)
                 hits.append(shard.top_k(ids[some], matrix[some], k))
@@ -104,7 +104,7 @@ def search_top_k(index: ImpactIndex, queries: DataFrame, k: int, block_queries:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     blocks = ceil(queries.count() / block_queries) or 1
-    asked = queries.select(
+    asked = _one_per_id(queries).select(
         "vec_id", "vector", _dealt(blocks).alias("block"), each_of(index.count).alias("shard")
     )
     offered = index.shards.withColumn("block", each_of(blocks))
@@ -113,22 +113,26 @@ def search_top_k(index: ImpactIndex, queries: DataFrame, k: int, block_queries:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """Rows that share an id are merged where they are read, so that they crowd no shard or block."""
+    return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
 def _dealt(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
 
 
-def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors as a matrix padded with zeros."""
+def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ascending order, and their vectors as a matrix padded with zeros."""
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
     matrix = np.zeros((len(rows), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    order = np.lexsort([*matrix.T[::-1], ids])
-    last_of_id = order[np.append(ids[order][1:] != ids[order][:-1], True)]
-    return ids[last_of_id], matrix[last_of_id]
+    order = np.argsort(ids)
+    return ids[order], matrix[order]
 
 
 def _build_shard(rows: pa.Table) -> pa.Table:
-    ids, vectors = _distinct_rows(rows)
+    ids, vectors = _by_id(rows)
     step = ceil(np.abs(vectors, dtype=float).max() / IMPACT_LEVELS) or 1
     levels = np.rint(vectors / step).astype(np.int64)
     holder, dimension = np.nonzero(levels)

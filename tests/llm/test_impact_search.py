@@ -87,6 +87,14 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, found.collect())) == score_everything(integers, list(integers), 5)
 
 
+def test_many_rows_with_one_id_count_once(spark):
+    rows = [(0, [index % 7 / 256, 1.0]) for index in range(3000)] + [(1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    vectors = integer_vectors(table(spark, rows, SCHEMA))
+    integers = {0: [6, 256], 1: [256, 0], 2: [0, 256]}
+    found = search_top_k(build_impact_index(vectors, shard_vectors=1000), vectors, 5)
+    assert sorted(map(tuple, found.collect())) == score_everything(integers, list(integers), 5)
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     vectors = integer_vectors(table(spark, [], SCHEMA))
     assert search_top_k(build_impact_index(vectors), vectors, 5).count() == 0
