@@ -1,8 +1,8 @@
-"""Tell the repeats of a document apart, so that no task has to take all of them.
+"""Tell the repeats of a row apart, so that no task has to take all of them.
 
-Rows that are equal in id and text have the same hash and sort side by side, so no shuffle parts them.
-Numbers taken from their place in the input would, but a retried task might take other ones. Here the
-repeats are counted where they are read, and made anew from that count, each with its own number.
+Equal rows have the same hash and sort side by side, so no shuffle parts them. Numbers taken from their
+place in the input would, but a retried task might take other ones. Here the repeats are counted where
+they are read, and made anew from that count, each with its own number.
 """
 
 from __future__ import annotations
@@ -16,26 +16,34 @@ from bidsieve.operators.sizing import task_count
 from bidsieve.sources.scratch import materialize
 
 
-def numbered_texts(docs: DataFrame) -> DataFrame:
-    """Every row's ``doc_id`` and ``text``, and as ``repeat`` its number from 0 among the equal rows.
+def with_repeat_number(docs: DataFrame, name: str, tolerated: int = 1) -> DataFrame:
+    """Add each row's number from 0 among the rows that equal it in every column, nulls included.
 
-    Null ids are equal to each other, and a null text is empty. Where ids are unique, this costs one
-    scan of the ids. Otherwise the texts are read twice, and those with a shared id are shuffled.
+    The rows of a ``doc_id`` that has at most ``tolerated`` of them may all get 0. If no id has more,
+    this costs one scan of the ids. Otherwise the rows are read twice, and those of such ids are
+    shuffled. No Python runs on the rows.
     """
-    texts = id_and_text(docs)
-    first = F.lit(0).cast("long").alias("repeat")
-    shared_ids = materialize(texts.groupBy("doc_id").count().where("count > 1"))
+    first = F.lit(0).cast("long").alias(name)
+    shared_ids = materialize(docs.groupBy("doc_id").count().where(F.col("count") > tolerated))
     if shared_ids.isEmpty():
-        return texts.select("*", first)
+        return docs.select("*", first)
     shared = KeyFilter(shared_ids, ["doc_id"])
-    return shared.others(texts).select("*", first).unionByName(_renumbered(shared.matching(texts)))
+    return shared.others(docs).select("*", first).union(_renumbered(shared.matching(docs)))
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id``, the text with null read as empty, and as ``repeat`` their repeat number."""
+    return with_repeat_number(id_and_text(docs), "repeat")
 
 
-def _renumbered(texts: DataFrame) -> DataFrame:
-    """Unfold a count of n in two steps, with a shuffle between, so that no row makes over √n rows."""
+def _renumbered(docs: DataFrame) -> DataFrame:
+    """Unfold a count of n in two steps, with a shuffle between, so that a row makes only about √n."""
     count = F.col("count")
+    # Not every type can be grouped by. JSON rounds times, and a cast confuses null with "null".
+    identity = F.sha2(F.concat(F.to_json("row"), F.col("row").cast("string")), 256).alias("identity")
+    equals = docs.select(F.struct("*").alias("row")).groupBy(identity)
+    counted = equals.agg(F.any_value("row").alias("row"), F.count("*").alias("count"))
     lanes = F.ceil(F.sqrt(count))
-    counted = texts.groupBy("doc_id", "text").count()
     dealt = counted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    repeat = F.explode(F.sequence("lane", count - 1, lanes)).alias("repeat")
-    return dealt.repartition(task_count(texts), "doc_id", "text", "lane").select("doc_id", "text", repeat)
+    numbers = F.explode(F.sequence("lane", count - 1, lanes))
+    return dealt.repartition(task_count(docs), "identity", "lane").select("row.*", numbers)

@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.llm.corpus import text_or_empty, unused_name
+from bidsieve.llm.repeats import with_repeat_number
 from bidsieve.operators.sizing import task_count
 from bidsieve.sources.scratch import materialize
 
 ID_BYTES = 8
 PROBES_PER_PASS = 16_384
 
+# So few repeats move a border by a few rows at most, which is not worth a shuffle to part them.
+REPEATS_KEPT_TOGETHER = 4
+
 _KEY = "decimal(38,0)"
 
 
@@ -52,19 +56,23 @@ class Splitter(NamedTuple):
 def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
     """The documents with ``size`` (the text's UTF-8 bytes plus 8), ``shard`` and ``slot`` added.
 
-    The order is by a hash of the text, then of the id. That mixes sources and puts equal texts side
-    by side, while a large group of them still runs over several shards.
+    The order is by a hash of the text, then of the rest of the row. That mixes sources and puts equal
+    texts side by side, while a large group of them still runs over several shards.
 
-    Null and empty texts have size 8. Repeats of a row stay together, in consecutive slots. An empty
-    table gives an empty result. Other columns are kept, unless they have one of the three names.
+    Null and empty texts have size 8. Repeats of a row each get a slot. More than a few are first
+    numbered, at a shuffle of their own, so that borders can fall between them. An empty table gives
+    an empty result. Other columns are kept, unless they have one of the three names.
     """
 
     def hashed(value: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(value), 2).cast("decimal(19,0)")
 
-    key = hashed(text_or_empty()) * F.lit(1 << 62) + hashed(F.col("doc_id"))
-    sized = docs.withColumn("size", F.octet_length(text_or_empty()).cast("long") + ID_BYTES)
-    return histogram_sort(sized, key, F.col("size"), shards, tolerance)
+    repeat = unused_name(docs, "repeat")
+    rest = F.struct("*").dropFields("text").cast("string")
+    key = hashed(text_or_empty()) * F.lit(1 << 62) + hashed(rest)
+    size = F.octet_length(text_or_empty()).cast("long") + ID_BYTES
+    sized = with_repeat_number(docs, repeat, REPEATS_KEPT_TOGETHER).withColumn("size", size)
+    return histogram_sort(sized, key, F.col("size"), shards, tolerance).drop(repeat)
 
 
 def histogram_sort(rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float) -> DataFrame:

@@ -18,7 +18,7 @@ BYTE_BPE, WORD_BPE, PIECE_BPE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece
 # Names that the operators use for working or result columns, and two that need quoting.
 CLASHING_NAMES = (
     "key _key Place range row part pool score fingerprint component leader statistics n_tokens n_bytes "
-    "item_id matches bucket block position tokens vector shard slot size a.b c`d"
+    "item_id matches bucket block position tokens vector shard slot size repeat lane count identity a.b c`d"
 ).split()
 
 

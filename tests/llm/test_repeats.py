@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from bidsieve.llm.repeats import numbered_texts
+from bidsieve.llm.repeats import numbered_texts, with_repeat_number
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, physical_plan
 
 # Counts on, below and above a square, which is where the two steps of unfolding could miss a row.
@@ -20,6 +20,20 @@ def test_equal_rows_count_from_zero(spark, any_plan, rows):
     assert bag(numbered_texts(documents(spark, rows))) == expected
 
 
+def test_rows_that_only_look_alike_stay_apart(spark):
+    docs = spark.range(32).selectExpr(
+        "1 AS doc_id",
+        "IF(id & 1 = 0, NULL, 'null') AS note",
+        "timestamp_micros(id & 2) AS seen",
+        "map('k', id & 4) AS tags",
+        "parse_json(string(id & 8)) AS extra",
+    )
+    columns = ("note", "unix_micros(seen)", "tags.k", "to_json(extra)")
+    expected = {(*row, repeat): 1 for row in bag(docs.selectExpr(*columns)) for repeat in (0, 1)}
+    assert len(expected) == 32
+    assert bag(with_repeat_number(docs, "repeat").selectExpr(*columns, "repeat")) == expected
+
+
 def test_texts_with_unique_ids_are_not_shuffled(spark):
     numbered = numbered_texts(spark.range(50).selectExpr("id AS doc_id", "'The same text.' AS text"))
     assert "Exchange" not in physical_plan(numbered)

@@ -44,6 +44,17 @@ def test_a_text_that_fills_a_third_of_the_rows_is_split_evenly(spark):
     assert max(sizes.values()) / min(sizes.values()) < 1.02
 
 
+@pytest.mark.parametrize("different_sources", [1, 1000])
+def test_repeats_that_fill_a_third_of_the_rows_are_split_evenly(spark, different_sources):
+    rows = [(doc_id, prose(20, doc_id), 0) for doc_id in range(2000)]
+    rows += [(None, prose(20, 0), index % different_sources) for index in range(1000)]
+    placed = shard_documents(table(spark, rows, "doc_id long, text string, source int"), 24).collect()
+    assert Counter(row[:3] for row in placed) == Counter(rows)
+    assert_gapless(placed)
+    sizes = [sum(row.size for row in placed if row.shard == shard) for shard in range(24)]
+    assert max(sizes) < 1.02 * min(sizes)
+
+
 def test_odd_rows_and_other_columns_survive(spark):
     docs = documents(spark, ODD_DOCUMENTS)
     placed = shard_documents(docs, 24)
