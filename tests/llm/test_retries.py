@@ -21,7 +21,7 @@ def test_failed_tasks_change_nothing(spark, side_by_side):
             raise ConnectionError("executor lost, made up for the test")
 
     vocabulary = tokenizer_file(BYTE_BPE)
-    docs = table(spark, ODD_DOCUMENTS, "doc_id long, text string").coalesce(2)
+    docs = table(spark, ODD_DOCUMENTS + [(10, "Again.")] * 30, "doc_id long, text string").coalesce(2)
     unreliable = docs.mapInArrow(fail_after_first_delivery, docs.schema)
 
     def check(operator) -> None:
