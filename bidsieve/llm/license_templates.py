@@ -1,7 +1,8 @@
-"""The licence notices and texts that a scan looks for by default."""
+"""The licence notices and texts that a scan looks for by default, and a reader for further ones."""
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -27,8 +28,10 @@ _NAMES = {
     ("CC-BY-4.0", "permissive"): ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
     ("CC0-1.0", "public domain"): ["CC0 1.0"],
     ("MPL-2.0", "copyleft"): ["the Mozilla Public License, version 2.0"],
+    ("EPL-2.0", "copyleft"): ["the Eclipse Public License 2.0"],
     ("GPL-2.0", "copyleft"): ["the GNU General Public License, version 2"],
     ("GPL-3.0", "copyleft"): ["the GNU General Public License, version 3"],
+    ("LGPL-2.1", "copyleft"): ["the GNU Lesser General Public License, version 2.1"],
     ("LGPL-3.0", "copyleft"): ["the GNU Lesser General Public License, version 3"],
     ("AGPL-3.0", "copyleft"): ["the GNU Affero General Public License, version 3"],
     ("CC-BY-SA-4.0", "copyleft"): ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
@@ -95,12 +98,22 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License.
+"""
+
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
 {kind} Public License as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version.
 """
 
+_GNU_DOCUMENT_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {version} or any later version published by the Free Software Foundation
+"""
+
 _UNLICENSE_OPENING = """
 This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
@@ -108,11 +121,15 @@ source code form or as a compiled binary, for any purpose, commercial or non-com
 means.
 """
 
+# What each GNU licence's header calls the work and the licence, and its version.
 _GNU_LICENSES = {
-    "GPL-2.0": ("General", 2),
-    "GPL-3.0": ("General", 3),
-    "LGPL-3.0": ("Lesser General", 3),
-    "AGPL-3.0": ("Affero General", 3),
+    "GPL-1.0": ("program", "General", "1"),
+    "GPL-2.0": ("program", "General", "2"),
+    "GPL-3.0": ("program", "General", "3"),
+    "LGPL-2.0": ("library", "Library General", "2"),
+    "LGPL-2.1": ("library", "Lesser General", "2.1"),
+    "LGPL-3.0": ("program", "Lesser General", "3"),
+    "AGPL-3.0": ("program", "Affero General", "3"),
 }
 
 TEMPLATES = (
@@ -125,15 +142,39 @@ TEMPLATES = (
         for opening in _NOTICE_OPENINGS
     ),
     *(
-        LicenseTemplate(name, "copyleft", _GNU_HEADER.format(kind=kind, version=version), f"{kind} {version}")
-        for name, (kind, version) in _GNU_LICENSES.items()
+        LicenseTemplate(identifier, category, f"SPDX-License-Identifier: {identifier}", identifier)
+        for identifier, category in _NAMES
+    ),
+    *(
+        LicenseTemplate(
+            name, "copyleft", _GNU_HEADER.format(work=work, kind=kind, version=version), f"{kind} {version}"
+        )
+        for name, (work, kind, version) in _GNU_LICENSES.items()
+    ),
+    *(
+        LicenseTemplate(f"GFDL-{version}", "copyleft", _GNU_DOCUMENT_HEADER.format(version=version), version)
+        for version in ("1.2", "1.3")
     ),
     LicenseTemplate("MIT", "permissive", MIT_TEXT),
     LicenseTemplate("ISC", "permissive", _ISC_TEXT),
     LicenseTemplate("BSD-2-Clause", "permissive", _BSD_CONDITIONS),
     LicenseTemplate("BSD-3-Clause", "permissive", _BSD_CONDITIONS + _BSD_THIRD_CONDITION, "endorse"),
     LicenseTemplate("Apache-2.0", "permissive", _APACHE_HEADER),
+    LicenseTemplate("MPL-1.1", "copyleft", _OLD_MOZILLA_HEADER, "Mozilla 1.1"),
     LicenseTemplate("MPL-2.0", "copyleft", _MOZILLA_HEADER),
     LicenseTemplate("Unlicense", "public domain", _UNLICENSE_OPENING),
     LicenseTemplate("All-Rights-Reserved", "restricted", "All rights reserved"),
 )
+
+
+def read_templates(folder: str) -> list[LicenseTemplate]:
+    """A template for each ``<licence>.txt`` in a folder on the machine that submits the job.
+
+    A licence has the category that it has among the default templates, or else ``unknown``.
+    """
+    categories = {template.license: template.category for template in TEMPLATES}
+    files = sorted(path for path in Path(folder).iterdir() if path.suffix == ".txt")
+    return [
+        LicenseTemplate(file.stem, categories.get(file.stem, "unknown"), file.read_text("utf-8"))
+        for file in files
+    ]

@@ -4,17 +4,21 @@ For a passage with ``p`` bigrams and a template with ``t``, of which they share
 counted, the coefficient is ``2s / (p + t)``. To reach a threshold ``d``, both ``s`` and ``p`` must be
 at least ``t * d / (2 - d)``, and ``p`` at most ``t * (2 - d) / d``. The first bound rules out nearly
 every template for a whole document at once. The others leave few passages to compare exactly.
+
+Licences quote one another, so a passage may fit several templates. The one with the highest
+*agreement* is taken: the bigrams of passage and template that have a partner, less those that have
+none. A lightly edited licence thus beats a shorter one that it contains word for word.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from math import ceil, floor
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,35 +91,52 @@ class LicenseMatcher:
         if not possible:
             return []
         known = [(place, bigram) for place, bigram in enumerate(pairwise(words)) if bigram in self._known]
-        found = [match for pattern in possible for match in self._passages(pattern, known, words)]
-        found.sort(key=lambda match: (-match.dice, -match.words, match.first_word, match.license))
-        taken, best = set(), []
-        for match in found:
-            places = range(match.first_word, match.first_word + match.words)
-            if taken.isdisjoint(places):
-                taken.update(places)
-                best.append(match)
-        return best
+        ranked = []
+        for pattern in possible:
+            passages = sorted(self._passages(pattern, known, words), key=lambda one: (-one.dice, -one.words))
+            for match in _disjoint(passages):
+                agreement = round((2 * match.dice - 1) * (match.words - 1 + pattern.size))
+                ranked.append((-agreement, -match.words, match.first_word, match))
+        return list(_disjoint(match for *_, match in sorted(ranked)))
 
     def _passages(
         self, pattern: _Pattern, known: list[tuple[int, Bigram]], words: list[str]
     ) -> Iterator[Match]:
-        """Compare the passages of a fitting size that begin and end with a run of the template's bigrams."""
-        hits = [place for place, bigram in known if bigram in pattern.bigrams]
-        is_hit = set(hits)
-        run_ends = [place + 1 for place in hits if place + 1 not in is_hit]
-        for start in (place for place in hits if place - 1 not in is_hit):
-            shortest = bisect_left(run_ends, start + pattern.smallest)
-            for end in run_ends[shortest : bisect_right(run_ends, start + pattern.largest)]:
-                sizes = end - start + pattern.size
-                if 2 * (bisect_left(hits, end) - bisect_left(hits, start)) / sizes < self._threshold:
-                    continue
-                passage = words[start : end + 1]
-                dice = 2 * (Counter(pairwise(passage)) & pattern.bigrams).total() / sizes
-                if dice >= self._threshold and pattern.name_words.issubset(passage):
-                    yield Match(
-                        pattern.template.license, pattern.template.category, dice, start, len(passage)
-                    )
+        """For each of the template's bigrams in the text, the best passage that begins with it, if any."""
+        places, surplus_from = _hits(pattern, known)
+        stops = places.searchsorted(places + pattern.largest)
+        for first in np.flatnonzero(stops - np.arange(len(places)) >= pattern.smallest):
+            start, reach = int(places[first]), slice(first, stops[first])
+            sizes = places[reach] + 1 - start
+            dice = 2 * np.cumsum(surplus_from[reach] < start) / (sizes + pattern.size)
+            good = np.flatnonzero(dice >= self._threshold)
+            for last in good[np.argsort(dice[good], kind="stable")[::-1]]:
+                length = int(sizes[last]) + 1
+                if all(word in words[start : start + length] for word in pattern.name_words):
+                    name, category = pattern.template.license, pattern.template.category
+                    yield Match(name, category, float(dice[last]), start, length)
+                    break
+
+
+def _hits(pattern: _Pattern, known: list[tuple[int, Bigram]]) -> np.ndarray:
+    """Two rows: where the template's bigrams are, and the last start from which each is one too many."""
+    hits, seen = [], defaultdict(list)
+    for place, bigram in known:
+        if allowed := pattern.bigrams.get(bigram):
+            earlier = seen[bigram]
+            hits.append((place, earlier[-allowed] if len(earlier) >= allowed else -1))
+            earlier.append(place)
+    return np.array(hits).T
+
+
+def _disjoint(matches: Iterable[Match]) -> Iterator[Match]:
+    """The matches that share no word with one that was taken before them."""
+    taken = set()
+    for match in matches:
+        places = range(match.first_word, match.first_word + match.words)
+        if taken.isdisjoint(places):
+            taken.update(places)
+            yield match
 
 
 def scan_licenses(
@@ -124,7 +145,8 @@ def scan_licenses(
     """Scan every whole text, without a shuffle. Case, punctuation and line breaks are ignored.
 
     Each row gets ``doc_id``, the ``license``, ``category`` and ``dice`` of its best match, and all
-    its ``matches``, best first. Ties go to the longer passage, then the earlier, then by licence name.
+    its ``matches``, by falling agreement. Ties go to the longer passage, then the earlier, then by
+    licence name. :func:`~bidsieve.llm.license_templates.read_templates` adds whole licence texts.
 
     A text without a match, null and empty ones included, gets nulls and no matches. Rows with null
     or repeated ids are scanned one by one. An empty table gives an empty result. Other columns are

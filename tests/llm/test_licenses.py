@@ -8,13 +8,21 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from bidsieve.llm.license_templates import MIT_TEXT, TEMPLATES, LicenseTemplate
+from bidsieve.llm.license_templates import MIT_TEXT, TEMPLATES, LicenseTemplate, read_templates
 from bidsieve.llm.licenses import LicenseMatcher, scan_licenses
 from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 
 MATCHER = LicenseMatcher(TEMPLATES, 0.8)
 
 
+def best_dice(template: list[str], words: list[str]) -> float:
+    wanted = Counter(pairwise(template))
+    return max(
+        2 * (Counter(pairwise(words[first : last + 1])) & wanted).total() / (last - first + wanted.total())
+        for first, last in combinations(range(len(words)), 2)
+    )
+
+
 # These notices are made up for the test and license nothing.
 @pytest.mark.parametrize(
     ("notice", "licenses"),
@@ -28,6 +36,12 @@ MATCHER = LicenseMatcher(TEMPLATES, 0.8)
             "All rights reserved. Licensed under the Apache License, Version 2.0.",
             ["Apache-2.0", "All-Rights-Reserved"],
         ),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        (
+            "This library is free software; you can redistribute it and/or modify it under the terms of the "
+            "GNU Lesser General Public License as published by the Free Software Foundation; version 2.1.",
+            ["LGPL-2.1"],
+        ),
         ("Licensed under the Apache License, Version 1.1.", []),
         ("The rights are all reserved under the table at MIT.", []),
     ],
@@ -49,6 +63,33 @@ def test_an_edited_licence_has_the_dice_coefficient_of_its_bigrams():
     assert (match.license, match.first_word, match.dice) == ("MIT", 2, (bigrams - 2) / bigrams)
 
 
+def test_an_edited_licence_beats_a_shorter_one_that_it_contains():
+    three_clauses = max((one.text for one in TEMPLATES if one.license == "BSD-3-Clause"), key=len)
+    text = "All rights reserved." + three_clauses.replace("copyright holder", "Institute")
+    assert [match.license for match in MATCHER.scan(text)] == ["BSD-3-Clause", "All-Rights-Reserved"]
+
+
+def test_whole_texts_from_a_folder_are_found_after_many_edits(tmp_path):
+    # Both licence texts are made up for the test.
+    for seed, name in enumerate(["GPL-3.0.txt", "House-1.0.txt", "notes.md"]):
+        (tmp_path / name).write_text(prose(3000, seed), "utf-8")
+    templates = read_templates(str(tmp_path))
+    assert [template[:2] for template in templates] == [("GPL-3.0", "copyleft"), ("House-1.0", "unknown")]
+    edited = ["other" if place % 20 == 9 else word for place, word in enumerate(prose(3000, 1).split())]
+    (match,) = LicenseMatcher(templates, 0.8).scan(" ".join(["one", "two", *edited, "three"]))
+    assert match == ("House-1.0", "unknown", (2999 - 2 * 150) / 2999, 2, 3000)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_best_passage_is_found_where_bigrams_repeat(threshold):
+    draw = random.Random(1)
+    for _ in range(200):
+        template, words = draw.choices("abc", k=draw.randint(2, 12)), draw.choices("abcx", k=25)
+        matcher = LicenseMatcher([LicenseTemplate("L", "any", " ".join(template))], threshold)
+        found, best = [match.dice for match in matcher.scan(" ".join(words))], best_dice(template, words)
+        assert max(found, default=None) == (best if best >= threshold else None)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_never_loses_the_best_passage(threshold):
     draw = random.Random(0)
@@ -56,12 +97,7 @@ def test_pruning_never_loses_the_best_passage(threshold):
         template = [f"w{number}" for number in range(draw.randint(2, 18))]
         edits = (draw.choices([[word], [], [word, "x"], ["y"]], [20, 1, 1, 1])[0] for word in template)
         words = ["a", "b", *(word for edit in edits for word in edit), "c"]
-        wanted = Counter(pairwise(template))
-        best = max(
-            2 * (Counter(pairwise(words[first : last + 1])) & wanted).total()
-            / (last - first + wanted.total())
-            for first, last in combinations(range(len(words)), 2)
-        )
+        best = best_dice(template, words)
         matcher = LicenseMatcher([LicenseTemplate("L", "any", " ".join(template))], threshold)
         found = matcher.scan(" ".join(words))
         assert [match.dice for match in found[:1]] == ([best] if best >= threshold else [])
