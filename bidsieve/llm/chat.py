@@ -4,8 +4,9 @@ Running totals of tokens choose spans of whole turns that fit the budget. Every
 the conversation's system turn and repeats a little history. Only its new assistant texts are under
 the loss mask, so each is a target exactly once.
 
-No task holds a whole conversation: the running totals are taken in two levels, and windows are
-chosen within blocks of turns, which are sent the system turn and the history they need.
+Windows are chosen within blocks of turns, which are sent the system turn and the history they need.
+Ordinary conversations take one shuffle for all of this. One that is too long for a task is numbered by
+a range sort, whatever its turn numbers are, and its blocks are dealt over all tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,14 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidsieve.operators.key_filter import KeyFilter
+from bidsieve.operators.lookup import lookup
+from bidsieve.operators.sizing import task_count
+from bidsieve.session import HOT_KEY_ROWS
+from bidsieve.sources.scratch import materialize, working_tables
+
+_TURN_ORDER = ("turn", "role", "text", "tokens")
+
 # Short runs of letters or digits and single other signs: about one subword token each.
 _TOKEN_LIKE = r"[A-Za-z]{1,4}|\d{1,3}|\S"
 
@@ -100,10 +109,20 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     tokens = estimated_tokens(text) if turn_tokens is None else F.coalesce(turn_tokens, F.lit(0))
-    plain = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
-    blocks = _blocks(_positioned(plain), template, budget)
-    spans = blocks.withColumn("spans", _spans(budget))
-    return spans.select("conv_id", F.inline(F.transform("spans", _window)))
+    turn = F.struct(F.isnull("turn").alias("missing"), "turn")
+    plain = turns.select("conv_id", turn, role, text, tokens).toDF("conv_id", *_TURN_ORDER)
+
+    def windows(positioned: DataFrame) -> DataFrame:
+        spans = _blocks(positioned, template, budget).withColumn("spans", _spans(budget))
+        return spans.select("conv_id", F.inline(F.transform("spans", _window)))
+
+    lengths = plain.groupBy("conv_id").count()
+    too_long = materialize(lengths.where(F.col("count") > HOT_KEY_ROWS.of(turns.sparkSession)))
+    if too_long.isEmpty():
+        return windows(_positioned(plain))
+    split = KeyFilter(too_long, ["conv_id"])
+    ordinary, long = _positioned(split.others(plain)), _positioned_in_ranges(split.matching(plain))
+    return windows(ordinary).union(windows(long))
 
 
 def loss_texts(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -115,21 +134,33 @@ def loss_texts(template: ChatTemplate = ChatTemplate()) -> Column:
 
 def _positioned(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position`` in its conversation, and the conversation's ``last_position``."""
-    bucket = F.coalesce(F.shiftright(F.col("turn").cast("long"), 12), F.lit(2**62))
-    # As a struct, the key also matches where the conversation's id is null.
-    keyed = turns.withColumn("bucket", F.struct("conv_id", bucket.alias("number")))
-    conversation = Window.partitionBy("bucket.conv_id")
-    buckets = (
-        keyed.groupBy("bucket")
-        .count()
-        .select(
-            "bucket",
-            (F.sum("count").over(conversation.orderBy("bucket.number")) - F.col("count")).alias("base"),
-            (F.sum("count").over(conversation) - 1).alias("last_position"),
-        )
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(in_order).cast("long") - 1
+    return turns.withColumns({"position": position, "last_position": F.count("*").over(whole) - 1})
+
+
+def _positioned_in_ranges(turns: DataFrame) -> DataFrame:
+    """Like :func:`_positioned`, with each conversation cut into ranges that tasks sort separately."""
+    order = ("conv_id", *_TURN_ORDER, "copy")
+    with working_tables(turns.sparkSession) as keep_only:
+        # Any number parts equal rows, which are interchangeable. Stored, it is the same for a retried task.
+        copies = materialize(turns.withColumn("copy", F.monotonically_increasing_id()))
+        ranged = copies.repartitionByRange(task_count(turns), *order).sortWithinPartitions(*order)
+        # As a struct, the key also matches where the conversation's id is null.
+        own_range = F.struct("conv_id", F.spark_partition_id().alias("number")).alias("range")
+        place = F.monotonically_increasing_id().alias("place")
+        placed = materialize(ranged.select(*turns.columns, own_range, place))
+        keep_only(placed)
+    conversation, count = Window.partitionBy("range.conv_id"), F.col("count")
+    earlier = F.sum(count).over(conversation.orderBy("range.number")) - count
+    ranges = (
+        placed.groupBy("range")
+        .agg(F.count("*").alias("count"), F.min("place").alias("first_place"))
+        .withColumns({"earlier": earlier, "last_position": F.sum(count).over(conversation) - 1})
     )
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("turn", "role", "text", "tokens"))
-    return keyed.join(buckets, "bucket").withColumn("position", F.col("base") + place - 1)
+    with_range = lookup(ranges, ["range"], "count")
+    return with_range(placed).withColumn("position", F.expr("earlier + place - first_place"))
 
 
 def _blocks(turns: DataFrame, template: ChatTemplate, budget: WindowBudget) -> DataFrame:

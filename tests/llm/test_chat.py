@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from bidsieve.llm.chat import ChatTemplate, WindowBudget, format_conversations, loss_texts
+from bidsieve.llm.chat import (
+    ChatTemplate,
+    WindowBudget,
+    _positioned_in_ranges,
+    format_conversations,
+    loss_texts,
+)
 from tests.llm.support import physical_plan, prose, with_clashing_columns
-from tests.support import table
+from tests.support import LARGE_INPUT_PLANS, spark_settings, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -33,6 +39,12 @@ ODD_TURNS = [
     (4, 2, "user", "Too long."),
 ]
 
+# Long conversations whose turn numbers do not tell their rows apart.
+UNNUMBERED_TURNS = [
+    *[(5, 1, "assistant", "Again.")] * 70,
+    *((None, None, ["user", "assistant"][number % 2], prose(4, number % 25)) for number in range(60)),
+]
+
 
 def random_turns() -> list[tuple]:
     draw = random.Random(0)
@@ -72,9 +84,10 @@ def windows_one_by_one(rows: list[tuple], budget: WindowBudget) -> dict[tuple, t
     return windows
 
 
+@pytest.mark.usefixtures("any_plan")
 @pytest.mark.parametrize("budget", [WindowBudget(), WindowBudget(200, 3, 90, 16), WindowBudget(60, 0, 0, 2)])
 def test_windows_match_those_built_turn_by_turn(spark, budget):
-    rows = [*ODD_TURNS, *random_turns()]
+    rows = [*ODD_TURNS, *UNNUMBERED_TURNS, *random_turns()]
     turns = with_clashing_columns(table(spark, rows, SCHEMA))
     windows = format_conversations(turns, budget=budget, turn_tokens=F.length("text"))
     found = windows.withColumns(
@@ -90,6 +103,17 @@ def test_windows_match_those_built_turn_by_turn(spark, budget):
         assert window.loss == [text for role, text in new if role == "assistant"]
 
 
+def test_ordinary_conversations_are_shuffled_once(spark):
+    assert physical_plan(format_conversations(table(spark, ODD_TURNS, SCHEMA))).count("Exchange") == 1
+
+
+def test_the_repeats_of_one_turn_are_sorted_by_many_tasks(spark):
+    turns = table(spark, [(5, 1, "assistant", "Again.", 2)] * 800, f"{SCHEMA}, tokens int")
+    placed = _positioned_in_ranges(turns).select("position", "range.number").collect()
+    assert sorted(row.position for row in placed) == list(range(800))
+    assert max(Counter(row.number for row in placed).values()) < 200
+
+
 def test_a_short_conversation_is_written_out_with_its_mask(spark):
     turns = table(spark, [(1, 0, "user", "Hi </s>"), (1, 1, "assistant", "Hello")], SCHEMA)
     window = format_conversations(turns).first()
@@ -117,5 +141,6 @@ def test_control_strings_that_could_not_be_escaped_are_refused():
 
 def test_an_empty_table_has_no_windows_and_no_plan_has_python(spark):
     assert format_conversations(table(spark, [], SCHEMA)).count() == 0
-    plan = physical_plan(format_conversations(table(spark, ODD_TURNS, SCHEMA)))
+    with spark_settings(spark, LARGE_INPUT_PLANS):
+        plan = physical_plan(format_conversations(table(spark, ODD_TURNS + UNNUMBERED_TURNS, SCHEMA)))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
+from bidsieve.llm.chat import format_conversations
 from bidsieve.llm.packing import pack_documents
 from bidsieve.llm.sharding import shard_documents
 from bidsieve.llm.token_counts import count_tokens
@@ -11,26 +13,35 @@ from bidsieve.llm.token_store import write_token_store
 from bidsieve.llm.tokenizer import tokenizer_file
 from bidsieve.sources.scratch import scratch_path
 from tests.llm.support import BYTE_BPE, ODD_DOCUMENTS
-from tests.support import table
+from tests.support import LARGE_INPUT_PLANS, spark_settings, table
 
 
-def test_failed_tasks_change_nothing(spark, side_by_side):
+def assert_unchanged_by_failures(rows: DataFrame, operator) -> None:
     def fail_after_first_delivery(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise ConnectionError("executor lost, made up for the test")
 
-    vocabulary = tokenizer_file(BYTE_BPE)
-    docs = table(spark, ODD_DOCUMENTS + [(10, "Again.")] * 30, "doc_id long, text string").coalesce(2)
-    unreliable = docs.mapInArrow(fail_after_first_delivery, docs.schema)
+    unreliable = rows.mapInArrow(fail_after_first_delivery, rows.schema)
+    assert sorted(map(str, operator(unreliable).collect())) == sorted(map(str, operator(rows).collect()))
+
 
-    def check(operator) -> None:
-        assert sorted(map(str, operator(unreliable).collect())) == sorted(map(str, operator(docs).collect()))
+def test_failed_tasks_do_not_change_the_windows_of_a_long_conversation(spark):
+    # These turns are made up for the test.
+    rows = [(number % 40 // 39, number % 3, "assistant", f"Answer {number % 5}.") for number in range(400)]
+    turns = table(spark, rows, "conv_id long, turn long, role string, text string").coalesce(2)
+    with spark_settings(spark, LARGE_INPUT_PLANS):
+        assert_unchanged_by_failures(turns, format_conversations)
 
+
+def test_failed_tasks_change_nothing(spark, side_by_side):
+    vocabulary = tokenizer_file(BYTE_BPE)
+    docs = table(spark, ODD_DOCUMENTS + [(10, "Again.")] * 30, "doc_id long, text string").coalesce(2)
     operators = {
         "token store": lambda rows: write_token_store(rows, scratch_path(spark), vocabulary, 0).documents(),
         "token counts": lambda rows: count_tokens(rows, vocabulary),
         "packing": lambda rows: pack_documents(rows, vocabulary, 0),
         "sharding": lambda rows: shard_documents(rows, 3),
     }
-    side_by_side(check, {name: (operator,) for name, operator in operators.items()})
+    cases = {name: (docs, operator) for name, operator in operators.items()}
+    side_by_side(assert_unchanged_by_failures, cases)
