@@ -21,10 +21,11 @@ from bidsieve.functions import csv_text
 from bidsieve.functions.dates import year_month
 from bidsieve.jobs.exports import ANALYSIS_TYPES, HIGH_RISK_TYPES
 from bidsieve.jobs.uploads import PER_UPLOAD, with_error
+from bidsieve.operators.projection import with_columns_once
 from bidsieve.plans.reports import high_risk_contracts
 from bidsieve.plans.scoring import score_contracts
 from bidsieve.plans.text_report import risk_report
-from bidsieve.schema import DATE, ROW_ID
+from bidsieve.schema import DATE, ROW_ID, SCORE_COLUMNS
 from bidsieve.session import concurrently
 from bidsieve.sources import folders
 from bidsieve.sources.exports import CSV_OPTIONS, csv_line
@@ -68,7 +69,9 @@ def write_downloads(
         name = F.format_string(_NAME_PATTERNS[kind], UPLOAD_ID)
         return rows.select(name.alias("name"), place.cast("long").alias("place"), text.alias("text"))
 
-    with_month = scores.withColumn("year_month", year_month(F.col(DATE)))
+    # Scores and their text in one step would make a method too long for the JVM to compile.
+    settled = {name: F.col(name) for name in SCORE_COLUMNS}
+    with_month = with_columns_once(scores, settled | {"year_month": year_month(F.col(DATE))})
     ranked = high_risk_contracts(scores, scope=PER_UPLOAD)
     report = risk_report(scores, generated_at, PER_UPLOAD)
     parts = [

@@ -7,6 +7,7 @@ through unchanged.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import batched
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,9 @@ from bidsieve.schema import (
     require_columns,
 )
 
+# With more, the method that Spark generates can pass 8,000 bytes, and the JVM then never compiles it.
+_FIELDS_PER_STEP = 4
+
 
 def _requirements(provider: Column, amount: Column, date: Column) -> dict[str, Column]:
     """What a contract needs to be scored, under the name of the fault if it lacks it."""
@@ -65,7 +69,10 @@ def clean_contracts(typed: DataFrame, pool_unknown_customers: bool = True) -> Da
 def parse_contracts(raw: DataFrame) -> DataFrame:
     """Give the seven text fields their types. No row is dropped; unreadable cells become null."""
     require_columns(raw.columns)
-    return with_columns_once(raw, {name: parse_field(name) for name in FIELDS})
+    typed = raw
+    for names in batched(FIELDS, _FIELDS_PER_STEP):
+        typed = with_columns_once(typed, {name: parse_field(name) for name in names})
+    return typed
 
 
 def validate_contracts(raw: DataFrame) -> DataFrame:

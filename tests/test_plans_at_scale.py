@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from bidsieve import contract_features, score_contracts
+from bidsieve.operators.cleaning import parse_contracts
 from bidsieve.queries import (
     detectors,
     detectors_sql,
@@ -20,7 +23,9 @@ from bidsieve.queries import (
     watchlists,
     watchlists_sql,
 )
+from bidsieve.schema import FIELDS
 from bidsieve.session import DENSE_PAIR_ROWS
+from bidsieve.sources.csv_files import read_contracts
 from tests.support import LARGE_INPUT_PLANS, assert_same_rows, run_sql, spark_settings
 
 QUERIES = [
@@ -82,6 +87,15 @@ def test_validation_and_column_choice_reach_the_scan(spark, data_dir):
     assert "lot_id" not in plan and "paid_sum" not in plan
 
 
+@pytest.mark.parametrize("id_column", [None, "n"])
+def test_the_code_that_parses_csv_cells_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, id_column):
+    (tmp_path / "a.csv").write_text(f"{','.join(FIELDS)},n\nL,1,c,5,0,2023-01-01,1,1")
+    cells = read_contracts(spark, str(tmp_path), id_column)
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(StringIO()) as code:
+        parse_contracts(cells).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8000
+
+
 @pytest.mark.parametrize(("analysis", "most"), [(contract_features, 8), (score_contracts, 6)])
 def test_the_register_is_scanned_few_times_even_with_a_dense_pair(spark, contracts, any_plan, analysis, most):
     rows_read = spark.sparkContext.accumulator(0)
