@@ -34,9 +34,16 @@ def epoch_day(moment: Column) -> Column:
 
 
 def busy_days(moment: Column) -> Column:
-    """Aggregate: about how many days a group is spread over, as 32 for each such period that it touches."""
-    period = F.shiftright(F.unix_date(moment.cast("date")), 5)
-    return 32 * F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), period)))
+    """Aggregate: about how many days a group would fill if it were as crowded, but evenly.
+
+    That is 32 for each such period that it touches, unless it has a burst among scattered dates. Over
+    scattered dates, two waves of 256 days a quarter apart average out; a burst leaves its share.
+    """
+    day = F.unix_date(moment.cast("date"))
+    periods = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(day, 5))))
+    waves = (F.abs((day + shift).bitwiseAND(255) - 128) - 64 for shift in (0, 64))
+    burst_share = sum(F.abs(F.sum(wave)) for wave in waves) / (64 * F.count("*"))
+    return F.least(32 * periods, F.try_divide(F.lit(64), burst_share**2)).cast("int")
 
 
 def epoch_micros(moment: Column) -> Column:

@@ -127,3 +127,18 @@ def test_an_episode_ends_only_at_a_gap_of_more_than_thirty_days(spark):
     offsets = [offset for start in (0, 30, 60, 90.001) for offset in [start] * 5]
     rows = [contract(index, accept_date=day(offset)) for index, offset in enumerate(offsets)]
     assert column(splitting_episodes(table(spark, rows)), "contracts", "first_date") == [15, 5]
+
+
+@pytest.mark.parametrize(
+    ("first_day", "days", "is_dense"), [(0, 1460, False), (100, 1, True), (420, 20, True), (777, 60, True)]
+)
+def test_a_burst_among_scattered_dates_makes_a_pair_dense(spark, first_day, days, is_dense):
+    offset = f"IF(id < 48, id * 30, {first_day} + id % {days})"
+    contracts = spark.range(4048).selectExpr(
+        "id AS row_id",
+        "'c' AS customer_bin",
+        "1L AS provider_bin",
+        "5D AS contract_sum",
+        f"CAST(date_add('2021-01-01', int({offset})) AS timestamp_ntz) AS accept_date",
+    )
+    assert bool(set_aside_dense_rows(contracts, stored_pairs(contracts), SplittingRules(), ())) == is_dense
