@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from bidsieve.schema import AMOUNT, PAID
@@ -18,7 +18,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def total(amount: Column) -> Column:
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate if window is None else aggregate.over(window)
+
+
+def total(amount: Column, window: WindowSpec | None = None) -> Column:
     """A sum whose last digits do not depend on row order or partitioning.
 
     Whole units add up exactly in doubles (up to 2**53), so they are summed apart from the
@@ -26,7 +30,7 @@ def total(amount: Column) -> Column:
     with thresholds and means feed the forest, so a drifting last digit could change a score.
     """
     whole = F.rint(amount)
-    return F.sum(whole) + F.sum(amount - whole)
+    return _over(F.sum(whole), window) + _over(F.sum(amount - whole), window)
 
 
 def total_where(condition: Column, amount: Column) -> Column:
@@ -34,16 +38,16 @@ def total_where(condition: Column, amount: Column) -> Column:
     return F.coalesce(total(F.when(condition, amount)), F.lit(0.0))
 
 
-def mean(amount: Column) -> Column:
+def mean(amount: Column, window: WindowSpec | None = None) -> Column:
     """The mean, which for equal amounts is exactly that amount."""
-    lowest = F.min(amount)
-    return F.when(lowest == F.max(amount), lowest).otherwise(total(amount) / F.count(amount))
+    lowest, highest, count = (_over(of(amount), window) for of in (F.min, F.max, F.count))
+    return F.when(lowest == highest, lowest).otherwise(total(amount, window) / count)
 
 
-def sample_deviation(amount: Column) -> Column:
+def sample_deviation(amount: Column, window: WindowSpec | None = None) -> Column:
     """The sample standard deviation: null for one row and exactly 0 for equal amounts."""
-    varies = F.min(amount) < F.max(amount)
-    return F.when(varies, F.stddev_samp(amount)).when(F.count(amount) > 1, 0.0)
+    lowest, highest, count = (_over(of(amount), window) for of in (F.min, F.max, F.count))
+    return F.when(lowest < highest, _over(F.stddev_samp(amount), window)).when(count > 1, 0.0)
 
 
 def is_round(unit: int) -> Column:

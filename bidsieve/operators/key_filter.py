@@ -3,27 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsieve.session import HOT_KEY_ROWS
+from bidsieve.sources.scratch import materialize
+
 # Keys are hashed into this many slots, so the broadcast never holds more numbers than this.
 SLOTS = 1 << 22
 
+# Rows are counted in this many slots. Beyond some billion rows, ordinary keys fill them too.
+_COUNTED_SLOTS = 1 << 16
+
+
+def slot_of(keys: Sequence[str], slots: int) -> Column:
+    """The one of so many hash slots in which a row's key lies."""
+    return F.pmod(F.xxhash64(*(keys or [F.lit(0)])), F.lit(slots))
+
 
 class KeyFilter:
     """Divides rows into those that may have one of the wanted keys and those that do not.
 
     Like a Bloom filter it lets other keys through, the more the more keys are wanted. It never misses
     a wanted key and keeps all rows of one key on the same side. Use it where extra keys only cost time.
+
+    Instead of keys, the wanted rows may name their ``slot``, as :func:`slot_of` gives it for ``slots``.
     """
 
-    def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = list(keys)
-        self._slots = F.broadcast(wanted.select(self._slot().alias("_slot")).distinct())
+    def __init__(
+        self, wanted: DataFrame, keys: Sequence[str], slots: int | None = None, slot: Column | None = None
+    ) -> None:
+        self._keys, self._slot_count = list(keys), slots or SLOTS
+        slot = self._slot() if slot is None else slot
+        self._slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
 
     def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(SLOTS))
+        return slot_of(self._keys, self._slot_count)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """All rows of the wanted keys, and of the keys that share a slot with one."""
@@ -31,9 +48,34 @@ class KeyFilter:
 
     def matching_or(self, rows: DataFrame, condition: Column) -> DataFrame:
         """The :meth:`matching` rows, and the others that meet the condition."""
-        marked = rows.join(self._slots, self._slot() == F.col("_slot"), "left")
-        return marked.where(F.col("_slot").isNotNull() | condition).drop("_slot")
+        return self.marked(rows, "_matches").where(F.col("_matches") | condition).drop("_matches")
+
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that is true for the :meth:`matching` ones."""
+        joined = rows.join(self._slots, self._slot() == F.col("_slot"), "left")
+        return joined.withColumn(name, F.col("_slot").isNotNull()).drop("_slot")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that :meth:`matching` leaves out."""
         return rows.join(self._slots, self._slot() == F.col("_slot"), "left_anti")
+
+
+class KeyCounts(NamedTuple):
+    """The number of rows, and for each kind of key a filter for the hot ones, unless none can be hot."""
+
+    rows: int
+    hot: list[KeyFilter | None]
+
+
+def count_keys(rows: DataFrame, *kinds: Sequence[str]) -> KeyCounts:
+    """Find the hot keys of several kinds in one scan, by counting rows per hash slot instead of per key."""
+    slots = F.posexplode(F.array(*(slot_of(keys, _COUNTED_SLOTS) for keys in kinds))).alias("kind", "slot")
+    counts = materialize(rows.select(slots).groupBy("kind", "slot").count())
+    is_hot = F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession)
+    of_kind = [is_hot & (F.col("kind") == number) for number in range(len(kinds))]
+    entries, *found = counts.agg(F.zeroifnull(F.sum("count")), *map(F.count_if, of_kind)).first()
+    hot = [
+        KeyFilter(counts.where(wanted), keys, _COUNTED_SLOTS, F.col("slot")) if some else None
+        for keys, wanted, some in zip(kinds, of_kind, found)
+    ]
+    return KeyCounts(entries // len(kinds), hot)

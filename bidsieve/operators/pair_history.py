@@ -15,10 +15,12 @@ to :mod:`bidsieve.operators.dense_history`, which takes linear time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from math import isqrt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, SplittingRules
@@ -48,16 +50,21 @@ def _is_dense(spark: SparkSession, rules: SplittingRules) -> Column:
     return (rows > limit) | (rows * typical_band > limit * _BREAK_EVEN_BAND)
 
 
+def never_dense_rows(spark: SparkSession) -> int:
+    """A pair with no more contracts than this is not dense, whatever their dates."""
+    limit = max(DENSE_PAIR_ROWS.of(spark), 0)
+    return min(limit, isqrt(limit * _BREAK_EVEN_BAND))
+
+
 def set_aside_dense_rows(
-    contracts: DataFrame, pairs: DataFrame, rules: SplittingRules, scope: Scope, also: Column | None = None
+    contracts: DataFrame, pairs: DataFrame, rules: SplittingRules, scope: Scope
 ) -> DenseRows | None:
-    """If any of the stored pairs is dense, store their contracts, and in the same scan ``also`` others."""
+    """If any of the stored pairs is dense, store their contracts."""
     dense = pairs.where(_is_dense(contracts.sparkSession, rules))
     if not dense.count():
         return None
     chosen = KeyFilter(dense, [*scope, *PAIR])
-    rows = chosen.matching(contracts) if also is None else chosen.matching_or(contracts, also)
-    return DenseRows(chosen, materialize(rows))
+    return DenseRows(chosen, materialize(chosen.matching(contracts)))
 
 
 def with_pair_history(
@@ -94,7 +101,7 @@ def pair_history(
     keys = [*scope, *PAIR]
 
     def by_windows(rows: DataFrame) -> DataFrame:
-        history = _history_by_windows(rows, keys, rules)
+        history = history_by_windows(rows, keys, rules)
         if not numbered:
             history = history.drop("sequence_no")
         return history.join(describe(pairs), keys, "left") if describe else history
@@ -111,10 +118,21 @@ def pair_history(
         placed = by_windows(dense.pairs.others(contracts)).unionByName(crowded)
     else:
         placed = by_windows(contracts)
+    return with_gap(placed)
+
+
+def with_gap(placed: DataFrame) -> DataFrame:
+    """Add ``days_since_last`` to contracts that have their ``prev_date``."""
     return placed.withColumn("days_since_last", full_days(F.col("prev_date"), F.col(DATE)))
 
 
-def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingRules) -> DataFrame:
+def history_by_windows(
+    contracts: DataFrame,
+    keys: list[str],
+    rules: SplittingRules,
+    totals: Callable[[WindowSpec], dict[str, Column]] | None = None,
+) -> DataFrame:
+    """The numbered history of pairs that are not dense, and any ``totals`` over the whole pair."""
     reach = rules.band_days * MICROS_PER_DAY
     by_time = Window.partitionBy(*keys).orderBy("_micros")
     band = by_time.rangeBetween(-reach, reach)
@@ -131,6 +149,7 @@ def _history_by_windows(contracts: DataFrame, keys: list[str], rules: SplittingR
         "band_count": in_band(count),
         "band_cv": F.stddev_pop(AMOUNT).over(band) / (F.avg(AMOUNT).over(band) + EPSILON),
         "band_round_share": in_band(round_count) / in_band(count),
+        **(totals(whole_pair) if totals else {}),
     }
     in_sequence = by_time.orderBy("_micros", ROW_ID)
     places = {

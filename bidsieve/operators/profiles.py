@@ -17,6 +17,7 @@ from bidsieve.config import DEFAULTS, PriceRules
 from bidsieve.functions.amounts import mean, sample_deviation, total
 from bidsieve.functions.dates import busy_days, full_days
 from bidsieve.functions.rules.price import upper_fence
+from bidsieve.operators.cutoffs import CUTOFF, Cutoffs, at_each_cutoff
 from bidsieve.operators.lookup import Transform, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, Scope
@@ -80,7 +81,7 @@ def pair_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     return pair_totals(contracts, scope).select(*scope, *PAIR, *PAIR_FEATURES)
 
 
-def _rolled_up(prefix: str) -> list[Column]:
+def rolled_up(prefix: str) -> list[Column]:
     """Aggregates: the contracts, value and mean amount of a group of rows of :func:`pair_totals`."""
     contracts, value = F.sum("cp_contracts"), total(F.col("cp_total_value"))
     lowest = F.min("cp_min_value")
@@ -95,13 +96,13 @@ def _rolled_up(prefix: str) -> list[Column]:
 def customer_totals(pairs: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each customer's contracts, value, mean amount and providers, from :func:`pair_totals`."""
     providers = F.count("*").alias("customer_unique_providers")
-    return pairs.groupBy(*scope, CUSTOMER).agg(*_rolled_up("customer"), providers)
+    return pairs.groupBy(*scope, CUSTOMER).agg(*rolled_up("customer"), providers)
 
 
 def provider_totals(pairs: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each provider's contracts, value, mean amount and customers, from :func:`pair_totals`."""
     customers = F.count("*").alias("provider_unique_customers")
-    return pairs.groupBy(*scope, PROVIDER).agg(*_rolled_up("provider"), customers)
+    return pairs.groupBy(*scope, PROVIDER).agg(*rolled_up("provider"), customers)
 
 
 def stored_trades(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
@@ -114,7 +115,7 @@ def pairs_of_trades(trades: DataFrame, scope: Scope = ()) -> DataFrame:
     """The :func:`pair_profile`, rolled up from :func:`stored_trades`."""
     first, last = F.min("cp_first_date"), F.max("cp_last_date")
     return trades.groupBy(*scope, *PAIR).agg(
-        *_rolled_up("cp"),
+        *rolled_up("cp"),
         first.alias("cp_first_date"),
         last.alias("cp_last_date"),
         full_days(first, last).alias("cp_duration_days"),
@@ -164,7 +165,7 @@ def providers_of_trades(contracts: DataFrame, trades: DataFrame, scope: Scope) -
     keys = [*scope, PROVIDER]
     deviations = contracts.groupBy(*keys).agg(sample_deviation(F.col(AMOUNT)).alias("provider_std_value"))
     customers = F.count_distinct(CUSTOMER).alias("provider_unique_customers")
-    sums = trades.groupBy(*keys).agg(*_rolled_up("provider"), customers)
+    sums = trades.groupBy(*keys).agg(*rolled_up("provider"), customers)
     uses = trades.groupBy(*keys, METHOD).agg(F.sum("cp_contracts").alias("uses"))
     preference = F.when(F.col(METHOD).isNotNull(), F.struct(-F.col("uses"), METHOD))
     usual = uses.groupBy(*keys).agg(F.zeroifnull(F.min(preference)[METHOD]).alias("provider_common_method"))
@@ -185,7 +186,7 @@ def customers_of_trades(trades: DataFrame, scope: Scope) -> DataFrame:
     """The :func:`customer_profile` but for the median, from :func:`stored_trades`."""
     keys = [*scope, CUSTOMER]
     providers = F.count_distinct(PROVIDER).alias("customer_unique_providers")
-    sums = trades.groupBy(*keys).agg(*_rolled_up("customer"), providers)
+    sums = trades.groupBy(*keys).agg(*rolled_up("customer"), providers)
     # Counted apart: two distinct counts in one aggregate would triple the rows before the shuffle.
     methods = trades.groupBy(*keys).agg(F.count_distinct(METHOD).alias("customer_unique_methods"))
     return sums.join(methods, keys)
@@ -198,9 +199,23 @@ def with_known_method(contracts: DataFrame) -> DataFrame:
 
 def method_profile(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each method's contracts, distinct providers, value statistics and providers per contract."""
-    amount, count, providers = F.col(AMOUNT), F.count("*"), F.count_distinct(PROVIDER)
-    by_method = with_known_method(contracts).groupBy(*scope, METHOD)
-    return by_method.agg(
+    return method_totals(with_known_method(contracts), scope)
+
+
+def method_totals(contracts: DataFrame, scope: Scope = (), cutoffs: Cutoffs = ()) -> DataFrame:
+    """The :func:`method_profile`, with a row for the contracts that name no method.
+
+    Providers and amounts go in separate rows, so that no sums are shuffled with each distinct provider.
+    """
+    if cutoffs:
+        entrants = contracts.groupBy(METHOD, PROVIDER).agg(F.min(CUTOFF).alias(CUTOFF))
+        both = entrants.unionByName(contracts.select(CUTOFF, METHOD, AMOUNT), allowMissingColumns=True)
+        rows, providers = at_each_cutoff(both, cutoffs), F.count(PROVIDER)
+    else:
+        apart = f"stack(2, {PROVIDER}, NULL, NULL, {AMOUNT}) AS ({PROVIDER}, {AMOUNT})"
+        rows, providers = contracts.selectExpr(*scope, METHOD, apart), F.count_distinct(PROVIDER)
+    amount, count = F.col(AMOUNT), F.count(AMOUNT)
+    return rows.groupBy(*scope, METHOD).agg(
         count.alias("method_contracts"),
         providers.alias("method_unique_providers"),
         mean(amount).alias("method_avg_value"),

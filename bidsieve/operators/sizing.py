@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 
 from bidsieve.schema import ROW_ID
 from bidsieve.session import TINY_TABLE_BYTES
 
+# So many described contracts take about 100 MB, which a task sorts without spilling.
+ROWS_PER_TASK = 500_000
+
 
 def _planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -33,6 +38,12 @@ def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
     return frame.repartition(cores, *(unique_key or [ROW_ID]))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for sorting that many rows in memory: the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, ceil(rows / (cores * ROWS_PER_TASK)))
+
+
 def task_count(frame: DataFrame) -> int:
     """Partitions for a shuffle whose cost is CPU rather than bytes, so must not be coalesced."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

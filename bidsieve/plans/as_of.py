@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, Settings
 from bidsieve.functions.dates import full_days
+from bidsieve.operators.cutoffs import CUTOFF
 from bidsieve.operators.history_as_of import pair_history_as_of
 from bidsieve.operators.numbering import with_position
 from bidsieve.operators.profiles import customer_totals, pair_totals, provider_totals
 from bidsieve.operators.running_totals import ARRIVAL, Running, running_totals
+from bidsieve.operators.sizing import tasks_for
 from bidsieve.plans.market import customer_shares, market_of_pairs
 from bidsieve.plans.scoring import rule_results, score_by_rules
 from bidsieve.schema import (
@@ -100,17 +103,18 @@ def level_history(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     Each quarter in which a contract was received ends in a cutoff, at which all that came before is
     scored as the whole table. A run has ``valid_from``, its ``risk_score`` there, and ``valid_to``
-    unless it is the contract's last. All cutoffs are scored in one pass.
+    unless it is the contract's last. All cutoffs are scored in one pass, in which a contract is repeated
+    only once it has reached the task that scores it.
     """
     next_quarter = F.add_months(F.trunc(F.col(RECEIVED_AT).cast("date"), "quarter"), 3)
-    cutoffs = [cutoff for (cutoff,) in contracts.select(F.unix_date(next_quarter)).distinct().collect()]
-    known_at = F.filter(F.lit(cutoffs).cast("array<int>"), lambda cutoff: cutoff >= F.unix_date(next_quarter))
-    markets = contracts.select(*CONTRACT_COLUMNS, F.explode(known_at).alias("cutoff"))
+    dated = contracts.select(*CONTRACT_COLUMNS, F.unix_date(next_quarter).alias(CUTOFF)).dropna(subset=CUTOFF)
+    received = dict(sorted(dated.groupBy(CUTOFF).count().collect()))
 
-    in_time = Window.partitionBy(ROW_ID).orderBy("cutoff")
-    moment = F.date_from_unix_date("cutoff").cast("timestamp_ntz")
+    in_time = Window.partitionBy(ROW_ID).orderBy(CUTOFF)
+    moment = F.date_from_unix_date(CUTOFF).cast("timestamp_ntz")
     return (
-        score_by_rules(markets, settings, ["cutoff"])
+        score_by_rules(dated, settings, [CUTOFF], cutoffs=list(received))
+        .repartition(tasks_for(contracts.sparkSession, sum(accumulate(received.values()))), ROW_ID)
         .withColumn("before", F.lag("risk_level").over(in_time))
         .where("before IS DISTINCT FROM risk_level")
         .withColumns({"valid_from": moment, "valid_to": F.lead(moment).over(in_time)})

@@ -156,7 +156,19 @@ def benchmark_lookup(
     percentiles: Percentiles = exact_percentiles,
     deciles: bool = False,
 ) -> Transform:
-    """Prepare each method's profile and quartiles, and the :func:`price_levels`, for adding to rows.
+    """Prepare each method's profile, and the :func:`price_lookup`, for adding to rows."""
+    with_prices, with_profile = concurrently(
+        contracts.sparkSession,
+        lambda: price_lookup(contracts, rules, scope, percentiles, deciles),
+        lambda: method_lookup(method_profile(contracts, scope), scope),
+    )
+    return lambda rows: with_prices(with_profile(rows))
+
+
+def price_lookup(
+    contracts: DataFrame, rules: PriceRules, scope: Scope, percentiles: Percentiles, deciles: bool
+) -> Transform:
+    """Prepare each method's quartiles, and the :func:`price_levels`, for adding to rows.
 
     Every amount counts once for its method and once for the market, so both share their scans.
     """
@@ -164,13 +176,9 @@ def benchmark_lookup(
     groups = f"stack(2, true, {METHOD}, false, 0L) AS (of_method, {METHOD})"
     amounts = with_known_method(contracts.selectExpr(*scope, AMOUNT, groups))
     percents = _level_percents(rules, deciles, *QUARTILES)
-    prices, with_profile = concurrently(
-        contracts.sparkSession,
-        lambda: materialize(percentiles(amounts, AMOUNT, percents, [*by_method, "of_method"])),
-        lambda: method_lookup(method_profile(contracts, scope), scope),
-    )
+    prices = materialize(percentiles(amounts, AMOUNT, percents, [*by_method, "of_method"]))
     quartiles = prices.where("of_method").select(*by_method, "value_count", "p25", "p50", "p75")
     levels = _as_price_levels(prices.where("NOT of_method"), rules, scope, deciles)
     with_quartiles = stored_lookup(quartiles, by_method, "value_count")
     with_levels = stored_lookup(levels, scope, "market_contracts")
-    return lambda rows: with_levels(with_quartiles(with_profile(rows)).drop("value_count"))
+    return lambda rows: with_levels(with_quartiles(rows).drop("value_count"))

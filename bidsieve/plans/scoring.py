@@ -5,15 +5,13 @@ before computing a statistic. Other columns are left out. With a ``scope``, each
 table is scored as if it were the whole, all in the same pass.
 
 The statistics come from narrow scans that are aggregated before they are shuffled. The contracts
-themselves are shuffled once, by pair.
+themselves are shuffled once; see :mod:`bidsieve.plans.relations`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,23 +19,19 @@ from pyspark.sql import functions as F
 from bidsieve.config import DEFAULTS, ForestSettings, Settings
 from bidsieve.functions.risk import published_scores
 from bidsieve.functions.rules import Verdict, competition, concentration, price, splitting
-from bidsieve.model.forest import (
-    fit_forest,
-    forest_scorer,
-    in_training_pool,
-    with_anomaly_score_per_scope,
-    with_ml_risk,
-)
+from bidsieve.model.forest import fit_forest, forest_scorer, with_anomaly_score_per_scope, with_ml_risk
 from bidsieve.model.inputs import INPUTS, with_model_inputs
 from bidsieve.operators.cleaning import clean_contracts
-from bidsieve.operators.lookup import Transform
-from bidsieve.operators.pair_history import DenseRows, pair_history, set_aside_dense_rows
+from bidsieve.operators.cutoffs import Cutoffs, at_each_cutoff
+from bidsieve.operators.lookup import Transform, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
+from bidsieve.operators.profiles import method_totals
 from bidsieve.operators.projection import with_columns_once
-from bidsieve.plans.market import Parties, benchmark_lookup, market_of_pairs, stored_pairs
-from bidsieve.schema import CONTRACT_COLUMNS, SCORE_COLUMNS, Scope, require_columns
+from bidsieve.plans.market import Parties, price_lookup
+from bidsieve.plans.relations import Relations, relate
+from bidsieve.schema import CONTRACT_COLUMNS, METHOD, SCORE_COLUMNS, Scope, require_columns
 from bidsieve.session import concurrently
-from bidsieve.sources.scratch import working_tables
+from bidsieve.sources.scratch import materialize, working_tables
 
 
 def score_contracts(
@@ -53,9 +47,13 @@ def score_by_rules(
     settings: Settings = DEFAULTS,
     scope: Scope = (),
     percentiles: Percentiles = exact_percentiles,
+    cutoffs: Cutoffs = (),
 ) -> DataFrame:
-    """Like :func:`score_contracts` with a model risk of 0, so an auditor can recompute it."""
-    factors = rule_factors(contracts, settings, scope, percentiles)
+    """Like :func:`score_contracts` with a model risk of 0, so an auditor can recompute it.
+
+    With ``cutoffs`` the scope is ``cutoff``, and a contract is scored at its own and at every later one.
+    """
+    factors = rule_factors(contracts, settings, scope, percentiles, cutoffs)
     return publish(factors, settings).select(*scope, *CONTRACT_COLUMNS, *SCORE_COLUMNS)
 
 
@@ -69,9 +67,11 @@ def rule_factors(
     settings: Settings = DEFAULTS,
     scope: Scope = (),
     percentiles: Percentiles = exact_percentiles,
+    cutoffs: Cutoffs = (),
 ) -> DataFrame:
     """Every valid contract with its rule features and four unrounded factors, without the forest."""
-    return with_rule_factors(Evidence.gather(contracts, settings, scope, percentiles).rows, settings)
+    evidence = Evidence.gather(contracts, settings, scope, percentiles, cutoffs=cutoffs)
+    return with_rule_factors(evidence.rows, settings)
 
 
 def risk_factors(contracts: DataFrame, settings: Settings = DEFAULTS, scope: Scope = ()) -> DataFrame:
@@ -131,11 +131,11 @@ def with_rule_factors(features: DataFrame, settings: Settings) -> DataFrame:
 class Evidence:
     """The statistics of the valid contracts, and as ``rows`` the features that the rules read.
 
-    ``training`` is those contracts, or a stored part of them that has all that the forests may draw.
+    ``training`` is a stored part of them that has all that the announced forests may draw.
     """
 
-    training: DataFrame
-    parties: Parties
+    scope: Scope
+    training: DataFrame | None
     with_benchmarks: Transform
     rows: DataFrame
 
@@ -147,45 +147,42 @@ class Evidence:
         scope: Scope = (),
         percentiles: Percentiles = exact_percentiles,
         forests: Sequence[ForestSettings] = (),
+        cutoffs: Cutoffs = (),
     ) -> Evidence:
         """Compute the statistics now, with those that the ``forests`` to come need; ``rows`` stays lazy."""
         require_columns(contracts.columns, [*CONTRACT_COLUMNS, *scope])
-        spark, rules = contracts.sparkSession, settings.splitting
         valid = clean_contracts(
             contracts.select(*scope, *CONTRACT_COLUMNS), settings.input.pool_unknown_customers
         )
 
-        def dense_rows(pairs: DataFrame) -> DenseRows | None:
-            # The scan for the dense pairs' contracts also picks up the forests' training pools.
-            count = market_of_pairs(pairs).select("market_contracts").scalar()
-            pools = [in_training_pool(forest, count) for forest in forests if not scope]
-            return set_aside_dense_rows(valid, pairs, rules, scope, reduce(or_, pools) if pools else None)
+        def by_party() -> tuple[Relations, Transform]:
+            methods = materialize(method_totals(valid, scope, cutoffs))
+            with_method = stored_lookup(methods, [*scope, METHOD], "method_contracts")
+            return relate(valid, methods, settings, scope, cutoffs, forests), with_method
 
-        def by_pair() -> tuple[DataFrame, Parties, DataFrame]:
-            pairs = stored_pairs(valid, scope)
-            parties, dense = concurrently(
-                spark, lambda: Parties.of_pairs(pairs, scope), lambda: dense_rows(pairs)
-            )
-            history = pair_history(valid, pairs, dense, rules, scope, describe=parties.describe)
-            return dense.stored if dense else valid, parties, history
+        def by_price() -> Transform:
+            amounts = at_each_cutoff(valid, cutoffs)
+            return price_lookup(amounts, settings.price, scope, percentiles, bool(forests))
 
-        (training, parties, history), with_benchmarks = concurrently(
-            spark, by_pair, lambda: benchmark_lookup(valid, settings.price, scope, percentiles, bool(forests))
-        )
-        return cls(training, parties, with_benchmarks, with_benchmarks(history))
+        (related, with_method), with_prices = concurrently(contracts.sparkSession, by_party, by_price)
+
+        def with_benchmarks(rows: DataFrame) -> DataFrame:
+            return with_prices(with_method(rows))
+
+        return cls(scope, related.training, with_benchmarks, with_benchmarks(related.rows))
 
     def ready_for_model(self, settings: Settings) -> DataFrame:
         """The contracts with their rule results and model inputs in place of the many features."""
         results = rule_results(settings)
         rows = with_model_inputs(self.rows.withColumns(results))
-        return rows.select(*self.training.columns, *results, *INPUTS, "market_contracts")
+        return rows.select(*self.scope, *CONTRACT_COLUMNS, *results, *INPUTS, "market_contracts")
 
     def anomaly_score(self, forest: ForestSettings) -> Column:
         """Fit one of the announced forests, and return the expression that scores a row with it.
 
         The training pool is filtered out at the scan, so fitting does not evaluate ``rows``.
         """
-        inputs = model_inputs(self.training, self.parties, self.with_benchmarks)
+        inputs = with_model_inputs(self.with_benchmarks(self.training))
         return forest_scorer(fit_forest(inputs, forest))(*INPUTS)["anomaly_score"]
 
 

@@ -22,6 +22,9 @@ from bidsieve.sources.folders import fresh_path, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For the tables that the library keeps for itself. Ids and amounts shrink far more than with Snappy.
+CODEC = "zstd"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _tables_made: ContextVar[dict[str, Callable[[], None]] | None] = ContextVar("tables_made", default=None)
 _run_folders: dict[str, str] = {}
@@ -102,7 +105,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, now, and return a frame that reads the stored rows."""
     spark = frame.sparkSession
     path, remove = _fresh_scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = frame.write.option("compression", CODEC)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     if (made := _tables_made.get()) is not None:
         made[path] = remove
     return spark.read.schema(frame.schema).parquet(path)
