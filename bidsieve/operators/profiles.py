@@ -18,7 +18,6 @@ from bidsieve.functions.amounts import mean, sample_deviation, total
 from bidsieve.functions.dates import busy_days, full_days
 from bidsieve.functions.rules.price import upper_fence
 from bidsieve.operators.cutoffs import CUTOFF, Cutoffs, at_each_cutoff
-from bidsieve.operators.lookup import Transform, stored_lookup
 from bidsieve.operators.percentiles import Percentiles, exact_percentiles
 from bidsieve.schema import AMOUNT, CUSTOMER, DATE, METHOD, PAIR, PROVIDER, Scope
 from bidsieve.session import concurrently
@@ -111,33 +110,6 @@ def stored_trades(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     return materialize(totals.drop("cp_avg_value", "cp_duration_days", "cp_busy_days"))
 
 
-def pairs_of_trades(trades: DataFrame, scope: Scope = ()) -> DataFrame:
-    """The :func:`pair_profile`, rolled up from :func:`stored_trades`."""
-    first, last = F.min("cp_first_date"), F.max("cp_last_date")
-    return trades.groupBy(*scope, *PAIR).agg(
-        *rolled_up("cp"),
-        first.alias("cp_first_date"),
-        last.alias("cp_last_date"),
-        full_days(first, last).alias("cp_duration_days"),
-    )
-
-
-def party_medians(contracts: DataFrame, scope: Scope = ()) -> Transform:
-    """Prepare each provider's and each customer's median amount, from the same scans, for adding to pairs."""
-    parties = f"stack(2, true, {PROVIDER}, '', false, 0L, {CUSTOMER}) AS (sells, {PROVIDER}, {CUSTOMER})"
-    amounts = contracts.selectExpr(*scope, AMOUNT, parties)
-    medians = materialize(exact_percentiles(amounts, AMOUNT, [50], [*scope, "sells", *PAIR]))
-
-    def of(party: str, key: str, rows: DataFrame) -> Transform:
-        table = rows.select(*scope, key, "value_count", F.col("p50").alias(f"{party}_median_value"))
-        with_median = stored_lookup(table, [*scope, key], "value_count")
-        return lambda pairs: with_median(pairs).drop("value_count")
-
-    of_provider = of("provider", PROVIDER, medians.where("sells"))
-    of_customer = of("customer", CUSTOMER, medians.where("NOT sells"))
-    return lambda pairs: of_customer(of_provider(pairs))
-
-
 def _with_median(
     contracts: DataFrame, keys: list[str], name: str, profile: Callable[[], DataFrame]
 ) -> DataFrame:

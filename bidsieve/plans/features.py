@@ -11,6 +11,8 @@ from bidsieve.functions.dates import calendar_features
 from bidsieve.functions.rules.competition import high_win_rate, provider_win_rate
 from bidsieve.functions.rules.concentration import market_dominance
 from bidsieve.operators import profiles
+from bidsieve.operators.lookup import Transform
+from bidsieve.operators.party_features import with_party_features
 from bidsieve.plans import market
 from bidsieve.schema import AMOUNT, DATE, METHOD, PROVIDER, Scope
 from bidsieve.session import concurrently
@@ -25,42 +27,35 @@ def with_row_features(contracts: DataFrame) -> DataFrame:
 
 def with_price_category(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Add ``price_category``, the contract's exact decile of value from 0."""
+    return _price_categories(contracts, scope)(contracts)
+
+
+def _price_categories(contracts: DataFrame, scope: Scope) -> Transform:
     levels = market.price_levels(contracts, DEFAULTS.price, scope, deciles=True)
     with_edges = market.market_lookup(levels, scope)
     category = price_category(F.col("price_edges")).alias("price_category")
-    return with_edges(contracts).select(*contracts.columns, category)
+    return lambda rows: with_edges(rows).select(*rows.columns, category)
 
 
 def contract_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Add all 36 features: calendar, price, provider, customer, pair, method and shares.
 
-    Counts, sums and the usual method are rolled up from one stored aggregate. The party profiles are
-    joined to the pairs, so the contracts go through one large join only.
+    The contracts are shuffled once for each party. Only the provider's features travel with them; all
+    others are added after the second shuffle.
     """
-    spark = contracts.sparkSession
-
-    def described_pairs() -> DataFrame:
-        trades = profiles.stored_trades(contracts, scope)
-        providers = profiles.providers_of_trades(contracts, trades, scope)
-        whole = market.market_of_pairs(trades, scope)
-        with_provider, with_customer = concurrently(
-            spark,
-            lambda: market.provider_lookup(market.with_market_share(providers, whole, scope), scope),
-            lambda: market.customer_lookup(profiles.customers_of_trades(trades, scope), scope),
-        )
-        return with_customer(with_provider(profiles.pairs_of_trades(trades, scope)))
-
-    with_medians, pairs, rows, with_method = concurrently(
-        spark,
-        lambda: profiles.party_medians(contracts, scope),
-        described_pairs,
-        lambda: with_price_category(with_row_features(contracts), scope),
+    described, with_category, with_method, whole = concurrently(
+        contracts.sparkSession,
+        lambda: with_party_features(contracts, scope),
+        lambda: _price_categories(contracts, scope),
         lambda: market.method_lookup(profiles.method_profile(contracts, scope), scope),
+        lambda: materialize(market.market_totals(contracts, scope)),
     )
     shares = market.pair_shares()
-    joined = with_method(market.pair_lookup(with_medians(pairs), scope)(rows)).withColumns(shares)
+    rows = with_category(with_row_features(market.with_market_share(described, whole, scope)))
+    joined = with_method(rows).withColumns(shares)
     return joined.select(
-        *rows.columns,
+        *with_row_features(contracts).columns,
+        "price_category",
         *profiles.PROVIDER_FEATURES,
         *profiles.CUSTOMER_FEATURES,
         *profiles.PAIR_FEATURES,
