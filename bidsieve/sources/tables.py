@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidsieve.sources import folders
+from bidsieve.sources.scratch import CODEC
 from bidsieve.sources.versions import DELTA, FULL, Version, VersionedFolder
 
 BUCKETS = 16
@@ -46,12 +47,12 @@ class Table(VersionedFolder):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if not self.bucketed_by:
-            rows.write.parquet(path)
+            rows.write.option("compression", CODEC).parquet(path)
             return
         # A file without rows gives the columns even to a read that finds no bucket.
         rows.limit(0).write.parquet(f"{path}/columns")
         dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        dealt.write.partitionBy("bucket").parquet(f"{path}/rows")
+        dealt.write.option("compression", CODEC).partitionBy("bucket").parquet(f"{path}/rows")
 
     def _folders(self, near: DataFrame | None) -> str:
         """The pattern for the folders of a version that hold rows with the same bucket as these."""

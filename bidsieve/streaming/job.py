@@ -27,6 +27,8 @@ class StreamJob(ABC):
     input_schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
     needs_baseline: ClassVar[bool] = False
+    # A job without state in Spark, whose steps read a batch only once between them, needs no copy of it.
+    copies_batch: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
@@ -65,11 +67,12 @@ class StreamJob(ABC):
     def take_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one prepared batch to every table that has not had it yet."""
         with scratch_scope(self.spark):
-            # Stored once: the steps read it many times, and Spark commits its state only if the
-            # batch is computed in full, even on a replay that has no step left to do.
-            path = scratch_path(self.spark)
-            batch.write.parquet(path)
-            rows = self.spark.read.schema(batch.schema).parquet(path)
+            if self.copies_batch:
+                # Stored once: the steps read it many times, and Spark commits its state only if the
+                # batch is computed in full, even on a replay that has no step left to do.
+                path = scratch_path(self.spark)
+                batch.write.parquet(path)
+                batch = self.spark.read.schema(batch.schema).parquet(path)
             for table, write in self.steps():
                 if not table.has_batch(batch_id):
-                    write(rows, batch_id)
+                    write(batch, batch_id)

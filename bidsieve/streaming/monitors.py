@@ -237,6 +237,8 @@ class Rescore(ContractMonitor):
     A refresh costs a full scoring, so choose the trigger interval to suit.
     """
 
+    copies_batch = False
+
     @property
     def history(self) -> AppendTable:
         """Every valid contract so far."""
