@@ -11,7 +11,7 @@ from bidsieve.model.forest import fit_forest, forest_scorer, ml_risk
 from bidsieve.model.inputs import INPUTS, input_scaling, with_model_inputs
 from bidsieve.operators.lookup import stored_lookup
 from bidsieve.operators.profiles import method_benchmarks
-from bidsieve.operators.sizing import spread
+from bidsieve.operators.sizing import fits_broadcast, spread
 from bidsieve.plans.market import market_lookup, price_levels
 from bidsieve.schema import AMOUNT, CUSTOMER, METHOD, PROVIDER, ROW_ID
 from bidsieve.session import concurrently
@@ -93,11 +93,13 @@ class SavedModel:
         concurrently(self._spark, save_forest, lambda: self._write("scaling", input_scaling(inputs)))
 
     def _with_inputs(self, contracts: DataFrame) -> DataFrame:
-        rows = market_lookup(self._read("price_levels"))(spread(contracts))
+        means = {name: self._read(f"{name}_means") for name in _PARTIES}
+        # Large tables of means are joined first, while the rows are narrow. That shuffle spreads them too.
+        rows = spread(contracts) if all(map(fits_broadcast, means.values())) else contracts
+        for name, key in reversed(_PARTIES.items()):
+            rows = stored_lookup(means[name], [key], f"{name}_contracts")(rows)
         rows = stored_lookup(self._read("method_benchmarks"), [METHOD], "method_contracts")(rows)
-        for name, key in _PARTIES.items():
-            rows = stored_lookup(self._read(f"{name}_means"), [key], f"{name}_contracts")(rows)
-        return with_model_inputs(rows)
+        return with_model_inputs(market_lookup(self._read("price_levels"))(rows))
 
     def _with_anomaly_score(self, inputs: DataFrame) -> DataFrame:
         score = forest_scorer(self._read("nodes"))(*INPUTS)["anomaly_score"]

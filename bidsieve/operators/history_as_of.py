@@ -1,9 +1,9 @@
 """What the splitting rules read about a contract, from only the contracts that had arrived by then.
 
-A window frame cannot express this, because rows are bounded both by date and by arrival. A pair's
-history is cut into periods as long as the rules look. Each period with its two neighbours makes a
-cell, which :mod:`bidsieve.operators.range_sums` works out. A crowded cell is cut into tiles, each
-with a share of the arrivals that ask and a share of the contracts that they count.
+A window frame cannot express this, because rows are bounded both by date and by arrival. An ordinary
+pair is one cell, which :mod:`bidsieve.operators.range_sums` works out. A hot pair's history is cut into
+periods as long as the rules look, and each period with its two neighbours makes a cell. A crowded cell is
+cut into tiles, each with a share of the arrivals that ask and a share of the contracts that they count.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from bidsieve.config import SplittingRules
 from bidsieve.functions.amounts import EPSILON, is_round
 from bidsieve.functions.dates import MICROS_PER_DAY, epoch_day, epoch_micros
 from bidsieve.operators import range_sums
+from bidsieve.operators.key_filter import count_keys
 from bidsieve.operators.lookup import stored_lookup
 from bidsieve.operators.numbering import top_rows
 from bidsieve.operators.range_sums import sums_as_of
 from bidsieve.operators.running_totals import ARRIVAL
-from bidsieve.operators.sizing import task_count
+from bidsieve.operators.sizing import task_count, tasks_for
 from bidsieve.schema import AMOUNT, DATE, PAIR, ROW_ID
 from bidsieve.session import HOT_KEY_ROWS
 from bidsieve.sources.scratch import materialize
@@ -65,7 +66,8 @@ def pair_history_as_of(history: DataFrame, arrivals: DataFrame, rules: Splitting
         thrice, bounds = np.tile(asker, 3), np.hstack([band, recent, onward])
         sums = sums_as_of(counted, amount, group["_round"].to_numpy(), thrice, arrival[thrice], bounds)
         in_band, in_recent, in_onward = np.hsplit(sums, 3)
-        return pa.table([group[ROW_ID].take(asker), *in_band, in_recent[0], in_onward[0]], [ROW_ID, *_SUMS])
+        found = [group[ROW_ID].take(asker), amount[asker], *in_band, in_recent[0], in_onward[0]]
+        return pa.table(found, [ROW_ID, AMOUNT, *_SUMS])
 
     known = arrivals.unionByName(history.withColumn(ARRIVAL, F.lit(0)), allowMissingColumns=True).select(
         ROW_ID,
@@ -76,18 +78,21 @@ def pair_history_as_of(history: DataFrame, arrivals: DataFrame, rules: Splitting
         epoch_micros(F.col(DATE)).alias("_micros"),
         is_round(rules.round_unit).alias("_round"),
     )
-    cells = materialize(_cells(known, rules))
-    schema = ", ".join([f"{ROW_ID} long", *(f"{name} double" for name in _SUMS)])
-    nearby = _tiles(known, cells).groupBy("_group").applyInArrow(add_up, schema)
-    with_later = stored_lookup(cells, _CELL, "_visitors")(known.where(F.col(ARRIVAL) > 0))
-    distant = with_later.selectExpr(
-        ROW_ID, AMOUNT, f"size(filter(_later, place -> place < {ARRIVAL})) AS onward"
-    )
+    schema = ", ".join([f"{ROW_ID} long", *(f"{name} double" for name in (AMOUNT, *_SUMS))])
+    count, (hot,) = count_keys(known, PAIR)
+    ordinary = hot.others(known) if hot else known
+    parts = _whole_pairs(ordinary, count).groupBy("_group").applyInArrow(add_up, schema)
+    if hot:
+        crowded = materialize(hot.matching(known))
+        cells = materialize(_cells(crowded, rules))
+        nearby = _tiles(crowded, cells).groupBy("_group").applyInArrow(add_up, schema)
+        with_later = stored_lookup(cells, _CELL, "_visitors")(crowded.where(F.col(ARRIVAL) > 0))
+        distant = with_later.selectExpr(ROW_ID, f"size(filter(_later, place -> place < {ARRIVAL})) AS onward")
+        parts = parts.union(nearby).unionByName(distant, allowMissingColumns=True)
 
     rows, round_rows, offsets, squares, recent, onward = map(F.sum, _SUMS)
     offset = offsets / rows
     deviation = F.sqrt(F.greatest(squares / rows - offset * offset, F.lit(0.0)))
-    parts = nearby.unionByName(distant, allowMissingColumns=True)
     return parts.groupBy(ROW_ID).agg(
         rows.cast("long").alias("band_count"),
         (deviation / (F.max(AMOUNT) + offset + EPSILON)).alias("band_cv"),
@@ -97,6 +102,17 @@ def pair_history_as_of(history: DataFrame, arrivals: DataFrame, rules: Splitting
     )
 
 
+def _whole_pairs(known: DataFrame, count: int) -> DataFrame:
+    """Like :func:`_tiles` for at most ``count`` contracts, where each pair is a single tile."""
+    spark = known.sparkSession
+    tasks = tasks_for(spark, count)
+    groups = tasks * max(1, ceil(count / (tasks * HOT_KEY_ROWS.of(spark))))
+    grouped = known.withColumn("_group", F.pmod(F.hash(*PAIR), F.lit(groups)))
+    copies = grouped.repartitionById(tasks, "_group").withColumn("_asks", F.explode(F.lit([False, True])))
+    roles = {"_period": F.lit(0), "_tile": F.lit(0), "_counts": ~F.col("_asks")}
+    return copies.where(f"NOT _asks OR {ARRIVAL} > 0").withColumns(roles)
+
+
 def _cells(known: DataFrame, rules: SplittingRules) -> DataFrame:
     """The periods with arrivals: their cell's ``_visitors``, and the first arrivals dated ``_later``."""
     enough = max(int(rules.rapid_contracts), 1)

@@ -1,7 +1,8 @@
 """Running totals per key in order of arrival, for keys of any size.
 
-Arrivals are cut into blocks of a bounded number of rows. What a key brings into a block comes from
-one aggregate per key and block, so a window never spans more than one block's rows.
+An ordinary key is added up in one window. The arrivals of a hot key are cut into blocks of a bounded
+number of rows. What it brings into a block comes from one aggregate per block, so a window never spans
+more than one block's rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.functions.amounts import total
+from bidsieve.operators.key_filter import count_keys
 from bidsieve.operators.lookup import Transform
 from bidsieve.session import HOT_KEY_ROWS
 
@@ -35,10 +37,10 @@ def running_totals(
     ``opening`` has the keys' values from before the first arrival, under the measures' names.
     """
     own = {name: measure.step for name, measure in measures.items()}
-    own["_block"] = F.floor(F.col(ARRIVAL) / HOT_KEY_ROWS.of(arrivals.sparkSession))
+    block = F.floor(F.col(ARRIVAL) / HOT_KEY_ROWS.of(arrivals.sparkSession))
     columns = [*keys, "_block", *measures]
-    before = opening.withColumn("_block", F.lit(-1)).select(*columns)
-    parts = arrivals.withColumns(own).select(*columns).union(before)
+    brought_in = opening.withColumn("_block", F.lit(-1)).select(*columns)
+    parts = arrivals.withColumns(own | {"_block": block}).select(*columns).union(brought_in)
 
     def of_block(name: str) -> Column:
         is_money = measures[name].combine is F.sum and dict(parts.dtypes)[name] == "double"
@@ -47,13 +49,17 @@ def running_totals(
     def over(frame: Window) -> dict[str, Column]:
         return {name: measure.combine(F.col(name)).over(frame) for name, measure in measures.items()}
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = parts.groupBy(*keys, "_block").agg(*map(of_block, measures))
-    brought_in = blocks.withColumns(over(earlier_blocks)).where("_block >= 0")
+    (hot,) = count_keys(arrivals, keys).hot
+    if hot:
+        earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = hot.matching(parts).groupBy(*keys, "_block").agg(*map(of_block, measures))
+        brought_in = hot.others(brought_in).union(blocks.withColumns(over(earlier)).where("_block >= 0"))
     so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(ARRIVAL))
 
     def attach(rows: DataFrame) -> DataFrame:
-        both = rows.withColumns(own).unionByName(brought_in, allowMissingColumns=True)
+        marked = hot.marked(rows, "_hot") if hot else rows.withColumn("_hot", F.lit(False))
+        steps = marked.withColumns(own | {"_block": F.when(F.col("_hot"), block).otherwise(-1)})
+        both = steps.drop("_hot").unionByName(brought_in, allowMissingColumns=True)
         return both.withColumns(over(so_far)).where(F.col(ARRIVAL).isNotNull()).drop("_block")
 
     return attach

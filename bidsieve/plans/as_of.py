@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsieve.config import DEFAULTS, Settings
+from bidsieve.functions.amounts import total
 from bidsieve.functions.dates import full_days
 from bidsieve.operators.cutoffs import CUTOFF
 from bidsieve.operators.history_as_of import pair_history_as_of
 from bidsieve.operators.numbering import with_position
-from bidsieve.operators.profiles import customer_totals, pair_totals, provider_totals
+from bidsieve.operators.profiles import pair_totals
 from bidsieve.operators.running_totals import ARRIVAL, Running, running_totals
 from bidsieve.operators.sizing import tasks_for
 from bidsieve.plans.market import customer_shares, market_of_pairs
@@ -33,6 +34,8 @@ from bidsieve.schema import (
 from bidsieve.session import concurrently
 from bidsieve.sources.scratch import materialize
 
+_MARKET_FACTORS = ("supplier_concentration", "low_competition")
+
 
 def factors_on_arrival(history: DataFrame, new: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ``row_id`` of the new valid contracts: its concentration, splitting and competition factors.
@@ -48,13 +51,17 @@ def factors_on_arrival(history: DataFrame, new: DataFrame, settings: Settings =
         lambda: pair_history_as_of(history, arrivals, settings.splitting),
     )
     results = rule_results(settings)
-    return market.join(bands, ROW_ID).select(ROW_ID, *(results[name].alias(name) for name in FACTORS[1:]))
+    judged = market.select(ROW_ID, *(results[name].alias(name) for name in _MARKET_FACTORS))
+    splitting = bands.withColumn("contract_splitting", results["contract_splitting"])
+    return judged.join(splitting, ROW_ID).select(ROW_ID, *FACTORS[1:])
 
 
 def _market_on_arrival(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals with the totals of their pair, parties, method and market up to themselves."""
+    """The arrivals with the totals of their pair, parties, method and market up to themselves.
+
+    Each kind of total is added up on only the columns it needs, and they are joined at the end.
+    """
     row, money = Running(F.lit(1)), Running(F.col(AMOUNT))
-    pairs = materialize(pair_totals(history))
     uses = materialize(history.groupBy(METHOD, PROVIDER).agg(F.count("*").alias("uses")))
     of_pair = {
         "cp_contracts": row,
@@ -62,9 +69,18 @@ def _market_on_arrival(history: DataFrame, arrivals: DataFrame) -> DataFrame:
         "cp_first_date": Running(F.col(DATE), F.min),
         "cp_last_date": Running(F.col(DATE), F.max),
     }
-    with_pair = running_totals(arrivals, pairs, PAIR, of_pair)
-    with_uses = running_totals(arrivals, uses, [METHOD, PROVIDER], {"uses": row})
-    counted = materialize(with_uses(with_pair(arrivals)))
+    pairs = materialize(pair_totals(history).select(*PAIR, *of_pair))
+
+    def by_pair() -> DataFrame:
+        rows = running_totals(arrivals, pairs, PAIR, of_pair)(arrivals)
+        first, last = F.col("cp_first_date"), F.col("cp_last_date")
+        return materialize(rows.withColumn("cp_duration_days", full_days(first, last)).drop(first, last))
+
+    def by_use() -> DataFrame:
+        rows = running_totals(arrivals, uses, [METHOD, PROVIDER], {"uses": row})(arrivals)
+        return materialize(rows.select(ARRIVAL, METHOD, "uses"))
+
+    counted, used = concurrently(arrivals.sparkSession, by_pair, by_use)
 
     # A distinct count grows by the rows that are the first of their kind.
     new_pair, new_use = (Running((F.col(name) == 1).cast("int")) for name in ("cp_contracts", "uses"))
@@ -79,18 +95,25 @@ def _market_on_arrival(history: DataFrame, arrivals: DataFrame) -> DataFrame:
         "provider_unique_customers": new_pair,
     }
     of_method = {"method_contracts": row, "method_unique_providers": new_use}
-    methods = uses.selectExpr(METHOD, "uses AS method_contracts", "1 AS method_unique_providers")
-    totals = [
-        running_totals(counted, customer_totals(pairs), [CUSTOMER], of_customer),
-        running_totals(counted, provider_totals(pairs), [PROVIDER], of_provider),
-        running_totals(counted, methods, [METHOD], of_method),
-        running_totals(counted, market_of_pairs(pairs), [], {"market_value": money}),
-    ]
+    methods = uses.groupBy(METHOD).agg(F.sum("uses"), F.count("*")).toDF(METHOD, *of_method)
+    of_pairs = (F.sum("cp_contracts"), total(F.col("cp_total_value")), F.count("*"))
+    customers = pairs.groupBy(CUSTOMER).agg(*of_pairs).toDF(CUSTOMER, *of_customer)
+    providers = pairs.groupBy(PROVIDER).agg(*of_pairs).toDF(PROVIDER, *of_provider)
+
+    def alone(rows: DataFrame, opening: DataFrame, keys: list[str], sums: dict[str, Running]) -> DataFrame:
+        return running_totals(rows, opening, keys, sums)(rows).select(ARRIVAL, *sums)
+
+    with_customer, *totals = concurrently(
+        arrivals.sparkSession,
+        lambda: running_totals(counted, customers, [CUSTOMER], of_customer),
+        lambda: alone(counted, providers, [PROVIDER], of_provider),
+        lambda: alone(used, methods, [METHOD], of_method),
+        lambda: alone(arrivals, market_of_pairs(pairs), [], {"market_value": money}),
+    )
+    shared = with_customer(counted).withColumns(customer_shares())
     method_contracts = F.when(F.col(METHOD).isNotNull(), F.col("method_contracts"))
-    return reduce(DataFrame.transform, totals, counted).withColumns(
+    return reduce(lambda rows, more: rows.join(more, ARRIVAL), totals, shared).withColumns(
         {
-            **customer_shares(),
-            "cp_duration_days": full_days(F.col("cp_first_date"), F.col("cp_last_date")),
             "provider_market_share": F.col("provider_total_value") / F.col("market_value"),
             "method_contracts": method_contracts,
             "method_competition_ratio": F.col("method_unique_providers") / method_contracts,
