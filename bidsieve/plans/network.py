@@ -6,6 +6,8 @@ together.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from bidsieve.operators.components import connected_components
 from bidsieve.operators.lookup import lookup
 from bidsieve.plans.watchlists import pair_concentration
 from bidsieve.schema import AMOUNT, CUSTOMER, PAIR, PROVIDER, UNKNOWN_ID
-from bidsieve.session import HOT_KEY_ROWS
+from bidsieve.session import HOT_KEY_ROWS, concurrently
 from bidsieve.sources.scratch import materialize
 
-_STEPS_BETWEEN_CHECKPOINTS = 5
+_PARTY_TYPES = {CUSTOMER: "customer", PROVIDER: "provider"}
+
+# The passes between two checkpoints share the shuffles of the edges.
+_PASSES_BETWEEN_CHECKPOINTS = 10
 
 
 def concentration_clusters(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,50 +62,69 @@ def risk_propagation(scores: DataFrame, steps: int = 10, own_weight: float = 0.5
     """Each party's mean risk, and its ``network_risk`` after mixing in its partners' repeatedly.
 
     In every step a party keeps ``own_weight`` of its own risk and takes the rest from its partners,
-    weighted by the money between them. A party with many partners has its edges salted over many
-    tasks and sends its value to each. The salts never change, so the edges' shuffle is reused.
+    weighted by the money between them. Customers hear only from providers and providers only from
+    customers, so one side at a time passes on its values of two successive steps.
+
+    A party with many partners has its edges salted over many tasks and sends its values to each. The
+    salts never change, so the edges' shuffle is reused.
     """
-    hot_rows = HOT_KEY_ROWS.of(scores.sparkSession)
-    own_risk = F.sum("risk") / F.sum("contracts") / 1000
-    partners_risk = F.sum(F.col("value") * F.col("network_risk")) / F.sum("value")
-
-    def parties(edges: DataFrame, network_risk: Column) -> DataFrame:
-        return edges.groupBy(F.col("receiver").alias("party")).agg(
-            own_risk.alias("own_risk"),
-            F.least(network_risk, F.lit(1.0)).alias("network_risk"),
-            F.count("*").alias("partners"),
+    spark = scores.sparkSession
+    edges, salts = _edges(scores), F.ceil(F.col("partners") / HOT_KEY_ROWS.of(spark))
+
+    def side(key: str, partner: str) -> _Side:
+        parties = materialize(
+            edges.groupBy(key).agg(
+                (F.sum("risk") / F.sum("contracts") / 1000).alias("own_risk"),
+                F.sum("value").alias("turnover"),
+                F.count("*").alias("partners"),
+            )
         )
-
-    salts = F.ceil(F.col("partners") / hot_rows)
-    edges = _edges(scores)
-    state = parties(edges, own_risk)
-    with_partners = lookup(state.select("party", "partners"), ["party"], "partners")
-    salt = F.pmod(F.xxhash64("receiver"), salts).alias("salt")
-    salted = materialize(with_partners(edges).select(*edges.columns, salt))
-
+        with_partners = lookup(parties.where(salts > 1).select(key, "partners"), [key], "partners")
+        salt = F.zeroifnull(F.pmod(F.xxhash64(partner), salts)).alias("salt")
+        return _Side(key, parties, with_partners(edges).select(*PAIR, "value", salt))
+
+    def mixed(heard: str) -> Column:
+        risk = F.col("own_risk") * own_weight + F.col(heard) / F.col("turnover") * (1 - own_weight)
+        return F.least(risk, F.lit(1.0))
+
+    def passed_on(state: DataFrame, sender: _Side, receiver: _Side, step: int) -> DataFrame:
+        """The receivers' risks at this step as ``earlier``, and at the next as ``later``."""
+        risks, salt = ("earlier", "later"), F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+        arrived = sender.edges.join(state.select(sender.key, *risks, salt), [sender.key, "salt"])
+        sums = (F.sum(F.col("value") * F.col(name)).alias(name) for name in risks)
+        heard = arrived.groupBy(receiver.key).agg(*sums).join(receiver.parties, receiver.key)
+        return heard.withColumns({"earlier": mixed("earlier") if step else start, "later": mixed("later")})
+
+    def result(state: DataFrame, key: str, risk: str) -> DataFrame:
+        party = (f"'{_PARTY_TYPES[key]}' AS party_type", f"string({key}) AS party_id")
+        return state.selectExpr(*party, "own_risk", f"{risk} AS network_risk")
+
+    sender, receiver = concurrently(spark, lambda: side(*PAIR), lambda: side(*reversed(PAIR)))
+    start = F.least("own_risk", F.lit(1.0))
+    state = sender.parties.withColumns({"earlier": start, "later": start})
     for step in range(steps):
-        if step and step % _STEPS_BETWEEN_CHECKPOINTS == 0:
+        state = passed_on(state, sender, receiver, step)
+        sender, receiver = receiver, sender
+        if step + 1 == steps or (step + 1) % _PASSES_BETWEEN_CHECKPOINTS == 0:
             state = materialize(state)
-        sent = state.select(
-            "party", "network_risk", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-        )
-        mixed = own_risk * own_weight + partners_risk * (1 - own_weight)
-        state = parties(salted.join(sent, ["party", "salt"]), mixed)
+    answer = passed_on(state, sender, receiver, steps)
+    return result(state, sender.key, "later").union(result(answer, receiver.key, "earlier"))
 
-    name = F.split("party", ":", 2)
-    return state.select(
-        name[0].alias("party_type"), name[1].alias("party_id"), "own_risk", "network_risk"
-    )
+
+class _Side(NamedTuple):
+    """The customers or the providers: their key, their stored totals, and the edges salted for them."""
+
+    key: str
+    parties: DataFrame
+    edges: DataFrame
 
 
 def _edges(scores: DataFrame) -> DataFrame:
-    """Each pair twice, from either ``party`` to the other as ``receiver``."""
+    """Store each pair's contracts, summed risk in thousandths, and value."""
     known = scores.where(F.col(CUSTOMER) != UNKNOWN_ID)
     pairs = known.groupBy(*PAIR).agg(
         F.count("*").alias("contracts"),
         F.sum(thousandths(F.col("risk_score"))).alias("risk"),
         total(F.col(AMOUNT)).alias("value"),
     )
-    customer, provider = f"'customer:' || {CUSTOMER}", f"'provider:' || string({PROVIDER})"
-    both_ways = f"stack(2, {customer}, {provider}, {provider}, {customer}) AS (party, receiver)"
-    return materialize(pairs).selectExpr(both_ways, "contracts", "risk", "value")
+    return materialize(pairs)
