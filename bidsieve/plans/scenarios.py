@@ -27,7 +27,7 @@ from bidsieve.functions.risk import (
 from bidsieve.functions.rules.price import price_anomaly
 from bidsieve.plans import scoring
 from bidsieve.plans.quality import distinct_contracts
-from bidsieve.schema import AMOUNT, ROW_ID
+from bidsieve.schema import AMOUNT, LOT, PAID, ROW_ID
 from bidsieve.session import concurrently
 from bidsieve.sources.scratch import materialize
 
@@ -162,7 +162,9 @@ def risk_level_bounds(factors: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def repeat_impact(contracts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid contracts whose rule-based level would differ if exact copies counted only once."""
-    kept = materialize(distinct_contracts(contracts))
+    # These fields tell copies apart, but no rule reads them, so they are not stored.
+    unread = dict.fromkeys((LOT, PAID), F.lit(None))
+    kept = materialize(distinct_contracts(contracts).drop(*unread)).withColumns(unread)
 
     def levels(rows: DataFrame, case: str) -> DataFrame:
         scores = scoring.score_by_rules(rows, settings)
