@@ -32,9 +32,14 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def corrected(register: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The register's rows as the corrections leave them, not yet validated."""
+    """The register's rows as the corrections leave them, not yet validated.
+
+    Only the rows that a correction may name are joined; the others pass without a shuffle.
+    """
     winners = winning_corrections(corrections)
-    untouched = register.join(winners, ROW_ID, "left_anti")
+    named = KeyFilter(corrections.select(F.col(ROW_ID).try_cast(register.schema[ROW_ID].dataType)), [ROW_ID])
+    spared = named.matching(register).join(winners, ROW_ID, "left_anti")
+    untouched = named.others(register).unionByName(spared)
     standing = winners.where("NOT withdrawn")
     return untouched.select(*CONTRACT_COLUMNS).unionByName(standing.select(*CONTRACT_COLUMNS))
 
