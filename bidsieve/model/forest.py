@@ -131,14 +131,14 @@ def with_anomaly_score_per_scope(
     shape = (settings.trees, settings.rows_per_tree, settings.seed)
     columns = inputs.columns
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        return np.column_stack([table[name].to_numpy() for name in INPUTS])
-
     def grow_and_score(chunk: pa.Table) -> pa.Table:
-        pool = chunk.filter(chunk["_in_pool"]).sort_by([("_lot", "ascending"), (ROW_ID, "ascending")])
-        forest = trees.grow(matrix(pool), *shape, pool["market_contracts"][0].as_py())
-        own = chunk.filter(pc.equal(chunk["_chunk"], chunk["_own_chunk"])).select(columns)
-        scores = trees.anomaly_scores(forest, trees.mean_paths(forest, matrix(own)))
+        points = np.column_stack([chunk[name].to_numpy() for name in INPUTS])
+        order = np.lexsort([chunk[ROW_ID].to_numpy(), chunk["_lot"].to_numpy()])
+        pool = order[chunk["_in_pool"].to_numpy()[order]]
+        forest = trees.grow(points[pool], *shape, chunk["market_contracts"][0].as_py())
+        is_own = chunk["_chunk"].to_numpy() == chunk["_own_chunk"].to_numpy()
+        own = chunk.select(columns) if is_own.all() else chunk.select(columns).filter(is_own)
+        scores = trees.anomaly_scores(forest, trees.mean_paths(forest, points[is_own]))
         return own.append_column("anomaly_score", pa.array(scores))
 
     chunks = F.ceil(F.col("market_contracts") / (2 * HOT_KEY_ROWS.of(inputs.sparkSession)))

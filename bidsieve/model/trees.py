@@ -77,11 +77,18 @@ def grow(
     columns = np.ascontiguousarray(pool.T)
     nodes, sizes = np.arange(trees) * width, np.full(trees, drawn)
     forest.size.put(nodes, sizes)
+    # A small pool's rows meet again in every tree, so they are compared once, each with each.
+    unlike = _differences(columns[:, :, None], columns[:, None]) if len(pool) <= rows_per_tree else None
 
     # ``row`` lists the drawn rows that still descend: ``sizes`` of them for each of the ``nodes``.
     for _ in range(node_depth(width - 1)):
         starts = sizes.cumsum() - sizes
-        feature = _varying_feature(columns.take(row, axis=1), starts, feature_luck.take(nodes))
+        if unlike is None:
+            points = columns.take(row, axis=1)
+            steps = _differences(points[:, 1:], points[:, :-1])
+        else:
+            steps = unlike.take(row[1:] * len(pool) + row[:-1])
+        feature = _varying_feature(steps, starts, feature_luck.take(nodes))
         values = columns.take((feature * len(pool)).repeat(sizes) + row)
         low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
         cut = np.fmin(low + cut_luck.take(nodes) * (high - low), np.nextafter(high, -np.inf))
@@ -100,11 +107,14 @@ def grow(
     return forest
 
 
-def _varying_feature(points: np.ndarray, starts: np.ndarray, luck: np.ndarray) -> np.ndarray:
-    """For each run of points, one of the up to eight inputs that vary in it; 0 if none does."""
-    changes = np.zeros(points.shape[1], np.uint8)
-    for bit, values in enumerate(points):
-        changes[1:] |= (values[1:] != values[:-1]).view(np.uint8) << bit
+def _differences(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For points whose first axis is the up to eight inputs: a bit for each input in which they differ."""
+    return sum((one != other).view(np.uint8) << bit for bit, (one, other) in enumerate(zip(some, others)))
+
+
+def _varying_feature(steps: np.ndarray, starts: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """For each run of points, an input that varies in it, or 0, from the neighbours' :func:`_differences`."""
+    changes = np.append(np.uint8(0), steps)
     changes[starts] = 0
     varying = np.bitwise_or.reduceat(changes, starts)
     choice = (luck * _BIT_COUNTS[varying]).astype(np.intp)
@@ -121,9 +131,9 @@ def mean_paths(forest: Forest, rows: np.ndarray) -> np.ndarray:
     is_leaf = forest.feature == LEAF
     roots = np.arange(trees)[:, None] * width
     # A leaf leads to itself, so that all rows can take the same number of steps.
-    left = roots + np.where(is_leaf, node, 2 * node + 1)
-    feature = np.where(is_leaf, 0, forest.feature).astype(np.intp)
-    length = node_depth(node) + expected_path(forest.size)
+    left = roots + node + ~is_leaf * (node + 1)
+    feature = np.maximum(forest.feature, 0).astype(np.intp)
+    length = node_depth(node) + expected_path(np.arange(forest.size.max() + 1)).take(forest.size)
     values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
 
     paths = np.zeros(len(rows))

@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidsieve.operators.key_filter import count_keys
 from bidsieve.operators.lookup import stored_lookup
 from bidsieve.operators.sizing import fits_broadcast
 from bidsieve.session import HOT_KEY_ROWS
@@ -46,6 +47,19 @@ def exact_percentiles(
     return column_percentiles(rows, [value], percents, by).drop("column_name")
 
 
+def small_group_percentiles(
+    rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`exact_percentiles` where most groups are too small for a histogram to save anything.
+
+    Those are ranked directly. Only the hot groups, which one more scan finds, are counted in cells.
+    """
+    (hot,) = count_keys(rows, by).hot
+    values = (hot.others(rows) if hot else rows).withColumnRenamed(value, "_value").dropna(subset="_value")
+    ranked = _from_sorted_lists(values, list(by), percents)
+    return ranked.unionByName(exact_percentiles(hot.matching(rows), value, percents, by)) if hot else ranked
+
+
 def estimated_percentiles(
     rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:

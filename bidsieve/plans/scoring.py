@@ -24,7 +24,7 @@ from bidsieve.model.inputs import INPUTS, with_model_inputs
 from bidsieve.operators.cleaning import clean_contracts
 from bidsieve.operators.cutoffs import Cutoffs, at_each_cutoff
 from bidsieve.operators.lookup import Transform, stored_lookup
-from bidsieve.operators.percentiles import Percentiles, exact_percentiles
+from bidsieve.operators.percentiles import Percentiles, exact_percentiles, small_group_percentiles
 from bidsieve.operators.profiles import method_totals
 from bidsieve.operators.projection import with_columns_once
 from bidsieve.plans.market import Parties, price_lookup
@@ -80,7 +80,8 @@ def risk_factors(contracts: DataFrame, settings: Settings = DEFAULTS, scope: Sco
     The result reads a stored table, so using it many times does not score again.
     """
     with working_tables(contracts.sparkSession) as keep_only:
-        evidence = Evidence.gather(contracts, settings, scope, forests=[settings.forest])
+        percentiles = small_group_percentiles if scope else exact_percentiles
+        evidence = Evidence.gather(contracts, settings, scope, percentiles, [settings.forest])
         if scope:
             scored = with_anomaly_score_per_scope(evidence.ready_for_model(settings), settings.forest, scope)
         else:
