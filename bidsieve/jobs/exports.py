@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsieve.functions.dates import year_month
@@ -23,7 +23,7 @@ HIGH_RISK_TYPES = {**ANALYSIS_TYPES, "risk_indicators": "string"}
 
 
 def _write_in_input_order(
-    scores: DataFrame, columns: Iterable[str], path: str, date_format: str | None
+    scores: DataFrame, columns: Iterable[str | Column], path: str, date_format: str | None
 ) -> str:
     """Without a ``date_format``, dates are ISO, and have no time of day if no contract has one."""
     has_time = F.expr(f"{DATE} != CAST(date({DATE}) AS timestamp_ntz)")
@@ -44,8 +44,8 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def export_analysis(scores: DataFrame, path: str, date_format: str | None = None) -> str:
     """Like :func:`write_scores`, with each contract's month as a last column."""
-    with_month = scores.withColumn("year_month", year_month(F.col(DATE)))
-    return _write_in_input_order(with_month, ANALYSIS_TYPES, path, date_format)
+    month = year_month(F.col(DATE)).alias("year_month")
+    return _write_in_input_order(scores, [*RESULT_TYPES, month], path, date_format)
 
 
 def read_analysis(spark: SparkSession, path: str) -> DataFrame:
