@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bidsieve.functions.amounts import mean, sample_deviation, total
+from bidsieve.functions.amounts import sample_deviation, total
 from bidsieve.functions.dates import full_days
 from bidsieve.operators import profiles
 from bidsieve.operators.key_filter import KeyFilter, count_keys
@@ -72,7 +72,7 @@ def with_party_features(contracts: DataFrame, scope: Scope = ()) -> DataFrame:
     salt = F.when(pairs.is_hot, scatter).when(customers.is_hot, F.hash(PROVIDER))
     rows = pairs.mark(customers.mark(rows)).withColumn("_salt", salt)
     rows = _with_customer(rows.repartition(tasks, *customer), customer, customers)
-    return _with_pair(rows, [*customer, PROVIDER], pairs).drop("_salt")
+    return _with_pair(rows, [*customer, PROVIDER], pairs).drop("_salt", "_trade_value")
 
 
 def _set_aside(contracts: DataFrame, sellers: KeyFilter | None, buyers: KeyFilter | None) -> DataFrame | None:
@@ -82,11 +82,20 @@ def _set_aside(contracts: DataFrame, sellers: KeyFilter | None, buyers: KeyFilte
     return materialize(either.matching(contracts)) if either else None
 
 
+def _with_trade_value(rows: DataFrame, keys: list[str], partner: str) -> DataFrame:
+    """Give one row of each pair and method their total, so that sums round as they do in the profiles."""
+    trade = Window.partitionBy(*keys, METHOD, partner).orderBy(AMOUNT)
+    value = total(F.col(AMOUNT), trade.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumn("_trade_value", F.when(F.row_number().over(trade) == 1, value))
+
+
 def _totals(prefix: str, group: WindowSpec) -> dict[str, Column]:
+    count, lowest, highest = (of(AMOUNT).over(group) for of in (F.count, F.min, F.max))
+    value = total(F.col("_trade_value"), group)
     return {
-        f"{prefix}_contracts": F.count("*").over(group),
-        f"{prefix}_total_value": total(F.col(AMOUNT), group),
-        f"{prefix}_avg_value": mean(F.col(AMOUNT), group),
+        f"{prefix}_contracts": count,
+        f"{prefix}_total_value": value,
+        f"{prefix}_avg_value": F.when(lowest == highest, lowest).otherwise(value / count),
     }
 
 
@@ -105,7 +114,7 @@ def _median(party: WindowSpec) -> Column:
 
 
 def _with_provider(rows: DataFrame, keys: list[str], hot: _HotProfiles) -> DataFrame:
-    party = Window.partitionBy(*keys)
+    party, rows = Window.partitionBy(*keys), _with_trade_value(rows, keys, CUSTOMER)
     counted = rows.withColumn("_uses", F.count("*").over(Window.partitionBy(*keys, METHOD)))
     preference = F.when(F.col(METHOD).isNotNull(), F.struct(-F.col("_uses"), METHOD))
     figures = _totals("provider", party) | {
@@ -115,17 +124,17 @@ def _with_provider(rows: DataFrame, keys: list[str], hot: _HotProfiles) -> DataF
         "provider_common_method": F.coalesce(F.min(preference).over(party)[METHOD], F.lit(0)),
     }
     described = hot.settle(_with_ranks(counted, party, CUSTOMER), figures)
-    return described.drop("_uses", "_partner", "_from_middle")
+    return described.drop("_uses", "_partner", "_from_middle", "_trade_value")
 
 
 def _with_customer(rows: DataFrame, keys: list[str], hot: _HotProfiles) -> DataFrame:
-    party = Window.partitionBy(*keys)
-    ranked = rows.withColumn("_method", F.dense_rank().over(party.orderBy(F.asc_nulls_last(METHOD))))
-    known_method = F.when(F.col(METHOD).isNotNull(), F.col("_method")).otherwise(0)
+    party, rows = Window.partitionBy(*keys), _with_trade_value(rows, keys, PROVIDER)
+    ranked = rows.withColumn("_method", F.dense_rank().over(party.orderBy(METHOD)))
+    unknown_methods = F.max(F.col(METHOD).isNull().cast("long")).over(party)
     figures = _totals("customer", party) | {
         "customer_median_value": _median(party),
         "customer_unique_providers": F.max("_partner").over(party),
-        "customer_unique_methods": F.max(known_method).over(party).cast("long"),
+        "customer_unique_methods": F.max("_method").over(party) - unknown_methods,
     }
     described = hot.settle(_with_ranks(ranked, party, PROVIDER), figures)
     return described.drop("_method", "_partner", "_from_middle")
